@@ -192,7 +192,7 @@ def _walk(claims: DataFrame) -> DataFrame:
     """
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        rows = (row for batch in batches for row in batch.to_pandas().itertuples(False, None))
         freed: dict[str, int] = {}
         pending = []
         for turn, group in groupby(rows, itemgetter(0)):

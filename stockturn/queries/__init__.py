@@ -4,3 +4,15 @@ The folder holds one `<table>.parquet` per table and is never changed: a job tha
 a working warehouse in the session's scratch space. Beside each module, a `*_sql` module states the
 same results in DuckDB's SQL, for the tests to compare with.
 """
+
+AREAS = (
+    "runs",
+    "loading",
+    "reports",
+    "bookings",
+    "allocation",
+    "audits",
+    "insights",
+    "estimates",
+    "streams",
+)

@@ -10,17 +10,21 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Adaptive execution has to split the partition of a hot join key even where that costs the next
-# step a shuffle. Spark's defaults keep the straggler in that case.
-SKEW_SETTINGS = {
+RUNTIME_SETTINGS = {
+    # Adaptive execution has to split the partition of a hot join key even where that costs the
+    # next step a shuffle. Spark's defaults keep the straggler in that case.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Code generated for all 25 feed fields can pass the size at which the JVM stops compiling it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# These only count when the session starts. Both features cost time on every query: the first
-# records the Python call site of each column, the second gives each session a class loader.
+# These only count when the session starts.
 STARTUP_SETTINGS = {
+    # A run compiles several hundred classes. Keeping them lets the next run start on warm code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording each column's Python call site, and a class loader per session, slow every query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
 }
@@ -36,7 +40,7 @@ def build_session(
 
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings that the session's owner left unset."""
-    settings = dict(SKEW_SETTINGS)
+    settings = dict(RUNTIME_SETTINGS)
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for key, value in settings.items():

@@ -13,7 +13,7 @@ from stockturn.plans.loading import append_staging
 from stockturn.plans.schema import create_warehouse
 from stockturn.policy import DEFAULT, Policy
 from stockturn.schemas import QUARANTINE, WAREHOUSE_TABLES
-from stockturn.sources.feed import locate_lines, parse_in_file_order, stream_feed
+from stockturn.sources.feed import locate_lines, check_in_file_order, stream_feed
 from stockturn.sources.warehouse import Warehouse
 from stockturn.streaming import runner
 
@@ -34,7 +34,7 @@ def start_loading(warehouse: Warehouse, feed: str, every: str | None = None) ->
             append_staging(draft, locate_lines(arrivals))
 
     lines = stream_feed(warehouse.spark, feed)
-    return runner.start(lines, warehouse, "loading", load, every, parse_in_file_order)
+    return runner.start(lines, warehouse, "loading", load, every, check_in_file_order)
 
 
 def start_fulfilment(
@@ -68,4 +68,4 @@ def start_fulfilment(
                     run_steps(draft, lines, receipts_of(receipts, batch_id), run_date, policy)
 
     lines = stream_feed(warehouse.spark, feed)
-    return runner.start(lines, warehouse, "fulfilment", run_batches, every, parse_in_file_order)
+    return runner.start(lines, warehouse, "fulfilment", run_batches, every, check_in_file_order)
