@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockturn.functions.text import digits, folded_email, plain_words, typo_variants
+from stockturn.functions.text import digits, folded_email, plain_words, without_letter
 from stockturn.primitives.components import connected_components, label_groups, links_to_lowest
 from stockturn.primitives.joins import lookup
 from stockturn.primitives.picking import greatest_row
@@ -99,16 +99,19 @@ def _identity_links(customers: DataFrame) -> DataFrame:
 
 def _lookalike_links(profiles: DataFrame) -> DataFrame:
     """Link customers who agree in a place and in name or street, and nearly in the other one."""
-    ways = ", ".join(
-        f"struct('{place}/{exact}' AS way, {place} AS place, {exact} AS exact, {loose} AS loose)"
+    blocks = ", ".join(
+        f"IF({place} != '', xxhash64('{place}', {place}, '{exact}', {exact}), NULL), {loose}"
         for place in ("postal_code", "city")
         for exact, loose in (("street", "name"), ("name", "street"))
     )
-    block = ["way", "place", "exact"]
-    entries = profiles.selectExpr("customer_id", f"inline(array({ways}))").where("place != ''")
-    shared = entries.groupBy(*block).count().where("count > 1")
-    spellings = lookup(entries, shared, block, "left_semi").select(
-        "customer_id", *block, F.explode(typo_variants("loose", MIN_TYPO_LENGTH)).alias("spelling")
+    entries = profiles.selectExpr("customer_id", f"stack(4, {blocks}) AS (block, text)").dropna()
+    shared = entries.groupBy("block").count().where("count > 1")
+    first = f"IF(length(text) < {MIN_TYPO_LENGTH}, length(text) + 1, 1)"
+    spelling = F.xxhash64(without_letter("text", "position")).alias("spelling")
+    spellings = (
+        lookup(entries, shared, "block", "left_semi")
+        .selectExpr("*", f"explode(sequence({first}, length(text) + 1)) AS position")
+        .select("customer_id", "block", spelling)
     )
-    links = links_to_lowest(materialize(spellings), [*block, "spelling"], "customer_id")
+    links = links_to_lowest(materialize(spellings), ["block", "spelling"], "customer_id")
     return links.distinct().toDF("customer_id", "match_id")

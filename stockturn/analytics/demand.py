@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockturn.functions.numbers import stable_sum
 from stockturn.primitives.joins import stack
 from stockturn.sources.scratch import materialize_measuring
 
@@ -65,6 +66,7 @@ def forecast_week(
     """
     weeks_ago = f"floor((datediff(DATE '{week_start}', purchase_date) - 1) / 7)"
     past = "FILTER (WHERE weeks_ago >= 0)"
+    shop_totals = ("level", "weight", "squares", "cubes")
     skus, shop = materialize_measuring(
         demand_lines(staging)
         .where(f"purchase_date < DATE '{week_start}' + 7")
@@ -75,12 +77,12 @@ def forecast_week(
             F.expr("sum(IF(weeks_ago = 0, quantity, 0)) AS last_week_units"),
             F.expr("sum(IF(weeks_ago < 0, quantity, 0)) AS actual_units"),
             F.expr("sum(IF(weeks_ago = 0, usual, 0)) AS level"),
-            F.expr(f"sum(CAST(usual * pow({decay}, weeks_ago) AS decimal(28,9))) {past} AS weight"),
+            stable_sum(f"IF(weeks_ago < 0, NULL, usual * pow({decay}, weeks_ago))").alias("weight"),
             F.expr(f"sum(usual * usual) {past} AS squares"),
             F.expr(f"sum(usual * usual * usual) {past} AS cubes"),
         )
         .where("weight IS NOT NULL"),
-        **{name: F.sum(name).cast("double") for name in ("level", "weight", "squares", "cubes")},
+        **{name: F.expr(f"double(sum(CAST({name} AS decimal(28,9))))") for name in shop_totals},
     )
     units_per_weight = shop["level"] / shop["weight"] if shop["level"] else 1 - decay
     to_median = shop["cubes"] / (6 * shop["squares"]) if shop["squares"] else 0.0

@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockturn.functions.money import total
+from stockturn.functions.text import digest
 from stockturn.operators.normalise import HAS_KEYS
-from stockturn.schemas import FEED_COLUMNS
+from stockturn.schemas import FEED_FIELDS
 
 
 def batch_profiles(staging: DataFrame) -> DataFrame:
     """Sort each batch's rows into reloaded, keyless, late and new ones.
 
-    Both windows run over one row per batch, since copies are counted before them.
+    Records are compared by their numbers and a digest of their texts, which is far less to
+    shuffle. Both windows run over one row per batch, since copies are counted before them.
     """
 
-    def seen_in_lower_batch(*columns: str):
+    def seen_in_lower_batch(*columns: str) -> Column:
         return F.min("batch_id").over(Window.partitionBy(*columns)) < F.col("batch_id")
 
+    texts = [field.name for field in FEED_FIELDS if field.type == "string"]
+    record = ["texts", "keyed", *(field.name for field in FEED_FIELDS if field.type != "string")]
     return (
-        staging.groupBy("batch_id", *FEED_COLUMNS)
+        staging.withColumns({"texts": digest(*texts), "keyed": F.expr(HAS_KEYS)})
+        .groupBy("batch_id", *record)
         .agg(F.expr("count(*) AS copies"))
-        .withColumn("reloaded", seen_in_lower_batch(*FEED_COLUMNS))
+        .withColumn("reloaded", seen_in_lower_batch(*record))
         .groupBy("batch_id", "source_order_id")
         .agg(
             F.expr("sum(IF(reloaded, copies, 0)) AS reloaded_rows"),
-            F.expr(f"sum(IF(NOT reloaded AND NOT {HAS_KEYS}, copies, 0)) AS keyless_rows"),
-            F.expr(f"sum(IF(NOT reloaded AND {HAS_KEYS}, copies, 0)) AS fresh_rows"),
+            F.expr("sum(IF(NOT reloaded AND NOT keyed, copies, 0)) AS keyless_rows"),
+            F.expr("sum(IF(NOT reloaded AND keyed, copies, 0)) AS fresh_rows"),
         )
         .withColumn("known_order", seen_in_lower_batch("source_order_id"))
         .groupBy("batch_id")

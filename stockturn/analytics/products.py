@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockturn.functions.money import as_wide_money
 from stockturn.primitives.joins import lookup, tiled_join
 from stockturn.primitives.numbering import number_rows
-from stockturn.primitives.windows import sum_before
+from stockturn.primitives.windows import sums_before
 from stockturn.sources.scratch import materialize
 
 
@@ -27,7 +27,7 @@ def abc_classes(
              WHEN 100 * ahead < {b_percent} * total THEN 'B'
              ELSE 'C' END"""
     return (
-        sum_before(ranked, "ahead", F.col("value"), [], "value_rank")
+        sums_before(ranked, {"ahead": F.col("value")}, [], "value_rank")
         .withColumn("total", ranked.agg(F.sum("value")).scalar())
         .selectExpr("product_id", "sku", "value", "value_rank", f"{abc_class} AS abc_class")
     )

@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockturn.functions.numbers import stable_sum
 from stockturn.functions.status import IS_PENDING
 from stockturn.primitives.joins import lookup
 from stockturn.sources.scratch import materialize, materialize_measuring
@@ -63,7 +64,7 @@ def predict_pending(lines: DataFrame, fulfilments: DataFrame, learn_before: date
     return (
         model.rate(examples.where("NOT for_learning"))
         .groupBy("source_order_id", "was_pending")
-        .agg((1 - F.exp(-_stable_sum("rate"))).alias("risk"))
+        .agg((1 - F.exp(-stable_sum("rate"))).alias("risk"))
     )
 
 
@@ -71,26 +72,21 @@ def fit(examples: DataFrame, steps: int = 2) -> ShortageModel:
     """Fit hazards to rows of `source_order_id`, `product_id`, `exposure` and `was_pending`."""
     delayed = examples.where("was_pending")
     seen, shop = materialize_measuring(
-        examples.groupBy("product_id").agg(_stable_sum("exposure").alias("seen")),
-        seen=F.coalesce(_stable_sum("seen"), F.lit(0.0)),
+        examples.groupBy("product_id").agg(stable_sum("exposure").alias("seen")),
+        seen=F.expr("coalesce(sum(ceil(seen)), 0)"),
     )
     base = (delayed.select("source_order_id").distinct().count() + 1) / (shop["seen"] + 2)
 
     model = ShortageModel(seen.select("product_id", F.lit(base).alias("hazard")), base)
     for _ in range(steps):
         rates = model.rate(delayed)
-        totals = rates.groupBy("source_order_id").agg(_stable_sum("rate").alias("order_rate"))
+        totals = rates.groupBy("source_order_id").agg(stable_sum("rate").alias("order_rate"))
         blame = (
             lookup(rates, totals, "source_order_id")
             .groupBy("product_id")
-            .agg(_stable_sum("try_divide(rate, order_rate)").alias("blame"))
+            .agg(stable_sum("try_divide(rate, order_rate)").alias("blame"))
         )
         hazard = f"(coalesce(blame, 0) + {PRIOR_WEIGHT}) / (seen + {PRIOR_WEIGHT / base}D) AS hazard"
         hazards = seen.join(blame, "product_id", "left").selectExpr("product_id", hazard)
         model = ShortageModel(materialize(hazards), base)
     return model
-
-
-def _stable_sum(term: str) -> Column:
-    """Sum doubles as decimals, so that the result does not depend on the order of the rows."""
-    return F.expr(f"double(sum(CAST({term} AS decimal(28,15))))")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from stockturn.functions.money import total_or_zero
 from stockturn.functions.status import IS_PENDING, IS_PROCESSED
 from stockturn.operators.allocation import allocate_orders
-from stockturn.operators.orders import describe_orders, open_lines, queue_orders
+from stockturn.operators.orders import describe_orders, open_lines, order_book, queue_orders
 from stockturn.operators.stock import debit_stock, restock
+from stockturn.policy import Policy
 from stockturn.primitives.joins import stack
 from stockturn.schemas import PENDING
 from stockturn.session import run_together
@@ -49,9 +50,8 @@ def retry_after_receipts(tables: Tables, priority: str = "customer") -> DataFram
     """
     receipts, stock = tables.stock_receipts, tables.stock
     batch_ids = sorted(row.batch_id for row in receipts.select("batch_id").distinct().collect())
-    lines = materialize(open_lines(tables))
-    queue = queue_orders(describe_orders(lines, tables.order_headers), priority)
-    queue, waiting_lines = queue.select("source_order_id", "turn"), lines
+    book = order_book(tables, Policy(priority=priority))
+    queue, waiting_lines = book.queue.select("source_order_id", "turn"), book.lines
 
     outcomes = []
     for attempt, batch_id in enumerate(batch_ids, start=1):
@@ -66,9 +66,9 @@ def retry_after_receipts(tables: Tables, priority: str = "customer") -> DataFram
                 f"{batch_id}L AS processed_batch_id",
             )
         )
-        stock = debit_stock(stock, lines, decisions).drop("moved")
+        stock = debit_stock(stock, book.lines, decisions).drop("moved")
         queue = decisions.where(IS_PENDING).drop("status")
-        waiting_lines = lines.join(queue, "source_order_id", "left_semi")
+        waiting_lines = book.lines.join(queue, "source_order_id", "left_semi")
 
     never_served = queue.select(
         "source_order_id",

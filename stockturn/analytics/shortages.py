@@ -12,7 +12,7 @@ from stockturn.operators.orders import product_needs
 from stockturn.operators.stock import lookup_stock
 from stockturn.primitives.components import label_groups, links_to_lowest
 from stockturn.primitives.joins import lookup, stack
-from stockturn.primitives.windows import BLOCK_ROWS, sum_before
+from stockturn.primitives.windows import BLOCK_ROWS, sums_before
 from stockturn.sources.scratch import materialize, materialize_measuring
 
 
@@ -29,7 +29,7 @@ def explain_pending(allocation: Allocation, stock: DataFrame) -> DataFrame:
     split = measured["largest_sku"] > BLOCK_ROWS and F.col("claim_count") > BLOCK_ROWS
     debit = F.expr(f"IF({IS_PROCESSED}, needed, 0)")
     return (
-        sum_before(needs, "taken", debit, ["sku"], "turn", split)
+        sums_before(needs, {"taken": debit}, ["sku"], "turn", split)
         .where(f"{IS_PENDING} AND stock - taken < needed")
         .selectExpr(
             "source_order_id",

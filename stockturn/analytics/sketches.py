@@ -4,23 +4,32 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def buyers_per_sku(staging: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def buyers_per_sku(staging: DataFrame, register_bits: int = 14) -> DataFrame:
     """HyperLogLog estimates of each SKU's distinct buyers and orders.
 
-    `relative_error` is the largest standard deviation to accept. The sketch holds only maxima, so
-    neither repeated rows nor their order change an estimate.
+    With 2^14 registers the standard error is 0.8%. The many SKUs with few buyers keep small
+    sketches and are all but exact.
     """
+
+    def estimate(value: Column) -> Column:
+        # A sketch that has been through a union is estimated from its registers alone, and so is
+        # independent of the order, the repeats and the partitioning of its rows.
+        sketch = F.hll_sketch_agg(value, register_bits)
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+    # The sketch would skip an empty text.
+    buyer = F.concat(F.lit("#"), "tax_id")
     return (
         staging.where("sku IS NOT NULL")
         .groupBy("sku")
         .agg(
             F.count("*").alias("row_count"),
-            F.approx_count_distinct("tax_id", relative_error).alias("buyer_estimate"),
-            F.approx_count_distinct("source_order_id", relative_error).alias("order_estimate"),
+            estimate(buyer).alias("buyer_estimate"),
+            estimate(F.col("source_order_id")).alias("order_estimate"),
         )
     )
 

@@ -33,20 +33,17 @@ def plain_words(column: str) -> Column:
     return F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{N}]+", " "))
 
 
-def typo_variants(column: str, min_length: int) -> Column:
-    """A text, and every text that is left when one letter or space is taken out of it.
+def without_letter(column: str, position: str) -> Column:
+    """A text with the character at a position taken out, or unchanged for a position past its end.
 
-    Two texts share a variant if they differ by one missing, added, wrong or swapped letter. Digits
-    are never taken out, since another house number is another house, and a text shorter than
-    `min_length` is its only variant.
+    Two texts can be made equal this way if they differ by one missing, added, wrong or swapped
+    letter. Digits are never taken out, since another house number is another house.
     """
-    shortened = f"""
-        transform(
-            filter(
-                sequence(1, length({column})),
-                at -> substr({column}, at, 1) NOT BETWEEN '0' AND '9'),
-            at -> overlay({column} PLACING '' FROM at FOR 1))"""
-    return F.expr(
-        f"IF(length({column}) < {min_length}, array({column}),"
-        f" array_union(array({column}), {shortened}))"
-    )
+    is_digit = f"substr({column}, {position}, 1) BETWEEN '0' AND '9'"
+    return F.expr(f"IF({is_digit}, {column}, overlay({column} PLACING '' FROM {position} FOR 1))")
+
+
+def digest(*columns: str) -> Column:
+    """The SHA-256 of several texts, which tells null from empty and one text from the next."""
+    parts = ", ".join(f"string(coalesce(octet_length({name}), -1)), {name}" for name in columns)
+    return F.expr(f"unhex(sha2(concat_ws(':', {parts}), 256))")

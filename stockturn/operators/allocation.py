@@ -1,48 +1,24 @@
-"""All-or-nothing stock allocation: the result of serving orders one by one, computed in parallel.
+"""All-or-nothing stock allocation.
 
-Orders take turns. One is served if all it needs is still in stock, and otherwise takes nothing.
-Each decision depends on all earlier ones, so a single running sum is wrong: it charges stock for
-orders that end up pending. Bounds settle most orders without waiting, though.
-
-The work is done on *claims*, one per order and SKU that cannot cover its whole demand. A pass
-
-1. turns down the orders with a claim larger than the stock that is left;
-2. computes each claim's `room`: the units that would be spare if every undecided order ahead of it
-   were served. A claim with room is safe whatever happens, and stays so;
-3. serves the orders whose claims are all safe, and debits them. This hurts no order ahead of them,
-   because every claim ahead of a safe one is safe too.
-
-The first undecided order is settled by every pass, and in practice a large share of the rest. The
-idea is that of Blelloch, Fineman and Shun, "Greedy Sequential Maximal Independent Set and Matching
-are Parallel on Average" (SPAA 2012).
-
-Passes are a poor way to finish the last few orders, or to work through a long chain of orders that
-each wait for the one before. For these, one task walks the head of the queue in sequence. It is
-never given more than `walk_claims` claims, and whatever lies behind them goes into the next pass.
+Orders take turns. One is processed if everything it needs is still in stock, and its lines are then
+debited. Otherwise it stays pending, takes nothing and holds up nobody behind it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockturn.functions.status import label_status
-from stockturn.operators.orders import all_lines, describe_orders, open_lines, queue_orders
+from stockturn.operators.claims import pending_turns
+from stockturn.operators.orders import OrderBook, order_book
 from stockturn.policy import DEFAULT, Policy
-from stockturn.primitives.joins import having, lookup, stack, without
-from stockturn.primitives.numbering import number_rows
-from stockturn.primitives.windows import BLOCK_ROWS, sum_before
-from stockturn.sources.scratch import materialize, materialize_measuring
+from stockturn.primitives.joins import lookup, stack
+from stockturn.sources.scratch import materialize
 from stockturn.sources.tables import Tables
 
-WALK_CLAIMS = 500_000
-
 
 @dataclass(frozen=True)
 class Allocation:
@@ -56,21 +32,17 @@ class Allocation:
         return Allocation(self.lines, materialize(self.decisions))
 
 
-def allocate(tables: Tables, policy: Policy = DEFAULT) -> Allocation:
-    """Decide the stored orders against the stored stock. Nothing is written to the tables."""
-    select_lines = all_lines if policy.reprocess else open_lines
-    lines = materialize(select_lines(tables, policy.distinct))
-    queue = queue_orders(describe_orders(lines, tables.order_headers), policy.priority)
-    return Allocation(lines, allocate_orders(queue, lines, tables.stock, policy.check))
+def allocate(tables: Tables, policy: Policy = DEFAULT, book: OrderBook | None = None) -> Allocation:
+    """Decide the stored orders against the stored stock. Nothing is written to the tables.
+
+    `book` is the `order_book` of the same tables and policy, if the caller already has it.
+    """
+    book = book or order_book(tables, policy)
+    return Allocation(book.lines, allocate_orders(book.queue, book.lines, tables.stock, policy.check))
 
 
 def allocate_orders(
-    queue: DataFrame,
-    lines: DataFrame,
-    stock: DataFrame,
-    check: str = "sku",
-    walk_claims: int = WALK_CLAIMS,
-    block_rows: int = BLOCK_ROWS,
+    queue: DataFrame, lines: DataFrame, stock: DataFrame, check: str = "sku", **task_limits: int
 ) -> DataFrame:
     """Add a `status` to each order of `queue`.
 
@@ -79,23 +51,20 @@ def allocate_orders(
         lines: `source_order_id`, `sku` and a `quantity` of 0 or more.
         stock: `sku` and `quantity`. A SKU may have several rows or none.
         check: `sku` or `line`, as in `Policy`.
-        walk_claims: The most claims that one task may decide in sequence.
-        block_rows: The most claims of one SKU that one task may sum.
+        task_limits: Passed on to `pending_turns`.
 
-    `queue` and `lines` are read more than once, so they should be stored tables. The last two
-    arguments affect only how the work is spread, never the result.
+    `queue` and `lines` are read more than once, so they should be stored tables.
     """
+    need = {"sku": "sum(quantity)", "line": "bigint(max(quantity))"}[check]
     claims = (
         lookup(lines, scarce_skus(lines, stock), "sku", nulls_match=True)
         .join(queue.select("source_order_id", "turn"), "source_order_id")
-        .groupBy("turn", "sku", "stock", "claim_count")
-        .agg(
-            F.expr("sum(quantity) AS debit"),
-            F.expr(f"CAST({'max' if check == 'line' else 'sum'}(quantity) AS bigint) AS need"),
-        )
+        .groupBy("source_order_id", "turn", "sku", "stock", "claim_count")
+        .agg(F.expr(f"{need} AS need"), F.expr("sum(quantity) AS debit"))
+        .drop("source_order_id")
     )
-    pending = stack(_pending_turns(claims, walk_claims, block_rows))
-    decided = queue.join(pending.distinct().withColumn("_pending", F.lit(True)), "turn", "left")
+    pending = pending_turns(claims, **task_limits).withColumn("_pending", F.lit(True))
+    decided = queue.join(pending, "turn", "left")
     return decided.withColumn("status", label_status(F.isnull("_pending"))).drop("_pending")
 
 
@@ -116,92 +85,3 @@ def scarce_skus(lines: DataFrame, stock: DataFrame) -> DataFrame:
         .where("demand > stock")
         .drop("demand")
     )
-
-
-def _pending_turns(claims: DataFrame, walk_claims: int, block_rows: int) -> Iterator[DataFrame]:
-    """Yield the turns of the orders that cannot be served, as passes and walks find them.
-
-    A claim holds its SKU's remaining `stock`, the units it would `debit`, and the units it must
-    find there, `need`. Once it is safe, its `need` is null.
-    """
-    undecided = None
-    while True:
-        claims, measured = materialize_measuring(claims, largest_sku=F.max("claim_count"))
-        hopeless = claims.where("need > stock").select("turn")
-        yield hopeless
-        if measured["largest_sku"] is None:
-            return
-
-        split = measured["largest_sku"] > block_rows and F.col("claim_count") > block_rows
-        hopeful = without(claims, hopeless, "turn")
-        claims, measured = materialize_measuring(
-            sum_before(hopeful, "ahead", F.col("debit"), ["sku"], "turn", split, block_rows)
-            .withColumn("room", F.expr("coalesce(stock - ahead - need, 0)"))
-            .drop("ahead", "claim_count"),
-            count=F.count("*"),
-            least_room=F.expr("coalesce(min(room), 0)"),
-        )
-        if measured["least_room"] >= 0:
-            return
-        doubtful = claims.where("room < 0")
-        if measured["count"] <= walk_claims:
-            yield _walk(having(claims, doubtful, "turn"))
-            return
-
-        stalled = undecided is not None and undecided - measured["count"] < walk_claims
-        undecided = measured["count"]
-        if stalled:
-            in_head = F.col("turn") < _turn_of_claim(claims, walk_claims + 1)
-            turned_down = materialize(_walk(claims.where(in_head)))
-            yield turned_down
-            claims, doubtful = without(claims, turned_down, "turn"), doubtful.where(~in_head)
-            undecided -= walk_claims
-        claims = _serve_safe_orders(claims, doubtful)
-
-
-def _serve_safe_orders(claims: DataFrame, doubtful: DataFrame) -> DataFrame:
-    """Debit the orders without a `doubtful` claim, and return the claims that still matter."""
-    waiting = doubtful.selectExpr("turn", "true AS waiting").distinct()
-    claims = lookup(claims, waiting, "turn", "left")
-    contested = (
-        claims.groupBy("sku")
-        .agg(
-            F.expr("min(stock) - sum(IF(waiting, 0, debit)) AS stock"),
-            F.expr("count(waiting) AS claim_count"),
-            F.expr("bool_or(waiting AND room < 0) AS contested"),
-        )
-        .where("contested")
-    )
-    left = claims.where("waiting").selectExpr(
-        "turn", "sku", "debit", "IF(room < 0, need, NULL) AS need"
-    )
-    return lookup(left, contested.drop("contested"), "sku")
-
-
-def _turn_of_claim(claims: DataFrame, position: int) -> int:
-    """The turn of the claim at a position of the queue. Fewer claims than that have a lower one."""
-    numbered = number_rows(claims.select("turn"), "position", ["turn"])
-    return numbered.where(F.col("position") == position).agg(F.min("turn")).first()[0]
-
-
-def _walk(claims: DataFrame) -> DataFrame:
-    """Decide a bounded head of the queue in sequence, and return the turns that stay pending.
-
-    A claim's room assumes that every order ahead is served, so it grows by whatever the orders
-    that are turned down on the way would have taken.
-    """
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pandas().itertuples(False, None))
-        freed: dict[str, int] = {}
-        pending = []
-        for turn, group in groupby(rows, itemgetter(0)):
-            order = list(group)
-            if any(room + freed.get(sku, 0) < 0 for _, sku, _, room in order):
-                pending.append(turn)
-                for _, sku, debit, _ in order:
-                    freed[sku] = freed.get(sku, 0) + debit
-        yield pa.record_batch({"turn": pa.array(pending, pa.int64())})
-
-    head = claims.select("turn", "sku", "debit", "room").repartition(1).sortWithinPartitions("turn")
-    return head.mapInArrow(walk, "turn bigint")

@@ -6,16 +6,38 @@ one of them is marked processed.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockturn.functions.money import total
 from stockturn.functions.status import IS_PROCESSED
+from stockturn.policy import DEFAULT, Policy
 from stockturn.primitives.joins import having, without
 from stockturn.primitives.numbering import nulls_last, number_rows
+from stockturn.sources.scratch import materialize
 from stockturn.sources.tables import Tables
 
 
+@dataclass(frozen=True)
+class OrderBook:
+    """The orders that a run decides: their `lines`, and a `queue` with one row and turn each."""
+
+    lines: DataFrame
+    queue: DataFrame
+
+
+def order_book(tables: Tables, policy: Policy = DEFAULT) -> OrderBook:
+    """Gather and queue the orders that a policy decides. Both results are stored tables."""
+    if policy.reprocess:
+        lines, headers = all_lines(tables, policy.distinct), tables.order_headers
+    else:
+        lines, headers = open_lines(tables, policy.distinct), unprocessed(tables.order_headers)
+    lines = materialize(lines)
+    return OrderBook(lines, queue_orders(describe_orders(lines, headers), policy.priority))
+
+
 def order_lines(
     items: DataFrame, headers: DataFrame, products: DataFrame, distinct: bool = True
 ) -> DataFrame:
@@ -38,10 +60,15 @@ def all_lines(tables: Tables, distinct: bool = True) -> DataFrame:
     return order_lines(tables.order_items, tables.order_headers, tables.products, distinct)
 
 
+def unprocessed(headers: DataFrame) -> DataFrame:
+    """The headers not marked processed, which include all headers of every open order."""
+    return headers.where(f"NOT {IS_PROCESSED}")
+
+
 def open_lines(tables: Tables, distinct: bool = True) -> DataFrame:
     """The lines of the orders that are undecided or pending."""
     headers = tables.order_headers
-    headers = without(headers, headers.where(IS_PROCESSED), "source_order_id")
+    headers = without(unprocessed(headers), headers.where(IS_PROCESSED), "source_order_id")
     return order_lines(tables.order_items, headers, tables.products, distinct)
 
 

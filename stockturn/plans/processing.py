@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockturn.functions.status import IS_PROCESSED
 from stockturn.operators import ledgers
 from stockturn.operators.allocation import allocate
-from stockturn.operators.orders import left_out_items
+from stockturn.operators.orders import OrderBook, left_out_items, order_book
 from stockturn.operators.report import order_line_report
 from stockturn.operators.stock import debit_stock
 from stockturn.policy import DEFAULT, Policy
@@ -23,24 +24,31 @@ def write_stock(draft: Draft, moved_stock: DataFrame) -> int:
     return draft.replace("stock", moved_stock, affected=F.isnotnull("moved"))
 
 
-def write_statuses(draft: Draft, decisions: DataFrame) -> int:
-    """Store the decided statuses, and return the number of headers that got one."""
-    headers = ledgers.update_order_status(draft.table("order_headers"), decisions)
-    return draft.replace("order_headers", headers, affected=F.isnotnull("decision"))
+def write_statuses(draft: Draft, decisions: DataFrame, reprocess: bool = False) -> int:
+    """Store the decided statuses, and return the number of headers that got one.
+
+    A processed header is final unless orders are reprocessed, so later runs do not rewrite it.
+    """
+    name, decided = "order_headers", F.isnotnull("decision")
+    if reprocess:
+        headers = ledgers.update_order_status(draft.table(name), decisions)
+        return draft.replace(name, headers, affected=decided)
+    headers = ledgers.update_order_status(draft.unsettled(name), decisions)
+    return draft.settle(name, headers, final=F.expr(IS_PROCESSED), affected=decided)
 
 
-def process(draft: Draft, run_date: date | None = None, policy: Policy = DEFAULT) -> dict[str, int]:
-    """Decide a draft's open orders, write stock and statuses, and then append to both ledgers.
+def process(draft: Draft, book: OrderBook, run_date: date | None, policy: Policy) -> dict[str, int]:
+    """Decide a draft's order book, write stock and statuses, and then append to both ledgers.
 
     Returns the rows affected in each of the four tables.
     """
     tables = draft.tables
-    allocation = allocate(tables, policy).stored()
+    allocation = allocate(tables, policy, book).stored()
     lines, decisions = allocation.lines, allocation.decisions
     stock, headers, new_purchases = run_together(
         draft.spark,
         lambda: write_stock(draft, debit_stock(tables.stock, lines, decisions)),
-        lambda: write_statuses(draft, decisions),
+        lambda: write_statuses(draft, decisions, policy.reprocess),
         lambda: ledgers.purchase_entries(
             allocation, tables.staging, tables.purchases, policy.fanout
         ),
@@ -67,7 +75,7 @@ def process_orders(
         left_out = left_out_items(draft.tables)
         affected, _ = run_together(
             draft.spark,
-            lambda: process(draft, run_date, policy),
+            lambda: process(draft, order_book(draft.tables, policy), run_date, policy),
             lambda: draft.replace("left_out_items", left_out),
         )
         return affected

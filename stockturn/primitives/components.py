@@ -20,8 +20,12 @@ from stockturn.sources.scratch import materialize
 
 def links_to_lowest(members: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
     """Connect the nodes that share a key with one link each, to the lowest of them."""
-    lowest = members.groupBy(*keys).agg(F.min(node).alias("low"))
-    return lookup(members, lowest, keys).selectExpr(f"{node} AS high", "low").where("high > low")
+    shared = (
+        members.groupBy(*keys)
+        .agg(F.min(node).alias("low"), F.max(node).alias("highest"))
+        .where("low < highest")
+    )
+    return lookup(members, shared, keys).selectExpr(f"{node} AS high", "low").where("high > low")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

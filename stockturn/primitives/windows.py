@@ -13,16 +13,15 @@ from stockturn.primitives.numbering import number_rows
 BLOCK_ROWS = 100_000
 
 
-def sum_before(
+def sums_before(
     rows: DataFrame,
-    name: str,
-    amount: Column,
+    amounts: Mapping[str, Column],
     keys: Sequence[str],
     position: str,
     split: Column | bool = True,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Add `name`, the sum of `amount` over the rows of the same key at a lower `position`.
+    """Add the sum of each named amount over the rows of the same key at a lower `position`.
 
     `position` is a positive whole number that does not repeat within a key. The keys for which
     `split` holds are cut into blocks of `block_rows` positions; each block is summed by its own
@@ -30,27 +29,27 @@ def sum_before(
     are known to be no larger than a block.
     """
 
-    def earlier(value: str, groups: Sequence[str], order: str) -> Column:
-        frame = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(value).over(frame), F.lit(0))
+    def accumulate(table: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
+        window = Window.partitionBy(*groups).orderBy(order)
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        sums = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in amounts}
+        return table.withColumns(sums)
 
-    rows = rows.withColumn("_amount", amount)
+    rows = rows.withColumns(dict(amounts))
     if split is False:
-        return rows.withColumn(name, earlier("_amount", keys, position)).drop("_amount")
+        return accumulate(rows, keys, position)
 
     block = [*keys, "_block"]
-    rows = rows.withColumn("_block", F.when(F.lit(split), F.expr(f"{position} DIV {block_rows}")))
-    carried = (
-        rows.where("_block IS NOT NULL")
+    blocked = rows.withColumn("_block", F.when(F.lit(split), F.expr(f"{position} DIV {block_rows}")))
+    totals = (
+        blocked.where("_block IS NOT NULL")
         .groupBy(*block)
-        .agg(F.sum("_amount").alias("_total"))
-        .select(*block, earlier("_total", keys, "_block").alias("_carried"))
-    )
-    return (
-        lookup(rows, carried, block, "left", nulls_match=True)
-        .withColumn(name, F.expr("coalesce(_carried, 0)") + earlier("_amount", block, position))
-        .drop("_amount", "_block", "_carried")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
     )
+    starts = accumulate(totals, keys, "_block").select(*block, F.struct(*amounts).alias("_start"))
+    within = accumulate(lookup(blocked, starts, block, "left", nulls_match=True), block, position)
+    sums = {name: F.expr(f"{name} + coalesce(_start.{name}, 0)") for name in amounts}
+    return within.withColumns(sums).drop("_block", "_start")
 
 
 def with_previous(

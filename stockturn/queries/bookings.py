@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stockturn.operators import ledgers, stock
 from stockturn.operators.allocation import allocate
-from stockturn.queries.working import stored_warehouse
+from stockturn.operators.orders import open_lines
+from stockturn.queries.working import RUN_DATE, stored_warehouse
 from stockturn.sources.tables import read_tables
 
 # The standing top-up: these stock rows each get this many units.
@@ -57,6 +58,33 @@ def update_order_status(spark: SparkSession, folder: str) -> DataFrame:
     return written.select("order_id", "source_order_id", "old_status", "status")
 
 
+def fulfilment_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Append a ledger entry for each order that a run decides, and return those entries."""
+    with stored_warehouse(spark, folder).publish() as draft:
+        decisions = allocate(draft.tables).decisions
+        entries = ledgers.fulfilment_entries(decisions, draft.table("fulfilments"), RUN_DATE)
+        draft.append("fulfilments", entries)
+    return draft.added("fulfilments")
+
+
+def join_purchase_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every open order line with the date under which a run would record its purchase."""
+    tables = read_tables(spark, folder)
+    return ledgers.join_purchase_dates(open_lines(tables), tables.staging).drop("price")
+
+
+def processed_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """The picking list of the next run: the dated lines of the orders that it would serve."""
+    tables = read_tables(spark, folder)
+    return ledgers.processed_purchases(allocate(tables), tables.staging)
+
+
+def pending_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """The dated lines of the orders that the next run would leave waiting."""
+    tables = read_tables(spark, folder)
+    return ledgers.pending_purchases(allocate(tables), tables.staging)
+
+
 def append_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Append a purchase row for each line that a run decides, and return those rows."""
     return _append_purchases(spark, folder, fanout=False)

@@ -1,6 +1,6 @@
 """The results of a run's single writes in DuckDB's SQL."""
 
-from stockturn.queries.shared_sql import DECIDED
+from stockturn.queries.shared_sql import DECIDED, NEW_ENTRIES, OPEN_ORDERS
 
 RESTOCK = """
     SELECT stock_id, product_id, s.sku,
@@ -31,16 +31,33 @@ UPDATE_ORDER_STATUS = f"""
            coalesce(d.status, h.status) AS status
     FROM order_headers h LEFT JOIN decided d USING (source_order_id)"""
 
+FULFILMENT_ENTRIES = f"WITH RECURSIVE {DECIDED} {NEW_ENTRIES}"
+
+_EARLIEST_DATES = """
+    dates AS (
+        SELECT source_order_id, min(purchase_date) AS purchase_date FROM staging GROUP BY ALL)"""
+
+JOIN_PURCHASE_DATES = f"""
+    WITH {OPEN_ORDERS}, {_EARLIEST_DATES}
+    SELECT source_order_id, product_id, quantity, sku, purchase_date
+    FROM wanted JOIN dates USING (source_order_id)"""
+
+_DATED_LINES = f"""
+    WITH RECURSIVE {DECIDED}, {_EARLIEST_DATES}
+    SELECT turn, order_id, source_order_id, product_id, purchase_date, status
+    FROM wanted JOIN decided USING (source_order_id) JOIN dates USING (source_order_id)"""
+
+PROCESSED_PURCHASES = f"{_DATED_LINES} WHERE status = 'Processado'"
+
+PENDING_PURCHASES = f"{_DATED_LINES} WHERE status = 'Pendente'"
+
 _PURCHASES = """
     SELECT (SELECT coalesce(max(purchase_id), 0) FROM purchases)
            + row_number() OVER (ORDER BY turn, product_id, purchase_date NULLS LAST) AS purchase_id,
            order_id, source_order_id, product_id, purchase_date, status
     FROM wanted JOIN decided USING (source_order_id) JOIN dates USING (source_order_id)"""
 
-APPEND_PURCHASES = f"""
-    WITH RECURSIVE {DECIDED},
-    dates AS (SELECT source_order_id, min(purchase_date) AS purchase_date FROM staging GROUP BY ALL)
-    {_PURCHASES}"""
+APPEND_PURCHASES = f"WITH RECURSIVE {DECIDED}, {_EARLIEST_DATES} {_PURCHASES}"
 
 APPEND_PURCHASES_FANOUT = f"""
     WITH RECURSIVE {DECIDED},

@@ -10,16 +10,23 @@ from stockturn.plans import maintenance, normalising
 from stockturn.plans.loading import append_staging
 from stockturn.primitives.joins import lookup
 from stockturn.queries.working import empty_warehouse, feed_files, stored_warehouse
+from stockturn.schemas import FEED_COLUMNS
 from stockturn.session import run_together
-from stockturn.sources.feed import read_feed
+from stockturn.sources import feed as feed_source
 from stockturn.sources.tables import read_tables
 
 
+def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the feed files into typed records, each with the batch, file and line it came from."""
+    records = feed.feed_records(feed_source.read_feed(spark, feed_files(spark, folder)))
+    return records.selectExpr("batch_id", "file_id", "line_no", *FEED_COLUMNS)
+
+
 def load_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Append the feed files' records to staging, quarantine the rest, and return staging."""
     warehouse = stored_warehouse(spark, folder)
     with warehouse.publish() as draft:
-        append_staging(draft, read_feed(spark, feed_files(spark, folder)))
+        append_staging(draft, feed_source.read_feed(spark, feed_files(spark, folder)))
     return warehouse.table("staging")
 
 
@@ -27,7 +34,7 @@ def load_feed_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Load only the files without a malformed line, and say what became of each file."""
     warehouse = empty_warehouse(spark)
     with warehouse.publish() as draft:
-        append_staging(draft, read_feed(spark, feed_files(spark, folder)), strict=True)
+        append_staging(draft, feed_source.read_feed(spark, feed_files(spark, folder)), strict=True)
     return warehouse.table("file_loads")
 
 

@@ -4,6 +4,8 @@ from stockturn.functions.feed_format import PROBLEMS
 from stockturn.queries.shared_sql import EARLIEST_FIRST, FIELDS, LATEST_FIRST, RECORDS, fits
 from stockturn.schemas import FEED_FIELDS
 
+READ_FEED = f"WITH {RECORDS} SELECT * FROM records"
+
 LOAD_FEED = f"""
     WITH {RECORDS}
     SELECT * FROM staging UNION ALL SELECT batch_id, {FIELDS} FROM records"""

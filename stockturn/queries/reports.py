@@ -21,6 +21,11 @@ def join_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return report.join_order_lines(tables.order_items, tables.order_headers, tables.products)
 
 
+def value_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored item, repeats included, valued at its catalogue price."""
+    return _report(read_tables(spark, folder), distinct=False)
+
+
 def customers_with_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The customers who have at least one order line."""
     return report.customers_with_orders(_report(read_tables(spark, folder), distinct=False))

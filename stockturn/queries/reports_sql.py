@@ -7,11 +7,13 @@ JOIN_ORDER_LINES = """
            price
     FROM order_items JOIN order_headers USING (order_id) JOIN products USING (product_id)"""
 
-ORDER_LINE_REPORT = f"""
-    SELECT DISTINCT source_order_id, sku, quantity, customer_id, price,
+VALUE_LINES = f"""
+    SELECT source_order_id, sku, quantity, customer_id, price,
            try_cast(quantity::DECIMAL(20,0) * price AS DECIMAL(10,2)) AS line_value, product_id
     FROM ({JOIN_ORDER_LINES})"""
 
+ORDER_LINE_REPORT = f"SELECT DISTINCT * FROM ({VALUE_LINES})"
+
 CUSTOMERS_WITH_ORDERS = f"SELECT DISTINCT customer_id FROM ({ORDER_LINE_REPORT})"
 
 CUSTOMER_ORDERS = f"SELECT DISTINCT customer_id, source_order_id FROM ({ORDER_LINE_REPORT})"

@@ -3,7 +3,9 @@
 from stockturn.queries.shared_sql import (
     DECIDED,
     EARLIEST_FIRST,
+    ENTRY,
     LINES,
+    NEW_ENTRIES,
     ORDERS_AND_SHELF,
     RECORDS,
     one_by_one,
@@ -29,11 +31,7 @@ _FIRST_RUN = f"""
     shelf AS (SELECT sku, sum(delta)::BIGINT AS on_hand FROM stock_receipts GROUP BY sku),
     {one_by_one("tax_id, source_order_id")}"""
 
-_ENTRY = """
-    order_id, source_order_id, try_cast(value AS DECIMAL(10,2)) AS value, status,
-    DATE '2025-09-29' AS fulfilment_date"""
-
-RUN_ETL = f"{_FIRST_RUN} SELECT turn AS fulfilment_id, {_ENTRY} FROM decided"
+RUN_ETL = f"{_FIRST_RUN} SELECT turn AS fulfilment_id, {ENTRY} FROM decided"
 
 RUN_AUDIT = f"""
     {_FIRST_RUN}
@@ -51,11 +49,7 @@ RUN_AUDIT = f"""
     UNION ALL SELECT 'process', 'fulfilments', count(*) FROM decided
     UNION ALL SELECT 'process', 'purchases', count(*) FROM wanted"""
 
-_LEDGER_AFTERWARDS = f"""
-    SELECT * FROM fulfilments
-    UNION ALL
-    SELECT turn + (SELECT coalesce(max(fulfilment_id), 0) FROM fulfilments), {_ENTRY}
-    FROM decided"""
+_LEDGER_AFTERWARDS = f"SELECT * FROM fulfilments UNION ALL {NEW_ENTRIES}"
 
 PROCESS_ORDERS = f"WITH RECURSIVE {DECIDED} {_LEDGER_AFTERWARDS}"
 

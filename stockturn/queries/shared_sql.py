@@ -36,7 +36,7 @@ RECORDS = rf"""
         SELECT file_id, line_no, batch_id, regexp_replace(line, '\r$', '') AS content,
                string_split(content, ';') AS f, len(f) = 25 AND {_ALL_FIT} AS good
         FROM feed_lines WHERE line_no > 1),
-    records AS (SELECT file_id, batch_id, {_TYPED} FROM data_lines WHERE good)"""
+    records AS (SELECT batch_id, file_id, line_no, {_TYPED} FROM data_lines WHERE good)"""
 
 ITEM_LINES = """
     SELECT source_order_id, product_id, quantity, sku, price
@@ -102,6 +102,14 @@ def one_by_one(sequence: str = CUSTOMER_SEQUENCE, need: str = "sum") -> str:
 
 DECIDED = f"{OPEN_ORDERS}, {one_by_one()}"
 
+ENTRY = """
+    order_id, source_order_id, try_cast(value AS DECIMAL(10,2)) AS value, status,
+    DATE '2025-09-29' AS fulfilment_date"""
+
+NEW_ENTRIES = f"""
+    SELECT turn + (SELECT coalesce(max(fulfilment_id), 0) FROM fulfilments) AS fulfilment_id, {ENTRY}
+    FROM decided"""
+
 DEMAND = """
     demand AS (
         SELECT DISTINCT source_order_id, sku, quantity, purchase_date FROM staging

@@ -18,6 +18,12 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Code generated for all 25 feed fields can pass the size at which the JVM stops compiling it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams remember every order line they have seen, which must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # These only count when the session starts.

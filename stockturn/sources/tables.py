@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +37,12 @@ def table_path(folder: str, name: str) -> str:
 def read_tables(spark: SparkSession, folder: str) -> Tables:
     """Open a dataset: a folder with one `<table>.parquet` file or folder per table."""
     tune(spark)
-    return Tables(
-        lambda name: spark.read.schema(ddl(SCHEMAS[name])).parquet(table_path(folder, name))
-    )
+
+    @cache
+    def read(name: str) -> DataFrame:
+        return spark.read.schema(ddl(SCHEMAS[name])).parquet(table_path(folder, name))
+
+    return Tables(read)
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:

@@ -15,26 +15,29 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
-from functools import reduce
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockturn.schemas import PRIMARY_KEYS, Schema, ddl
-from stockturn.session import tune
+from stockturn.session import run_together, tune
 from stockturn.sources.files import Files, OwnFolder
 from stockturn.sources.scratch import write_parquet
 from stockturn.sources.tables import Tables, empty_table
 
 
+# Rows that a load appends carry its batch in this column, which the table's schema leaves out.
+_LOADED_BY = "loaded_by_batch"
+
+
 @dataclass(frozen=True)
 class Part:
-    """Parquet data of one table. `batch_id` is the load that wrote it, if a load did."""
+    """Parquet data of one table. The rows of a `settled` part are not expected to change."""
 
     path: str
-    batch_id: int | None = None
     lowest_id: int | None = None
+    settled: bool = False
 
 
 @dataclass(frozen=True)
@@ -68,20 +71,17 @@ class Snapshot:
             raise LookupError(f"the warehouse has no table {name!r}")
         return self._read(name, self.stored[name].parts)
 
+    def unsettled(self, name: str) -> DataFrame:
+        """The rows of a table that `Draft.settle` has not put aside."""
+        return self._read(name, [part for part in self.stored[name].parts if not part.settled])
+
     def by_batch(self, name: str) -> DataFrame:
         """The rows that loads appended to a table, each after the `batch_id` of its load."""
-        schema = self.stored[name].schema
-        loads = (
-            self._read(name, [part]).selectExpr(f"{part.batch_id}L AS batch_id", *schema)
-            for part in self.stored[name].parts
-            if part.batch_id is not None
-        )
-        return reduce(
-            DataFrame.union, loads, empty_table(self.spark, {"batch_id": "bigint", **schema})
-        )
+        rows = self._read(name, self.stored[name].parts, {_LOADED_BY: "bigint"})
+        return rows.where(f"{_LOADED_BY} IS NOT NULL").withColumnRenamed(_LOADED_BY, "batch_id")
 
-    def _read(self, name: str, parts: Sequence[Part]) -> DataFrame:
-        schema = self.stored[name].schema
+    def _read(self, name: str, parts: Sequence[Part], extra: Schema | None = None) -> DataFrame:
+        schema = {**(extra or {}), **self.stored[name].schema}
         if not parts:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(ddl(schema)).parquet(*(part.path for part in parts))
@@ -111,11 +111,13 @@ class Draft(Snapshot):
     def attach(self, name: str, schema: Schema, path: str) -> None:
         """Count existing Parquet data among a table's rows. It is not copied and never changed."""
         self.create(name, schema)
-        self._set_parts(name, *self.stored[name].parts, Part(path))
+        self._set_parts(name, *self.stored[name].parts, Part(Files(self.spark, path).absolute(path)))
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table, creating it if need be, and return how many were written."""
-        part, count = self._write(name, rows, None)
+        self.create(name, dict(rows.dtypes))
+        stamped = rows.withColumn(_LOADED_BY, F.lit(self.batch_id))
+        part, count = self._write(name, stamped, extra={_LOADED_BY: "bigint"})
         if count:
             self._set_parts(name, *self.stored[name].parts, part)
             self.appended.setdefault(name, []).append(part)
@@ -123,6 +125,7 @@ class Draft(Snapshot):
 
     def replace(self, name: str, rows: DataFrame, affected: Column | None = None) -> int:
         """Make `rows` the whole table, and return how many meet `affected` (by default all)."""
+        self.create(name, dict(rows.dtypes))
         part, count = self._write(name, rows, affected)
         self._set_parts(name, part)
         return count
@@ -132,11 +135,25 @@ class Draft(Snapshot):
 
         Returns the rows as written. Readers of the table see only its declared columns.
         """
-        schema = {**dict(rows.dtypes), **self.stored[name].schema}
-        path = self._warehouse.new_part(name)
-        write_parquet(rows, path, schema)
-        self._set_parts(name, Part(path, self.batch_id))
-        return self.spark.read.schema(ddl(schema)).parquet(path)
+        columns = dict(rows.dtypes)
+        part, _ = self._write(name, rows, extra=columns)
+        self._set_parts(name, part)
+        return self._read(name, [part], columns)
+
+    def settle(self, name: str, rows: DataFrame, final: Column, affected: Column) -> int:
+        """Like `replace`, but only for the `unsettled` rows.
+
+        Those that now meet `final`, which must not be null, are put aside. So a table in which
+        only recent rows change is never rewritten whole.
+        """
+        (done, done_count), (rest, rest_count) = run_together(
+            self.spark,
+            lambda: self._write(name, rows.where(final), affected),
+            lambda: self._write(name, rows.where(~final), affected),
+        )
+        kept = [part for part in self.stored[name].parts if part.settled]
+        self._set_parts(name, *kept, replace(done, settled=True), rest)
+        return done_count + rest_count
 
     def truncate(self, name: str) -> None:
         """Empty a table."""
@@ -153,15 +170,19 @@ class Draft(Snapshot):
     def _set_parts(self, name: str, *parts: Part) -> None:
         self.stored[name] = StoredTable(self.stored[name].schema, parts)
 
-    def _write(self, name: str, rows: DataFrame, affected: Column | None) -> tuple[Part, int]:
-        if name not in self:
-            self.create(name, dict(rows.dtypes))
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        affected: Column | None = None,
+        extra: Schema | None = None,
+    ) -> tuple[Part, int]:
         measures = {"count": F.count("*") if affected is None else F.count_if(affected)}
         if name in PRIMARY_KEYS:
             measures["lowest_id"] = F.min(PRIMARY_KEYS[name])
-        path = self._warehouse.new_part(name)
-        measured = write_parquet(rows, path, self.stored[name].schema, **measures)
-        return Part(path, self.batch_id, measured.get("lowest_id")), measured["count"]
+        path, schema = self._warehouse.new_part(name), {**(extra or {}), **self.stored[name].schema}
+        measured = write_parquet(rows, path, schema, **measures)
+        return Part(path, measured.get("lowest_id")), measured["count"]
 
 
 class Warehouse:
@@ -181,7 +202,7 @@ class Warehouse:
             return Snapshot(self.spark, 0, frozenset(), {})
         listing = json.loads(self._files.read_text(f"{self._versions}/{names[-1]}"))
         stored = {
-            name: StoredTable(table["schema"], tuple(Part(**part) for part in table["parts"]))
+            name: StoredTable(table["schema"], tuple(map(self._part_from_json, table["parts"])))
             for name, table in listing["tables"].items()
         }
         return Snapshot(self.spark, listing["version"], frozenset(listing["labels"]), stored)
@@ -209,13 +230,14 @@ class Warehouse:
         """
         draft = Draft(self, labels, batch_id)
         yield draft
-        if (draft.stored, draft.labels) != (draft.base.stored, draft.base.labels):
-            listing = {
-                "version": draft.version,
-                "labels": sorted(draft.labels),
-                "tables": {name: asdict(table) for name, table in draft.stored.items()},
-            }
-            self._files.create_text(self._versions, f"{draft.version:012}.json", json.dumps(listing))
+        if (draft.stored, draft.labels) == (draft.base.stored, draft.base.labels):
+            return
+        tables = {
+            name: {"schema": table.schema, "parts": list(map(self._part_to_json, table.parts))}
+            for name, table in draft.stored.items()
+        }
+        listing = {"version": draft.version, "labels": sorted(draft.labels), "tables": tables}
+        self._files.create_text(self._versions, f"{draft.version:012}.json", json.dumps(listing))
 
     def new_part(self, name: str) -> str:
         """Name the folder for the next write to a table."""
@@ -238,3 +260,12 @@ class Warehouse:
             self._written.pop(path).remove()
         found = (path for name in self._files.names(self.root) for path in self.parts_on_disk(name))
         return [path for path in found if path not in used]
+
+    def _part_to_json(self, part: Part) -> dict:
+        """Own parts are listed relative to the root, so that the folder can be moved or copied."""
+        own = part.path.startswith(f"{self.root}/")
+        return asdict(part) | {"path": f".{part.path.removeprefix(self.root)}" if own else part.path}
+
+    def _part_from_json(self, listed: dict) -> Part:
+        path = listed["path"]
+        return Part(**listed | {"path": self.root + path[1:] if path.startswith("./") else path})

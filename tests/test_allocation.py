@@ -10,7 +10,7 @@ from hypothesis import settings as example_settings
 from hypothesis import strategies as st
 
 from stockturn import Policy, allocate, allocate_orders
-from stockturn.operators import allocation
+from stockturn.operators import claims
 from stockturn.schemas import PENDING, PROCESSED
 from tests.model import serve
 from tests.support import LIKE_A_CLUSTER, frame, settings, shop_tables
@@ -93,9 +93,24 @@ def test_a_hot_sku_is_summed_in_blocks(spark):
     assert statuses == serve(baskets, stock)
 
 
+def test_the_queue_for_a_sold_out_best_seller_is_cut_off_early(spark, monkeypatch):
+    sizes, bound = [], claims._bound
+
+    def counting(rows, *limits):
+        sizes.append(rows.count())
+        return bound(rows, *limits)
+
+    monkeypatch.setattr(claims, "_bound", counting)
+    baskets = [[("hot", 1), ("rare", 1)] if n % 2 else [("hot", 1)] for n in range(3_000)]
+    stock = {"hot": 64, "rare": 1}
+
+    assert decide(spark, baskets, stock.items(), walk_claims=0) == serve(baskets, stock)
+    assert sum(sizes[2:]) < 200
+
+
 def test_a_long_chain_is_walked_in_bounded_pieces(spark, monkeypatch):
-    walked, walk = [], allocation._walk
-    monkeypatch.setattr(allocation, "_walk", lambda head: walked.append(head.count()) or walk(head))
+    walked, walk = [], claims._walk
+    monkeypatch.setattr(claims, "_walk", lambda head: walked.append(head.count()) or walk(head))
     baskets = [[(f"S{n}", 1), (f"S{n + 1}", 1)] for n in range(200)]
 
     statuses = decide(spark, baskets, [(f"S{n}", 1) for n in range(201)], walk_claims=150)

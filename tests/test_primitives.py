@@ -12,7 +12,7 @@ from stockturn.primitives.components import connected_components
 from stockturn.primitives.joins import having, lookup, tiled_join, without
 from stockturn.primitives.numbering import assign_ids, nulls_last, number_rows
 from stockturn.primitives.picking import greatest_row, least_row
-from stockturn.primitives.windows import sum_before, with_previous
+from stockturn.primitives.windows import sums_before, with_previous
 from stockturn.sources.scratch import materialize
 from tests.support import LIKE_A_CLUSTER, assert_same_rows, final_plan, frame, settings
 
@@ -54,7 +54,7 @@ def test_ids_continue_from_the_highest_stored(spark, stored, first):
 
 
 @pytest.mark.parametrize("split", ["true", "key = 'hot'", None])
-def test_sum_before_equals_a_running_total(spark, split):
+def test_sums_before_equal_a_running_total(spark, split):
     rng = random.Random(2)
     rows = [(rng.choice(["hot", "hot", "x", "y", None]), 3 * n, rng.randint(0, 9)) for n in range(400)]
     totals, expected = Counter(), []
@@ -64,7 +64,8 @@ def test_sum_before_equals_a_running_total(spark, split):
 
     table = frame(spark, "key string, position bigint, amount bigint", rows)
     split = F.expr(split) if split else False
-    summed = sum_before(table, "before", F.col("amount"), ["key"], "position", split, block_rows=50)
+    amounts = {"before": F.col("amount")}
+    summed = sums_before(table, amounts, ["key"], "position", split, block_rows=50)
     assert_same_rows(summed, expected)
 
 
