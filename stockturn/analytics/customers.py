@@ -72,7 +72,9 @@ def similar_customers(customers: DataFrame) -> DataFrame:
         lambda: connected_components(_identity_links(customers)).toDF("customer_id", "identity"),
     )
     described = lookup(profiles, identities, "customer_id", "left").selectExpr(
-        "customer_id", "coalesce(identity, customer_id) AS identity", "name || ', ' || street AS text"
+        "customer_id",
+        "coalesce(identity, customer_id) AS identity",
+        "name || ', ' || street AS text",
     )
     matches = materialize(
         alike.join(described, "customer_id")
@@ -94,7 +96,8 @@ def similar_customers(customers: DataFrame) -> DataFrame:
 def _identity_links(customers: DataFrame) -> DataFrame:
     reduced = F.array(digits("tax_id"), folded_email("email"), digits("phone"))
     identifiers = customers.select("customer_id", F.posexplode(reduced).alias("kind", "identifier"))
-    return links_to_lowest(identifiers.where("identifier != ''"), ["kind", "identifier"], "customer_id")
+    known = identifiers.where("identifier != ''")
+    return links_to_lowest(known, ["kind", "identifier"], "customer_id")
 
 
 def _lookalike_links(profiles: DataFrame) -> DataFrame:

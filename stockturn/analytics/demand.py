@@ -71,7 +71,8 @@ def forecast_week(
         demand_lines(staging)
         .where(f"purchase_date < DATE '{week_start}' + 7")
         .distinct()
-        .selectExpr("*", f"{weeks_ago} AS weeks_ago", f"bigint(least(quantity, {bulk_units})) AS usual")
+        .withColumn("weeks_ago", F.expr(weeks_ago))
+        .withColumn("usual", F.expr(f"bigint(least(quantity, {bulk_units}))"))
         .groupBy("sku")
         .agg(
             F.expr("sum(IF(weeks_ago = 0, quantity, 0)) AS last_week_units"),

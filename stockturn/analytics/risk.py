@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockturn.functions.numbers import stable_sum
@@ -45,10 +45,11 @@ def predict_pending(lines: DataFrame, fulfilments: DataFrame, learn_before: date
 
     `was_pending` is the real outcome where the ledger has one. It never feeds a score.
     """
+    entry = f"struct(fulfilment_date, fulfilment_id, {IS_PENDING} AS pending)"
     first_entries = (
         fulfilments.where("status IS NOT NULL AND fulfilment_date IS NOT NULL")
         .groupBy("source_order_id")
-        .agg(F.expr(f"min(struct(fulfilment_date, fulfilment_id, {IS_PENDING} AS pending)) AS entry"))
+        .agg(F.expr(f"min({entry}) AS entry"))
     )
     exposures = lines.groupBy("source_order_id", "product_id").agg(
         F.expr(f"sqrt(least(greatest(sum(quantity), 1), {MAX_UNITS})) AS exposure")
@@ -86,7 +87,7 @@ def fit(examples: DataFrame, steps: int = 2) -> ShortageModel:
             .groupBy("product_id")
             .agg(stable_sum("try_divide(rate, order_rate)").alias("blame"))
         )
-        hazard = f"(coalesce(blame, 0) + {PRIOR_WEIGHT}) / (seen + {PRIOR_WEIGHT / base}D) AS hazard"
-        hazards = seen.join(blame, "product_id", "left").selectExpr("product_id", hazard)
-        model = ShortageModel(materialize(hazards), base)
+        hazard = F.expr(f"(coalesce(blame, 0) + {PRIOR_WEIGHT}) / (seen + {PRIOR_WEIGHT / base}D)")
+        hazards = seen.join(blame, "product_id", "left").withColumn("hazard", hazard)
+        model = ShortageModel(materialize(hazards.select("product_id", "hazard")), base)
     return model

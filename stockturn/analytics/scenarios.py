@@ -29,7 +29,9 @@ def compare_priorities(tables: Tables) -> DataFrame:
         decisions = allocate_orders(queue_orders(orders, priority), lines, tables.stock)
         return decisions.selectExpr("customer_id", "value", f"{IS_PROCESSED} AS {priority}_first")
 
-    both = run_together(lines.sparkSession, partial(outcomes, "customer"), partial(outcomes, "value"))
+    both = run_together(
+        lines.sparkSession, partial(outcomes, "customer"), partial(outcomes, "value")
+    )
     return (
         stack(both)
         .groupBy("customer_id")

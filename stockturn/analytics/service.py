@@ -139,18 +139,17 @@ def processed_value_rollup(tables: Tables) -> DataFrame:
         F.expr("min_by(customer_id, order_id) AS customer_id")
     )
     places = tables.customers.selectExpr("customer_id", "customer_id AS found", "country", "state")
+    levels = ("fulfilment_month", "country", "state")
     return (
         first_entries.join(buyers, "source_order_id", "left")
         .join(places, "customer_id", "left")
         .withColumn("fulfilment_month", F.trunc("entry.fulfilment_date", "month"))
-        .rollup("fulfilment_month", "country", "state")
+        .rollup(*levels)
         .agg(
             F.expr("3 - bit_count(grouping_id()) AS depth"),
             F.expr("count(*) AS order_count"),
             F.expr("count(DISTINCT found) AS customer_count"),
             total_or_zero("entry.value").alias("value"),
         )
-        .select(
-            "depth", "fulfilment_month", "country", "state", "order_count", "customer_count", "value"
-        )
+        .select("depth", *levels, "order_count", "customer_count", "value")
     )

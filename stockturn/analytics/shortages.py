@@ -93,9 +93,15 @@ def contention_groups(lines: DataFrame, stock: DataFrame) -> DataFrame:
     demand = lines.groupBy("product_id", "sku").agg(
         F.expr("sum(quantity) AS units"), F.expr("min(source_order_id) AS first_order")
     )
-    scarce = lookup_stock(demand, stock).where("units > on_hand").select("product_id", "first_order")
-    wanted = lines.select("source_order_id", "product_id").distinct()
-    wanted = materialize(lookup(wanted, scarce, "product_id", "left"))
+    scarce = lookup_stock(demand, stock).where("units > on_hand")
+    wanted = materialize(
+        lookup(
+            lines.select("source_order_id", "product_id").distinct(),
+            scarce.select("product_id", "first_order"),
+            "product_id",
+            "left",
+        )
+    )
 
     links = links_to_lowest(wanted.dropna(), ["source_order_id"], "first_order")
     orders = wanted.groupBy("source_order_id").agg(

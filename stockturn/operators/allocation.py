@@ -38,7 +38,8 @@ def allocate(tables: Tables, policy: Policy = DEFAULT, book: OrderBook | None =
     `book` is the `order_book` of the same tables and policy, if the caller already has it.
     """
     book = book or order_book(tables, policy)
-    return Allocation(book.lines, allocate_orders(book.queue, book.lines, tables.stock, policy.check))
+    decisions = allocate_orders(book.queue, book.lines, tables.stock, policy.check)
+    return Allocation(book.lines, decisions)
 
 
 def allocate_orders(

@@ -68,7 +68,9 @@ def purchase_rows(allocation: Allocation, staging: DataFrame, fanout: bool = Fal
         dated = join_purchase_dates(lines.join(orders, "source_order_id"), staging, fanout)
     else:
         dated = lookup(lines, join_purchase_dates(orders, staging), "source_order_id")
-    return dated.select("turn", "order_id", "source_order_id", "product_id", "purchase_date", "status")
+    return dated.select(
+        "turn", "order_id", "source_order_id", "product_id", "purchase_date", "status"
+    )
 
 
 def processed_purchases(
@@ -78,7 +80,9 @@ def processed_purchases(
     return purchase_rows(allocation, staging, fanout).where(IS_PROCESSED)
 
 
-def pending_purchases(allocation: Allocation, staging: DataFrame, fanout: bool = False) -> DataFrame:
+def pending_purchases(
+    allocation: Allocation, staging: DataFrame, fanout: bool = False
+) -> DataFrame:
     """The purchase rows of the orders that must wait, also for their lines that are in stock."""
     return purchase_rows(allocation, staging, fanout).where(IS_PENDING)
 

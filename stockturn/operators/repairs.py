@@ -34,7 +34,10 @@ def repair_order_ids(ledger: DataFrame, headers: DataFrame) -> DataFrame:
         lookup(checked, lowest, "source_order_id", "left")
         .withColumn("repaired", F.expr("_valid IS NULL AND _lowest IS NOT NULL"))
         .withColumns(
-            {"old_order_id": F.col("order_id"), "order_id": F.expr("IF(repaired, _lowest, order_id)")}
+            {
+                "old_order_id": F.col("order_id"),
+                "order_id": F.expr("IF(repaired, _lowest, order_id)"),
+            }
         )
         .select(*ledger.columns, "old_order_id", "repaired")
     )

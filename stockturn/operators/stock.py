@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockturn.functions.status import IS_PROCESSED
@@ -59,28 +59,21 @@ def restock(stock: DataFrame, receipts: DataFrame, by: str = "stock_id") -> Data
     moves = receipts.where("delta IS NOT NULL").groupBy(by).agg(F.expr("sum(delta) AS moved"))
     if by == "sku":
         moves = moves.join(stock_by_sku(stock), "sku").select("stock_id", "moved")
-    return _book(stock.join(moves, "stock_id", "left"))
+    quantity = F.expr("coalesce(coalesce(quantity, 0) + moved, quantity)")
+    return stock.join(moves, "stock_id", "left").withColumn("quantity", quantity)
 
 
 def select_stock(stock: DataFrame, stock_ids: Collection[int]) -> DataFrame:
     """The stock rows with the given ids."""
-    return stock.where(_is_listed(stock_ids))
+    return stock.where(F.col("stock_id").isin(*stock_ids))
 
 
 def restock_listed(stock: DataFrame, stock_ids: Collection[int], units: int) -> DataFrame:
     """Add the same number of units to each listed row. `moved` is as in `restock`."""
-    return _book(stock.withColumn("moved", F.when(_is_listed(stock_ids), units).cast("bigint")))
+    return restock(stock, select_stock(stock, stock_ids).withColumn("delta", F.lit(units)))
 
 
 def debit_stock(stock: DataFrame, lines: DataFrame, decisions: DataFrame) -> DataFrame:
     """Take the lines of the processed orders out of stock. `moved` is as in `restock`."""
     served = lines.join(decisions.where(IS_PROCESSED), "source_order_id", "left_semi")
     return restock(stock, served.selectExpr("sku", "-quantity AS delta"), by="sku")
-
-
-def _is_listed(stock_ids: Collection[int]) -> Column:
-    return F.col("stock_id").isin(*stock_ids)
-
-
-def _book(stock: DataFrame) -> DataFrame:
-    return stock.withColumn("quantity", F.expr("coalesce(coalesce(quantity, 0) + moved, quantity)"))

@@ -59,7 +59,9 @@ def collapse_duplicate_headers(warehouse: Warehouse) -> DataFrame:
     with warehouse.publish() as draft:
         headers = draft.table("order_headers")
         merges = materialize(repairs.header_merges(headers))
-        tables = {name: repairs.follow_merges(draft.table(name), merges) for name in HEADER_CHILDREN}
+        tables = {
+            name: repairs.follow_merges(draft.table(name), merges) for name in HEADER_CHILDREN
+        }
         tables["order_headers"] = repairs.merge_headers(headers, merges)
         run_together(draft.spark, *(partial(draft.replace, *table) for table in tables.items()))
         return merges

@@ -40,7 +40,8 @@ def sums_before(
         return accumulate(rows, keys, position)
 
     block = [*keys, "_block"]
-    blocked = rows.withColumn("_block", F.when(F.lit(split), F.expr(f"{position} DIV {block_rows}")))
+    block_no = F.expr(f"{position} DIV {block_rows}")
+    blocked = rows.withColumn("_block", F.when(F.lit(split), block_no))
     totals = (
         blocked.where("_block IS NOT NULL")
         .groupBy(*block)

@@ -79,7 +79,8 @@ STOCK_CONTENTION_GROUPS = f"""
         FROM scarce a JOIN scarce b USING (source_order_id)),
     reach AS (
         FROM neighbours
-        UNION SELECT r.product_id, n.other FROM reach r JOIN neighbours n ON n.product_id = r.other),
+        UNION
+        SELECT r.product_id, n.other FROM reach r JOIN neighbours n ON n.product_id = r.other),
     lowest AS (
         SELECT product_id, min(first_order) AS first_order
         FROM reach JOIN (SELECT product_id AS other, min(source_order_id) AS first_order

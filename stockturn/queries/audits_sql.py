@@ -68,7 +68,8 @@ LEDGER_RECONCILIATION = """
           WHERE h.status IS DISTINCT FROM l.status
     UNION SELECT source_order_id, 'no_purchases', fulfilment_id
           FROM latest l ANTI JOIN purchases p
-               ON p.source_order_id = l.source_order_id AND p.status IS NOT DISTINCT FROM l.status"""
+               ON p.source_order_id = l.source_order_id
+               AND p.status IS NOT DISTINCT FROM l.status"""
 
 DOUBLE_DEBIT_AUDIT = f"""
     WITH {LINES}

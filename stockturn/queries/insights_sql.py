@@ -109,7 +109,8 @@ STOCK_COVER = f"""
 
 _ADDRESS = ", ".join(ADDRESS_COLUMNS)
 _GREATEST_FIRST = ", ".join(
-    f"{column} DESC NULLS LAST" for column in ("source_order_id", "source_item_id", *ADDRESS_COLUMNS)
+    f"{column} DESC NULLS LAST"
+    for column in ("source_order_id", "source_item_id", *ADDRESS_COLUMNS)
 )
 
 CUSTOMER_ADDRESS_HISTORY = f"""
@@ -137,5 +138,6 @@ CUSTOMER_IDENTITY_GROUPS = """
     reach AS (
         SELECT customer_id, customer_id AS other FROM customers
         UNION SELECT r.customer_id, l.other FROM reach r JOIN links l ON l.customer_id = r.other)
-    SELECT customer_id, min(other) AS group_id, count(*) OVER (PARTITION BY min(other)) AS group_size
+    SELECT customer_id, min(other) AS group_id,
+           count(*) OVER (PARTITION BY min(other)) AS group_size
     FROM reach GROUP BY customer_id"""

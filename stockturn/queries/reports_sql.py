@@ -19,7 +19,8 @@ CUSTOMERS_WITH_ORDERS = f"SELECT DISTINCT customer_id FROM ({ORDER_LINE_REPORT})
 CUSTOMER_ORDERS = f"SELECT DISTINCT customer_id, source_order_id FROM ({ORDER_LINE_REPORT})"
 
 ORDER_TOTALS = f"""
-    SELECT source_order_id, sum(line_value) AS order_value FROM ({ORDER_LINE_REPORT}) GROUP BY ALL"""
+    SELECT source_order_id, sum(line_value) AS order_value
+    FROM ({ORDER_LINE_REPORT}) GROUP BY ALL"""
 
 CUSTOMER_LINE_LOOKUP = f"""
     SELECT *, sum(line_value) OVER (PARTITION BY source_order_id) AS order_value

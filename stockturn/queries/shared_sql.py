@@ -107,7 +107,8 @@ ENTRY = """
     DATE '2025-09-29' AS fulfilment_date"""
 
 NEW_ENTRIES = f"""
-    SELECT turn + (SELECT coalesce(max(fulfilment_id), 0) FROM fulfilments) AS fulfilment_id, {ENTRY}
+    SELECT turn + (SELECT coalesce(max(fulfilment_id), 0) FROM fulfilments) AS fulfilment_id,
+           {ENTRY}
     FROM decided"""
 
 DEMAND = """

@@ -115,7 +115,12 @@ WAREHOUSE_TABLES: Mapping[str, Schema] = {
 }
 
 INPUT_TABLES: Mapping[str, Schema] = {
-    "feed_lines": {"file_id": "bigint", "line_no": "bigint", "batch_id": "bigint", "line": "string"},
+    "feed_lines": {
+        "file_id": "bigint",
+        "line_no": "bigint",
+        "batch_id": "bigint",
+        "line": "string",
+    },
     "stock_receipts": {
         "batch_id": "bigint",
         "stock_id": "bigint",

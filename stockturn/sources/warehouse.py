@@ -111,7 +111,8 @@ class Draft(Snapshot):
     def attach(self, name: str, schema: Schema, path: str) -> None:
         """Count existing Parquet data among a table's rows. It is not copied and never changed."""
         self.create(name, schema)
-        self._set_parts(name, *self.stored[name].parts, Part(Files(self.spark, path).absolute(path)))
+        part = Part(Files(self.spark, path).absolute(path))
+        self._set_parts(name, *self.stored[name].parts, part)
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table, creating it if need be, and return how many were written."""
@@ -264,7 +265,8 @@ class Warehouse:
     def _part_to_json(self, part: Part) -> dict:
         """Own parts are listed relative to the root, so that the folder can be moved or copied."""
         own = part.path.startswith(f"{self.root}/")
-        return asdict(part) | {"path": f".{part.path.removeprefix(self.root)}" if own else part.path}
+        path = f".{part.path.removeprefix(self.root)}" if own else part.path
+        return asdict(part) | {"path": path}
 
     def _part_from_json(self, listed: dict) -> Part:
         path = listed["path"]

@@ -64,7 +64,8 @@ def start_fulfilment(
                 with warehouse.publish(run_label) as draft:
                     draft.append("unloaded_files", lines.select("batch_id", "file").distinct())
             else:
-                with warehouse.publish(run_label, batch_label(batch_id), batch_id=batch_id) as draft:
+                labels = (run_label, batch_label(batch_id))
+                with warehouse.publish(*labels, batch_id=batch_id) as draft:
                     run_steps(draft, lines, receipts_of(receipts, batch_id), run_date, policy)
 
     lines = stream_feed(warehouse.spark, feed)

@@ -107,7 +107,8 @@ class Shop:
                 [row for row in inputs[name] if row["batch_id"] == batch_id]
                 for name in ("feed_lines", "stock_receipts")
             )
-            entries += [{"batch_id": batch_id, **row} for row in self.run(lines, receipts, run_date)]
+            added = self.run(lines, receipts, run_date)
+            entries += [{"batch_id": batch_id, **entry} for entry in added]
         return entries
 
     def normalise(self, staged: list[dict]) -> None:
@@ -169,7 +170,7 @@ class Shop:
             if order is None or any(header["status"] == PROCESSED for header in own):
                 continue
             lines = [products[product] | {"quantity": units} for product, units in sorted(pairs)]
-            values = [line["quantity"] * line["price"] for line in lines if line["price"] is not None]
+            values = [row["quantity"] * row["price"] for row in lines if row["price"] is not None]
             orders.append(
                 {
                     "source_order_id": order,

@@ -62,7 +62,7 @@ def read_dataset(folder: str) -> dict[str, list[dict]]:
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
-    """Tables with nulls everywhere, repeated rows, dangling ids, and keys on a third of the rows."""
+    """Tables with nulls everywhere, repeated rows, dangling ids and hot keys."""
     rng = random.Random(seed)
 
     def pick(values, hot: bool = False):
@@ -86,7 +86,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "quantity": lambda: pick(QUANTITIES),
         "currency": lambda: pick(["BRL"] * 8 + ["brl", "USD"]),
         "customer_code": lambda: pick(["C1", "ÉÉÉÉÉÉ"]),
-        "status": lambda: pick([PROCESSED, PROCESSED, PENDING, PENDING, PENDING, None, "processado"]),
+        "status": lambda: pick([PROCESSED] * 2 + [PENDING] * 3 + [None, "processado"]),
         "delta": lambda: pick([1, 2, 5, 8, 20, 0, -3]),
     }
     by_type = {
@@ -97,7 +97,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     }
 
     def row(table: str, **fixed) -> dict:
-        drawn = {name: draws.get(name, by_type.get(kind))() for name, kind in SCHEMAS[table].items()}
+        columns = SCHEMAS[table].items()
+        drawn = {name: draws.get(name, by_type.get(kind))() for name, kind in columns}
         return drawn | fixed
 
     def keyed(table: str, count: int) -> list[dict]:

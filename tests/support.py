@@ -42,7 +42,9 @@ def shop_tables(spark: SparkSession, stock: dict[str, int], baskets: list[list[t
     rows = {
         "products": [{"product_id": ids[sku], "sku": sku, "price": 1} for sku in stock],
         "stock": [{"stock_id": ids[sku], "sku": sku, "quantity": stock[sku]} for sku in stock],
-        "order_headers": [{"order_id": n, "source_order_id": n, "customer_id": n} for n, _ in orders],
+        "order_headers": [
+            {"order_id": n, "source_order_id": n, "customer_id": n} for n, _ in orders
+        ],
         "order_items": [
             {"order_id": n, "product_id": ids[sku], "quantity": quantity}
             for n, basket in orders

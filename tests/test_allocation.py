@@ -45,7 +45,11 @@ def random_shops(seed, shops, orders=12, skus=4):
 
 CASES = {
     "exact fit": ([("X", 5)], [[("X", 5)]], [PROCESSED]),
-    "all or nothing": ([("X", 5), ("Y", 0)], [[("X", 1), ("Y", 1)], [("X", 5)]], [PENDING, PROCESSED]),
+    "all or nothing": (
+        [("X", 5), ("Y", 0)],
+        [[("X", 1), ("Y", 1)], [("X", 5)]],
+        [PENDING, PROCESSED],
+    ),
     "pending blocks nobody": (
         [("X", 5)],
         [[("X", 3)], [("X", 4)], [("X", 2)]],
@@ -139,8 +143,10 @@ def test_an_order_larger_than_a_walk_is_still_decided(spark):
 def test_stock_is_never_overdrawn_and_no_pending_order_fits_what_is_left(spark, baskets, stock):
     outcomes = list(zip(baskets, decide(spark, baskets, stock.items())))
     left = dict(stock)
-    assert PENDING not in serve([basket for basket, status in outcomes if status == PROCESSED], left)
-    assert PROCESSED not in serve([basket for basket, status in outcomes if status == PENDING], left)
+    served = [basket for basket, status in outcomes if status == PROCESSED]
+    waiting = [basket for basket, status in outcomes if status == PENDING]
+    assert PENDING not in serve(served, left)
+    assert PROCESSED not in serve(waiting, left)
 
 
 @pytest.mark.parametrize(

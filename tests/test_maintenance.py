@@ -46,7 +46,8 @@ def test_compacted_staging_keeps_its_columns_and_has_no_copies(warehouse, stored
 def test_repairing_ledger_keys_changes_nothing_else(warehouse, stored):
     assert not maintenance.repair_ledger_keys(warehouse).isEmpty()
     for name in ("fulfilments", "purchases"):
-        assert_same_rows(warehouse.table(name).drop("order_id"), stored.table(name).drop("order_id"))
+        after, before = warehouse.table(name), stored.table(name)
+        assert_same_rows(after.drop("order_id"), before.drop("order_id"))
     assert maintenance.repair_ledger_keys(warehouse).isEmpty()
 
 
@@ -54,7 +55,8 @@ def test_collapsing_headers_is_one_version_that_loses_no_row(warehouse, stored):
     assert not maintenance.collapse_duplicate_headers(warehouse).isEmpty()
     assert warehouse.snapshot().version == stored.version + 1
     for name in maintenance.HEADER_CHILDREN:
-        assert_same_rows(warehouse.table(name).drop("order_id"), stored.table(name).drop("order_id"))
+        after, before = warehouse.table(name), stored.table(name)
+        assert_same_rows(after.drop("order_id"), before.drop("order_id"))
     assert maintenance.collapse_duplicate_headers(warehouse).isEmpty()
 
 

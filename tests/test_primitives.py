@@ -56,7 +56,8 @@ def test_ids_continue_from_the_highest_stored(spark, stored, first):
 @pytest.mark.parametrize("split", ["true", "key = 'hot'", None])
 def test_sums_before_equal_a_running_total(spark, split):
     rng = random.Random(2)
-    rows = [(rng.choice(["hot", "hot", "x", "y", None]), 3 * n, rng.randint(0, 9)) for n in range(400)]
+    keys = ["hot", "hot", "x", "y", None]
+    rows = [(rng.choice(keys), 3 * n, rng.randint(0, 9)) for n in range(400)]
     totals, expected = Counter(), []
     for key, position, amount in rows:
         expected.append((key, position, amount, totals[key]))
