@@ -50,10 +50,10 @@ def process(draft: Draft, book: OrderBook, run_date: date | None, policy: Policy
         lambda: write_stock(draft, debit_stock(tables.stock, lines, decisions)),
         lambda: write_statuses(draft, decisions, policy.reprocess),
         lambda: ledgers.purchase_entries(
-            allocation, tables.staging, tables.purchases, policy.fanout
+            allocation, tables.staging, draft.newest("purchases"), policy.fanout
         ),
     )
-    new_fulfilments = ledgers.fulfilment_entries(decisions, tables.fulfilments, run_date)
+    new_fulfilments = ledgers.fulfilment_entries(decisions, draft.newest("fulfilments"), run_date)
     fulfilments, purchases = run_together(
         draft.spark,
         lambda: draft.append("fulfilments", new_fulfilments),

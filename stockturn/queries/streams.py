@@ -24,7 +24,8 @@ def stream_etl(spark: SparkSession, folder: str) -> DataFrame:
     """Fulfil orders batch by batch as files arrive, and return where each order ended up."""
     tables, warehouse = read_tables(spark, folder), empty_warehouse(spark)
     for inbox in replay_feed(tables.feed_lines).deliveries():
-        start_fulfilment(warehouse, inbox, tables.stock_receipts, RUN_DATE).awaitTermination()
+        stream = start_fulfilment(warehouse, inbox, lambda: tables.stock_receipts, RUN_DATE)
+        stream.awaitTermination()
     return (
         warehouse.snapshot()
         .by_batch("fulfilments")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -37,15 +39,15 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, folder: str, name: str, text: str) -> None:
+    def create_text(self, path: str, text: str) -> None:
         """Write a small file that appears whole or not at all, and never replaces another."""
-        hidden = f"{folder}/.{uuid4().hex}"
+        hidden = f"{posixpath.dirname(path)}/.{uuid4().hex}"
         stream = self._system.create(self._path(hidden), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(hidden, f"{folder}/{name}")
+        self.move(hidden, path)
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents."""
@@ -63,6 +65,11 @@ class Files:
         path = f"{parent}/{prefix}-{uuid4().hex}"
         return OwnFolder(path, self._system, self._path(path))
 
+    def reserved_folders(self, parent: str, prefix: str) -> list[str]:
+        """The paths under `parent` that `new_folder` has named, in this process or another."""
+        reserved = re.compile(f"{prefix}-[0-9a-f]{{32}}")
+        return [f"{parent}/{name}" for name in self.names(parent) if reserved.fullmatch(name)]
+
 
 class OwnFolder:
     """A folder that this process named itself. These are the only paths the library removes."""

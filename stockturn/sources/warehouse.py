@@ -13,9 +13,10 @@ two that overlap, the later fails to publish.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,6 @@ from stockturn.sources.files import Files, OwnFolder
 from stockturn.sources.scratch import write_parquet
 from stockturn.sources.tables import Tables, empty_table
 
-
 # Rows that a load appends carry its batch in this column, which the table's schema leaves out.
 _LOADED_BY = "loaded_by_batch"
 
@@ -56,6 +56,7 @@ class Snapshot:
     version: int
     labels: frozenset[str]
     stored: dict[str, StoredTable]
+    _opened: dict[tuple, DataFrame] = field(default_factory=dict, compare=False, repr=False)
 
     def __contains__(self, name: str) -> bool:
         return name in self.stored
@@ -75,6 +76,12 @@ class Snapshot:
         """The rows of a table that `Draft.settle` has not put aside."""
         return self._read(name, [part for part in self.stored[name].parts if not part.settled])
 
+    def newest(self, name: str) -> DataFrame:
+        """Rows that include the table's highest id. Parquet statistics skip the older files."""
+        ids = [part.lowest_id for part in self.stored[name].parts if part.lowest_id is not None]
+        rows = self.table(name)
+        return rows.where(f"{PRIMARY_KEYS[name]} >= {max(ids)}") if ids else rows
+
     def by_batch(self, name: str) -> DataFrame:
         """The rows that loads appended to a table, each after the `batch_id` of its load."""
         rows = self._read(name, self.stored[name].parts, {_LOADED_BY: "bigint"})
@@ -84,7 +91,10 @@ class Snapshot:
         schema = {**(extra or {}), **self.stored[name].schema}
         if not parts:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(*(part.path for part in parts))
+        columns, *paths = key = (ddl(schema), *(part.path for part in parts))
+        if key not in self._opened:
+            self._opened[key] = self.spark.read.schema(columns).parquet(*paths)
+        return self._opened[key]
 
 
 class Draft(Snapshot):
@@ -95,6 +105,8 @@ class Draft(Snapshot):
 
     def __init__(self, warehouse: Warehouse, labels: Sequence[str], batch_id: int | None) -> None:
         base = warehouse.snapshot()
+        if repeated := base.labels.intersection(labels):
+            raise ValueError(f"already published: {', '.join(sorted(repeated))}")
         super().__init__(base.spark, base.version + 1, base.labels | set(labels), dict(base.stored))
         self.base = base
         self.batch_id = batch_id
@@ -193,20 +205,19 @@ class Warehouse:
         self.spark = tune(spark)
         self._files = Files(spark, root)
         self.root = self._files.absolute(root)
-        self._versions = f"{self.root}/_versions"
         self._written: dict[str, OwnFolder] = {}
 
     def snapshot(self) -> Snapshot:
         """The latest published version."""
-        names = self._files.names(self._versions)
-        if not names:
+        version = self._latest_version()
+        if version == 0:
             return Snapshot(self.spark, 0, frozenset(), {})
-        listing = json.loads(self._files.read_text(f"{self._versions}/{names[-1]}"))
+        listing = json.loads(self._files.read_text(self._version_path(version)))
         stored = {
             name: StoredTable(table["schema"], tuple(map(self._part_from_json, table["parts"])))
             for name, table in listing["tables"].items()
         }
-        return Snapshot(self.spark, listing["version"], frozenset(listing["labels"]), stored)
+        return Snapshot(self.spark, version, frozenset(listing["labels"]), stored)
 
     def table(self, name: str) -> DataFrame:
         """Read one table of the latest version."""
@@ -227,18 +238,22 @@ class Warehouse:
         """Draft the next version, and publish it if the block ends without an error.
 
         `labels` are published with the tables, so that `has_published` can tell a finished run
-        from one that has to be made again.
+        from one that has to be made again. After an error, what the block wrote is deleted.
         """
-        draft = Draft(self, labels, batch_id)
-        yield draft
+        draft, earlier = Draft(self, labels, batch_id), set(self._written)
+        try:
+            yield draft
+        except Exception:
+            self._delete_written(keep=earlier)
+            raise
         if (draft.stored, draft.labels) == (draft.base.stored, draft.base.labels):
             return
         tables = {
             name: {"schema": table.schema, "parts": list(map(self._part_to_json, table.parts))}
             for name, table in draft.stored.items()
         }
-        listing = {"version": draft.version, "labels": sorted(draft.labels), "tables": tables}
-        self._files.create_text(self._versions, f"{draft.version:012}.json", json.dumps(listing))
+        listing = {"labels": sorted(draft.labels), "tables": tables}
+        self._files.create_text(self._version_path(draft.version), json.dumps(listing))
 
     def new_part(self, name: str) -> str:
         """Name the folder for the next write to a table."""
@@ -248,7 +263,7 @@ class Warehouse:
 
     def parts_on_disk(self, name: str) -> list[str]:
         """Every part folder of a table, whether or not the latest version uses it."""
-        return [f"{self.root}/{name}/{part}" for part in self._files.names(f"{self.root}/{name}")]
+        return self._files.reserved_folders(f"{self.root}/{name}", "part")
 
     def sweep(self) -> list[str]:
         """Delete the parts that this object wrote and the latest version no longer uses.
@@ -257,11 +272,28 @@ class Warehouse:
         not touched: their paths are returned, for the storage's own retention to remove.
         """
         used = {part.path for table in self.snapshot().stored.values() for part in table.parts}
-        for path in self._written.keys() - used:
-            self._written.pop(path).remove()
+        self._delete_written(keep=used)
         found = (path for name in self._files.names(self.root) for path in self.parts_on_disk(name))
         return [path for path in found if path not in used]
 
+    def _delete_written(self, keep: set[str]) -> None:
+        for path in self._written.keys() - keep:
+            self._written.pop(path).remove()
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:012}.json"
+
+    def _latest_version(self) -> int:
+        """Versions count from 1 without gaps, so the last is found without listing them all."""
+
+        def missing(version: int) -> bool:
+            return not self._files.exists(self._version_path(version))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=missing)
+
     def _part_to_json(self, part: Part) -> dict:
         """Own parts are listed relative to the root, so that the folder can be moved or copied."""
         own = part.path.startswith(f"{self.root}/")

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockturn.plans.etl import batch_label, receipts_of, run_steps
+from stockturn.plans.etl import batch_label, receipts_due, run_steps
 from stockturn.plans.loading import append_staging
 from stockturn.plans.schema import create_warehouse
 from stockturn.policy import DEFAULT, Policy
 from stockturn.schemas import QUARANTINE, WAREHOUSE_TABLES
 from stockturn.sources.feed import locate_lines, check_in_file_order, stream_feed
+from stockturn.sources.scratch import scratch_scope
 from stockturn.sources.warehouse import Warehouse
 from stockturn.streaming import runner
 
@@ -40,7 +42,7 @@ def start_loading(warehouse: Warehouse, feed: str, every: str | None = None) ->
 def start_fulfilment(
     warehouse: Warehouse,
     feed: str,
-    receipts: DataFrame | None = None,
+    read_receipts: Callable[[], DataFrame | None] = lambda: None,
     run_date: date | None = None,
     policy: Policy = DEFAULT,
     every: str | None = None,
@@ -50,23 +52,28 @@ def start_fulfilment(
     Allocation spans all orders and SKUs, so its state is the warehouse, not Spark's per-key store.
     Batches that arrive together still get a run each, in ascending order. Files of a batch that
     has had its run, and files outside any batch folder, are listed in the table `unloaded_files`.
+
+    `read_receipts` is called for every run, so that it sees what was delivered since the start.
     """
     create_warehouse(warehouse)
 
+    def run_batch(parsed: DataFrame, batch_id: int | None, label: str) -> None:
+        own = F.col("batch_id").eqNullSafe(batch_id)
+        lines = parsed.where(own)
+        if batch_id is None or warehouse.has_published(batch_label(batch_id)):
+            with warehouse.publish(label) as draft:
+                draft.append("unloaded_files", lines.select("batch_id", "file").distinct())
+        else:
+            with warehouse.publish(label, batch_label(batch_id), batch_id=batch_id) as draft:
+                run_steps(draft, lines, receipts_due(read_receipts(), own), run_date, policy)
+
     def run_batches(arrivals: DataFrame, label: str) -> None:
         parsed = locate_lines(arrivals)
-        for (batch_id,) in parsed.select("batch_id").distinct().orderBy("batch_id").collect():
-            run_label = f"{label}/{batch_id}"
-            if warehouse.has_published(run_label):
-                continue
-            lines = parsed.where(F.col("batch_id").eqNullSafe(batch_id))
-            if batch_id is None or warehouse.has_published(batch_label(batch_id)):
-                with warehouse.publish(run_label) as draft:
-                    draft.append("unloaded_files", lines.select("batch_id", "file").distinct())
-            else:
-                labels = (run_label, batch_label(batch_id))
-                with warehouse.publish(*labels, batch_id=batch_id) as draft:
-                    run_steps(draft, lines, receipts_of(receipts, batch_id), run_date, policy)
+        batch_ids = [row.batch_id for row in parsed.select("batch_id").distinct().collect()]
+        for batch_id in sorted(batch_ids, key=lambda batch_id: batch_id or 0):
+            if not warehouse.has_published(f"{label}/{batch_id}"):
+                with scratch_scope():
+                    run_batch(parsed, batch_id, f"{label}/{batch_id}")
 
     lines = stream_feed(warehouse.spark, feed)
     return runner.start(lines, warehouse, "fulfilment", run_batches, every, check_in_file_order)

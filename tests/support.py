@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from importlib import import_module
+from importlib.util import find_spec
 
 import duckdb
 import pyarrow as pa
@@ -88,6 +90,12 @@ def assert_same_rows(actual, expected) -> None:
     assert not unexpected and not missing, f"unexpected {unexpected[:5]}, missing {missing[:5]}"
 
 
+def statement_of(query: Callable) -> str | None:
+    """The SQL that stands beside a ready-made query, if there is any."""
+    module = f"{query.__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in an in-process DuckDB, with the tables of a dataset folder as views."""
     with duckdb.connect() as connection:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockturn import Warehouse
 from stockturn.plans.schema import attach_tables, create_warehouse, ensure_tables, reset_tables
@@ -49,6 +51,34 @@ def test_a_failed_run_publishes_nothing(spark, warehouse):
         draft.append("stock", table(spark, "stock", [{"stock_id": 2}]))
         run_together(spark, lambda: None, lambda: 1 / 0)
     assert stock_ids(warehouse) == [1] and not warehouse.has_published("failed")
+    assert len(warehouse.parts_on_disk("stock")) == 1
+
+
+def test_a_label_is_published_once_and_versions_count_up(warehouse):
+    for version in range(1, 10):
+        with warehouse.publish(f"run {version}"):
+            pass
+        assert warehouse.snapshot().version == version
+    with pytest.raises(ValueError, match="run 3"):
+        add_stock(warehouse, 1, "run 3")
+
+
+def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
+    add_stock(warehouse, 1)
+    copy = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "copy")))
+    assert stock_ids(copy) == [1]
+    assert all(file.is_relative_to(tmp_path / "copy") for file in files_of(copy.table("stock")))
+
+
+def test_settled_rows_are_not_written_again(warehouse):
+    add_stock(warehouse, 1)
+    add_stock(warehouse, 2)
+    rewritten = []
+    for _ in range(2):
+        with warehouse.publish() as draft:
+            rows = draft.unsettled("stock")
+            rewritten.append(draft.settle("stock", rows, F.expr("stock_id = 1"), F.lit(True)))
+    assert rewritten == [2, 1] and stock_ids(warehouse) == [1, 2]
 
 
 def test_the_later_of_two_overlapping_writers_fails(spark, warehouse):
