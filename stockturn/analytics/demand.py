@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,10 @@ from stockturn.sources.scratch import materialize_measuring
 
 DEMAND_KEY = ("source_order_id", "sku", "quantity", "purchase_date")
 
+# A line of more than BULK_UNITS is a bulk line. What it asks beyond ABSURD_UNITS more is ignored.
+BULK_UNITS = 10
+ABSURD_UNITS = 500
+
 
 def demand_lines(staging: DataFrame) -> DataFrame:
     """The staged lines that count as demand. Reloads are still among them; works on a stream."""
@@ -50,43 +55,57 @@ def stock_cover(
     )
 
 
-def forecast_week(
-    staging: DataFrame, week_start: date, decay: float = 0.9, bulk_units: int = 10
-) -> DataFrame:
+def forecast_week(staging: DataFrame, week_start: date, decay: float = 0.9) -> DataFrame:
     """Forecast each SKU's units for the seven days from `week_start`, using earlier demand only.
 
     One SKU's weekly sales are mostly noise, while the shop's total is steady and carries the
     season. So last week's total is shared out by each SKU's long-run share, in which a week counts
-    `decay` times as much as the one after it and no line counts for more than `bulk_units`.
+    `decay` times as much as the one after it.
 
     The forecast aims at the median, which has the least absolute error. For a sum of randomly
-    arriving lines of size q, that is about E[q^3] / (6 E[q^2]) below the mean.
+    arriving lines of size q, that is about E[q^3] / (6 E[q^2]) below the mean. Bulk lines are
+    counted apart, at the shop's average size, and only for SKUs more likely than not to get one.
 
     `last_week_units` and `actual_units`, the week before and the week itself, are for comparison.
     """
-    weeks_ago = f"floor((datediff(DATE '{week_start}', purchase_date) - 1) / 7)"
-    past = "FILTER (WHERE weeks_ago >= 0)"
-    shop_totals = ("level", "weight", "squares", "cubes")
-    skus, shop = materialize_measuring(
+    lines = (
         demand_lines(staging)
         .where(f"purchase_date < DATE '{week_start}' + 7")
         .distinct()
-        .withColumn("weeks_ago", F.expr(weeks_ago))
-        .withColumn("usual", F.expr(f"bigint(least(quantity, {bulk_units}))"))
-        .groupBy("sku")
+        .selectExpr(
+            "sku",
+            "quantity",
+            f"floor((datediff(DATE '{week_start}', purchase_date) - 1) / 7) AS weeks_ago",
+            f"bigint(least(quantity, {BULK_UNITS})) AS usual",
+            f"least(greatest(quantity - {BULK_UNITS}, 0), {ABSURD_UNITS}) AS excess",
+        )
+    )
+    recency, past = f"IF(weeks_ago >= 0, pow({decay}, weeks_ago), NULL)", "WHERE weeks_ago >= 0"
+    sums = {
+        "weight": stable_sum(f"{recency} * usual"),
+        "bulk_weight": stable_sum(f"{recency} * sign(excess)"),
+        "level": F.expr("sum(usual) FILTER (WHERE weeks_ago = 0)"),
+        "squares": F.expr(f"sum(usual * usual) FILTER ({past})"),
+        "cubes": F.expr(f"sum(usual * usual * usual) FILTER ({past})"),
+        "bulk_lines": F.expr(f"count(*) FILTER ({past} AND excess > 0)"),
+        "bulk_excess": F.expr(f"sum(excess) FILTER ({past})"),
+    }
+    skus, shop = materialize_measuring(
+        lines.groupBy("sku")
         .agg(
             F.expr("sum(IF(weeks_ago = 0, quantity, 0)) AS last_week_units"),
             F.expr("sum(IF(weeks_ago < 0, quantity, 0)) AS actual_units"),
-            F.expr("sum(IF(weeks_ago = 0, usual, 0)) AS level"),
-            stable_sum(f"IF(weeks_ago < 0, NULL, usual * pow({decay}, weeks_ago))").alias("weight"),
-            F.expr(f"sum(usual * usual) {past} AS squares"),
-            F.expr(f"sum(usual * usual * usual) {past} AS cubes"),
+            *(column.alias(name) for name, column in sums.items()),
         )
         .where("weight IS NOT NULL"),
-        **{name: F.expr(f"double(sum(CAST({name} AS decimal(28,9))))") for name in shop_totals},
+        **{name: F.expr(f"double(sum(CAST({name} AS decimal(28,9))))") for name in sums},
     )
-    units_per_weight = shop["level"] / shop["weight"] if shop["level"] else 1 - decay
-    to_median = shop["cubes"] / (6 * shop["squares"]) if shop["squares"] else 0.0
-    mean = F.col("weight").cast("double") * units_per_weight
-    forecast = F.greatest(mean - to_median, F.lit(0.0)).alias("forecast_units")
-    return skus.select("sku", "last_week_units", "actual_units", forecast)
+
+    def ratio(above: str, below: str, otherwise: float = 0.0) -> float:
+        return shop[above] / shop[below] if shop[above] else otherwise
+
+    per_week = ratio("level", "weight", otherwise=1 - decay)
+    usual = F.col("weight") * per_week - ratio("cubes", "squares") / 6
+    bulk = (F.col("bulk_weight") * per_week - math.log(2)) * ratio("bulk_excess", "bulk_lines")
+    forecast = F.greatest(usual, F.lit(0.0)) + F.greatest(bulk, F.lit(0.0))
+    return skus.select("sku", "last_week_units", "actual_units", forecast.alias("forecast_units"))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockturn.primitives.joins import lookup
+from stockturn.primitives.joins import stack
 from stockturn.primitives.numbering import number_rows
 
 BLOCK_ROWS = 100_000
@@ -47,10 +47,10 @@ def sums_before(
         .groupBy(*block)
         .agg(*(F.sum(name).alias(name) for name in amounts))
     )
-    starts = accumulate(totals, keys, "_block").select(*block, F.struct(*amounts).alias("_start"))
-    within = accumulate(lookup(blocked, starts, block, "left", nulls_match=True), block, position)
-    sums = {name: F.expr(f"{name} + coalesce(_start.{name}, 0)") for name in amounts}
-    return within.withColumns(sums).drop("_block", "_start")
+    # What a block carries in becomes an extra row, which sorts first because it has no position.
+    carried_in = accumulate(totals, keys, "_block")
+    summed = accumulate(stack([blocked, carried_in]), block, position)
+    return summed.where(f"{position} IS NOT NULL").drop("_block")
 
 
 def with_previous(

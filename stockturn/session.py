@@ -26,6 +26,11 @@ RUNTIME_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A join whose smaller side turns out to have only small partitions is faster hashed than sorted.
+# A hash table cannot spill, so this is only for tasks with plenty of memory.
+HASH_JOIN_SETTINGS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+HASH_JOIN_HEAP_PER_TASK = 1500 * 2**20
+
 # These only count when the session starts.
 STARTUP_SETTINGS = {
     # A run compiles several hundred classes. Keeping them lets the next run start on warm code.
@@ -47,6 +52,8 @@ def build_session(
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings that the session's owner left unset."""
     settings = dict(RUNTIME_SETTINGS)
+    if _heap_per_task(spark) >= HASH_JOIN_HEAP_PER_TASK:
+        settings |= HASH_JOIN_SETTINGS
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for key, value in settings.items():
@@ -77,3 +84,12 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
             for step in steps
         ]
     return [step.result() for step in running]
+
+
+def _heap_per_task(spark: SparkSession) -> int:
+    """Bytes of heap for each task that runs at once, or 0 if the session does not say."""
+    if is_local(spark):
+        heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+        return heap // spark.sparkContext.defaultParallelism
+    cores = spark.conf.get("spark.executor.cores", None)
+    return spark._jsc.sc().executorMemory() * 2**20 // int(cores) if cores else 0
