@@ -39,7 +39,8 @@ from stockturn.primitives.numbering import number_rows
 from stockturn.primitives.windows import BLOCK_ROWS, sums_before
 from stockturn.sources.scratch import materialize, materialize_measuring
 
-WALK_CLAIMS = 500_000
+# Walking this many claims takes one task about a second, less than starting another pass.
+WALK_CLAIMS = 200_000
 
 
 def pending_turns(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from stockturn.functions.money import as_money
 from stockturn.functions.status import IS_PENDING, IS_PROCESSED
 from stockturn.operators.allocation import Allocation
-from stockturn.primitives.joins import lookup, tiled_join
-from stockturn.primitives.numbering import assign_ids, nulls_last
+from stockturn.primitives.joins import lookup
+from stockturn.primitives.numbering import continue_ids, nulls_last, number_rows
+from stockturn.primitives.repeating import number_copies
 
 
 def update_order_status(headers: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -37,40 +38,36 @@ def fulfilment_entries(
 
     The turns of a whole queue are consecutive, so they become the ids without another sort.
     """
-    highest = fulfilments.selectExpr("coalesce(max(fulfilment_id), 0)").scalar()
     entries = decisions.select(
-        (F.col("turn") + highest).alias("fulfilment_id"),
+        F.col("turn").alias("fulfilment_id"),
         "order_id",
         "source_order_id",
         as_money("value").alias("value"),
         "status",
     )
-    return stamp_run_date(entries, run_date)
+    return stamp_run_date(continue_ids(entries, fulfilments, "fulfilment_id"), run_date)
 
 
-def join_purchase_dates(lines: DataFrame, staging: DataFrame, fanout: bool = False) -> DataFrame:
-    """Date lines from the staged rows of their order. An order that was never staged drops out.
+def join_purchase_dates(rows: DataFrame, staging: DataFrame, fanout: bool = False) -> DataFrame:
+    """Date orders, or their lines, from staging. An order that was never staged drops out.
 
-    A line takes the earliest date, or with `fanout` is repeated for every staged row.
+    A row takes its order's earliest date. With `fanout` it comes once for each of its order's
+    dates instead, with the number of staged rows of that date as `copies`.
     """
-    staged = staging.select("source_order_id", "purchase_date")
     if fanout:
-        return tiled_join(lines, staged.where("source_order_id IS NOT NULL"), "source_order_id")
-    earliest = staged.groupBy("source_order_id").agg(F.min("purchase_date").alias("purchase_date"))
-    return lookup(lines, earliest, "source_order_id")
+        dates = staging.groupBy("source_order_id", "purchase_date")
+        return rows.join(dates.agg(F.count("*").alias("copies")), "source_order_id")
+    earliest = staging.groupBy("source_order_id").agg(F.min("purchase_date").alias("purchase_date"))
+    return lookup(rows, earliest, "source_order_id")
 
 
 def purchase_rows(allocation: Allocation, staging: DataFrame, fanout: bool = False) -> DataFrame:
-    """The dated lines of the decided orders, each with its order's `turn` and status."""
+    """The decided lines with their order's `turn` and status, dated by `join_purchase_dates`."""
     orders = allocation.decisions.select("source_order_id", "turn", "order_id", "status")
     lines = allocation.lines.select("source_order_id", "product_id")
-    if fanout:
-        dated = join_purchase_dates(lines.join(orders, "source_order_id"), staging, fanout)
-    else:
-        dated = lookup(lines, join_purchase_dates(orders, staging), "source_order_id")
-    return dated.select(
-        "turn", "order_id", "source_order_id", "product_id", "purchase_date", "status"
-    )
+    dated = lookup(lines, join_purchase_dates(orders, staging, fanout), "source_order_id")
+    columns = ["turn", "order_id", "source_order_id", "product_id", "purchase_date", "status"]
+    return dated.select([*columns, "copies"] if fanout else columns)
 
 
 def processed_purchases(
@@ -90,7 +87,11 @@ def pending_purchases(
 def purchase_entries(
     allocation: Allocation, staging: DataFrame, purchases: DataFrame, fanout: bool = False
 ) -> DataFrame:
-    """A run's rows of the purchase ledger, numbered in the sequence of its decisions."""
+    """A run's rows of the purchase ledger, numbered in the sequence of its decisions.
+
+    With `fanout`, each line is written once for every staged row of its order.
+    """
     sequence = nulls_last("turn", "product_id", "purchase_date")
-    rows = purchase_rows(allocation, staging, fanout)
-    return assign_ids(rows, purchases, "purchase_id", sequence).drop("turn")
+    number = number_copies if fanout else number_rows
+    numbered = number(purchase_rows(allocation, staging, fanout), "purchase_id", sequence)
+    return continue_ids(numbered, purchases, "purchase_id")

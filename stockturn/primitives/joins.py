@@ -25,7 +25,7 @@ def lookup(
     how: str = "inner",
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join `rows`, in which a key may be hot, to a `table` that has one row per key.
+    """Join `rows`, in which a key may be hot, to a `table` that has one or few rows per key.
 
     The strategy is left to Spark, which broadcasts `table` only when its size allows and otherwise
     splits oversized partitions of `rows`. Spark splits only where both sides come straight out of

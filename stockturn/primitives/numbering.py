@@ -46,6 +46,10 @@ def assign_ids(
     new: DataFrame, existing: DataFrame, id_column: str, order_by: Sequence[Column | str]
 ) -> DataFrame:
     """Give new rows the ids that follow the highest one in `existing`, or ids from 1."""
+    return continue_ids(number_rows(new, id_column, order_by), existing, id_column)
+
+
+def continue_ids(numbered: DataFrame, existing: DataFrame, id_column: str) -> DataFrame:
+    """Move ids that count from 1 up past the highest one in `existing`."""
     highest = existing.selectExpr(f"coalesce(max({id_column}), 0)").scalar()
-    numbered = number_rows(new, id_column, order_by)
     return numbered.withColumn(id_column, F.col(id_column) + highest)

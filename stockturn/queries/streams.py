@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockturn.analytics.demand import DEMAND_KEY
 from stockturn.primitives.joins import stack
 from stockturn.queries.working import RUN_DATE, empty_warehouse
 from stockturn.session import run_together
@@ -60,7 +61,8 @@ def stream_feed_to_staging(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_sku_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Keep daily demand per SKU current while the staged batches arrive."""
     warehouse = empty_warehouse(spark)
-    replay, staged = replay_table(read_tables(spark, folder).staging, F.col("batch_id"))
+    staging = read_tables(spark, folder).staging.select("batch_id", *DEMAND_KEY)
+    replay, staged = replay_table(staging, F.col("batch_id"))
     for _ in replay.deliveries():
         start_daily_demand(warehouse, staged).awaitTermination()
     return DAILY_DEMAND.read(warehouse.snapshot())

@@ -83,6 +83,10 @@ def test_a_pending_order_logs_all_its_lines_and_an_unstaged_one_none(spark):
     columns = ("source_order_id", "product_id", "status")
 
     served = ledgers.processed_purchases(allocation, staging).select(*columns)
-    waiting = ledgers.pending_purchases(allocation, staging, fanout=True).select(*columns)
+    waiting = ledgers.pending_purchases(allocation, staging, fanout=True).select(*columns, "copies")
+    entries = ledgers.purchase_entries(allocation, staging, tables.purchases, fanout=True)
     assert_same_rows(served, [(2, 1, PROCESSED)])
-    assert_same_rows(waiting, [(1, 1, PENDING), (1, 2, PENDING)] * 2)
+    assert_same_rows(waiting, [(1, 1, PENDING, 2), (1, 2, PENDING, 2)])
+    assert_same_rows(
+        entries.select(*columns), [(1, 1, PENDING), (1, 2, PENDING)] * 2 + [(2, 1, PROCESSED)]
+    )

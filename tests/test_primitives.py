@@ -12,6 +12,7 @@ from stockturn.primitives.components import connected_components
 from stockturn.primitives.joins import having, lookup, tiled_join, without
 from stockturn.primitives.numbering import assign_ids, nulls_last, number_rows
 from stockturn.primitives.picking import greatest_row, least_row
+from stockturn.primitives.repeating import number_copies
 from stockturn.primitives.windows import sums_before, with_previous
 from stockturn.sources.scratch import materialize
 from tests.support import LIKE_A_CLUSTER, assert_same_rows, final_plan, frame, settings
@@ -46,6 +47,17 @@ def test_identical_rows_are_numbered_by_several_tasks(spark):
     assert len(numbered.inputFiles()) > 1
 
 
+def test_one_rows_copies_are_numbered_by_several_tasks(spark):
+    originals = [("a", 1), ("b", 10), ("c", 500), ("d", 9), ("e", 3)]
+    table = frame(spark, "name string, copies bigint", reversed(originals))
+    numbered = number_copies(table, "n", ["name"], chunk_rows=10)
+
+    names = [name for name, copies in originals for _ in range(copies)]
+    assert_same_rows(numbered, enumerate(names, 1))
+    tasks = numbered.select("name", F.spark_partition_id()).where("name = 'c'").distinct()
+    assert tasks.count() > 4
+
+
 @pytest.mark.parametrize("stored, first", [([], 1), ([(3,), (17,)], 18), ([(-5,)], -4)])
 def test_ids_continue_from_the_highest_stored(spark, stored, first):
     new = frame(spark, "name string", [("b",), ("a",)])
