@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockturn.functions.text import digits, folded_email, plain_words, without_letter
+from stockturn.functions import text
 from stockturn.primitives.components import connected_components, label_groups, links_to_lowest
 from stockturn.primitives.joins import lookup
 from stockturn.primitives.picking import greatest_row
@@ -50,9 +50,10 @@ def similar_customers(customers: DataFrame) -> DataFrame:
     """Customers who look like one person although no chain of identifiers joins them.
 
     Two are alike if they share a postal code or city, and their names and streets agree but for
-    case, accents, punctuation and a single typing error. Instead of comparing pairs, each customer
-    lists the spellings under which such a twin would also be listed, and is matched to the lowest
-    id under each. The work is therefore linear even if thousands share an address.
+    case, accents, punctuation, particles and abbreviations, and either the order of words or a
+    single typing error. Instead of comparing pairs, each customer lists the spellings under which
+    such a twin would also be listed, and is matched to the lowest id under each. The work is
+    therefore linear even if thousands share an address.
 
     One row per match: `similarity` is 1 less the share of characters that differ, and `person_id`
     is the lowest customer reached through matches and identifiers together.
@@ -60,10 +61,10 @@ def similar_customers(customers: DataFrame) -> DataFrame:
     profiles = materialize(
         customers.select(
             "customer_id",
-            plain_words("name").alias("name"),
-            plain_words("address1").alias("street"),
-            F.replace(plain_words("postal_code"), F.lit(" ")).alias("postal_code"),
-            plain_words("city").alias("city"),
+            text.plain_name("name").alias("name"),
+            text.plain_street("address1").alias("street"),
+            F.replace(text.plain_words("postal_code"), F.lit(" ")).alias("postal_code"),
+            text.plain_words("city").alias("city"),
         )
     ).where("name != '' AND street != ''")
     alike, identities = run_together(
@@ -94,7 +95,7 @@ def similar_customers(customers: DataFrame) -> DataFrame:
 
 
 def _identity_links(customers: DataFrame) -> DataFrame:
-    reduced = F.array(digits("tax_id"), folded_email("email"), digits("phone"))
+    reduced = F.array(text.digits("tax_id"), text.folded_email("email"), text.digits("phone"))
     identifiers = customers.select("customer_id", F.posexplode(reduced).alias("kind", "identifier"))
     known = identifiers.where("identifier != ''")
     return links_to_lowest(known, ["kind", "identifier"], "customer_id")
@@ -110,11 +111,14 @@ def _lookalike_links(profiles: DataFrame) -> DataFrame:
     entries = profiles.selectExpr("customer_id", f"stack(4, {blocks}) AS (block, text)").dropna()
     shared = entries.groupBy("block").count().where("count > 1")
     first = f"IF(length(text) < {MIN_TYPO_LENGTH}, length(text) + 1, 1)"
-    spelling = F.xxhash64(without_letter("text", "position")).alias("spelling")
+    # Each position loses its letter in turn. The one past the end stands for the text as it is,
+    # and the one after that for its words in order.
+    reordered = F.when(F.expr("position > length(text) + 1"), text.sorted_words("text"))
+    spelling = reordered.otherwise(text.without_letter("text", "position"))
     spellings = (
         lookup(entries, shared, "block", "left_semi")
-        .selectExpr("*", f"explode(sequence({first}, length(text) + 1)) AS position")
-        .select("customer_id", "block", spelling)
+        .selectExpr("*", f"explode(sequence({first}, length(text) + 2)) AS position")
+        .select("customer_id", "block", F.xxhash64(spelling).alias("spelling"))
     )
     links = links_to_lowest(materialize(spellings), ["block", "spelling"], "customer_id")
     return links.distinct().toDF("customer_id", "match_id")

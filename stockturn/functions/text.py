@@ -15,6 +15,21 @@ _PLAIN_LETTERS = {
     if (plain := unicodedata.normalize("NFD", letter)[0]) in string.ascii_lowercase
 }
 
+# The little words that join the parts of a Portuguese name, which people often leave out.
+PARTICLES = ("d", "da", "das", "de", "do", "dos", "e")
+
+# Kinds of street with their usual abbreviations.
+STREET_KINDS = {
+    "al": "alameda",
+    "av": "avenida",
+    "est": "estrada",
+    "pc": "praca",
+    "r": "rua",
+    "rod": "rodovia",
+    "trav": "travessa",
+    "tv": "travessa",
+}
+
 
 def digits(column: str) -> Column:
     """Only the ASCII digits of a text."""
@@ -33,6 +48,24 @@ def plain_words(column: str) -> Column:
     return F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{N}]+", " "))
 
 
+def plain_name(column: str) -> Column:
+    """The `plain_words` of a person's name, without particles."""
+    return F.regexp_replace(plain_words(column), f" ({'|'.join(PARTICLES)})(?= )", "")
+
+
+def plain_street(column: str) -> Column:
+    """The `plain_words` of a street address, with the kind of street written out."""
+    street = plain_words(column)
+    for short, kind in STREET_KINDS.items():
+        street = F.regexp_replace(street, f"^{short} ", f"{kind} ")
+    return street
+
+
+def sorted_words(column: str) -> Column:
+    """The words of a plain text in alphabetical order."""
+    return F.array_join(F.sort_array(F.split(column, " ")), " ")
+
+
 def without_letter(column: str, position: str) -> Column:
     """A text with the character at a position taken out, or unchanged for a position past its end.
 

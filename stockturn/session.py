@@ -63,8 +63,8 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Tell whether all of the session's tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Tell whether all of the session's tasks run inside its own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -65,13 +65,14 @@ def _demand_moves(feed_lines: DataFrame) -> DataFrame:
     The state of a line is the set of (batch, micro-batch time) in which it was seen. Copies within
     a batch add nothing to it, and are merged before the shuffle.
     """
-    earlier = "filter(sightings, sighting -> sighting.seen != array_max(sightings).seen)"
+    earlier = "filter(sightings, sighting -> sighting.seen != now)"
     return (
         feed_records(parse_feed(feed_lines))
         .where("source_order_id IS NOT NULL AND sku IS NOT NULL AND quantity >= 0")
         .withColumn("seen", F.current_timestamp())
         .groupBy("source_order_id", "sku", "quantity")
         .agg(F.expr("collect_set(struct(seen, batch_id)) AS sightings"))
+        .withColumn("now", F.current_timestamp())
         .selectExpr(
             "sku",
             "quantity",
