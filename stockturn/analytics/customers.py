@@ -113,12 +113,13 @@ def _lookalike_links(profiles: DataFrame) -> DataFrame:
     first = f"IF(length(text) < {MIN_TYPO_LENGTH}, length(text) + 1, 1)"
     # Each position loses its letter in turn. The one past the end stands for the text as it is,
     # and the one after that for its words in order.
-    reordered = F.when(F.expr("position > length(text) + 1"), text.sorted_words("text"))
-    spelling = reordered.otherwise(text.without_letter("text", "position"))
+    reordered = F.expr("position > length(text) + 1")
+    shortened = text.without_letter("text", "position")
+    spelling = F.when(reordered, text.sorted_words("text")).otherwise(shortened)
     spellings = (
         lookup(entries, shared, "block", "left_semi")
         .selectExpr("*", f"explode(sequence({first}, length(text) + 2)) AS position")
-        .select("customer_id", "block", F.xxhash64(spelling).alias("spelling"))
+        .select("customer_id", "block", F.xxhash64(reordered, spelling).alias("spelling"))
     )
     links = links_to_lowest(materialize(spellings), ["block", "spelling"], "customer_id")
     return links.distinct().toDF("customer_id", "match_id")
