@@ -6,12 +6,14 @@ import pytest
 
 from stockturn import allocate
 from stockturn.operators import ledgers, report, stock
+from stockturn.operators.normalise import new_items
 from stockturn.plans import maintenance
 from stockturn.plans.normalising import normalise
 from stockturn.plans.processing import materialize_report
 from stockturn.plans.schema import attach_tables
 from stockturn.schemas import PENDING, PROCESSED, WAREHOUSE_TABLES
-from tests.support import assert_same_rows, final_plan, shop_tables, table
+from stockturn.sources.scratch import materialize
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, final_plan, settings, shop_tables, table
 
 
 @pytest.fixture
@@ -29,6 +31,16 @@ def test_normalising_again_adds_only_items(warehouse, stored):
     assert second == dict.fromkeys(first, 0) | {"order_items": first["order_items"]}
 
 
+def test_copies_from_one_file_are_numbered_by_several_tasks(spark):
+    line = ("1L source_order_id", "'T' tax_id", "'X' sku", "1 quantity", "'BRL' currency")
+    staged = materialize(spark.range(0, 20_000, 1, 1).selectExpr(*line))
+    with settings(spark, LIKE_A_CLUSTER):
+        items = new_items(staged, table(spark, "order_items", [{"item_id": 7}]))
+
+    assert_same_rows(items.select("item_id"), [(item_id,) for item_id in range(8, 20_008)])
+    assert len(items.inputFiles()) > 4
+
+
 def test_a_second_upsert_changes_no_customer(warehouse, stored):
     first = maintenance.refresh_customers(warehouse)
     assert_same_rows(warehouse.table("customers"), first.drop("outcome"))
