@@ -2,12 +2,15 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Each
 step is one aggregate and one join, so a node with very many links is no bottleneck, and a chain of
-n nodes takes O(log^2 n) steps. Between steps every task also flattens the links it happens to hold.
+n nodes takes O(log^2 n) steps. Between steps every task flattens the links it happens to hold, and
+nodes that hang on a single link are set aside, so that the graph keeps shrinking.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockturn.primitives.joins import lookup
-from stockturn.sources.scratch import materialize
+from stockturn.sources.scratch import materialize, materialize_measuring
+
+CHUNK_LINKS = 500_000
 
 
 def links_to_lowest(members: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
@@ -28,21 +33,34 @@ def links_to_lowest(members: DataFrame, keys: Sequence[str], node: str) -> DataF
     return lookup(members, shared, keys).selectExpr(f"{node} AS high", "low").where("high > low")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, chunk: int = CHUNK_LINKS) -> DataFrame:
     """Label linked nodes as (`node`, `component`), the component being its lowest node.
 
-    `links` has two bigint columns. The lowest node of a component gets no row itself.
+    `links` has two bigint columns. The lowest node of a component gets no row itself. A task holds
+    about `chunk` links in memory at a time.
     """
     links = (
         links.toDF("one", "other")
         .selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
         .where("high > low")
+        .distinct()
     )
+    set_aside = []
     while True:
-        links = materialize(_flatten_batches(links.distinct()))
-        if _only_stars(links):
-            return links.distinct().toDF("node", "component")
-        links = _small_star(materialize(_large_star(links)))
+        links, size = materialize_measuring(_flatten_chunks(links, chunk), links=F.count("*"))
+        nodes, counts = materialize_measuring(
+            _classify_nodes(links), leaves=F.count_if("leaf"), torn=F.count_if("torn")
+        )
+        leaves = nodes.where("leaf").select("node", "component")
+        if counts["torn"] == 0:
+            return reduce(_attach_leaves, reversed(set_aside), leaves)
+        set_aside.append(leaves)
+
+        inner = links.join(leaves.selectExpr("node AS high"), "high", "left_anti")
+        links = _small_star(materialize(_large_star(inner))).distinct()
+        # No step adds links, and the fuller a task's chunk, the more of them it can join up.
+        tasks = math.ceil((size["links"] - counts["leaves"]) / chunk)
+        links = links.repartitionByRange(tasks, "high", "low")
 
 
 def label_groups(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -69,28 +87,51 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Tell whether every node either points to a single centre or is only pointed to."""
-    ends = links.selectExpr("stack(2, high, low, low, low) AS (node, centre)")
-    torn = ends.groupBy("node").agg(F.expr("min(centre) < max(centre) AS torn"))
-    return not torn.agg(F.bool_or("torn")).first()[0]
+def _classify_nodes(links: DataFrame) -> DataFrame:
+    """Tell the nodes that only point to one `component` (`leaf`) from those between two (`torn`).
+
+    If none is torn, the links are separate stars.
+    """
+    return (
+        links.selectExpr("stack(2, high, low, low, low) AS (node, centre)")
+        .groupBy("node")
+        .agg(F.expr("min(centre) AS component"), F.expr("min(centre) < max(centre) AS torn"))
+        .withColumn("leaf", F.expr("NOT torn AND component < node"))
+    )
+
+
+def _attach_leaves(labels: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Add leaves that were set aside, each with the label of the node that it hung on."""
+    attached = leaves.join(labels.toDF("component", "label"), "component", "left")
+    return labels.union(
+        materialize(attached.selectExpr("node", "coalesce(label, component) AS component"))
+    )
+
 
+def _flatten_chunks(links: DataFrame, chunk: int) -> DataFrame:
+    """Replace each chunk of a task's links by stars that connect the same nodes."""
 
-def _flatten_batches(links: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of links by stars that connect the same nodes."""
+    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
+        nodes, index = np.unique(np.concatenate(ends), return_inverse=True)
+        one, other = np.split(index, 2)
+        root = np.arange(len(nodes))
+        while (root[one] != root[other]).any():
+            pair = root[one], root[other]
+            np.minimum.at(root, np.maximum(*pair), np.minimum(*pair))
+            while (root[root] != root).any():
+                root = root[root]
+        leaf = nodes != nodes[root]
+        return pa.record_batch({"high": nodes[leaf], "low": nodes[root][leaf]})
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            ends = np.concatenate([column.to_numpy() for column in batch.columns])
-            nodes, index = np.unique(ends, return_inverse=True)
-            one, other = np.split(index, 2)
-            root = np.arange(len(nodes))
-            while (root[one] != root[other]).any():
-                pair = root[one], root[other]
-                np.minimum.at(root, np.maximum(*pair), np.minimum(*pair))
-                while (root[root] != root).any():
-                    root = root[root]
-            leaf = nodes != nodes[root]
-            yield pa.record_batch({"high": nodes[leaf], "low": nodes[root][leaf]})
+            held.append(batch)
+            if sum(map(len, held)) >= chunk:
+                yield stars(held)
+                held = []
+        if held:
+            yield stars(held)
 
     return links.mapInArrow(flatten, "high bigint, low bigint")

@@ -144,7 +144,8 @@ def components_by_search(links):
     return [(node, label) for node, label in labels.items() if node != label]
 
 
-def test_components_of_long_chains_hubs_and_loops(spark):
+@pytest.mark.parametrize("chunk", [100, 100_000])
+def test_components_of_long_chains_hubs_and_loops(spark, chunk):
     rng = random.Random(3)
     scrambled = rng.sample(range(1_000, 1_300), 300)
     links = [
@@ -155,5 +156,5 @@ def test_components_of_long_chains_hubs_and_loops(spark):
         (9_000, 9_000),
     ]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        found = connected_components(frame(spark, "a bigint, b bigint", links))
+        found = connected_components(frame(spark, "a bigint, b bigint", links), chunk)
     assert_same_rows(found, components_by_search(links))
