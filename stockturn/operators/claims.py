@@ -14,7 +14,7 @@ The work is done on *claims*, one per order and scarce SKU. A pass
 4. serves the orders whose claims are all safe, and debits them. This hurts no order ahead of them,
    because every claim ahead of a safe one is safe too.
 
-Every pass settles the first undecided order, and in practice more than half of the rest. The idea
+Every pass settles the first undecided order, and in practice a large share of the rest. The idea
 is that of Blelloch, Fineman and Shun, "Greedy Sequential Maximal Independent Set and Matching are
 Parallel on Average" (SPAA 2012).
 
