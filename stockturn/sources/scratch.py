@@ -7,7 +7,7 @@ join strategies by.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -93,3 +93,12 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table and return that table."""
     return materialize_measuring(rows)[0]
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like `materialize`, and then remove the scratch tables that `build` made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope():
+        rows = build()
+        write_parquet(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
