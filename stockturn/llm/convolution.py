@@ -14,11 +14,13 @@ import numpy as np
 import pandas as pd
 
 from stockturn.llm.learning import Adam, sigmoid
-from stockturn.llm.words import LETTER_OR_DIGIT, Words, chunks, offsets
+from stockturn.llm.words import LETTER_OR_DIGIT, Words, chunks, offsets, window_hashes
 
 # Responses are computed for this many positions at a time, however long a text is.
 STRETCH_WORDS = 1 << 13
 BATCH_TEXTS = 16
+RATE = 0.01
+EMBEDDING_BOOST = 10
 
 
 def hashed_words(texts: list[bytes]) -> list[np.ndarray]:
@@ -119,45 +121,68 @@ def fit_network(
     texts: Sequence[np.ndarray],
     labels: np.ndarray,
     widths: Sequence[int] = (1, 2, 3),
-    filters: int = 8,
     dimensions: int = 8,
     max_words: int = 2**17,
-    epochs: int = 3,
-    min_steps: int = 400,
+    epochs: int = 2,
+    min_steps: int = 600,
+    penalty: float = 1e-3,
     seed: int = 0,
 ) -> ConvolutionalNetwork:
     """Train on texts of word hashes for `epochs`, or longer if that is under `min_steps` batches.
 
-    The `max_words` words that most texts have get an embedding, if two texts do. Its first dimension
-    starts as the word's naive Bayes evidence, which the first filter of each width starts out
-    reading (Li et al., EMNLP 2017). That lets a few hundred examples outweigh the many rare words
-    that could each explain one of them.
+    The `max_words` words that most texts have get an embedding, if two texts do. One dimension of
+    it, chosen by hash, starts as the word's naive Bayes evidence, and each width has a filter per
+    dimension that starts out reading it (after Li et al., EMNLP 2017). The network thus begins by
+    counting telling words, and `penalty` pulls it back towards that. Otherwise a few hundred
+    examples would lose against the many rare words that could each explain one of them.
     """
     random = np.random.default_rng(seed)
     keys, evidence = _word_evidence(texts, labels, max_words)
-    embeddings = random.normal(0, 0.01, (len(keys) + 1, dimensions)).astype(np.float32)
-    embeddings[0], embeddings[1:, 0] = 0, evidence
-    banks = [random.normal(0, 0.2, (n, filters, dimensions)).astype(np.float32) for n in widths]
-    output = np.tile(np.resize([0.3, -0.3], filters), len(widths))
-    for bank in banks:
-        bank[:, 0, 0], output[::filters] = 1, 1
-    odds = np.log([(labels.sum() + 0.5) / ((~labels).sum() + 1)])
+    embeddings = np.zeros((len(keys) + 1, dimensions), np.float32)
+    embeddings[1:] = random.normal(0, 0.01, (len(keys), dimensions))
+    embeddings[np.arange(len(keys)) + 1, keys % np.uint64(dimensions)] += evidence
+    banks = [
+        (np.eye(dimensions) / width + random.normal(0, 0.1, (width, dimensions, dimensions)))
+        for width in widths
+    ]
+    banks = [bank.astype(np.float32) for bank in banks]
+    output = np.ones(len(widths) * dimensions)
+    odds = np.log([(labels.sum() + 0.5) / ((~labels).sum() + 1)]) - 2
     network = ConvolutionalNetwork(keys, embeddings, banks, np.zeros(len(output)), output, odds)
     if not texts:
         return network
 
-    rows = network.embedding_rows(texts)
-    adam = Adam([*banks, network.biases, output, odds], rate=0.01)
-    while adam.steps < max(min_steps, epochs * len(texts) / BATCH_TEXTS):
-        order = random.permutation(len(texts))
-        for batch in np.array_split(order, -(-len(texts) // BATCH_TEXTS)):
-            dense, touched, of_rows = network.gradients([rows[n] for n in batch], labels[batch])
-            adam.descend(dense)
-            # Plain steps for the embeddings: adaptive ones would favour the rarest words.
-            np.subtract.at(embeddings, touched, 0.1 * of_rows.astype(np.float32))
+    rows, steps = network.embedding_rows(texts), max(min_steps, epochs * len(texts) // BATCH_TEXTS)
+    passes = [random.permutation(len(texts)) for _ in range(steps * BATCH_TEXTS // len(texts) + 1)]
+    batches = np.concatenate(passes)[: steps * BATCH_TEXTS].reshape(steps, BATCH_TEXTS)
+    adam = Adam([*banks, network.biases, output, odds], RATE)
+    initial = [values.copy() for values in adam.parameters]
+    for step, batch in enumerate(batches):
+        dense, touched, of_rows = network.gradients([rows[n] for n in batch], labels[batch])
+        pulls = (penalty * (now - first) for now, first in zip(adam.parameters, initial))
+        adam.rate = RATE * (1 - step / steps)
+        adam.descend([gradient + pull for gradient, pull in zip(dense, pulls)])
+        # Plain steps for the embeddings: adaptive ones would favour the rarest words.
+        np.subtract.at(embeddings, touched, EMBEDDING_BOOST * adam.rate * of_rows.astype(np.float32))
     return network
 
 
+def originals(texts: Sequence[np.ndarray], sketch_size: int = 8) -> list[int]:
+    """The numbers of the texts of word hashes that are no near copy of an earlier one.
+
+    Copies would make every rare word of one example look like a pattern. A text counts as a copy
+    if most of its lowest shingle hashes have been seen.
+    """
+    seen, kept = set(), []
+    for number, text in enumerate(texts):
+        shingles = window_hashes(text, min(max(len(text), 1), 5))
+        sketch = set(np.sort(shingles)[:sketch_size].tolist())
+        if 2 * len(sketch & seen) <= len(sketch):
+            kept.append(number)
+        seen |= sketch
+    return kept
+
+
 def _word_evidence(
     texts: Sequence[np.ndarray], labels: np.ndarray, max_words: int
 ) -> tuple[np.ndarray, np.ndarray]:
