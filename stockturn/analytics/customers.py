@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockturn.functions import text
@@ -13,9 +13,6 @@ from stockturn.schemas import ADDRESS_COLUMNS
 from stockturn.session import run_together
 from stockturn.sources.scratch import materialize
 
-# One changed letter in anything shorter is more often another name than a typing error.
-MIN_TYPO_LENGTH = 8
-
 
 def address_history(staging: DataFrame) -> DataFrame:
     """Each buyer's successive delivery addresses, valid from one date until the next starts.
@@ -46,28 +43,32 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     return label_groups(customers.select("customer_id"), "customer_id", _identity_links(customers))
 
 
-def similar_customers(customers: DataFrame) -> DataFrame:
+def similar_customers(customers: DataFrame, min_similarity: float = 0.9) -> DataFrame:
     """Customers who look like one person although no chain of identifiers joins them.
 
     Two are alike if they share a postal code or city, and their names and streets agree but for
-    case, accents, punctuation, particles and abbreviations, and either the order of words or a
-    single typing error. Instead of comparing pairs, each customer lists the spellings under which
-    such a twin would also be listed, and is matched to the lowest id under each. The work is
-    therefore linear even if thousands share an address.
+    case, accents, punctuation, particles, abbreviations and a few slips. Either may have a typing
+    error or its words in another order, and a name may have its middle names shortened or left out.
+    A customer without a street matches on the words of the name and the postal code.
+
+    Instead of comparing pairs, each customer lists the spellings under which such a twin would also
+    be listed, and is compared with the lowest id under each. The work is therefore linear even if
+    thousands share an address.
 
-    One row per match: `similarity` is 1 less the share of characters that differ, and `person_id`
-    is the lowest customer reached through matches and identifiers together.
+    One row per match: `similarity` is 1 less the slips per character of name and street together,
+    and is above `min_similarity`. `person_id` is the lowest customer reached through matches and
+    identifiers together.
     """
     profiles = materialize(
         customers.select(
             "customer_id",
             text.plain_name("name").alias("name"),
-            text.plain_street("address1").alias("street"),
+            F.coalesce(text.plain_street("address1"), F.lit("")).alias("street"),
             F.replace(text.plain_words("postal_code"), F.lit(" ")).alias("postal_code"),
             text.plain_words("city").alias("city"),
         )
-    ).where("name != '' AND street != ''")
-    alike, identities = run_together(
+    ).where("name != ''")
+    candidates, identities = run_together(
         customers.sparkSession,
         lambda: materialize(_lookalike_links(profiles)),
         lambda: connected_components(_identity_links(customers)).toDF("customer_id", "identity"),
@@ -75,20 +76,24 @@ def similar_customers(customers: DataFrame) -> DataFrame:
     described = lookup(profiles, identities, "customer_id", "left").selectExpr(
         "customer_id",
         "coalesce(identity, customer_id) AS identity",
+        "name",
+        "street",
         "name || ', ' || street AS text",
     )
+    others = described.toDF("match_id", *(f"match_{name}" for name in described.columns[1:]))
     matches = materialize(
-        alike.join(described, "customer_id")
-        .join(described.toDF("match_id", "match_identity", "match_text"), "match_id")
+        candidates.join(described, "customer_id")
+        .join(others, "match_id")
         .where("identity != match_identity")
-    )
+        .withColumn("characters", F.greatest(F.length("text"), F.length("match_text")))
+        .withColumn("similarity", 1 - _slips() / F.col("characters"))
+    ).where(F.col("similarity") > min_similarity)
     people = connected_components(matches.select("identity", "match_identity"))
     return lookup(matches, people.toDF("identity", "person_id"), "identity", "left").selectExpr(
         "customer_id",
         "match_id",
         "coalesce(person_id, identity) AS person_id",
-        "1 - levenshtein(text, match_text) / greatest(length(text), length(match_text))"
-        " AS similarity",
+        "similarity",
         "text AS name_and_street",
         "match_text AS match_name_and_street",
     )
@@ -102,24 +107,61 @@ def _identity_links(customers: DataFrame) -> DataFrame:
 
 
 def _lookalike_links(profiles: DataFrame) -> DataFrame:
-    """Link customers who agree in a place and in name or street, and nearly in the other one."""
-    blocks = ", ".join(
-        f"IF({place} != '', xxhash64('{place}', {place}, '{exact}', {exact}), NULL), {loose}"
+    """Link customers who agree in a place, a part of the street and a spelling of the name."""
+    # One typing error spares a street's first or last half, at one of these two lengths.
+    halves = [
+        F.expr(f"{end}(street, (length(street) - {gap}) DIV 2)")
+        for end in ("left", "right")
+        for gap in (1, 2)
+    ]
+    blocks = [
+        F.when(F.col(place) != "", F.xxhash64(F.lit(place), place, text.digits("street"), part))
         for place in ("postal_code", "city")
-        for exact, loose in (("street", "name"), ("name", "street"))
+        for part in (*halves, text.sorted_words("street"))
+    ]
+    entries = materialize(
+        profiles.where("street != ''").select(
+            "customer_id", "name", F.explode(_distinct_values(*blocks)).alias("block")
+        )
     )
-    entries = profiles.selectExpr("customer_id", f"stack(4, {blocks}) AS (block, text)").dropna()
     shared = entries.groupBy("block").count().where("count > 1")
-    first = f"IF(length(text) < {MIN_TYPO_LENGTH}, length(text) + 1, 1)"
-    # Each position loses its letter in turn. The one past the end stands for the text as it is,
+    forms = _distinct_values(F.col("name"), text.outer_words("name"), text.initialled("name"))
+    # Each position loses its letter in turn. The one past the end stands for the form as it is,
     # and the one after that for its words in order.
-    reordered = F.expr("position > length(text) + 1")
-    shortened = text.without_letter("text", "position")
-    spelling = F.when(reordered, text.sorted_words("text")).otherwise(shortened)
+    reordered = F.expr("position > length(form) + 1")
+    shortened = text.without_letter("form", "position")
+    spelling = F.when(reordered, text.sorted_words("form")).otherwise(shortened)
     spellings = (
         lookup(entries, shared, "block", "left_semi")
-        .selectExpr("*", f"explode(sequence({first}, length(text) + 2)) AS position")
-        .select("customer_id", "block", F.xxhash64(reordered, spelling).alias("spelling"))
+        .withColumn("form", F.explode(forms))
+        .selectExpr("*", "explode(sequence(1, length(form) + 2)) AS position")
+        .select("customer_id", F.xxhash64("block", reordered, spelling).alias("spelling"))
+    )
+    whatever_the_street = profiles.where("postal_code != ''").select(
+        "customer_id", F.xxhash64("postal_code", text.sorted_words("name"))
     )
-    links = links_to_lowest(materialize(spellings), ["block", "spelling"], "customer_id")
+    listed = materialize(spellings.union(whatever_the_street))
+    links = links_to_lowest(listed, ["spelling"], "customer_id")
     return links.distinct().toDF("customer_id", "match_id")
+
+
+def _distinct_values(*values: Column) -> Column:
+    return F.array_distinct(F.array_compact(F.array(*values)))
+
+
+def _slips() -> Column:
+    """The slips between a customer and a `match_` customer, or null if they differ in more."""
+
+    def in_text(field: str) -> Column:
+        reordered = text.sorted_words(field) == text.sorted_words(f"match_{field}")
+        return F.coalesce(text.typos(F.col(field), F.col(f"match_{field}")), F.when(reordered, 1))
+
+    def shortens(name: str, other: str) -> Column:
+        middle = text.middle_words(name)
+        return (middle == "") | (middle == text.initials(text.middle_words(other)))
+
+    shortened = shortens("name", "match_name") | shortens("match_name", "name")
+    outer_typos = text.typos(text.outer_words("name"), text.outer_words("match_name"))
+    in_name = F.coalesce(in_text("name"), F.when(shortened, 1 + outer_typos))
+    no_street = F.expr("street = '' OR match_street = ''")
+    return in_name + F.when(no_street, 1).otherwise(in_text("street"))

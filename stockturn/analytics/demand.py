@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockturn.functions.numbers import stable_sum
 from stockturn.primitives.joins import stack
 from stockturn.sources.scratch import materialize_measuring
 
 DEMAND_KEY = ("source_order_id", "sku", "quantity", "purchase_date")
 
-# A line of more than BULK_UNITS is a bulk line. What it asks beyond ABSURD_UNITS more is ignored.
-BULK_UNITS = 10
-ABSURD_UNITS = 500
+# Weights are decimal so that their sums do not depend on partitioning.
+_WEIGHT = "decimal(24,9)"
 
 
 def demand_lines(staging: DataFrame) -> DataFrame:
@@ -58,54 +55,47 @@ def stock_cover(
 def forecast_week(staging: DataFrame, week_start: date, decay: float = 0.9) -> DataFrame:
     """Forecast each SKU's units for the seven days from `week_start`, using earlier demand only.
 
-    One SKU's weekly sales are mostly noise, while the shop's total is steady and carries the
-    season. So last week's total is shared out by each SKU's long-run share, in which a week counts
-    `decay` times as much as the one after it.
+    The forecast is a number of lines times their size, and aims at the median of both, which has
+    the least absolute error. One SKU's weekly lines are mostly noise, while the shop's total is
+    steady and carries the season. So last week's lines are shared out by each SKU's long-run share,
+    in which a week counts `decay` times as much as the one after it.
 
-    The forecast aims at the median, which has the least absolute error. For a sum of randomly
-    arriving lines of size q, that is about E[q^3] / (6 E[q^2]) below the mean. Bulk lines are
-    counted apart, at the shop's average size, and only for SKUs more likely than not to get one.
+    The size is the weighted median, over the SKU's weeks, of each week's units per line. Every unit
+    counts and the unit of measure does not matter, yet one wild week cannot carry the forecast off.
 
     `last_week_units` and `actual_units`, the week before and the week itself, are for comparison.
     """
-    lines = (
+    weeks_ago = F.expr(f"floor((datediff(DATE '{week_start}', purchase_date) - 1) / 7)")
+    # These windows have one row per week.
+    by_sku, weight = Window.partitionBy("sku"), F.sum("weight")
+    upper_half = 2 * weight.over(by_sku.orderBy("size")) >= weight.over(by_sku)
+    recency = f"IF(weeks_ago < 0, NULL, pow({decay}, weeks_ago))"
+    skus, shop = materialize_measuring(
         demand_lines(staging)
         .where(f"purchase_date < DATE '{week_start}' + 7")
         .distinct()
+        .groupBy("sku", weeks_ago.alias("weeks_ago"))
+        .agg(F.expr("count(*) AS lines"), F.expr("sum(quantity) AS units"))
         .selectExpr(
-            "sku",
-            "quantity",
-            f"floor((datediff(DATE '{week_start}', purchase_date) - 1) / 7) AS weeks_ago",
-            f"bigint(least(quantity, {BULK_UNITS})) AS usual",
-            f"least(greatest(quantity - {BULK_UNITS}, 0), {ABSURD_UNITS}) AS excess",
+            "*",
+            "units / lines AS size",
+            f"CAST({recency} * lines AS {_WEIGHT}) AS weight",
         )
-    )
-    recency, past = f"IF(weeks_ago >= 0, pow({decay}, weeks_ago), NULL)", "WHERE weeks_ago >= 0"
-    sums = {
-        "weight": stable_sum(f"{recency} * usual"),
-        "bulk_weight": stable_sum(f"{recency} * sign(excess)"),
-        "level": F.expr("sum(usual) FILTER (WHERE weeks_ago = 0)"),
-        "squares": F.expr(f"sum(usual * usual) FILTER ({past})"),
-        "cubes": F.expr(f"sum(usual * usual * usual) FILTER ({past})"),
-        "bulk_lines": F.expr(f"count(*) FILTER ({past} AND excess > 0)"),
-        "bulk_excess": F.expr(f"sum(excess) FILTER ({past})"),
-    }
-    skus, shop = materialize_measuring(
-        lines.groupBy("sku")
+        .withColumn("upper_half", upper_half)
+        .groupBy("sku")
         .agg(
-            F.expr("sum(IF(weeks_ago = 0, quantity, 0)) AS last_week_units"),
-            F.expr("sum(IF(weeks_ago < 0, quantity, 0)) AS actual_units"),
-            *(column.alias(name) for name, column in sums.items()),
+            F.expr("sum(IF(weeks_ago = 0, units, 0)) AS last_week_units"),
+            F.expr("sum(IF(weeks_ago < 0, units, 0)) AS actual_units"),
+            F.expr("sum(IF(weeks_ago = 0, lines, 0)) AS last_week_lines"),
+            F.expr("sum(weight) AS weight"),
+            F.expr("min(size) FILTER (WHERE upper_half AND weeks_ago >= 0) AS size"),
         )
         .where("weight IS NOT NULL"),
-        **{name: F.expr(f"double(sum(CAST({name} AS decimal(28,9))))") for name in sums},
+        level=F.sum("last_week_lines"),
+        weight=F.expr("double(sum(weight))"),
     )
-
-    def ratio(above: str, below: str, otherwise: float = 0.0) -> float:
-        return shop[above] / shop[below] if shop[above] else otherwise
-
-    per_week = ratio("level", "weight", otherwise=1 - decay)
-    usual = F.col("weight") * per_week - ratio("cubes", "squares") / 6
-    bulk = (F.col("bulk_weight") * per_week - math.log(2)) * ratio("bulk_excess", "bulk_lines")
-    forecast = F.greatest(usual, F.lit(0.0)) + F.greatest(bulk, F.lit(0.0))
-    return skus.select("sku", "last_week_units", "actual_units", forecast.alias("forecast_units"))
+    per_weight = shop["level"] / shop["weight"] if shop["level"] else 1 - decay
+    # The median of a Poisson count is its mean plus about a third, rounded down.
+    lines = F.floor(F.col("weight").cast("double") * per_weight + 1 / 3)
+    forecast = (lines * F.col("size")).alias("forecast_units")
+    return skus.select("sku", "last_week_units", "actual_units", forecast)

@@ -11,6 +11,8 @@ therefore keeps the better of that queue and the plain largest-first queue.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,19 +30,23 @@ from stockturn.sources.scratch import materialize
 # Bids are pooled into price levels this far apart, so a SKU has at most a few thousand of them.
 PRICE_STEP = 1.02
 
-# All prices move at once, and would oscillate if each went all the way to its clearing level.
+# All prices move at once, and would oscillate if each went all the way to its clearing level. Each
+# step goes this much less far than the one before, so the prices always settle.
 DAMPING = 0.7
 
 # Prices are decimal so that their sums, and with them the queue, do not depend on partitioning.
 _PRICE = "decimal(28,6)"
 
 
-def allocate_for_most_value(lines: DataFrame, stock: DataFrame, refinements: int = 2) -> DataFrame:
+def allocate_for_most_value(
+    lines: DataFrame, stock: DataFrame, tolerance: float = 0.02
+) -> DataFrame:
     """One row per order of `lines`: its `value`, its `stock_cost` and the `status` chosen for it.
 
     `stock_cost` is what the order's scarce units are worth to other orders. It is null for an
     order that was never a candidate, because it does not fit even alone or has a negative value.
-    `lines` is read more than once.
+    Prices are refined until a step moves the worth of the scarce stock by no more than the share
+    `tolerance`. `lines` is read more than once.
     """
     orders = materialize(
         lookup_stock(product_needs(lines), stock)
@@ -51,7 +57,7 @@ def allocate_for_most_value(lines: DataFrame, stock: DataFrame, refinements: int
     lines = materialize(lines.join(candidates, "source_order_id"))
 
     def by_return() -> DataFrame:
-        costs = _stock_costs(lines, stock, refinements)
+        costs = _stock_costs(lines, stock, tolerance)
         costed = candidates.join(costs, "source_order_id", "left").fillna({"stock_cost": 0})
         ratio = F.expr("try_divide(double(coalesce(value, 0)), double(stock_cost))")
         sequence = [ratio.desc_nulls_first(), F.desc_nulls_last("value"), "source_order_id"]
@@ -83,7 +89,7 @@ def allocate_for_most_value(lines: DataFrame, stock: DataFrame, refinements: int
     )
 
 
-def _stock_costs(lines: DataFrame, stock: DataFrame, refinements: int) -> DataFrame:
+def _stock_costs(lines: DataFrame, stock: DataFrame, tolerance: float) -> DataFrame:
     """What each order's scarce units cost at the shadow prices.
 
     At first an order bids its value evenly over its scarce units. After that it bids for each SKU
@@ -104,25 +110,32 @@ def _stock_costs(lines: DataFrame, stock: DataFrame, refinements: int) -> DataFr
     bids = lookup(claims, sizes, "source_order_id").selectExpr(
         "*", "double(value) / order_units AS bid", f"CAST(NULL AS {_PRICE}) AS price"
     )
-    prices = materialize(_next_prices(bids))
-    for _ in range(refinements):
+    prices = materialize(_next_prices(bids, 1).select("sku", "price"))
+    for step in count(1):
         bids = lookup(claims.join(prices, "sku"), costs(prices), "source_order_id").selectExpr(
             "*", "double(value - stock_cost) / units + price AS bid"
         )
-        prices = materialize(_next_prices(bids))
+        moves, worth = materialize_measuring(
+            _next_prices(bids, DAMPING**step),
+            moved=F.expr("sum(stock * abs(price - before))"),
+            total=F.expr("sum(stock * greatest(price, before))"),
+        )
+        prices = moves.select("sku", "price")
+        if not worth["moved"] or worth["moved"] / worth["total"] <= tolerance:
+            break
     return costs(prices)
 
 
-def _next_prices(bids: DataFrame) -> DataFrame:
-    """Move each SKU's `price` towards the highest bid that its stock cannot satisfy."""
+def _next_prices(bids: DataFrame, share: float) -> DataFrame:
+    """Move each SKU's `price` a `share` of the way to the highest bid that its stock cannot meet."""
     from_the_top = Window.partitionBy("sku").orderBy(F.desc_nulls_last("level"))
     clearing = f"coalesce(pow({PRICE_STEP}, max(level) FILTER (WHERE wanted > stock) + 0.5), 0)"
-    moved = f"coalesce(price + {DAMPING} * ({clearing} - price), {clearing})"
+    moved = f"coalesce(price + {share}D * ({clearing} - price), {clearing})"
     return (
         bids.groupBy("sku", "stock", "price", F.expr(f"floor(log({PRICE_STEP}, bid)) AS level"))
         .agg(F.expr("sum(units) AS units"))
         .withColumn("wanted", F.sum("units").over(from_the_top))
-        .groupBy("sku", "price")
+        .groupBy("sku", "stock", "price")
         .agg(F.expr(f"CAST({moved} AS {_PRICE}) AS next_price"))
-        .selectExpr("sku", "next_price AS price")
+        .selectExpr("sku", "stock", "price AS before", "next_price AS price")
     )

@@ -2,6 +2,7 @@
 
 An order waits if any one of its products is short, so the model is a noisy OR: every product has a
 hazard, and an order is served with probability exp(-sum of hazard x exposure) over its products.
+Exposure grows with the logarithm of the units ordered, so every unit counts but none dominates.
 The ledger does not say which product held an order back. Expectation-maximisation shares the blame
 among them, with one join and two aggregates per step and a model that stays in a table.
 """
@@ -19,9 +20,6 @@ from stockturn.functions.status import IS_PENDING
 from stockturn.primitives.joins import lookup
 from stockturn.sources.scratch import materialize, materialize_measuring
 
-# Exposure is the square root of the units ordered, and stops growing at this many.
-MAX_UNITS = 1_000
-
 # How many pending orders' worth of evidence pulls a product towards the shop's average.
 PRIOR_WEIGHT = 0.2
 
@@ -52,7 +50,7 @@ def predict_pending(lines: DataFrame, fulfilments: DataFrame, learn_before: date
         .agg(F.expr(f"min({entry}) AS entry"))
     )
     exposures = lines.groupBy("source_order_id", "product_id").agg(
-        F.expr(f"sqrt(least(greatest(sum(quantity), 1), {MAX_UNITS})) AS exposure")
+        F.expr("log2(1 + greatest(sum(quantity), 1)) AS exposure")
     )
     examples = materialize(
         lookup(exposures, first_entries, "source_order_id", "left").selectExpr(
@@ -69,8 +67,11 @@ def predict_pending(lines: DataFrame, fulfilments: DataFrame, learn_before: date
     )
 
 
-def fit(examples: DataFrame, steps: int = 2) -> ShortageModel:
-    """Fit hazards to rows of `source_order_id`, `product_id`, `exposure` and `was_pending`."""
+def fit(examples: DataFrame, tolerance: float = 0.02) -> ShortageModel:
+    """Fit hazards to rows of `source_order_id`, `product_id`, `exposure` and `was_pending`.
+
+    Steps go on until one moves no more than the share `tolerance` of the expected delays.
+    """
     delayed = examples.where("was_pending")
     seen, shop = materialize_measuring(
         examples.groupBy("product_id").agg(stable_sum("exposure").alias("seen")),
@@ -78,8 +79,9 @@ def fit(examples: DataFrame, steps: int = 2) -> ShortageModel:
     )
     base = (delayed.select("source_order_id").distinct().count() + 1) / (shop["seen"] + 2)
 
-    model = ShortageModel(seen.select("product_id", F.lit(base).alias("hazard")), base)
-    for _ in range(steps):
+    hazards = seen.withColumn("hazard", F.lit(base))
+    model = ShortageModel(hazards.drop("seen"), base)
+    while True:
         rates = model.rate(delayed)
         totals = rates.groupBy("source_order_id").agg(stable_sum("rate").alias("order_rate"))
         blame = (
@@ -88,6 +90,13 @@ def fit(examples: DataFrame, steps: int = 2) -> ShortageModel:
             .agg(stable_sum("try_divide(rate, order_rate)").alias("blame"))
         )
         hazard = F.expr(f"(coalesce(blame, 0) + {PRIOR_WEIGHT}) / (seen + {PRIOR_WEIGHT / base}D)")
-        hazards = seen.join(blame, "product_id", "left").withColumn("hazard", hazard)
-        model = ShortageModel(materialize(hazards.select("product_id", "hazard")), base)
-    return model
+        hazards, delays = materialize_measuring(
+            hazards.join(blame, "product_id", "left").select(
+                "product_id", "seen", F.col("hazard").alias("before"), hazard.alias("hazard")
+            ),
+            moved=stable_sum("seen * abs(hazard - before)"),
+            expected=stable_sum("seen * hazard"),
+        )
+        model = ShortageModel(hazards.select("product_id", "hazard"), base)
+        if not delays["moved"] or delays["moved"] <= tolerance * delays["expected"]:
+            return model

@@ -31,7 +31,7 @@ STREET_KINDS = {
 }
 
 
-def digits(column: str) -> Column:
+def digits(column: Column | str) -> Column:
     """Only the ASCII digits of a text."""
     return F.regexp_replace(column, "[^0-9]", "")
 
@@ -66,6 +66,37 @@ def sorted_words(column: str) -> Column:
     return F.array_join(F.sort_array(F.split(column, " ")), " ")
 
 
+def outer_words(column: str) -> Column:
+    """The first and the last word of a plain text."""
+    return F.regexp_replace(column, " .* ", " ")
+
+
+def middle_words(column: str) -> Column:
+    """The words of a plain text between its first and its last."""
+    return F.regexp_extract(column, " (.*) ", 1)
+
+
+def initials(words: Column) -> Column:
+    """Each word of a plain text cut to its first letter."""
+    return F.regexp_replace(words, r"(\S)\S*", "$1")
+
+
+def initialled(column: str) -> Column:
+    """A plain text with its middle words cut to their first letters."""
+    return F.regexp_replace(column, r"(?<= )(\S)\S*(?= )", "$1")
+
+
+def typos(one: Column, other: Column) -> Column:
+    """0 for equal texts, 1 if a letter is missing, added, wrong or out of place, and else null.
+
+    Texts with different digits are always null, since another house number is another house.
+    """
+    distance = F.levenshtein(one, other)
+    same_letters = F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))
+    near = (distance <= 1) | ((distance == 2) & same_letters)
+    return F.when(near & (digits(one) == digits(other)), F.least(distance, F.lit(1)))
+
+
 def without_letter(column: str, position: str) -> Column:
     """A text with the character at a position taken out, or unchanged for a position past its end.
 

@@ -13,9 +13,10 @@ from stockturn.operators.orders import all_lines
 from stockturn.queries import estimates
 from stockturn.queries.shared_sql import DEMAND, LINES
 from stockturn.queries.working import LAST_WEEK_START, LEARN_BEFORE
+from stockturn.schemas import PENDING, PROCESSED
 from stockturn.sources.tables import read_tables
 from tests.odd_data import read_dataset
-from tests.support import assert_same_rows, run_sql, table
+from tests.support import assert_same_rows, frame, run_sql, table
 
 
 @pytest.mark.parametrize("dataset", ["sf0.1", "odd", "empty"])
@@ -158,3 +159,35 @@ def test_one_absurd_line_does_not_move_the_forecast_far(spark):
     ]
     [row] = demand.forecast_week(table(spark, "staging", rows), LAST_WEEK_START).collect()
     assert row.forecast_units == pytest.approx(140, rel=0.1)
+
+
+@pytest.mark.parametrize("factor", [1_000, 100_000])
+def test_the_forecast_is_as_good_when_everything_sells_in_bulk(spark, datasets, factor):
+    staging = read_tables(spark, datasets["sf0.01"]).staging
+    in_bulk = staging.withColumn("quantity", F.col("quantity").cast("bigint") * factor)
+    skus = demand.forecast_week(in_bulk, LAST_WEEK_START).toPandas()
+    error = (skus.forecast_units - skus.actual_units).abs().sum()
+    assert error <= 0.9 * (skus.last_week_units - skus.actual_units).abs().sum()
+
+
+def test_risk_keeps_rising_with_the_quantity(spark):
+    quantities = [1, 1, 1, 1, 1_000, 1_000_000, 1_000_000_000]
+    columns = "source_order_id bigint, product_id bigint, quantity int"
+    lines = frame(spark, columns, [(n, 1, units) for n, units in enumerate(quantities)])
+    day = LEARN_BEFORE - timedelta(days=1)
+    entries = [
+        {"source_order_id": n, "status": status, "fulfilment_date": day}
+        for n, status in enumerate([PENDING, PROCESSED, PROCESSED])
+    ]
+    scored = risk.predict_pending(lines, table(spark, "fulfilments", entries), LEARN_BEFORE)
+    risks = [row.risk for row in scored.orderBy("source_order_id").collect()]
+    assert risks == sorted(set(risks)) and len(risks) == 4
+
+
+def test_a_tighter_tolerance_moves_more_blame_to_the_product_that_is_short(spark):
+    together = [(n, product, 1.0, True) for n in range(20) for product in (1, 2)]
+    alone = [(n, 2, 1.0, False) for n in range(20, 40)]
+    columns = "source_order_id bigint, product_id bigint, exposure double, was_pending boolean"
+    examples = frame(spark, columns, together + alone)
+    loose, tight = (dict(risk.fit(examples, share).hazards.collect()) for share in (0.5, 0.02))
+    assert tight[2] < 0.03 < loose[2] and tight[1] > 0.9
