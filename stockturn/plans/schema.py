@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import partial
+from typing import NamedTuple
 
 from stockturn.schemas import DROP_ORDER, WAREHOUSE_TABLES
 from stockturn.session import run_together
@@ -11,6 +12,13 @@ from stockturn.sources.tables import Tables, table_path
 from stockturn.sources.warehouse import Draft, Warehouse
 
 
+class Reset(NamedTuple):
+    """The `tables` that a reset emptied, in sequence, and the folders that it `left` on disk."""
+
+    tables: list[str]
+    left: list[str]
+
+
 def ensure_tables(draft: Draft) -> list[str]:
     """Create those of the eight tables that are absent, and return their names."""
     return [name for name, schema in WAREHOUSE_TABLES.items() if draft.create(name, schema)]
@@ -39,12 +47,11 @@ def copy_tables(warehouse: Warehouse, tables: Tables, names: Iterable[str]) -> d
         return dict(zip(names, run_together(draft.spark, *copies)))
 
 
-def reset_tables(warehouse: Warehouse, drop: bool = True) -> list[str]:
+def reset_tables(warehouse: Warehouse, drop: bool = True) -> Reset:
     """Empty every table, children before parents, and drop it unless told not to.
 
-    Returns the tables in the sequence in which they went. Reports and quarantines go last, and
-    published batches are forgotten, so they can be loaded again. See `Warehouse.sweep` for which
-    files are deleted.
+    Reports and quarantines go last, and published batches are forgotten, so they can be loaded
+    again. Attached data is never touched. See `Warehouse.sweep` for which files are deleted.
     """
     with warehouse.publish() as draft:
         names = [name for name in dict.fromkeys((*DROP_ORDER, *draft.stored)) if name in draft]
@@ -52,6 +59,5 @@ def reset_tables(warehouse: Warehouse, drop: bool = True) -> list[str]:
             draft.truncate(name)
             if drop:
                 draft.drop(name)
-        draft.labels = frozenset()
-    warehouse.sweep()
-    return names
+        draft.labels, draft.marks = frozenset(), {}
+    return Reset(names, warehouse.sweep())

@@ -8,13 +8,16 @@ by adding one small JSON file that lists the parts of every table::
 
 A run that stops before that leaves nothing a reader can see. One writer at a time is assumed; of
 two that overlap, the later fails to publish.
+
+Only parts that the running process named and wrote itself are ever deleted. No path that was read
+from a listing or a folder is, so parts of earlier processes are reported for their owner to remove.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
@@ -31,6 +34,18 @@ from stockturn.sources.tables import Tables, empty_table
 _LOADED_BY = "loaded_by_batch"
 
 
+@dataclass
+class _OwnPart:
+    """A part that this process wrote, and the latest version that lists it."""
+
+    folder: OwnFolder
+    last_listed: int | None = None
+
+
+# By root and path, so that every `Warehouse` object of this process knows them.
+_OWN_PARTS: dict[str, dict[str, _OwnPart]] = {}
+
+
 @dataclass(frozen=True)
 class Part:
     """Parquet data of one table. The rows of a `settled` part are not expected to change."""
@@ -50,12 +65,16 @@ class StoredTable:
 
 @dataclass
 class Snapshot:
-    """The tables as one version of the warehouse has them. Later runs do not change it."""
+    """The tables as one version of the warehouse has them. Later runs do not change it.
+
+    `labels` name the runs that are done, and `marks` say how far recurring jobs have come.
+    """
 
     spark: SparkSession
     version: int
     labels: frozenset[str]
     stored: dict[str, StoredTable]
+    marks: dict[str, int] = field(default_factory=dict)
     _opened: dict[tuple, DataFrame] = field(default_factory=dict, compare=False, repr=False)
 
     def __contains__(self, name: str) -> bool:
@@ -87,6 +106,10 @@ class Snapshot:
         rows = self._read(name, self.stored[name].parts, {_LOADED_BY: "bigint"})
         return rows.where(f"{_LOADED_BY} IS NOT NULL").withColumnRenamed(_LOADED_BY, "batch_id")
 
+    def part_paths(self) -> set[str]:
+        """The parts of all tables."""
+        return {part.path for table in self.stored.values() for part in table.parts}
+
     def _read(self, name: str, parts: Sequence[Part], extra: Schema | None = None) -> DataFrame:
         schema = {**(extra or {}), **self.stored[name].schema}
         if not parts:
@@ -108,9 +131,11 @@ class Draft(Snapshot):
         if repeated := base.labels.intersection(labels):
             raise ValueError(f"already published: {', '.join(sorted(repeated))}")
         super().__init__(base.spark, base.version + 1, base.labels | set(labels), dict(base.stored))
+        self.marks = dict(base.marks)
         self.base = base
         self.batch_id = batch_id
         self.appended: dict[str, list[Part]] = {}
+        self.written: list[str] = []
         self._warehouse = warehouse
 
     def create(self, name: str, schema: Schema) -> bool:
@@ -151,7 +176,7 @@ class Draft(Snapshot):
         columns = dict(rows.dtypes)
         part, _ = self._write(name, rows, extra=columns)
         self._set_parts(name, part)
-        return self._read(name, [part], columns)
+        return self._read(name, self.stored[name].parts, columns)
 
     def settle(self, name: str, rows: DataFrame, final: Column, affected: Column) -> int:
         """Like `replace`, but only for the `unsettled` rows.
@@ -165,7 +190,7 @@ class Draft(Snapshot):
             lambda: self._write(name, rows.where(~final), affected),
         )
         kept = [part for part in self.stored[name].parts if part.settled]
-        self._set_parts(name, *kept, replace(done, settled=True), rest)
+        self._set_parts(name, *kept, done and replace(done, settled=True), rest)
         return done_count + rest_count
 
     def truncate(self, name: str) -> None:
@@ -180,8 +205,8 @@ class Draft(Snapshot):
         """The rows that this run appended to a table."""
         return self._read(name, self.appended.get(name, ()))
 
-    def _set_parts(self, name: str, *parts: Part) -> None:
-        self.stored[name] = StoredTable(self.stored[name].schema, parts)
+    def _set_parts(self, name: str, *parts: Part | None) -> None:
+        self.stored[name] = StoredTable(self.stored[name].schema, tuple(filter(None, parts)))
 
     def _write(
         self,
@@ -189,23 +214,33 @@ class Draft(Snapshot):
         rows: DataFrame,
         affected: Column | None = None,
         extra: Schema | None = None,
-    ) -> tuple[Part, int]:
-        measures = {"count": F.count("*") if affected is None else F.count_if(affected)}
+    ) -> tuple[Part | None, int]:
+        """Write a part, which is None if it has no rows, and count the `affected` rows."""
+        measures = {"size": F.count("*")}
+        if affected is not None:
+            measures["count"] = F.count_if(affected)
         if name in PRIMARY_KEYS:
             measures["lowest_id"] = F.min(PRIMARY_KEYS[name])
         path, schema = self._warehouse.new_part(name), {**(extra or {}), **self.stored[name].schema}
+        self.written.append(path)
         measured = write_parquet(rows, path, schema, **measures)
-        return Part(path, measured.get("lowest_id")), measured["count"]
+        part = Part(path, measured.get("lowest_id")) if measured["size"] else None
+        return part, measured.get("count", measured["size"])
 
 
 class Warehouse:
-    """The tables under `root`, which may be on any file system that Spark can write to."""
+    """The tables under `root`, which may be on any file system that Spark can write to.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Publishing deletes this process's parts once the last `keep_versions` versions do without them,
+    so a reader has that many versions' time to finish.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int = 8) -> None:
         self.spark = tune(spark)
         self._files = Files(spark, root)
         self.root = self._files.absolute(root)
-        self._written: dict[str, OwnFolder] = {}
+        self._keep_versions = max(keep_versions, 1)
+        self._own = _OWN_PARTS.setdefault(self.root, {})
 
     def snapshot(self) -> Snapshot:
         """The latest published version."""
@@ -217,7 +252,8 @@ class Warehouse:
             name: StoredTable(table["schema"], tuple(map(self._part_from_json, table["parts"])))
             for name, table in listing["tables"].items()
         }
-        return Snapshot(self.spark, version, frozenset(listing["labels"]), stored)
+        labels = frozenset(listing["labels"])
+        return Snapshot(self.spark, version, labels, stored, listing.get("marks", {}))
 
     def table(self, name: str) -> DataFrame:
         """Read one table of the latest version."""
@@ -240,25 +276,27 @@ class Warehouse:
         `labels` are published with the tables, so that `has_published` can tell a finished run
         from one that has to be made again. After an error, what the block wrote is deleted.
         """
-        draft, earlier = Draft(self, labels, batch_id), set(self._written)
+        draft = Draft(self, labels, batch_id)
         try:
             yield draft
         except Exception:
-            self._delete_written(keep=earlier)
+            self._delete(draft.written)
             raise
-        if (draft.stored, draft.labels) == (draft.base.stored, draft.base.labels):
-            return
-        tables = {
-            name: {"schema": table.schema, "parts": list(map(self._part_to_json, table.parts))}
-            for name, table in draft.stored.items()
-        }
-        listing = {"labels": sorted(draft.labels), "tables": tables}
-        self._files.create_text(self._version_path(draft.version), json.dumps(listing))
+        base, listed = draft.base, draft.part_paths()
+        if (draft.stored, draft.labels, draft.marks) != (base.stored, base.labels, base.marks):
+            tables = {
+                name: {"schema": table.schema, "parts": list(map(self._part_to_json, table.parts))}
+                for name, table in draft.stored.items()
+            }
+            listing = {"labels": sorted(draft.labels), "marks": draft.marks, "tables": tables}
+            self._files.create_text(self._version_path(draft.version), json.dumps(listing))
+            self._expire(listed, draft.version)
+        self._delete(set(draft.written) - listed)
 
     def new_part(self, name: str) -> str:
         """Name the folder for the next write to a table."""
         folder = self._files.new_folder(f"{self.root}/{name}", "part")
-        self._written[folder.path] = folder
+        self._own[folder.path] = _OwnPart(folder)
         return folder.path
 
     def parts_on_disk(self, name: str) -> list[str]:
@@ -266,19 +304,26 @@ class Warehouse:
         return self._files.reserved_folders(f"{self.root}/{name}", "part")
 
     def sweep(self) -> list[str]:
-        """Delete the parts that this object wrote and the latest version no longer uses.
+        """Delete the parts that this process wrote and the latest version no longer uses.
 
         Snapshots of earlier versions may become unreadable. Unused parts from other processes are
         not touched: their paths are returned, for the storage's own retention to remove.
         """
-        used = {part.path for table in self.snapshot().stored.values() for part in table.parts}
-        self._delete_written(keep=used)
+        used = self.snapshot().part_paths()
+        self._delete(self._own.keys() - used)
         found = (path for name in self._files.names(self.root) for path in self.parts_on_disk(name))
         return [path for path in found if path not in used]
 
-    def _delete_written(self, keep: set[str]) -> None:
-        for path in self._written.keys() - keep:
-            self._written.pop(path).remove()
+    def _expire(self, listed: set[str], version: int) -> None:
+        for path, part in list(self._own.items()):
+            if path in listed:
+                part.last_listed = version
+            elif part.last_listed and part.last_listed <= version - self._keep_versions:
+                self._delete([path])
+
+    def _delete(self, paths: Iterable[str]) -> None:
+        for path in self._own.keys() & paths:
+            self._own.pop(path).folder.remove()
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:012}.json"

@@ -106,23 +106,38 @@ def test_children_are_dropped_before_their_parents():
 
 def test_reset_can_empty_tables_without_dropping_them(warehouse):
     add_stock(warehouse, 1, "batch-1")
-    assert reset_tables(warehouse, drop=False) == ["stock"]
+    assert reset_tables(warehouse, drop=False) == (["stock"], [])
     assert stock_ids(warehouse) == [] and not warehouse.has_published("batch-1")
 
 
-def test_reset_deletes_only_what_the_same_object_wrote(spark, warehouse, datasets):
+def test_reset_deletes_what_this_process_wrote_and_reports_the_rest(
+    spark, warehouse, datasets, tmp_path
+):
     attach_tables(warehouse, datasets["odd"])
-    add_stock(Warehouse(spark, warehouse.root), 1_000)
-    foreign = files_of(warehouse.table("stock"))
-    add_stock(warehouse, 2_000)
-    own = set(files_of(warehouse.table("stock"))) - set(foreign)
-
-    assert reset_tables(warehouse) == list(DROP_ORDER)
-    assert reset_tables(warehouse) == []
-    assert all(file.exists() for file in foreign) and not any(file.exists() for file in own)
-    assert len(warehouse.sweep()) == 1
+    add_stock(warehouse, 1_000)
+    # The parts of a copy are as foreign to this process as those of an earlier one.
+    root = str(shutil.copytree(tmp_path / "warehouse", tmp_path / "inherited"))
+    foreign = files_of(Warehouse(spark, root).table("stock"))
+    inherited = Warehouse(spark, root).parts_on_disk("stock")
+    add_stock(Warehouse(spark, root), 2_000)
+    own = set(files_of(Warehouse(spark, root).table("stock"))) - set(foreign)
+
+    assert reset_tables(Warehouse(spark, root)) == (list(DROP_ORDER), inherited)
+    assert reset_tables(Warehouse(spark, root)) == ([], inherited)
+    assert all(file.exists() for file in foreign)
+    assert own and not any(file.exists() for file in own)
     with pytest.raises(LookupError):
-        warehouse.table("stock")
+        Warehouse(spark, root).table("stock")
+
+
+def test_publishing_clears_empty_and_superseded_parts(spark, warehouse):
+    for version in range(1, 5):
+        with Warehouse(spark, warehouse.root, keep_versions=2).publish() as draft:
+            draft.replace("stock", table(spark, "stock", [{"stock_id": 0}]))
+            draft.replace("stock", table(spark, "stock", [{"stock_id": version}]))
+            draft.append("stock", table(spark, "stock", []))
+    assert len(warehouse.parts_on_disk("stock")) == 2
+    assert stock_ids(draft.base) == [3] and stock_ids(warehouse) == [4]
 
 
 @pytest.mark.parametrize(
