@@ -12,7 +12,7 @@ from stockturn.operators import ledgers
 from stockturn.operators.allocation import allocate
 from stockturn.operators.orders import OrderBook, left_out_items, order_book
 from stockturn.operators.report import order_line_report
-from stockturn.operators.stock import debit_stock
+from stockturn.operators.stock import debit_stock, restock
 from stockturn.policy import DEFAULT, Policy
 from stockturn.session import run_together
 from stockturn.sources.scratch import scratch_scope
@@ -24,6 +24,26 @@ def write_stock(draft: Draft, moved_stock: DataFrame) -> int:
     return draft.replace("stock", moved_stock, affected=F.isnotnull("moved"))
 
 
+def book_receipts(draft: Draft, receipts: DataFrame, by: str) -> int:
+    """Add receipts to stock, and return the number of stock rows they touched.
+
+    The table `booked_receipts` records each `batch_id` that has been booked, whichever run did it,
+    and receipts of those batches are passed over. Receipts without a batch always count.
+    """
+
+    def add_to_stock() -> int:
+        return write_stock(draft, restock(draft.table("stock"), receipts, by))
+
+    if "batch_id" not in receipts.columns:
+        return add_to_stock()
+    draft.create("booked_receipts", {"batch_id": "bigint", "receipts": "bigint"})
+    receipts = receipts.join(draft.table("booked_receipts"), "batch_id", "left_anti")
+    batches = receipts.groupBy("batch_id").agg(F.count("*").alias("receipts")).dropna()
+    return run_together(
+        draft.spark, add_to_stock, lambda: draft.append("booked_receipts", batches)
+    )[0]
+
+
 def write_statuses(draft: Draft, decisions: DataFrame, reprocess: bool = False) -> int:
     """Store the decided statuses, and return the number of headers that got one.
 
