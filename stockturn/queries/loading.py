@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockturn.operators import feed, normalise
 from stockturn.operators.stock import stock_by_sku
 from stockturn.plans import maintenance, normalising
-from stockturn.plans.loading import append_staging
+from stockturn.plans.loading import append_load, append_staging
 from stockturn.primitives.joins import lookup
 from stockturn.queries.working import empty_warehouse, feed_files, stored_warehouse
 from stockturn.schemas import FEED_COLUMNS
@@ -26,7 +26,7 @@ def load_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Append the feed files' records to staging, quarantine the rest, and return staging."""
     warehouse = stored_warehouse(spark, folder)
     with warehouse.publish() as draft:
-        append_staging(draft, feed_source.read_feed(spark, feed_files(spark, folder)))
+        append_load(draft, feed_source.scan_feed(spark, feed_files(spark, folder)))
     return warehouse.table("staging")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stockturn.operators.feed import sort_out
 from stockturn.plans.etl import batch_label, receipts_of, run_steps
 from stockturn.plans.loading import append_staging
 from stockturn.plans.schema import create_warehouse
@@ -65,7 +66,7 @@ def start_fulfilment(
                 draft.append("unloaded_files", lines.select("batch_id", "file").distinct())
         else:
             with warehouse.publish(label, batch_label(batch_id), batch_id=batch_id) as draft:
-                run_steps(draft, lines, receipts_of(read_receipts(), batch_id), run_date, policy)
+                run_steps(draft, sort_out(lines), receipts_of(read_receipts(), batch_id), run_date, policy)
 
     def run_batches(arrivals: DataFrame, label: str) -> None:
         parsed = locate_lines(arrivals)
