@@ -37,8 +37,8 @@ def start_stock_alerts(
     with warehouse.publish() as draft:
         draft.create("stock_alerts", STOCK_ALERTS)
 
-    def update(moves: DataFrame, label: str) -> None:
-        with warehouse.publish(label) as draft:
+    def update(moves: DataFrame, publish: runner.Publish) -> None:
+        with publish() as draft:
             MOVEMENTS.update(draft, moves)
             revised = negative_balances(having(MOVEMENTS.read(draft), moves, "sku"), stock)
             untouched = without(draft.table("stock_alerts"), moves, "sku")

@@ -40,8 +40,8 @@ def start_daily_demand(
             F.expr("count(*) AS line_count"), F.expr("sum(quantity) AS units")
         )
 
-    def add(rows: DataFrame, label: str) -> None:
-        with warehouse.publish(label) as draft:
+    def add(rows: DataFrame, publish: runner.Publish) -> None:
+        with publish() as draft:
             DAILY_DEMAND.update(draft, rows)
 
     return runner.start(first_sightings, warehouse, "demand", add, every, increments)

@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockturn.operators.feed import sort_out
-from stockturn.plans.etl import batch_label, receipts_of, run_steps
+from stockturn.plans.etl import (
+    batch_label,
+    published_batches,
+    receipts_of,
+    report_unloaded,
+    run_complete_batches,
+    run_steps,
+)
 from stockturn.plans.loading import append_staging
 from stockturn.plans.schema import create_warehouse
 from stockturn.policy import DEFAULT, Policy
 from stockturn.schemas import QUARANTINE, WAREHOUSE_TABLES
-from stockturn.sources.feed import locate_lines, check_in_file_order, stream_feed
-from stockturn.sources.scratch import scratch_scope
+from stockturn.sources.feed import check_in_file_order, locate_lines, stream_feed
+from stockturn.sources.scratch import materialize, scratch_scope
 from stockturn.sources.warehouse import Warehouse
 from stockturn.streaming import runner
 
@@ -32,8 +39,8 @@ def start_loading(warehouse: Warehouse, feed: str, every: str | None = None) ->
         draft.create("staging", TRACED_STAGING)
         draft.create("quarantine", QUARANTINE)
 
-    def load(arrivals: DataFrame, label: str) -> None:
-        with warehouse.publish(label) as draft:
+    def load(arrivals: DataFrame, publish: runner.Publish) -> None:
+        with publish() as draft:
             append_staging(draft, locate_lines(arrivals))
 
     lines = stream_feed(warehouse.spark, feed)
@@ -47,34 +54,43 @@ def start_fulfilment(
     run_date: date | None = None,
     policy: Policy = DEFAULT,
     every: str | None = None,
+    marker: str | None = None,
 ) -> StreamingQuery:
-    """Make a whole run for each `batch_id=N` folder that is moved into `feed`.
+    """Make a whole run for each `batch_id=N` folder that arrives in `feed`.
 
     Allocation spans all orders and SKUs, so its state is the warehouse, not Spark's per-key store.
     Batches that arrive together still get a run each, in ascending order. Files of a batch that
     has had its run, and files outside any batch folder, are listed in the table `unloaded_files`.
 
+    Without a `marker`, each folder must be moved into `feed` whole. With one, files may arrive one
+    by one, and a batch runs once its folder has an empty file of that name, as in `run_incremental`.
+
     `read_receipts` is called for every run, so that it sees what was delivered since the start.
     """
+    if marker and marker.startswith(("_", ".")):
+        raise ValueError(f"a stream does not notice hidden files such as {marker!r}")
     create_warehouse(warehouse)
 
-    def run_batch(parsed: DataFrame, batch_id: int | None, label: str) -> None:
-        own = F.col("batch_id").eqNullSafe(batch_id)
-        lines = parsed.where(own)
-        if batch_id is None or warehouse.has_published(batch_label(batch_id)):
-            with warehouse.publish(label) as draft:
-                draft.append("unloaded_files", lines.select("batch_id", "file").distinct())
-        else:
-            with warehouse.publish(label, batch_label(batch_id), batch_id=batch_id) as draft:
-                run_steps(draft, sort_out(lines), receipts_of(read_receipts(), batch_id), run_date, policy)
+    def run_arrived(parsed: DataFrame, batch_ids: set[int]) -> None:
+        for batch_id in sorted(batch_ids - published_batches(warehouse)):
+            load = sort_out(parsed.where(F.col("batch_id") == batch_id))
+            label, receipts = batch_label(batch_id), receipts_of(read_receipts(), batch_id)
+            with scratch_scope(), warehouse.publish(label, batch_id=batch_id) as draft:
+                run_steps(draft, load, receipts, run_date, policy)
 
-    def run_batches(arrivals: DataFrame, label: str) -> None:
+    # Every step here is safe to repeat, so the micro-batch needs no mark of its own.
+    def run_batches(arrivals: DataFrame, _: runner.Publish) -> None:
         parsed = locate_lines(arrivals)
-        batch_ids = [row.batch_id for row in parsed.select("batch_id").distinct().collect()]
-        for batch_id in sorted(batch_ids, key=lambda batch_id: batch_id or 0):
-            if not warehouse.has_published(f"{label}/{batch_id}"):
-                with scratch_scope():
-                    run_batch(parsed, batch_id, f"{label}/{batch_id}")
+        files = materialize(sort_out(parsed).files)
+        arrived = {row.batch_id for row in files.select("batch_id").distinct().collect()}
+        late = arrived & {None, *published_batches(warehouse)}
+        if marker:
+            run_complete_batches(warehouse, feed, read_receipts, run_date, policy, marker)
+        else:
+            run_arrived(parsed, arrived - {None})
+        if late:
+            suspect = F.isnull("batch_id") | F.col("batch_id").isin(*late)
+            report_unloaded(warehouse, files.where(suspect))
 
     lines = stream_feed(warehouse.spark, feed)
     return runner.start(lines, warehouse, "fulfilment", run_batches, every, check_in_file_order)

@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stockturn.sources.scratch import scratch_path, scratch_scope
-from stockturn.sources.warehouse import Warehouse
+from stockturn.sources.warehouse import Draft, Warehouse
+
+Publish = Callable[[], AbstractContextManager[Draft]]
 
 
 def start(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply: Callable[[DataFrame, str], None],
+    apply: Callable[[DataFrame, Publish], None],
     every: str | None = None,
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Start or resume the stream `name`, whose progress is kept inside the warehouse.
 
-    `apply` gets the prepared rows of a micro-batch and a label to publish them under. Spark repeats
-    a micro-batch that was cut short, and it is skipped if that label is found published.
+    `apply` gets the prepared rows of a micro-batch and a way to publish, which also advances the
+    stream's one mark in the warehouse. Spark repeats a micro-batch that was cut short, and it is
+    skipped if the mark has reached it.
 
     The stream looks for data `every` interval, such as "1 minute". Without one it works through
     what has arrived and then stops.
@@ -32,15 +36,20 @@ def start(
     identity = _identity(warehouse, name)
 
     def on_micro_batch(rows: DataFrame, epoch: int) -> None:
-        label = f"{identity}/{epoch}"
+        @contextmanager
+        def publish() -> Iterator[Draft]:
+            with warehouse.publish() as draft:
+                draft.marks[identity] = epoch
+                yield draft
+
         with scratch_scope():
             # Writing the rows runs the stream's plan exactly once, which its state requires even
             # for a repeat. Reading them back leaves the stream's session, where adaptive execution
             # may be switched off.
             rows, path = prepare(rows), scratch_path(spark, "arrivals")
             rows.write.parquet(path)
-            if not warehouse.has_published(label):
-                apply(spark.read.schema(rows.schema).parquet(path), label)
+            if warehouse.snapshot().marks.get(identity, -1) < epoch:
+                apply(spark.read.schema(rows.schema).parquet(path), publish)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -55,9 +64,8 @@ def start(
 def _identity(warehouse: Warehouse, name: str) -> str:
     """The stream's id in this warehouse. A reset forgets it, so the stream then starts afresh."""
     prefix = f"stream-{name}-"
-    for label in warehouse.snapshot().labels:
-        if label.startswith(prefix):
-            return label.split("/")[0]
-    identity = prefix + uuid4().hex
-    with warehouse.publish(identity):
-        return identity
+    with warehouse.publish() as draft:
+        known = (mark for mark in draft.marks if mark.startswith(prefix))
+        identity = next(known, prefix + uuid4().hex)
+        draft.marks.setdefault(identity, -1)
+    return identity

@@ -52,8 +52,8 @@ def start_status_log(
     orders that a micro-batch touches get a new revision of their changes.
     """
 
-    def revise(arrivals: DataFrame, label: str) -> None:
-        with warehouse.publish(label) as draft:
+    def revise(arrivals: DataFrame, publish: runner.Publish) -> None:
+        with publish() as draft:
             draft.append("status_entries", arrivals)
             histories = having(draft.table("status_entries"), arrivals, "source_order_id")
             changes = status_changes(histories).withColumn("revision", F.lit(draft.version))
