@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockturn.functions.money import total
 from stockturn.functions.status import IS_PROCESSED
 from stockturn.policy import DEFAULT, Policy
-from stockturn.primitives.joins import having, without
+from stockturn.primitives.joins import having, narrow, without
 from stockturn.primitives.numbering import nulls_last, number_rows
 from stockturn.sources.scratch import materialize
 from stockturn.sources.tables import Tables
@@ -67,9 +67,11 @@ def unprocessed(headers: DataFrame) -> DataFrame:
 
 def open_lines(tables: Tables, distinct: bool = True) -> DataFrame:
     """The lines of the orders that are undecided or pending."""
-    headers = tables.order_headers
-    headers = without(unprocessed(headers), headers.where(IS_PROCESSED), "source_order_id")
-    return order_lines(tables.order_items, headers, tables.products, distinct)
+    waiting = unprocessed(tables.order_headers)
+    served = narrow(tables.order_headers.where(IS_PROCESSED), waiting, "source_order_id")
+    items = narrow(tables.order_items, waiting, "order_id", by_range=True)
+    headers = without(waiting, served, "source_order_id")
+    return order_lines(items, headers, tables.products, distinct)
 
 
 def processed_lines(tables: Tables) -> DataFrame:
@@ -79,9 +81,15 @@ def processed_lines(tables: Tables) -> DataFrame:
     return order_lines(tables.order_items, headers, tables.products)
 
 
-def left_out_items(tables: Tables) -> DataFrame:
-    """The stored items that are no order's line, each with the first `reason` that applies."""
-    headers = tables.order_headers.selectExpr("order_id", "source_order_id", "true AS has_header")
+def left_out_items(tables: Tables, items: DataFrame | None = None) -> DataFrame:
+    """The items that are no order's line, each with the first `reason` that applies.
+
+    All stored items are looked at, unless `items` gives some of them.
+    """
+    items = tables.order_items if items is None else items
+    headers = narrow(tables.order_headers, items, "order_id").selectExpr(
+        "order_id", "source_order_id", "true AS has_header"
+    )
     products = tables.products.selectExpr("product_id", "true AS has_product")
     reason = """
         CASE WHEN has_header IS NULL THEN 'unknown_header'
@@ -89,7 +97,7 @@ def left_out_items(tables: Tables) -> DataFrame:
              WHEN has_product IS NULL THEN 'unknown_product'
              WHEN quantity IS NULL OR quantity < 0 THEN 'bad_quantity' END"""
     return (
-        tables.order_items.join(headers, "order_id", "left")
+        items.join(headers, "order_id", "left")
         .join(products, "product_id", "left")
         .selectExpr("item_id", "order_id", "product_id", "quantity", f"{reason} AS reason")
         .where("reason IS NOT NULL")

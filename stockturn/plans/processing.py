@@ -14,6 +14,7 @@ from stockturn.operators.orders import OrderBook, left_out_items, order_book
 from stockturn.operators.report import order_line_report
 from stockturn.operators.stock import debit_stock, restock
 from stockturn.policy import DEFAULT, Policy
+from stockturn.primitives.joins import narrow
 from stockturn.session import run_together
 from stockturn.sources.scratch import scratch_scope
 from stockturn.sources.warehouse import Draft, Warehouse
@@ -92,11 +93,10 @@ def process_orders(
 ) -> dict[str, int]:
     """Publish `process` as a run of its own, with the items it left out in `left_out_items`."""
     with scratch_scope(), warehouse.publish() as draft:
-        left_out = left_out_items(draft.tables)
         affected, _ = run_together(
             draft.spark,
             lambda: process(draft, order_book(draft.tables, policy), run_date, policy),
-            lambda: draft.replace("left_out_items", left_out),
+            lambda: _list_left_out_items(draft),
         )
         return affected
 
@@ -113,3 +113,15 @@ def materialize_report(warehouse: Warehouse) -> DataFrame:
 def fulfilment_history(warehouse: Warehouse) -> DataFrame:
     """Every decision of every published run."""
     return warehouse.table("fulfilments")
+
+
+def _list_left_out_items(draft: Draft) -> None:
+    """Renew `left_out_items`. Only new items and those that were left out before can be on it."""
+    name, stored = "left_out_items", draft.base
+    items = stored.table("order_items")
+    if name in stored.marks:
+        new = F.col("item_id") > stored.marks[name]
+        items = items.where(new).union(narrow(items.where(~new), stored.table(name), "item_id"))
+    draft.replace(name, left_out_items(stored.tables, items))
+    if (highest := stored.newest("order_items").agg(F.max("item_id")).first()[0]) is not None:
+        draft.marks[name] = highest

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stockturn.session import shuffle_partitions
 
 TILE_SIDE = 1_000
+FILTER_WORDS = 2**20
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -51,6 +52,26 @@ def without(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def narrow(history: DataFrame, wanted: DataFrame, key: str, by_range: bool = False) -> DataFrame:
+    """The rows of a long `history` whose key is in `wanted`, and a few more, without a shuffle.
+
+    This goes before an exact join or an aggregate, which then costs what `wanted` costs. The keys
+    are broadcast as a Bloom filter of at most `FILTER_WORDS` words, however many they are. It lets
+    about one stranger in fifty through at eight million keys, and never holds a wanted row back.
+
+    `by_range` also hands the lowest and highest key to the scan. Where keys grow with time, Parquet
+    statistics then skip the older files. `wanted` is read more than once.
+    """
+    word = f"xxhash64({key}) & {FILTER_WORDS - 1}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {n})))" for n in (40, 46, 52))
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    if by_range:
+        lowest, highest = (wanted.agg(end(key)).scalar() for end in (F.min, F.max))
+        history = history.where(F.col(key).between(lowest, highest))
+    passes = F.expr(f"_word = ({word}) AND (_bits | {bits}) = _bits")
+    return history.join(F.broadcast(words), passes, "left_semi")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, side: int = TILE_SIDE) -> DataFrame:
     """An inner join for keys that repeat on both sides.
 

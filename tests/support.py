@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -124,3 +126,22 @@ def final_plan(rows: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that adaptive execution ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows `read`, `shuffled` and `written` in a block, from the session's event log."""
+    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
+    events, moved = spark._jsc.sc().listenerBus(), Counter()
+    events.waitUntilEmpty()
+    start = log.stat().st_size
+    yield moved
+    events.waitUntilEmpty()
+    with log.open("rb") as lines:
+        lines.seek(start)
+        for line in lines:
+            if line.startswith(b'{"Event":"SparkListenerTaskEnd"') and line.endswith(b"\n"):
+                if task := json.loads(line).get("Task Metrics"):
+                    moved["read"] += task["Input Metrics"]["Records Read"]
+                    moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                    moved["written"] += task["Output Metrics"]["Records Written"]
