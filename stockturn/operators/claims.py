@@ -18,9 +18,9 @@ Every pass settles the first undecided order, and in practice a large share of t
 is that of Blelloch, Fineman and Shun, "Greedy Sequential Maximal Independent Set and Matching are
 Parallel on Average" (SPAA 2012).
 
-Passes are a poor way to finish the last few orders, or to work through a long chain of orders that
-each wait for the one before. For these, one task walks the head of the queue in sequence. It is
-never given more than `walk_claims` claims, and whatever lies behind them goes into the next pass.
+Passes are a poor way to finish the last few orders, or to work through long chains of orders that
+each wait for the one before. Those are *walked*: decided in sequence. Groups of orders that share no
+SKU are walked side by side, and a group of more than `walk_claims` claims in steps of that size.
 """
 
 from __future__ import annotations
@@ -34,14 +34,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockturn.primitives.joins import lookup, stack, without
-from stockturn.primitives.numbering import number_rows
+from stockturn.primitives.components import connected_components, links_to_lowest
+from stockturn.primitives.joins import having, lookup, stack, without
 from stockturn.primitives.windows import BLOCK_ROWS, sums_before
 from stockturn.sources.scratch import materialize, materialize_measuring
 
 # Walking this many claims takes one task about a second, less than starting another pass.
 WALK_CLAIMS = 200_000
 
+# Passes that settle less than this share of the claims would rewrite the rest too many times.
+LEAST_PROGRESS = 0.05
+
 
 def pending_turns(
     claims: DataFrame, walk_claims: int = WALK_CLAIMS, block_rows: int = BLOCK_ROWS
@@ -52,7 +55,7 @@ def pending_turns(
         claims: One row per `turn` and `sku`, with the units that the order must find (`need`) and
             would take (`debit`), the SKU's `stock`, and at least its number of claims
             (`claim_count`).
-        walk_claims: The most claims that one task may decide in sequence.
+        walk_claims: The claims of a group that one task decides in sequence, give or take an order.
         block_rows: The most claims of one SKU that one task may sum.
 
     The last two affect only how the work is spread, never the result.
@@ -76,15 +79,16 @@ def pending_turns(
         if counts["unsafe"] == 0:
             break
         if counts["all"] <= walk_claims:
-            pending.append(_walk(claims.join(unsafe, "turn", "left_semi")))
+            doubtful = claims.join(unsafe, "turn", "left_semi")
+            pending.append(_walk(doubtful.withColumn("group", F.lit(0))))
             break
 
-        turned_down = claims.where("too_far_back").select("turn")
         before, undecided = undecided, counts["all"] - counts["too_far_back"]
-        if before - undecided < walk_claims:
-            in_head = F.col("turn") < _turn_of_claim(claims, walk_claims + 1)
-            turned_down = turned_down.union(materialize(_walk(claims.where(in_head))))
-            unsafe, undecided = unsafe.where(~in_head), undecided - walk_claims
+        if walk_claims and before - undecided < max(walk_claims, LEAST_PROGRESS * undecided):
+            pending.append(_walk_groups(having(claims, unsafe, "turn"), walk_claims, block_rows))
+            break
+
+        turned_down = claims.where("too_far_back").select("turn")
         pending.append(turned_down.distinct())
         claims = _carry_over(claims, unsafe, turned_down)
     return stack(pending)
@@ -140,14 +144,41 @@ def _carry_over(claims: DataFrame, unsafe: DataFrame, turned_down: DataFrame) ->
     return lookup(waiting, contested.drop("contested"), "sku")
 
 
-def _turn_of_claim(claims: DataFrame, position: int) -> int:
-    """The turn of the claim at a position of the queue. Fewer claims than that have a lower one."""
-    numbered = number_rows(claims.select("turn"), "position", ["turn"])
-    return numbered.where(F.col("position") == position).agg(F.min("turn")).first()[0]
+def _walk_groups(claims: DataFrame, walk_claims: int, block_rows: int) -> DataFrame:
+    """Walk any number of claims, and return the turns that stay pending.
+
+    The claims are cut into steps and written once, sorted by step. Step n reads the n-th stretch of
+    every group, and hands on only the units freed of the SKUs that later steps claim.
+    """
+    claims = materialize(claims.select("turn", "sku", "debit", "room"))
+    groups = connected_components(links_to_lowest(claims, ["sku"], "turn")).toDF("turn", "group")
+    orders = materialize(
+        lookup(claims.groupBy("turn").count(), groups, "turn", "left").selectExpr(
+            "turn", "count", "coalesce(group, turn) AS group"
+        )
+    )
+    placed = sums_before(orders, {"ahead": F.col("count")}, ["group"], "turn", True, block_rows)
+    stepped = placed.selectExpr("turn", "group", f"ahead DIV {walk_claims} AS step")
+    claims = materialize(lookup(claims, stepped, "turn"))
+    last_steps = claims.groupBy("sku").agg(F.max("step").alias("last_step"))
+    claims, last = materialize_measuring(
+        lookup(claims, last_steps, "sku").orderBy("step", "turn"), step=F.max("step")
+    )
+
+    pending, freed = [], claims.selectExpr("sku", "last_step", "debit AS freed").limit(0)
+    for step in range(last["step"] + 1):
+        stretch = claims.where(F.col("step") == step)
+        relieved = stretch.join(freed.drop("last_step"), "sku", "left")
+        relieved = relieved.withColumn("room", F.expr("room + coalesce(freed, 0)"))
+        pending.append(materialize(_walk(relieved)))
+        released = stretch.join(pending[-1], "turn").select("sku", "last_step", "debit")
+        still_wanted = freed.union(released).where(F.col("last_step") > step)
+        freed = materialize(still_wanted.groupBy("sku", "last_step").agg(F.expr("sum(freed) freed")))
+    return stack(pending)
 
 
 def _walk(claims: DataFrame) -> DataFrame:
-    """Decide a bounded head of the queue in sequence, and return the turns that stay pending.
+    """Decide a bounded stretch of each `group` in sequence, and return the turns left pending.
 
     A claim's room assumes that every order ahead is served, so it grows by whatever the orders
     that are turned down on the way would have taken.
@@ -157,15 +188,16 @@ def _walk(claims: DataFrame) -> DataFrame:
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = ([np.asarray(column).tolist() for column in batch.columns] for batch in batches)
         rows = (row for batch in columns for row in zip(*batch))
-        freed: dict[str, int] = {}
         pending = []
-        for turn, group in groupby(rows, itemgetter(0)):
-            order = list(group)
-            if any(room + freed.get(sku, 0) < 0 for _, sku, _, room in order):
-                pending.append(turn)
-                for _, sku, debit, _ in order:
-                    freed[sku] = freed.get(sku, 0) + debit
+        for _, group in groupby(rows, itemgetter(0)):
+            freed: dict[str, int] = {}
+            for turn, own in groupby(group, itemgetter(1)):
+                order = [row[2:] for row in own]
+                if any(room + freed.get(sku, 0) < 0 for sku, _, room in order):
+                    pending.append(turn)
+                    for sku, debit, _ in order:
+                        freed[sku] = freed.get(sku, 0) + debit
         yield pa.record_batch({"turn": pa.array(pending, pa.int64())})
 
-    head = claims.select("turn", "sku", "debit", "room").repartition(1).sortWithinPartitions("turn")
-    return head.mapInArrow(walk, "turn bigint")
+    dealt = claims.select("group", "turn", "sku", "debit", "room").repartition("group")
+    return dealt.sortWithinPartitions("group", "turn").mapInArrow(walk, "turn bigint")

@@ -13,7 +13,7 @@ from stockturn import Policy, allocate, allocate_orders
 from stockturn.operators import claims
 from stockturn.schemas import PENDING, PROCESSED
 from tests.model import serve
-from tests.support import LIKE_A_CLUSTER, frame, settings, shop_tables
+from tests.support import LIKE_A_CLUSTER, frame, rows_moved, settings, shop_tables
 
 
 def decide(spark, baskets, stock, **options):
@@ -123,6 +123,45 @@ def test_a_long_chain_is_walked_in_bounded_pieces(spark, monkeypatch):
     assert len(walked) == 3 and max(walked) <= 150
 
 
+def chains(count, length):
+    """Orders that each share a SKU, of which there is one unit, with the next of their chain."""
+    links = [(chain, n) for n in range(length) for chain in range(count)]
+    baskets = [[(f"{chain}/{n}", 1), (f"{chain}/{n + 1}", 1)] for chain, n in links]
+    return baskets, {sku: 1 for basket in baskets for sku, _ in basket}
+
+
+def test_independent_chains_are_walked_in_one_step_by_many_tasks(spark, monkeypatch):
+    tasks, walk = [], claims._walk
+
+    def counting(stretch):
+        tasks.append(walk(stretch).selectExpr("spark_partition_id()").distinct().count())
+        return walk(stretch)
+
+    monkeypatch.setattr(claims, "_walk", counting)
+    baskets, stock = chains(count=15, length=70)
+    with settings(spark, LIKE_A_CLUSTER):
+        assert decide(spark, baskets, stock.items(), walk_claims=150) == serve(baskets, stock)
+    assert len(tasks) == 1 and tasks[0] >= 4
+
+
+def test_a_chain_twice_as_long_writes_about_twice_the_rows(spark):
+    written = []
+    for length in (300, 600):
+        baskets, stock = chains(count=1, length=length)
+        with rows_moved(spark) as moved:
+            assert decide(spark, baskets, stock.items(), walk_claims=150) == serve(baskets, stock)
+        written.append(moved["written"])
+    assert written[0] < written[1] < 2.2 * written[0]
+
+
+@pytest.mark.parametrize("check", ["sku", "line"])
+def test_units_freed_in_one_step_reach_all_later_steps(spark, monkeypatch, check):
+    monkeypatch.setattr(claims, "LEAST_PROGRESS", float("inf"))
+    baskets, stock = random_shops(seed=1, shops=3, orders=150, skus=40)
+    statuses = decide(spark, baskets, stock.items(), check=check, walk_claims=20)
+    assert statuses == serve(baskets, stock, check)
+
+
 def test_an_order_larger_than_a_walk_is_still_decided(spark):
     everything = [(f"S{n}", 1) for n in range(30)]
     baskets = [[*everything, (f"T{n}", 1), (f"T{n + 1}", 1)] for n in range(6)]
