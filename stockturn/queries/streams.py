@@ -15,7 +15,7 @@ from stockturn.queries.working import RUN_DATE, empty_warehouse
 from stockturn.session import run_together
 from stockturn.sources.replay import replay_feed, replay_table
 from stockturn.sources.tables import read_tables
-from stockturn.streaming.alerts import start_stock_alerts
+from stockturn.streaming.alerts import current_alerts, start_stock_alerts
 from stockturn.streaming.demand import DAILY_DEMAND, start_daily_demand
 from stockturn.streaming.feed import start_fulfilment, start_loading
 from stockturn.streaming.statuses import STATUS_CHANGES, start_status_log
@@ -88,4 +88,4 @@ def stream_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
     )
     for _ in zip(orders.deliveries(), supplies.deliveries()):
         start_stock_alerts(warehouse, feed_lines, receipts, tables.stock).awaitTermination()
-    return warehouse.table("stock_alerts")
+    return current_alerts(warehouse.snapshot())

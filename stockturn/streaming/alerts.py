@@ -8,18 +8,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockturn.operators.feed import feed_records, parse_feed
 from stockturn.operators.stock import lookup_stock
-from stockturn.primitives.joins import having, stack, without
-from stockturn.sources.warehouse import Warehouse
+from stockturn.primitives.joins import lookup, stack
+from stockturn.session import run_together
+from stockturn.sources.scratch import materialize
+from stockturn.sources.warehouse import Snapshot, Warehouse
 from stockturn.streaming import runner
-from stockturn.streaming.folded import FoldedTable, summed_by
+from stockturn.streaming.folded import FoldedTable, latest_revision_by, summed_by
 
+_LINE = {"source_order_id": "bigint", "sku": "string", "quantity": "int"}
 _TOTALS = {"sku": "string", "batch_id": "bigint", "ordered": "bigint", "received": "bigint"}
-
-STOCK_ALERTS = {**_TOTALS, "balance": "bigint"}
+_ALERT = {**_TOTALS, "balance": "bigint"}
+
+# Each distinct order line with the batch in which it is booked, the lowest that has held it.
+BOOKED_LINES = FoldedTable(
+    "booked_lines",
+    {**_LINE, "batch_id": "bigint"},
+    "source_order_id",
+    lambda lines: lines.groupBy(*_LINE).agg(F.min("batch_id").alias("batch_id")),
+)
 
 # `events` counts the lines and receipts behind a row. It falls to 0 if all of them are taken back.
 MOVEMENTS = FoldedTable(
-    "sku_movements", {**_TOTALS, "events": "bigint"}, summed_by(["sku", "batch_id"])
+    "sku_movements", {**_TOTALS, "events": "bigint"}, "sku", summed_by(["sku", "batch_id"])
+)
+
+# Every revision of a SKU has a row without a batch, so that it can also withdraw all its alerts.
+ALERT_REVISIONS = FoldedTable(
+    "stock_alerts", {**_ALERT, "revision": "bigint"}, "sku", latest_revision_by("sku")
 )
 
 
@@ -30,25 +45,37 @@ def start_stock_alerts(
     stock: DataFrame,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table `stock_alerts` current from streams of feed lines and receipts.
+    """Keep `current_alerts` up to date from streams of feed lines and receipts.
 
-    `stock` is the opening balance. Only the SKUs that a micro-batch touches are worked out again.
+    `stock` is the opening balance. Only the SKUs that a micro-batch touches are worked out again,
+    and their alerts are appended as a new revision.
     """
-    with warehouse.publish() as draft:
-        draft.create("stock_alerts", STOCK_ALERTS)
 
-    def update(moves: DataFrame, publish: runner.Publish) -> None:
+    def update(arrivals: DataFrame, publish: runner.Publish) -> None:
         with publish() as draft:
-            MOVEMENTS.update(draft, moves)
-            revised = negative_balances(having(MOVEMENTS.read(draft), moves, "sku"), stock)
-            untouched = without(draft.table("stock_alerts"), moves, "sku")
-            draft.replace("stock_alerts", stack([untouched, revised]))
-
-    supply = receipts.where("sku IS NOT NULL AND delta IS NOT NULL").selectExpr(
-        "sku", "batch_id", "0L AS ordered", "delta AS received", "1L AS events"
-    )
-    moves = stack([_demand_moves(feed_lines), supply])
-    return runner.start(moves, warehouse, "alerts", update, every, MOVEMENTS.fold)
+            lines = arrivals.where("source_order_id IS NOT NULL")
+            bookings = materialize(_new_bookings(lines, BOOKED_LINES.read_for(draft, lines)))
+            deliveries = arrivals.where("source_order_id IS NULL").selectExpr(
+                "sku", "batch_id", "0L AS ordered", "delta AS received", "1L AS events"
+            )
+            moves = materialize(MOVEMENTS.fold(stack([_demand_moves(bookings), deliveries])))
+            run_together(
+                draft.spark,
+                lambda: BOOKED_LINES.update(draft, bookings),
+                lambda: MOVEMENTS.update(draft, moves),
+            )
+            revised = negative_balances(MOVEMENTS.read_for(draft, moves), stock)
+            revision = stack([revised, moves.select("sku").distinct()])
+            ALERT_REVISIONS.update(draft, revision.withColumn("revision", F.lit(draft.version)))
+
+    demand = feed_records(parse_feed(feed_lines)).where("quantity >= 0").select(*_LINE, "batch_id")
+    arriving = stack([demand.dropna(), receipts.select("sku", "batch_id", "delta").dropna()])
+    return runner.start(arriving, warehouse, "alerts", update, every)
+
+
+def current_alerts(snapshot: Snapshot) -> DataFrame:
+    """The SKUs and batches after which the balance is below 0, by all that has arrived."""
+    return ALERT_REVISIONS.read(snapshot).where("batch_id IS NOT NULL").select(*_ALERT)
 
 
 def negative_balances(movements: DataFrame, stock: DataFrame) -> DataFrame:
@@ -56,31 +83,20 @@ def negative_balances(movements: DataFrame, stock: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("sku").orderBy("batch_id")
     balance = F.col("on_hand") + F.sum(F.expr("received - ordered")).over(so_far)
     balances = lookup_stock(movements.where("events > 0"), stock).withColumn("balance", balance)
-    return balances.where("balance < 0").select(*STOCK_ALERTS)
+    return balances.where("balance < 0").select(*_ALERT)
 
 
-def _demand_moves(feed_lines: DataFrame) -> DataFrame:
-    """Book each distinct order line in its lowest batch, and rebook it if a lower one turns up.
+def _new_bookings(lines: DataFrame, booked: DataFrame) -> DataFrame:
+    """The lines that are new, or now have a lower batch than the one they were `booked` in."""
+    earlier = booked.withColumnRenamed("batch_id", "booked")
+    compared = lookup(BOOKED_LINES.fold(lines), earlier, list(_LINE), "left")
+    return compared.where("booked IS NULL OR batch_id < booked")
 
-    The state of a line is the set of (batch, micro-batch time) in which it was seen. Copies within
-    a batch add nothing to it, and are merged before the shuffle.
-    """
-    earlier = "filter(sightings, sighting -> sighting.seen != now)"
+
+def _demand_moves(bookings: DataFrame) -> DataFrame:
+    """Book each line in its batch, and take it back from the batch that it had before."""
     return (
-        feed_records(parse_feed(feed_lines))
-        .where("source_order_id IS NOT NULL AND sku IS NOT NULL AND quantity >= 0")
-        .withColumn("seen", F.current_timestamp())
-        .groupBy("source_order_id", "sku", "quantity")
-        .agg(F.expr("collect_set(struct(seen, batch_id)) AS sightings"))
-        .withColumn("now", F.current_timestamp())
-        .selectExpr(
-            "sku",
-            "quantity",
-            "array_min(sightings.batch_id) AS lowest",
-            f"array_min({earlier}.batch_id) AS booked",
-        )
-        .where("NOT lowest <=> booked")
-        .selectExpr("sku", "quantity", "stack(2, lowest, 1L, booked, -1L) AS (batch_id, events)")
-        .where("batch_id IS NOT NULL")
-        .selectExpr("sku", "batch_id", "events * quantity AS ordered", "0L AS received", "events")
+        bookings.selectExpr("sku", "quantity", "stack(2, batch_id, 1L, booked, -1L) AS (at, events)")
+        .where("at IS NOT NULL")
+        .selectExpr("sku", "at AS batch_id", "events * quantity AS ordered", "0L AS received", "events")
     )

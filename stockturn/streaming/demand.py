@@ -11,9 +11,12 @@ from stockturn.sources.warehouse import Warehouse
 from stockturn.streaming import runner
 from stockturn.streaming.folded import FoldedTable, summed_by
 
+SALTS = 64
+
 DAILY_DEMAND = FoldedTable(
     "daily_sku_demand",
     {"sku": "string", "purchase_date": "date", "line_count": "bigint", "units": "bigint"},
+    "sku",
     summed_by(["sku", "purchase_date"]),
 )
 
@@ -23,16 +26,16 @@ def start_daily_demand(
 ) -> StreamingQuery:
     """Keep `DAILY_DEMAND` current. A line counts once, on its own date, however late it comes.
 
-    There is no watermark for that reason, and the state store keeps one entry per distinct line.
+    There is no watermark for that reason, and the state store remembers every distinct line.
     """
-    # This is dropDuplicates as an aggregate, which merges copies before the shuffle. The timestamp
-    # is that of the micro-batch, so a line is new while its first and last sighting coincide.
+    # A stream's dropDuplicates merges nothing before its shuffle, so copies are first thinned out
+    # under a salt. No task then gets all copies of a line that is repeated very often.
     first_sightings = (
         demand_lines(staged)
-        .withColumn("seen", F.current_timestamp())
-        .groupBy(*DEMAND_KEY)
-        .agg(F.expr("min(seen) = max(seen) AS is_new"))
-        .where("is_new")
+        .withColumn("salt", F.spark_partition_id() % SALTS)
+        .dropDuplicates()
+        .drop("salt")
+        .dropDuplicates()
     )
 
     def increments(lines: DataFrame) -> DataFrame:

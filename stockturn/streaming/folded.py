@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockturn.primitives.joins import having, lookup, narrow
 from stockturn.schemas import Schema
 from stockturn.sources.tables import empty_table
 from stockturn.sources.warehouse import Draft, Snapshot
@@ -17,28 +18,50 @@ Fold = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class FoldedTable:
-    """A table of appended updates, which `fold` reduces to the current rows.
+    """A table of appended updates, which `fold` reduces to the current rows of each `key`.
 
-    Once it has more than `max_parts` updates, it is rewritten in folded form.
+    Updates are stored in the order of their keys, so that Parquet statistics let a reader of a few
+    keys skip the rest. Once there are more than `max_parts` loose updates, they are folded into one
+    settled part, which is not written again.
     """
 
     name: str
     schema: Schema
-    fold: Fold
+    key: str
+    fold: Fold = lambda updates: updates
     max_parts: int = 16
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The current rows."""
-        if self.name not in snapshot:
-            return empty_table(snapshot.spark, self.schema)
-        return self.fold(snapshot.table(self.name))
+        return self.fold(self._updates(snapshot))
+
+    def read_for(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in the stored table `wanted`."""
+        nearby = narrow(self._updates(snapshot), wanted, self.key, by_range=True)
+        return self.fold(having(nearby, wanted, self.key).select(*self.schema))
 
     def update(self, draft: Draft, rows: DataFrame) -> None:
         """Append one update."""
         draft.create(self.name, self.schema)
-        draft.append(self.name, rows)
-        if len(draft.stored[self.name].parts) > self.max_parts:
-            draft.replace(self.name, self.read(draft))
+        draft.append(self.name, rows.sortWithinPartitions(self.key))
+        if sum(not part.settled for part in draft.stored[self.name].parts) > self.max_parts:
+            folded = self.fold(draft.unsettled(self.name)).sortWithinPartitions(self.key)
+            draft.settle(self.name, folded, final=F.lit(True), affected=F.lit(True))
+
+    def _updates(self, snapshot: Snapshot) -> DataFrame:
+        if self.name not in snapshot:
+            return empty_table(snapshot.spark, self.schema)
+        return snapshot.table(self.name)
+
+
+def latest_revision_by(key: str) -> Fold:
+    """The fold for updates that replace all rows of a key by those of a higher `revision`."""
+
+    def fold(updates: DataFrame) -> DataFrame:
+        latest = updates.groupBy(key).agg(F.max("revision").alias("revision"))
+        return lookup(updates, latest, [key, "revision"]).select(*updates.columns)
+
+    return fold
 
 
 def summed_by(keys: Sequence[str]) -> Fold:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockturn.primitives.joins import having, lookup
 from stockturn.primitives.windows import with_previous
 from stockturn.sources.warehouse import Warehouse
 from stockturn.streaming import runner
-from stockturn.streaming.folded import FoldedTable
+from stockturn.streaming.folded import FoldedTable, latest_revision_by
 
 _ENTRY = {
     "fulfilment_id": "bigint",
@@ -20,16 +19,12 @@ _ENTRY = {
 }
 _SEQUENCE = ["fulfilment_date", "fulfilment_id"]
 
-
-def _latest_revisions(log: DataFrame) -> DataFrame:
-    latest = log.groupBy("source_order_id").agg(F.max("revision").alias("revision"))
-    return lookup(log, latest, ["source_order_id", "revision"]).select(*log.columns)
-
-
+STATUS_ENTRIES = FoldedTable("status_entries", _ENTRY, "source_order_id")
 STATUS_CHANGES = FoldedTable(
     "status_changes",
     {**_ENTRY, "previous_status": "string", "days_in_previous": "int", "revision": "bigint"},
-    _latest_revisions,
+    "source_order_id",
+    latest_revision_by("source_order_id"),
 )
 
 
@@ -54,8 +49,8 @@ def start_status_log(
 
     def revise(arrivals: DataFrame, publish: runner.Publish) -> None:
         with publish() as draft:
-            draft.append("status_entries", arrivals)
-            histories = having(draft.table("status_entries"), arrivals, "source_order_id")
+            STATUS_ENTRIES.update(draft, arrivals)
+            histories = STATUS_ENTRIES.read_for(draft, arrivals)
             changes = status_changes(histories).withColumn("revision", F.lit(draft.version))
             STATUS_CHANGES.update(draft, changes)
 
