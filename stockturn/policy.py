@@ -22,6 +22,7 @@ class Policy:
         reprocess: Decide processed orders again too, which debits them again.
         fanout: Write each purchase once per staged row of its order, not once per line.
         receipts_by: The column by which a receipt finds its stock.
+        renormalise: Normalise all of staging in every run, which stores old lines as items again.
     """
 
     priority: str = "customer"
@@ -30,6 +31,7 @@ class Policy:
     reprocess: bool = False
     fanout: bool = False
     receipts_by: str = "sku"
+    renormalise: bool = False
 
     def __post_init__(self) -> None:
         choices = {"priority": PRIORITIES, "check": CHECKS, "receipts_by": RECEIPT_KEYS}
@@ -40,5 +42,6 @@ class Policy:
 
 DEFAULT = Policy()
 
-# Every order is decided in every run, line by line, with a purchase row per staged row.
-LITERAL = Policy(check="line", reprocess=True, fanout=True)
+# Every run normalises all of staging and decides every order, line by line, with a purchase row per
+# staged row.
+LITERAL = Policy(check="line", reprocess=True, fanout=True, renormalise=True)

@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 from stockturn.operators import ledgers, stock
 from stockturn.operators.allocation import allocate
 from stockturn.operators.orders import open_lines
-from stockturn.queries.working import RUN_DATE, stored_warehouse
+from stockturn.queries.working import RUN_DATE, TOP_UP_STOCK_IDS, TOP_UP_UNITS, stored_warehouse
 from stockturn.sources.tables import read_tables
 
-# The standing top-up: these stock rows each get this many units.
-TOP_UP_STOCK_IDS = (1, 2)
-TOP_UP_UNITS = 10
-
 
 def restock(spark: SparkSession, folder: str) -> DataFrame:
     """Book all receipts by stock id, and return the stock rows with what each received."""

@@ -18,6 +18,10 @@ LAST_WEEK_START = date(2025, 9, 1)
 LAST_WEEK_END = date(2025, 9, 7)
 LEARN_BEFORE = date(2025, 8, 4)
 
+# The standing top-up: these stock rows each get this many units.
+TOP_UP_STOCK_IDS = (1, 2)
+TOP_UP_UNITS = 10
+
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A new warehouse without tables."""

@@ -89,15 +89,18 @@ class Shop:
 
     def run(self, feed_lines: list[dict], receipts: list[dict], run_date: date) -> list[dict]:
         """One whole run. Returns its fulfilment entries."""
+        self.normalise(self.load(feed_lines))
+        self.book((receipt["sku"], receipt["delta"]) for receipt in receipts)
+        return self.process(run_date)
+
+    def load(self, feed_lines: list[dict]) -> list[dict]:
         staged = [
             {"batch_id": line["batch_id"], **record}
             for line in feed_lines
             if line["line_no"] > 1 and (record := parse_line(line["line"]))
         ]
         self.tables["staging"] += staged
-        self.normalise(staged)
-        self.book((receipt["sku"], receipt["delta"]) for receipt in receipts)
-        return self.process(run_date)
+        return staged
 
     def run_batches(self, inputs: dict[str, list[dict]], run_date: date) -> list[dict]:
         """One run per batch of feed lines. Returns their entries, each with its batch."""
@@ -151,7 +154,7 @@ class Shop:
                 units[row["sku"]] += row["quantity"] or 0
         return units
 
-    def open_orders(self) -> list[dict]:
+    def open_orders(self, literal: bool = False) -> list[dict]:
         """The open orders in customer sequence, each with its `headers`, `lines` and `value`."""
         headers = self.first_rows("order_headers", "order_id")
         products = self.first_rows("products", "product_id")
@@ -167,7 +170,8 @@ class Shop:
         orders = []
         for order, pairs in lines_of.items():
             own = headers_of[order]
-            if order is None or any(header["status"] == PROCESSED for header in own):
+            served = any(header["status"] == PROCESSED for header in own)
+            if order is None or (served and not literal):
                 continue
             lines = [products[product] | {"quantity": units} for product, units in sorted(pairs)]
             values = [row["quantity"] * row["price"] for row in lines if row["price"] is not None]
@@ -184,13 +188,14 @@ class Shop:
             )
         return sorted(orders, key=lambda row: nulls_last(row, "customer_id", "source_order_id"))
 
-    def process(self, run_date: date) -> list[dict]:
+    def process(self, run_date: date, literal: bool = False) -> list[dict]:
         """Decide the open orders. Returns their fulfilment entries."""
-        dates = defaultdict(set)
+        dates = defaultdict(list)
         for row in self.tables["staging"]:
-            dates[row["source_order_id"]].add(row["purchase_date"])
-        orders, entries, debits = self.open_orders(), [], []
-        for order, status in zip(orders, serve((row["basket"] for row in orders), self.on_hand())):
+            dates[row["source_order_id"]].append(row["purchase_date"])
+        orders, entries, debits = self.open_orders(literal), [], []
+        baskets, check = (row["basket"] for row in orders), "line" if literal else "sku"
+        for order, status in zip(orders, serve(baskets, self.on_hand(), check)):
             order |= {"status": status, "fulfilment_date": run_date}
             if abs(order["value"] or 0) >= 10**8:
                 order["value"] = None
@@ -200,8 +205,9 @@ class Shop:
             if status == PROCESSED:
                 debits += [(sku, -quantity) for sku, quantity in order["basket"]]
             if staged := dates[order["source_order_id"]]:
-                order["purchase_date"] = min(staged - {None}, default=None)
+                earliest = min(set(staged) - {None}, default=None)
                 for line in order["lines"]:
-                    self.insert("purchases", order | line)
+                    for day in staged if literal else [earliest]:
+                        self.insert("purchases", order | line | {"purchase_date": day})
         self.book(debits)
         return entries
