@@ -76,10 +76,26 @@ def merge_headers(headers: DataFrame, merges: DataFrame) -> DataFrame:
     )
 
 
-def follow_merges(rows: DataFrame, merges: DataFrame) -> DataFrame:
-    """Point rows that name a merged header to the header that was kept."""
+def customer_merges(customers: DataFrame) -> DataFrame:
+    """Each `customer_id` whose tax id is also stored under a lower one, the lowest as `kept_id`."""
+    lowest = customers.groupBy("tax_id").agg(F.min("customer_id").alias("kept_id"))
+    merged = lookup(customers, lowest, "tax_id").where("customer_id != kept_id")
+    return merged.select("customer_id", "kept_id")
+
+
+def follow_merges(rows: DataFrame, merges: DataFrame, key: str = "order_id") -> DataFrame:
+    """Point rows that name a merged header or customer to the one that was kept."""
+    return (
+        rows.join(merges.select(key, "kept_id"), key, "left")
+        .withColumn(key, F.coalesce("kept_id", key))
+        .select(*rows.columns)
+    )
+
+
+def clear_dangling(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Set the column `key` to null where no parent has that value in its own."""
     return (
-        rows.join(merges.select("order_id", "kept_id"), "order_id", "left")
-        .withColumn("order_id", F.coalesce("kept_id", "order_id"))
+        rows.join(parents.selectExpr(key, f"{key} AS _found"), key, "left")
+        .withColumn(key, F.col("_found"))
         .select(*rows.columns)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockturn.analytics import loads, reconciliation
 from stockturn.operators import constraints, orders
-from stockturn.plans import maintenance
+from stockturn.plans import maintenance, takeover
 from stockturn.queries.working import stored_warehouse
 from stockturn.schemas import BUSINESS_KEYS, PRIMARY_KEYS, UNIQUE_KEYS
 from stockturn.sources.tables import read_tables
@@ -82,6 +82,11 @@ def collapse_duplicate_headers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repair_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Make all keys of the stored tables hold, merge what is stored twice, and log each change."""
+    return takeover.repair_warehouse(stored_warehouse(spark, folder))
+
+
 def compact_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite staging with each record once, and return it with the number of copies it had."""
     return maintenance.compact_staging(stored_warehouse(spark, folder))

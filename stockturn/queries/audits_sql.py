@@ -145,5 +145,52 @@ COLLAPSE_DUPLICATE_HEADERS = """
            sum(entries)::BIGINT AS fulfilment_rows, sum(bought)::BIGINT AS purchase_rows
     FROM members GROUP BY kept, source_order_id, customer_id"""
 
+_REPAIRED_LEDGER_IDS = " UNION ALL ".join(
+    f"""
+        SELECT '{ledger}', {PRIMARY_KEYS[ledger]}, 'order_id', l.order_id, coalesce(
+            (SELECT kept FROM headers h
+             WHERE h.order_id = l.order_id AND h.source_order_id = l.source_order_id),
+            (SELECT min(order_id) FROM headers h WHERE h.source_order_id = l.source_order_id),
+            (SELECT kept FROM headers h WHERE h.order_id = l.order_id))
+        FROM {ledger} l"""
+    for ledger in LEDGERS
+)
+
+_REPAIRED_PRODUCT_IDS = " UNION ALL ".join(
+    f"""
+        SELECT '{table}', {PRIMARY_KEYS[table]}, 'product_id', t.product_id, p.product_id
+        FROM {table} t LEFT JOIN products p ON p.product_id = t.product_id"""
+    for table in ("order_items", "stock", "purchases")
+)
+
+REPAIR_WAREHOUSE = f"""
+    WITH people AS (
+        SELECT customer_id, CASE WHEN tax_id IS NULL THEN customer_id
+                                 ELSE min(customer_id) OVER (PARTITION BY tax_id) END AS person
+        FROM customers),
+    headers AS MATERIALIZED (
+        SELECT *, min(order_id) OVER same AS kept,
+               CASE WHEN bool_or(status = 'Processado') OVER same THEN 'Processado'
+                    WHEN bool_or(status = 'Pendente') OVER same THEN 'Pendente'
+                    ELSE status END AS final_status
+        FROM order_headers LEFT JOIN people USING (customer_id)
+        WINDOW same AS (
+            PARTITION BY source_order_id, person, IF(source_order_id IS NULL, order_id, 0))),
+    ids(table_name, row_id, column_name, old_id, new_id) AS (
+        SELECT 'customers', customer_id, 'customer_id', customer_id, person FROM people
+        UNION ALL SELECT 'order_headers', order_id, 'order_id', order_id, kept FROM headers
+        UNION ALL SELECT 'order_headers', order_id, 'customer_id', customer_id, person
+                  FROM headers WHERE kept = order_id
+        UNION ALL SELECT 'order_items', item_id, 'order_id', order_id, kept
+                  FROM order_items LEFT JOIN headers USING (order_id)
+        UNION ALL {_REPAIRED_LEDGER_IDS}
+        UNION ALL {_REPAIRED_PRODUCT_IDS})
+    SELECT * FROM (
+        SELECT table_name, row_id, column_name, old_id::TEXT AS old_value, new_id::TEXT AS new_value
+        FROM ids
+        UNION ALL SELECT 'order_headers', order_id, 'status', status, final_status
+                  FROM headers WHERE kept = order_id)
+    WHERE old_value IS DISTINCT FROM new_value"""
+
 COMPACT_STAGING = f"""
     SELECT min(batch_id) AS batch_id, {FIELDS}, count(*) AS copies FROM staging GROUP BY {FIELDS}"""

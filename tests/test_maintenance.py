@@ -11,6 +11,8 @@ from stockturn.plans import maintenance
 from stockturn.plans.normalising import normalise
 from stockturn.plans.processing import materialize_report
 from stockturn.plans.schema import attach_tables
+from stockturn.plans.takeover import repair_warehouse
+from stockturn.plans.validation import BrokenKeys
 from stockturn.schemas import PENDING, PROCESSED, WAREHOUSE_TABLES
 from stockturn.sources.scratch import materialize
 from tests.support import LIKE_A_CLUSTER, assert_same_rows, final_plan, settings, shop_tables, table
@@ -102,3 +104,24 @@ def test_a_pending_order_logs_all_its_lines_and_an_unstaged_one_none(spark):
     assert_same_rows(
         entries.select(*columns), [(1, 1, PENDING), (1, 2, PENDING)] * 2 + [(2, 1, PROCESSED)]
     )
+
+
+def test_a_repair_loses_no_row_and_finds_nothing_the_second_time(warehouse, stored):
+    changes = repair_warehouse(warehouse).count()
+    repaired = warehouse.snapshot()
+    assert repair_warehouse(warehouse).count() == 0
+
+    assert 0 < changes == warehouse.table("repair_log").count()
+    for name in WAREHOUSE_TABLES:
+        assert_same_rows(warehouse.table(name), repaired.table(name))
+        if name not in ("customers", "order_headers"):
+            assert repaired.table(name).count() == stored.table(name).count()
+
+
+def test_a_repair_that_leaves_a_key_broken_publishes_nothing(spark, warehouse, stored):
+    with warehouse.publish() as draft:
+        draft.append("products", table(spark, "products", [{"product_id": 999, "sku": "A"}]))
+    before = warehouse.snapshot()
+    with pytest.raises(BrokenKeys, match="products.sku"):
+        repair_warehouse(warehouse)
+    assert warehouse.snapshot() == before
