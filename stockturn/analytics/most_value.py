@@ -25,7 +25,7 @@ from stockturn.operators.stock import lookup_stock
 from stockturn.primitives.joins import lookup
 from stockturn.primitives.numbering import number_rows
 from stockturn.session import run_together
-from stockturn.sources.scratch import materialize
+from stockturn.sources.scratch import materialize, materialize_measuring
 
 # Bids are pooled into price levels this far apart, so a SKU has at most a few thousand of them.
 PRICE_STEP = 1.02
@@ -127,7 +127,7 @@ def _stock_costs(lines: DataFrame, stock: DataFrame, tolerance: float) -> DataFr
 
 
 def _next_prices(bids: DataFrame, share: float) -> DataFrame:
-    """Move each SKU's `price` a `share` of the way to the highest bid that its stock cannot meet."""
+    """Move each SKU's `price` a `share` of the way to the highest bid its stock cannot meet."""
     from_the_top = Window.partitionBy("sku").orderBy(F.desc_nulls_last("level"))
     clearing = f"coalesce(pow({PRICE_STEP}, max(level) FILTER (WHERE wanted > stock) + 0.5), 0)"
     moved = f"coalesce(price + {share}D * ({clearing} - price), {clearing})"

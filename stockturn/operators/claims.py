@@ -173,7 +173,9 @@ def _walk_groups(claims: DataFrame, walk_claims: int, block_rows: int) -> DataFr
         pending.append(materialize(_walk(relieved)))
         released = stretch.join(pending[-1], "turn").select("sku", "last_step", "debit")
         still_wanted = freed.union(released).where(F.col("last_step") > step)
-        freed = materialize(still_wanted.groupBy("sku", "last_step").agg(F.expr("sum(freed) freed")))
+        freed = materialize(
+            still_wanted.groupBy("sku", "last_step").agg(F.sum("freed").alias("freed"))
+        )
     return stack(pending)
 
 

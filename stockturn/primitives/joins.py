@@ -66,8 +66,10 @@ def narrow(history: DataFrame, wanted: DataFrame, key: str, by_range: bool = Fal
     bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {n})))" for n in (40, 46, 52))
     words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     if by_range:
-        lowest, highest = (wanted.agg(end(key)).scalar() for end in (F.min, F.max))
-        history = history.where(F.col(key).between(lowest, highest))
+        # Spark would merge a min and a max into one struct, which it cannot hand to Parquet.
+        keys = wanted.select(key).dropna()
+        lowest, highest = (keys.orderBy(way(key)).limit(1).scalar() for way in (F.asc, F.desc))
+        history = history.where((F.col(key) >= lowest) & (F.col(key) <= highest))
     passes = F.expr(f"_word = ({word}) AND (_bits | {bits}) = _bits")
     return history.join(F.broadcast(words), passes, "left_semi")
 

@@ -95,8 +95,9 @@ def _new_bookings(lines: DataFrame, booked: DataFrame) -> DataFrame:
 
 def _demand_moves(bookings: DataFrame) -> DataFrame:
     """Book each line in its batch, and take it back from the batch that it had before."""
+    both_ways = "stack(2, batch_id, 1L, booked, -1L) AS (batch_id, events)"
     return (
-        bookings.selectExpr("sku", "quantity", "stack(2, batch_id, 1L, booked, -1L) AS (at, events)")
-        .where("at IS NOT NULL")
-        .selectExpr("sku", "at AS batch_id", "events * quantity AS ordered", "0L AS received", "events")
+        bookings.selectExpr("sku", "quantity", both_ways)
+        .where("batch_id IS NOT NULL")
+        .selectExpr("sku", "batch_id", "events * quantity AS ordered", "0L AS received", "events")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockturn.analytics.demand import DEMAND_KEY, demand_lines
+from stockturn.analytics.demand import demand_lines
 from stockturn.sources.warehouse import Warehouse
 from stockturn.streaming import runner
 from stockturn.streaming.folded import FoldedTable, summed_by
