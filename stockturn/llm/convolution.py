@@ -106,7 +106,8 @@ class ConvolutionalNetwork:
                     for bank in self.banks
                 ]
             )
-            texts = slice(np.searchsorted(starts, low, "right") - 1, np.searchsorted(starts, low + size))
+            first, end = np.searchsorted(starts, [low + 1, low + size])
+            texts = slice(first - 1, end)
             cuts = np.maximum(starts[texts] - low, 0)
             highest = np.maximum.reduceat(responses, cuts, axis=1)
             if locate:
@@ -163,7 +164,7 @@ def fit_network(
         adam.rate = RATE * (1 - step / steps)
         adam.descend([gradient + pull for gradient, pull in zip(dense, pulls)])
         # Plain steps for the embeddings: adaptive ones would favour the rarest words.
-        np.subtract.at(embeddings, touched, EMBEDDING_BOOST * adam.rate * of_rows.astype(np.float32))
+        np.subtract.at(embeddings, touched, np.float32(EMBEDDING_BOOST * adam.rate * of_rows))
     return network
 
 

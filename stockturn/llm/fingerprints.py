@@ -1,10 +1,11 @@
 """Document fingerprints from which the differences between two versions can be read.
 
 A fingerprint is an invertible Bloom lookup table (Goodrich and Mitzenmacher 2011) of the digests of
-a text's distinct paragraphs, which are its non-empty lines. Each digest is added to one cell in each
-of three lanes. A cell holds a count, the XOR of its digests and the XOR of their checksums. When one
-table is subtracted from another, shared paragraphs cancel, however many there are. A cell that is
-left with a single digest gives it away, and peeling that digest out of its other cells frees more.
+a text's distinct paragraphs, which are its non-empty lines. Each digest is added to one cell in
+each of three lanes. A cell holds a count, the XOR of its digests and the XOR of their checksums.
+When one table is subtracted from another, shared paragraphs cancel, however many there are. A cell
+that is left with a single digest gives it away, and peeling that digest out of its other cells
+frees more.
 
 Everything here is a Spark column expression: no Python runs on the executors, and nothing is
 shuffled. A table is kept as the sorted array of its non-empty cells, so its width costs nothing.
@@ -40,7 +41,9 @@ def paragraph_digests(text: Column) -> Column:
 
 def format_fingerprint(cells: Column) -> Column:
     """A fingerprint as text, for storing outside Spark."""
-    written = F.transform(cells, lambda c: F.concat_ws(":", c.cell, c["count"], c.digest, c.checksum))
+    written = F.transform(
+        cells, lambda c: F.concat_ws(":", c.cell, c["count"], c.digest, c.checksum)
+    )
     return F.concat(F.lit("["), F.array_join(written, " "), F.lit("]"))
 
 
@@ -147,7 +150,8 @@ def _sum_cells(entries: Column) -> Column:
         def sum_from(starts: Column) -> Column:
             def sum_run(first: Column, run: Column) -> Column:
                 end = F.coalesce(F.get(starts, run + 1), F.size(ordered))
-                return F.aggregate(F.slice(ordered, first + 2, end - first - 1), ordered[first], add)
+                rest = F.slice(ordered, first + 2, end - first - 1)
+                return F.aggregate(rest, ordered[first], add)
 
             return F.transform(starts, sum_run)
 
@@ -161,9 +165,8 @@ def _peel(entries: Column, width: Column) -> Column:
     """Sum entries to a table, then take out all digests that are alone in a cell until none is."""
 
     def state(cells: Column, removed: Column, added: Column, stuck: Column) -> Column:
-        return F.struct(
-            cells.alias("cells"), removed.alias("removed"), added.alias("added"), stuck.alias("stuck")
-        )
+        fields = {"cells": cells, "removed": removed, "added": added, "stuck": stuck}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def step(now: Column, _: Column) -> Column:
         def alone(sign: int) -> Column:
@@ -173,7 +176,8 @@ def _peel(entries: Column, width: Column) -> Column:
             return F.array_distinct(F.filter(now.cells, pure).digest)
 
         def take_out(found: Column) -> Column:
-            undone = F.concat(now.cells, _entries(found[0], -1, width), _entries(found[1], 1, width))
+            reversals = _entries(found[0], -1, width), _entries(found[1], 1, width)
+            undone = F.concat(now.cells, *reversals)
             removed, added = F.concat(now.removed, found[0]), F.concat(now.added, found[1])
             return state(_sum_cells(undone), removed, added, F.size(F.flatten(found)) == 0)
 

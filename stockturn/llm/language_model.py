@@ -95,7 +95,9 @@ def train_language_model(
     network = LogBilinear.from_unigram(unigram, width, seed)
     for phase in range(phases):
         dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(phases)) == phase)
-        network = _train_phase(dealt, network, vocabulary, unigram, rate / (1 + phase), seed + phase)
+        network = _train_phase(
+            dealt, network, vocabulary, unigram, rate / (1 + phase), seed + phase
+        )
     return LanguageModel(network, vocabulary, counts)
 
 
@@ -119,7 +121,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("gain"))
     )
     score = F.col("score") + F.col("gain")
-    base = F.col("log_counts") + F.col("gain") - F.col("n_tokens") * math.log10(tokens + distinct + 1)
+    log_total = math.log10(tokens + distinct + 1)
+    base = F.col("log_counts") + F.col("gain") - F.col("n_tokens") * log_total
     return (
         partly.join(rest, "row", "left")
         .fillna(0, ["found", "gain"])
@@ -265,7 +268,8 @@ def _score_listed_words(docs: DataFrame, network: LogBilinear, vocabulary: Vocab
     """Score texts as if their `unlisted` words were unseen, and hand those words on."""
     normalisers = network.log_normalisers()
     own, listed, ends = vocabulary.own_units, len(vocabulary.words), vocabulary.unit_counts[0]
-    log_counts, log_shares = np.log10(np.append(vocabulary.counts, 0) + 1), np.log10(vocabulary.shares)
+    log_counts = np.log10(np.append(vocabulary.counts, 0) + 1)
+    log_shares = np.log10(vocabulary.shares)
 
     def score_chunk(ids: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
         words, distinct, endings, index = _distinct_words(texts, len(log_shares))

@@ -53,12 +53,13 @@ def apportion(seats: int, votes: Sequence[Fraction | int]) -> list[int]:
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], repeats: int) -> list[Fraction]:
-    """Share the sum of `sizes` by weight. What exceeds `repeats` times a size goes to the others."""
+    """Share the sum of `sizes` by weight. What exceeds `repeats` times a size is reshared."""
     weights = [Fraction(weight) for weight in weights]
     targets, left, weight_left = [Fraction(0)] * len(sizes), Fraction(sum(sizes)), sum(weights)
     weighted = (source for source, weight in enumerate(weights) if weight)
     for source in sorted(weighted, key=lambda source: sizes[source] / weights[source]):
-        targets[source] = min(left * weights[source] / weight_left, Fraction(repeats * sizes[source]))
+        share = left * weights[source] / weight_left
+        targets[source] = min(share, Fraction(repeats * sizes[source]))
         left, weight_left = left - targets[source], weight_left - weights[source]
     return targets
 
@@ -73,16 +74,16 @@ def plan_mix(
 ) -> DataFrame:
     """Decide which words of each row the mix takes.
 
-    `weights` maps sources to weights, those it lacks to 0. It may also be a function that makes such
-    a mapping from the list of all sources, in order of code points and with null last.
+    `weights` maps sources to weights, those it lacks to 0. It may also be a function that makes
+    such a mapping from the list of all sources, in order of code points and with null last.
 
     Returns `doc_id`, `source`, `size` (words of `text`), `source_size`, `target` (the source's),
     `shard`, `quota` (the shard's blocks), `spans` (each a `first` word and a `length`) and `taken`,
     their total. No word is taken more than `max_repeats` times. A source misses its target by about
     a block, or a block per shard if it is at that limit.
 
-    A null text has no words, and a null source is a source. Every row is planned, whether or not its
-    id is null or repeated. The plan does not depend on partitioning or on other columns.
+    A null text has no words, and a null source is a source. Every row is planned, whether or not
+    its id is null or repeated. The plan does not depend on partitioning or on other columns.
     """
     sized = materialize(_with_sizes(docs).drop("document"))
     sources = _apportion_sources(sized, weights, max_repeats, block_words, shard_docs)
@@ -108,7 +109,7 @@ def plan_mix(
     spans = f"""filter(
         transform(
             transform(sequence(0, {max_repeats}), lap -> run_start - before - lap * ring),
-            at -> struct(greatest(at, 0) AS first, least(at + run, size) - greatest(at, 0) AS length)
+            at -> struct(greatest(at, 0) first, least(at + run, size) - greatest(at, 0) length)
         ),
         span -> span.length > 0
     )"""

@@ -1,9 +1,9 @@
 """Pack tokenized documents into training sequences by the sum-of-squares rule.
 
-The rule is from Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing" (JACM 2006). A level
-array counts the open windows by how full they are. Each document goes to the level that leaves the
-least sum of squared counts, which keeps gaps of many sizes ready for an exact fit. Every task packs
-its own documents as it reads them, so the corpus is tokenized once and never shuffled.
+The rule is from Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing" (JACM 2006). A
+level array counts the open windows by how full they are. Each document goes to the level that
+leaves the least sum of squared counts, which keeps gaps of many sizes ready for an exact fit. Every
+task packs its own documents as it reads them, so the corpus is tokenized once and never shuffled.
 """
 
 from __future__ import annotations
@@ -42,7 +42,8 @@ class Piece(NamedTuple):
 
     def part(self, first: int, end: int) -> Piece:
         """The piece's own tokens `first` up to `end`."""
-        return self._replace(start=self.start + first, ids=self.ids[first * ID_BYTES : end * ID_BYTES])
+        ids = self.ids[first * ID_BYTES : end * ID_BYTES]
+        return self._replace(start=self.start + first, ids=ids)
 
 
 class SumOfSquaresPacker:
@@ -129,8 +130,8 @@ def pack_documents(
     two. A piece is a run of `length` tokens from token `start` of the document `doc_id`, which has
     `doc_tokens` in all, at `offset` in the sequence. For `by_word`, see `Encoder`.
 
-    A task holds at most `max_open` windows. When one has to close, a gap of `min_fragment` tokens or
-    more is filled by cutting another document; a value of `capacity` rules out such cuts.
+    A task holds at most `max_open` windows. When one has to close, a gap of `min_fragment` tokens
+    or more is filled by cutting another document; a value of `capacity` rules out such cuts.
 
     A null or empty text is a lone `end_id`. Every row is packed, whether or not its id is null or
     repeated, and other columns are ignored. The layout depends on how the rows are partitioned.

@@ -1,8 +1,9 @@
 """Learn an ordered list of readable rules that reject poor documents.
 
 Rules are found by sequential covering with incremental reduced-error pruning (Fürnkranz and Widmer
-1994; Cohen 1995): grow a conjunction of thresholds on two thirds of the uncovered examples, prune it
-on the other third, set aside what it covers, and go on until no rule is right more often than not.
+1994; Cohen 1995): grow a conjunction of thresholds on two thirds of the uncovered examples, prune
+it on the other third, set aside what it covers, and go on until no rule is right more often than
+not.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ class Condition(NamedTuple):
 def judge_by_rules(
     docs: DataFrame, labels: DataFrame, base_rule: str = BASE_RULE, max_examples: int = 50_000
 ) -> DataFrame:
-    """Return each row's `text_statistics`, `base_failed`, the first learned `rule` it breaks, `kept`.
+    """Return each row's `text_statistics`, `base_failed`, the first `rule` it breaks, and `kept`.
 
     Rules are learned from at most `max_examples` documents that pass `base_rule` and have a
     `quality` in `labels`. Without poor examples there are none, and the base rule decides alone.
@@ -65,7 +66,8 @@ def learn_rules(
 ) -> list[str]:
     """Learn SQL conditions that mark the `poor` rows, each at least `min_cover` new ones.
 
-    Among equally good thresholds the earlier feature wins, and among equally good rules the shorter.
+    Among equally good thresholds the earlier feature wins, and among equally good rules the
+    shorter.
     """
     random, rules = np.random.default_rng(seed), []
     while poor.sum() >= min_cover:
@@ -108,7 +110,8 @@ def _best_condition(features: np.ndarray, poor: np.ndarray) -> Condition | None:
     for feature, column in enumerate(features.T):
         values, index = np.unique(column, return_inverse=True)
         rows, hits = np.cumsum(np.bincount(index))[:-1], np.cumsum(np.bincount(index, poor))[:-1]
-        for above, covered, right in (False, rows, hits), (True, len(poor) - rows, poor.sum() - hits):
+        sides = (False, rows, hits), (True, len(poor) - rows, poor.sum() - hits)
+        for above, covered, right in sides:
             gain = right * np.log(np.maximum(right, 1) / covered / poor.mean())
             if gain.max(initial=0) > best_gain:
                 cut, best_gain = gain.argmax(), gain.max()

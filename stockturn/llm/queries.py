@@ -85,7 +85,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix by `source_weights` takes."""
     plan = plan_mix(read_corpus(spark, folder, "documents"), source_weights)
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "shard", "quota")
+    return plan.select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "shard", "quota"
+    )
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ A logistic classifier gives each document a probability of being good. Those pro
 evidence for a three-level model: the corpus has a rate of good documents, each host's rate is drawn
 around that from a beta distribution, and each path's rate around its host's. How tightly they are
 drawn is estimated from the data by the method of moments, so a sparse site stays near the level
-above it and a large one speaks for itself. The path's rate then replaces the classifier's own prior.
+above it and a large one speaks for itself. The path's rate then replaces the classifier's own
+prior.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def score_quality(
     features, good = quality_examples(statistics, labels, max_examples)
     weights, intercept = fit_logistic(features, good)
     logit = sum((F.col(name) * weight for name, weight in zip(FEATURES, weights)), F.lit(intercept))
-    judged = statistics.select("doc_id", "host", "path", (1 / (1 + F.exp(-logit))).alias("evidence"))
+    judged = statistics.withColumn("evidence", 1 / (1 + F.exp(-logit)))
     return pool_by_site(judged, float(good.sum() + 1) / (len(good) + 2))
 
 
@@ -120,7 +121,9 @@ def _prior_strengths(sites: DataFrame, overall: float) -> tuple[float, float]:
     """
     sums = (
         sites.where("rows > 0")
-        .selectExpr("double(rows)", "host_rows", "good / rows AS rate", "host_good / host_rows AS above")
+        .selectExpr(
+            "double(rows)", "host_rows", "good / rows AS rate", "host_good / host_rows AS above"
+        )
         .selectExpr(
             "sum(rows) AS rows",
             "count(*) AS paths",

@@ -47,7 +47,7 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
     that the text has twice or more. A null or blank text has zero for everything.
     """
     rows = docs.select("doc_id", *carried, text_bytes().alias("text"))
-    schema = rows.drop("text").withColumns({name: F.lit(None).cast("long") for name in COUNTS}).schema
+    schema = rows.drop("text").withColumns(dict.fromkeys(COUNTS, F.lit(None).cast("long"))).schema
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,17 +66,19 @@ def quality_examples(
     """The features of at most `max_examples` documents in `labels`, and whether `quality` is 1."""
     known = known_labels(labels, "doc_id", "quality")
     sample = sample_rows(statistics.select("doc_id", *FEATURES).join(known, "doc_id"), max_examples)
-    return np.column_stack([sample[name].to_numpy() for name in FEATURES]), sample["label"].to_numpy()
+    features = np.column_stack([sample[name].to_numpy() for name in FEATURES])
+    return features, sample["label"].to_numpy()
 
 
 def _count(texts: list[bytes]) -> dict[str, np.ndarray]:
     words = Words(texts)
-    owners = words.owners()
-    histograms = np.stack([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts])
+    owners, short = words.owners(), words.lengths <= SHORT_WORD_BYTES
+    contents = (np.frombuffer(text, np.uint8) for text in texts)
+    tallies = np.stack([np.bincount(content, minlength=256) for content in contents])
     lines = [[line for line in text.split(b"\n") if line.strip()] for text in texts]
-    return {name: histograms[:, list(values)].sum(axis=1) for name, values in CHARACTERS.items()} | {
+    return {name: tallies[:, list(values)].sum(axis=1) for name, values in CHARACTERS.items()} | {
         "n_words": words.counts,
-        "n_short_words": np.bincount(owners[words.lengths <= SHORT_WORD_BYTES], minlength=len(texts)),
+        "n_short_words": np.bincount(owners[short], minlength=len(texts)),
         "n_repeat_words": np.bincount(owners[_repeated(words, owners)], minlength=len(texts)),
         "n_lines": np.array([len(found) for found in lines]),
         "n_dup_lines": np.array([len(found) - len(set(found)) for found in lines]),

@@ -96,11 +96,11 @@ def train_url_model(
 def judge_urls(
     pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """Add `host`, `path`, `rule`, `block_chance` and `verdict` to each row, replacing any such column.
+    """Add `host`, `path`, `rule`, `block_chance` and `verdict`, replacing any such columns.
 
     The longest rule that fits the row's `url` decides, and the earlier of two equally long ones.
-    Without a rule the URL is blocked if its chance is above `threshold`; a model that had no examples
-    gives 0.5. A null URL, or one without `://`, has an empty host and path.
+    Without a rule the URL is blocked if its chance is above `threshold`; a model that had no
+    examples gives 0.5. A null URL, or one without `://`, has an empty host and path.
     """
 
     @F.arrow_udf("double")
