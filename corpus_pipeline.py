@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the dataset folder, and works on all that
-the stage before it kept. All but the last return the columns of the documents.
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the dataset folder, and works on all
+that the stage before it kept. All but the last return the columns of the documents.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a dataset's documents. Each result is written as Parquet and read again."""
+    """Apply the stages to a dataset's documents, with a Parquet table after each."""
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
