@@ -19,8 +19,8 @@ is that of Blelloch, Fineman and Shun, "Greedy Sequential Maximal Independent Se
 Parallel on Average" (SPAA 2012).
 
 Passes are a poor way to finish the last few orders, or to work through long chains of orders that
-each wait for the one before. Those are *walked*: decided in sequence. Groups of orders that share no
-SKU are walked side by side, and a group of more than `walk_claims` claims in steps of that size.
+each wait for the one before. Those are *walked*: decided in sequence. Groups of orders that share
+no SKU are walked side by side, and a group of more than `walk_claims` claims in steps of that size.
 """
 
 from __future__ import annotations

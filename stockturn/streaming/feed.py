@@ -63,7 +63,8 @@ def start_fulfilment(
     has had its run, and files outside any batch folder, are listed in the table `unloaded_files`.
 
     Without a `marker`, each folder must be moved into `feed` whole. With one, files may arrive one
-    by one, and a batch runs once its folder has an empty file of that name, as in `run_incremental`.
+    by one, and a batch runs once its folder has an empty file of that name, as in
+    `run_incremental`.
 
     `read_receipts` is called for every run, so that it sees what was delivered since the start.
     """
