@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockturn.session import shuffle_partitions
+from stockturn.session import is_small, shuffle_partitions
 
 TILE_SIDE = 1_000
 FILTER_WORDS = 2**20
@@ -61,7 +61,11 @@ def narrow(history: DataFrame, wanted: DataFrame, key: str, by_range: bool = Fal
 
     `by_range` also hands the lowest and highest key to the scan. Where keys grow with time, Parquet
     statistics then skip the older files. `wanted` is read more than once.
+
+    A history that is small enough to broadcast is returned whole, as that is cheaper.
     """
+    if is_small(history):
+        return history
     word = f"xxhash64({key}) & {FILTER_WORDS - 1}"
     bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {n})))" for n in (40, 46, 52))
     words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))

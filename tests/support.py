@@ -18,9 +18,11 @@ from stockturn import Warehouse
 from stockturn.schemas import SCHEMAS
 from stockturn.sources.tables import Tables, small_table
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # Makes Spark treat kilobytes as it would terabytes: no broadcasts, many partitions, skew splitting.
 LIKE_A_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    **NO_BROADCASTS,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -7,7 +7,7 @@ from stockturn.plans.schema import ensure_tables
 from stockturn.primitives.joins import narrow, stack
 from stockturn.schemas import PROCESSED
 from tests.odd_data import feed_line, write_feed_file
-from tests.support import rows_moved, settings, table
+from tests.support import NO_BROADCASTS, rows_moved, settings, table
 
 
 def settled_shop(spark, root, orders):
@@ -36,10 +36,9 @@ def test_ten_times_the_history_does_not_make_a_run_shuffle_more(spark, tmp_path)
     feed, shuffled = write_feed_file(tmp_path / "orders.csv", lines), []
     for orders in (3_000, 30_000):
         warehouse = settled_shop(spark, tmp_path / str(orders), orders)
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-            with rows_moved(spark) as moved:
-                assert run_etl(warehouse, feed, batch_id=1).count() == orders + 20
-                process_orders(warehouse)
+        with settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+            assert run_etl(warehouse, feed, batch_id=1).count() == orders + 20
+            process_orders(warehouse)
         shuffled.append(moved["shuffled"])
     assert 0 < shuffled[1] < min(1.1 * shuffled[0], 3_000)
 
@@ -47,7 +46,7 @@ def test_ten_times_the_history_does_not_make_a_run_shuffle_more(spark, tmp_path)
 def test_narrowing_keeps_every_wanted_row_and_skips_other_files(spark, tmp_path):
     spark.range(100_000, numPartitions=10).write.parquet(str(tmp_path / "history"))
     history, wanted = spark.read.parquet(str(tmp_path / "history")), range(95_000, 99_000, 2)
-    with rows_moved(spark) as moved:
+    with settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
         kept = narrow(history, spark.range(95_000, 99_000, 2), "id", by_range=True).collect()
     assert set(wanted) <= {row.id for row in kept} and len(kept) < 1.01 * len(wanted)
     assert moved["read"] < 20_000
