@@ -34,8 +34,10 @@ def order_line_report(
     items: DataFrame, headers: DataFrame, products: DataFrame, distinct: bool = True
 ) -> DataFrame:
     """The valued lines of all orders. With `distinct`, lines that were stored again count once."""
-    report = value_lines(join_order_lines(items, headers, products))
-    return report.distinct() if distinct else report
+    keys = items.join(headers, "order_id").select(
+        "source_order_id", "customer_id", "product_id", "quantity"
+    )
+    return value_lines((keys.distinct() if distinct else keys).join(products, "product_id"))
 
 
 def filter_lines(
