@@ -1,13 +1,22 @@
-"""The corpus tables, and the session settings that suit long texts."""
+"""The corpus tables, the session settings that suit long texts, and ways to hand them to Python."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from stockturn.llm.words import batch_rows
 from stockturn.session import tune
 from stockturn.sources.tables import table_path
 
+BATCH_ROWS = 10_000
+
 TEXT_SETTINGS = {
     # Batches for Python are cut by size, since ten thousand documents can be gigabytes.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
@@ -37,3 +46,17 @@ def text_bytes(text: Column | str = "text") -> Column:
 def fold(folds: int, key: str = "doc_id") -> Column:
     """A row's fold, from 0. It depends only on the id, so any tool can reproduce a split."""
     return F.crc32(F.col(key).cast("string")) % folds
+
+
+def map_rows(
+    rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Pass each task's rows through a generator of small rows, in Arrow batches both ways."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        converted = convert(batch_rows(batches))
+        while held := list(islice(converted, BATCH_ROWS)):
+            yield pa.record_batch([list(column) for column in zip(*held, strict=True)], fields)
+
+    return rows.mapInArrow(in_batches, schema)

@@ -1,27 +1,26 @@
 """Group documents whose sets of word shingles are alike, by bottom-k MinHash sketches.
 
-A sketch is the k lowest values of one hash function over a set (Broder 1997). The k lowest of two
-sets' union are a uniform sample of it, and the share of them that both sketches hold estimates the
-sets' Jaccard similarity. So alike sets have many sketch values in common, and all candidates come
-from the inverted lists of those values:
+Alike sets have many sketch values in common (see `bottom_k.py`), so all candidates come from the
+inverted lists of those values:
 
 1. Documents with equal sets are replaced by one of them.
 2. Short sketches screen out the documents that share too few values with all others together.
 3. The rest list their full sketches, but only as many of their rarest values as it takes to meet
    every possible partner (prefix filtering). Boilerplate thus stays out of the lists.
 4. Each list's members are compared with its most typical one, which joins a group of near copies in
-   linear work. Then all pairs are tried that share a list and are not connected yet.
+   linear work.
+5. Documents in lists that still span several components are dealt into bounded blocks, and blocks
+   that share such a list are compared. Pairs of documents are never listed, only the links found.
 
-A pair must pass the union-sketch estimate, and then the exact test on the full sets. Nothing is
+A link must pass the union-sketch estimate, and then the exact test on the full sets. Nothing is
 capped, and only a sketch that is a very unlucky sample can lose a link.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,51 +28,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockturn.llm.corpus import text_bytes
-from stockturn.llm.words import Words, chunks, window_hashes
+from stockturn.llm.bottom_k import SetBlock, Similarity, shingle_sets
+from stockturn.llm.corpus import map_rows, text_bytes
 from stockturn.primitives.components import connected_components
-from stockturn.primitives.joins import lookup, tiled_join
+from stockturn.primitives.joins import lookup
 from stockturn.sources.scratch import materialize, materialize_measuring
 
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are linked, and how hard to look.
-
-    Sets of `shingle_words` words are linked if their intersection is at least `percent` of their
-    union. Either sketch size loses a given link with a probability under `miss_chance`.
-    """
-
-    percent: int = 75
-    shingle_words: int = 5
-    screen_size: int = 32
-    sketch_size: int = 256
-    miss_chance: float = 1e-9
-
-    def __post_init__(self) -> None:
-        if not 0 < self.percent <= 100 or self.shingle_words < 1:
-            raise ValueError("percent must be from 1 to 100, and shingle_words positive")
-        if not self.least_common(min(self.screen_size, self.sketch_size)):
-            raise ValueError("the sketches are too short for this percent and miss_chance")
-
-    def least_common(self, size: int) -> int:
-        """The values that two full sketches of linked sets are all but sure to have in common."""
-        share = self.percent / 100
-        chances = (math.comb(size, n) * share**n * (1 - share) ** (size - n) for n in range(size))
-        return sum(chance <= self.miss_chance for chance in accumulate(chances))
-
-    def needed(self, size: int, union: Column) -> Column:
-        """The values that sketches of `size` share if linked sets have at least this union."""
-        return F.least(F.lit(self.least_common(size)), F.ceil(union * self.percent / 100))
-
-    def needed_between(self, one: Column, other: Column) -> Column:
-        """The values that the full sketches share if sets of these two sizes are linked."""
-        intersection = F.ceil((one + other) * self.percent / (100 + self.percent))
-        return F.least(F.lit(self.least_common(self.sketch_size)), intersection)
+# A block has about this many shingles, counting a set as no smaller than its full sketch.
+BLOCK_SHINGLES = 500_000
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Return `doc_id`, `n_shingles`, `component_id` (the lowest id linked to it) and `kept` per row.
+    """Return `doc_id`, `n_shingles`, `component_id` (its lowest linked id) and `kept` per row.
 
     Words are split at ASCII white space, A to Z are folded, and shingles are told apart by 64-bit
     hashes. A text with fewer words than a shingle is one shingle. A null or blank text has none;
@@ -96,7 +62,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         _shared_values(members, similarity.screen_size)
         .groupBy("doc_id", "size")
         .count()
-        .where(F.col("count") >= similarity.needed(similarity.screen_size, F.col("size")))
+        .where(F.col("count") >= _least_shared(similarity, similarity.screen_size))
         .select("doc_id")
     )
     suspect_texts = texts.join(suspects, "doc_id", "left_semi").distinct()
@@ -104,7 +70,10 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
     component = "coalesce(component, node)"
     return lookup(members, _link_sets(sets, similarity), "node", "left").selectExpr(
-        "doc_id", "size AS n_shingles", f"{component} AS component_id", f"doc_id <=> {component} AS kept"
+        "doc_id",
+        "size AS n_shingles",
+        f"{component} AS component_id",
+        f"doc_id <=> {component} AS kept",
     )
 
 
@@ -118,20 +87,6 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
     return rows.join(materialize(dropped), "doc_id", "left_anti").select("document.*")
 
 
-def shingle_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
-    """The sorted, distinct shingle hashes of each text."""
-    for chunk in chunks(texts):
-        words = Words(chunk, lower=True)
-        hashes, bounds = words.hashes(), words.bounds.tolist()
-        shingles = window_hashes(hashes, width)
-        for start, end in zip(bounds, bounds[1:], strict=False):
-            if end - start < width:
-                yield window_hashes(hashes[start:end], max(end - start, 1)).view(np.int64)
-            else:
-                values = np.sort(shingles[start : end - width + 1].view(np.int64))
-                yield values[np.concatenate([[True], values[1:] != values[:-1]])]
-
-
 def _shingle(texts: DataFrame, width: int, keep: int | None = None) -> DataFrame:
     """Each set's `size`, 128-bit `digest` and lowest `keep` `hashes`, or all of them."""
 
@@ -152,100 +107,163 @@ def _shingle(texts: DataFrame, width: int, keep: int | None = None) -> DataFrame
 
 def _shared_values(sets: DataFrame, sketch_size: int) -> DataFrame:
     """The inverted lists with two or more entries: `value`, `doc_id`, `size` and `holders`."""
-    entries = sets.selectExpr("doc_id", "size", f"explode(slice(hashes, 1, {sketch_size})) AS value")
+    entries = sets.selectExpr(
+        "doc_id", "size", f"explode(slice(hashes, 1, {sketch_size})) AS value"
+    )
     shared = entries.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     return lookup(entries, shared, "value")
 
 
+def _least_shared(similarity: Similarity, sketch_size: int) -> Column:
+    """The values that the sketch of a set of this `size` shares with that of any linked set."""
+    of_full_sketch = F.lit(similarity.least_common(sketch_size))
+    return F.least(of_full_sketch, F.col("size") * similarity.percent / 100)
+
+
 def _link_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The (`node`, `component`) of every set that is linked to one with a lower id."""
     # `room` counts a sketch's values from this one on to the commonest. Two sketches whose rarest
     # shared value this is cannot share more than that.
     own = Window.partitionBy("doc_id")
-    sketch_size = F.least("size", F.lit(similarity.sketch_size))
+    sketch_size = F.lit(similarity.sketch_size)
     lists = materialize(
         _shared_values(sets, similarity.sketch_size)
         .select(
             "value",
             "doc_id",
             "size",
+            F.greatest("size", sketch_size).alias("weight"),
             F.row_number().over(own.orderBy(F.desc("holders"), "value")).alias("room"),
-            (F.sum("holders").over(own) / sketch_size).alias("typical"),
+            (F.sum("holders").over(own) / F.least("size", sketch_size)).alias("typical"),
         )
-        .where(F.col("room") >= similarity.needed(similarity.sketch_size, F.col("size")))
+        .where(F.col("room") >= _least_shared(similarity, similarity.sketch_size))
     )
 
-    tried = materialize(_pairs_with_leaders(lists, similarity))
-    components = connected_components(_confirm(tried, sets, similarity))
-    untried, measured = materialize_measuring(
-        _unconnected_pairs(lists, components, similarity).join(tried, tried.columns, "left_anti"),
-        pairs=F.count("*"),
+    components = connected_components(_compare(_leader_tiles(lists, similarity), sets, similarity))
+    tiles, measured = materialize_measuring(
+        _block_tiles(lists, components, similarity), seats=F.count("*")
     )
-    if not measured["pairs"]:
+    if not measured["seats"]:
         return components
-    return connected_components(components.union(_confirm(untried, sets, similarity)))
+    return connected_components(components.union(_compare(tiles, sets, similarity)))
 
 
-def _possible_pairs(meetings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of a list entry and an `other` that leave room for enough overlap."""
-    needed = similarity.needed_between(F.col("size"), F.col("other.size"))
-    return (
-        meetings.where(F.least("room", "other.room") >= needed)
-        .selectExpr("least(doc_id, other.doc_id) AS low", "greatest(doc_id, other.doc_id) AS high")
-        .where("low < high")
-        .distinct()
-    )
+def _has_room(similarity: Similarity, room: Column, sizes: Column) -> Column:
+    """Whether sets whose sizes add up to `sizes` can be linked if their sketches share `room`."""
+    enough = similarity.least_common(similarity.sketch_size)
+    return (room >= enough) | (room >= similarity.least_intersection(sizes))
+
+
+def _could_link(similarity: Similarity) -> Column:
+    return _has_room(similarity, F.least("room", "other.room"), F.expr("size + other.size"))
 
 
-def _pairs_with_leaders(lists: DataFrame, similarity: Similarity) -> DataFrame:
-    leaders = lists.groupBy("value").agg(F.expr("max(struct(typical, doc_id, size, room)) AS other"))
-    return _possible_pairs(lookup(lists, leaders, "value"), similarity)
+def _share_of(weight: str) -> Column:
+    """Deal documents of this weight in all to blocks."""
+    return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(weight) / BLOCK_SHINGLES))
 
 
-def _unconnected_pairs(lists: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """The possible pairs between components. Those within a list's largest are never formed."""
-    labelled = lookup(lists, components.toDF("doc_id", "component"), "doc_id", "left").selectExpr(
-        "value", "doc_id", "size", "room", "coalesce(component, doc_id) AS component"
+def _leader_tiles(lists: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which the most typical member of a list meets a block of the others."""
+    leaders = lists.groupBy("value").agg(
+        F.expr("max(struct(typical, doc_id, size, room)) AS other"), F.expr("sum(weight) AS listed")
+    )
+    followers = (
+        lookup(lists, leaders, "value")
+        .where(F.expr("doc_id != other.doc_id") & _could_link(similarity))
+        .groupBy("doc_id", F.col("other.doc_id").alias("leader"))
+        .agg(F.max("listed").alias("listed"))
+        .withColumn("tile", F.xxhash64("leader", _share_of("listed")))
+    )
+    seats = followers.selectExpr("tile", "stack(2, false, leader, true, doc_id) AS (guest, doc_id)")
+    return seats.distinct().withColumn("component", F.col("doc_id"))
+
+
+def _block_tiles(lists: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles of two blocks. Any two sets that may still join two components meet in one."""
+    labelled = lookup(lists, components.toDF("doc_id", "component"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")
     )
     divided = (
         labelled.groupBy("value", "component")
         .count()
         .groupBy("value")
-        .agg(F.expr("max(struct(count, component)).component AS largest"), F.expr("count(*) AS parts"))
+        .agg(
+            F.expr("max(struct(count, component)).component AS largest"), F.expr(
+                "count(*) AS parts"
+            )
+        )
         .where("parts > 1")
     )
-    entries = materialize(
-        lookup(labelled, divided, "value").selectExpr(*labelled.columns, "component = largest AS inner")
+    entries = materialize(lookup(labelled, divided, "value"))
+
+    # Any way of forming blocks is exact. This one keeps a family of copies together, and its main
+    # component apart from the stragglers, so that few blocks have to meet.
+    family = ["family", "in_main"]
+    docs = (
+        entries.groupBy("doc_id", "component")
+        .agg(F.max("largest").alias("family"), F.max("weight").alias("weight"))
+        .withColumn("in_main", F.expr("component = family"))
     )
-    # The smaller set of a pair needs more room, so fewer entries can play that part. Those of the
-    # largest component meet only the outsiders, and the outsiders meet everyone.
-    smaller = entries.where(
-        F.col("room") >= similarity.needed_between(F.col("size"), F.col("size"))
-    ).withColumn("meeting", F.xxhash64("value", "inner"))
-    larger = entries.selectExpr(
-        "struct(doc_id, size, room, component) AS other",
-        "value",
-        "explode(IF(inner, array(false), array(false, true))) AS meets_inner",
-    ).select("other", F.xxhash64("value", "meets_inner").alias("meeting"))
-    meetings = tiled_join(smaller, larger, "meeting").where(
-        "component != other.component AND (size, doc_id) < (other.size, other.doc_id)"
+    weights = docs.groupBy(*family).agg(F.sum("weight").alias("together"))
+    blocks = materialize(
+        lookup(docs, weights, family).select(
+            "doc_id", "component", F.xxhash64(*family, _share_of("together")).alias("block")
+        )
     )
-    return _possible_pairs(meetings, similarity)
-
-
-def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that pass the union-sketch estimate and then the exact test."""
-    size = similarity.sketch_size
-    one, other = F.slice("one", 1, size), F.slice("other", 1, size)
-    sample = F.slice(F.sort_array(F.array_union(one, other)), 1, size)
-    in_both = F.size(F.array_intersect(sample, F.array_intersect(one, other)))
-    likely = in_both >= similarity.needed(size, F.size(sample))
-    intersection = F.size(F.array_intersect("one", "other")).cast("long")
-    sizes = F.size("one").cast("long") + F.size("other")
-    linked = (100 + similarity.percent) * intersection >= similarity.percent * sizes
-    return (
-        pairs.join(sets.selectExpr("doc_id AS low", "hashes AS one"), "low")
-        .join(sets.selectExpr("doc_id AS high", "hashes AS other"), "high")
-        .where(F.when(likely, linked))
-        .select("high", "low")
+
+    # The smaller set of a link has room even for a partner of its own size, and one of the two lies
+    # outside the list's largest component.
+    summaries = materialize(
+        entries.join(blocks.drop("component"), "doc_id")
+        .groupBy("value", "block")
+        .agg(
+            F.max("room").alias("room"),
+            F.min("size").alias("size"),
+            F.bool_or(_has_room(similarity, F.col("room"), 2 * F.col("size"))).alias("roomy"),
+            F.expr("bool_or(component != largest) AS outside"),
+        )
+    )
+    meetings = (
+        summaries.where("outside")
+        .join(summaries.select("value", F.struct("*").alias("other")), "value")
+        .where(F.expr("roomy OR other.roomy") & _could_link(similarity))
+        .selectExpr("least(block, other.block) AS low", "greatest(block, other.block) AS high")
+        .distinct()
+        .selectExpr(
+            "xxhash64(low, high) AS tile", "stack(2, false, low, true, high) AS (guest, block)"
+        )
+    )
+    return meetings.join(blocks, "block").drop("block")
+
+
+def _compare(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare each `guest` of a `tile` with its hosts, and return links between their components.
+
+    A task holds the hosts of one tile at a time. Components are not compared again once linked.
+    """
+    enough = similarity.least_common(similarity.sketch_size)
+
+    def link_tile(seats: Iterator[tuple]) -> Iterator[tuple[int, int]]:
+        sides = groupby(seats, itemgetter(1))
+        *_, labels, hosts = zip(*next(sides)[1], strict=True)
+        # A component is followed through merges by the label of any one host that belongs to it.
+        place_of = {label: host for host, label in enumerate(labels)}
+        block, labels = SetBlock(hosts, similarity, enough), np.array(labels)
+        for *_, component, hashes in next(sides)[1]:
+            own = labels[place_of[component]] if component in place_of else component
+            wanted = labels != own
+            for host in block.linked(hashes, wanted) if wanted.any() else ():
+                yield own, labels[host]
+                joined, place_of[component] = labels == labels[host], host
+                labels[joined], wanted[joined] = own, False
+
+    def link(rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
+        for _, seats in groupby(rows, itemgetter(0)):
+            yield from link_tile(seats)
+
+    seated = tiles.join(sets, "doc_id").repartition("tile")
+    in_order = seated.sortWithinPartitions("tile", "guest", "doc_id")
+    return map_rows(
+        in_order.select("tile", "guest", "component", "hashes"), link, "one long, other long"
     )

@@ -51,7 +51,9 @@ class Words:
     def spellings(self) -> pa.Array:
         """The words themselves."""
         letters = np.frombuffer(self.data, np.uint8)[self.inside]
-        buffers = [None, pa.py_buffer(offsets(self.lengths).astype(np.int32)), pa.py_buffer(letters)]
+        buffers = [
+            None, pa.py_buffer(offsets(self.lengths).astype(np.int32)), pa.py_buffer(letters)
+        ]
         return pa.Array.from_buffers(pa.binary(), len(self.starts), buffers)
 
 
@@ -69,9 +71,14 @@ def chunks(texts: Iterable[bytes], size: int = CHUNK_BYTES) -> Iterator[list[byt
 
 
 def batch_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of a task's batches as tuples."""
+    """The rows of a task's batches as tuples. Arrays of numbers come as NumPy arrays."""
+
+    def values(column: pa.Array) -> Iterable:
+        nested = pa.types.is_list(column.type)
+        return column.to_numpy(zero_copy_only=False) if nested else column.to_pylist()
+
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+        yield from zip(*map(values, batch.columns), strict=True)
 
 
 def offsets(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
