@@ -5,9 +5,9 @@ One suffix array over all texts would be many times their size, so it is built i
 1. Each window of `min_length` bytes picks an *anchor*, a shorter string within it, by its content
    alone (a minimiser). Consecutive windows with one anchor form a *piece*. Equal windows pick equal
    anchors, so all occurrences of a repeated window lie in pieces of one anchor: a *bucket*.
-2. Anchors are counted by hash, and text is fetched only for those that occur twice or more.
-3. Equal pieces are merged into one with a count. A bucket that still has too many is split by
-   longer anchors, which loses no match.
+2. Anchors are counted by hash, and only the pieces of those that occur twice or more go on.
+3. Pieces with equal hashes of anchor and content are merged into one with a count, and the text of
+   that one is fetched. A bucket that still has too many is split by longer anchors, without loss.
 4. Each bucket's suffix array is scanned for maximal repeats (`suffix_array.py`), and those are
    mapped back to every place where their pieces occur.
 """
@@ -15,30 +15,37 @@ One suffix array over all texts would be many times their size, so it is built i
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from stockturn.llm.corpus import text_bytes
+from stockturn.llm.corpus import map_rows, text_bytes
 from stockturn.llm.suffix_array import Piece, SuffixArray, merge_ranges
-from stockturn.llm.words import GOLDEN, LOW_BYTES, batch_rows, eight_bytes, hash_ranges, offsets
+from stockturn.llm.words import GOLDEN, LOW_BYTES, eight_bytes, hash_ranges, offsets
 from stockturn.primitives.joins import lookup, stack
-from stockturn.sources.scratch import materialize, materialize_measuring
+from stockturn.sources.scratch import materialize, materialize_alone, materialize_measuring
 
 MIN_LENGTH = 200
 BUCKET_PIECES = 10_000
 # Anchors are picked for this many windows at a time, so that the arrays stay in the CPU's cache.
 STRETCH_WINDOWS = 1 << 15
-BATCH_ROWS = 10_000
 
 # A document is known by its id and a hash of its text, so that rows may share an id.
 DOCUMENT = ["doc_id", "version"]
+PIECE = ["bucket", "variant"]
+
+
+class Buckets(NamedTuple):
+    """The distinct `pieces` (`text`, `lead`, `copies`) and their `places` (document, `start`)."""
+
+    pieces: DataFrame
+    places: DataFrame
 
 
 def remove_repeats(
@@ -70,14 +77,20 @@ def remove_repeats(
         columns = [pa.array(kept, pa.binary()), pa.array(removed, spans)]
         return pa.StructArray.from_arrays(columns, ["kept", "removed"])
 
-    found = _scan_buckets(_pieces(docs, min_length, bucket_pieces), min_length, SuffixArray.covered)
-    ranges = found.groupBy(*DOCUMENT).agg(
-        F.expr("collect_set(struct(start, start + length AS end)) AS ranges")
-    )
+    def repeated_ranges() -> DataFrame:
+        buckets = fill_buckets(docs, min_length, bucket_pieces)
+        return (
+            _scan_buckets(buckets, min_length, SuffixArray.covered)
+            .groupBy(*DOCUMENT)
+            .agg(F.expr("collect_set(struct(start, start + length AS end)) AS ranges"))
+        )
+
+    ranges = materialize_alone(docs.sparkSession, repeated_ranges)
     rows = docs.select(*_document_key(), F.struct("*").alias("document"))
+    outcome = cut(text_bytes("document.text"), "ranges.start", "ranges.end")
     return (
         lookup(rows, ranges, DOCUMENT, "left", nulls_match=True)
-        .select("document", cut(text_bytes("document.text"), "ranges.start", "ranges.end").alias("cut"))
+        .select("document", outcome.alias("cut"))
         .select("document", "cut.*")
     )
 
@@ -102,7 +115,9 @@ def without_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 def repeat_groups(
     docs: DataFrame, min_length: int = MIN_LENGTH, bucket_pieces: int = BUCKET_PIECES
 ) -> DataFrame:
-    """List repeats with all their occurrences: `group_id`, `n_occurrences`, `doc_id`, `start`, `length`.
+    """List every occurrence of every repeat, with its `group_id` and the group's `n_occurrences`.
+
+    An occurrence is `length` bytes from byte `start` of the document `doc_id`.
 
     A repeat longer than a piece is found in overlapping parts, and the parts that have the same
     occurrences are joined again here. So a passage is one group, except that where a stretch of it
@@ -115,8 +130,8 @@ def repeat_groups(
             for _, number, offset in array.suffixes[first:end]:
                 yield number, offset, length, part
 
-    pieces, part = _pieces(docs, min_length, bucket_pieces), ["bucket", "part"]
-    parts = materialize(_scan_buckets(pieces, min_length, occurrences, "part"))
+    buckets, part = fill_buckets(docs, min_length, bucket_pieces), ["bucket", "part"]
+    parts = materialize(_scan_buckets(buckets, min_length, occurrences, "part"))
     origins = parts.groupBy(*part).agg(F.min("start").alias("origin"))
     # Parts of one repeat have their occurrences in the same documents at the same distances.
     place = F.xxhash64(*DOCUMENT, F.col("start") - F.col("origin")).cast("decimal(28)")
@@ -134,15 +149,44 @@ def repeat_groups(
         .withColumn("run", F.max("opening").over(in_order))
         .withColumn("end", F.max(end).over(Window.partitionBy("pattern", "n_occurrences", "run")))
         .where("opening IS NOT NULL")
-        .selectExpr(*part, "xxhash64(pattern, run) AS group_id", "n_occurrences", "end - run AS length")
+        .selectExpr(
+            *part, "xxhash64(pattern, run) AS group_id", "n_occurrences", "end - run AS length"
+        )
     )
     return lookup(parts.drop("length"), groups, part).select(
         "group_id", "n_occurrences", "doc_id", "start", "length"
     )
 
 
+def fill_buckets(docs: DataFrame, min_length: int, bucket_pieces: int) -> Buckets:
+    """The pieces whose anchor is not unique, in buckets of at most `bucket_pieces`."""
+    if min_length < 1 or bucket_pieces < 1:
+        raise ValueError("min_length and bucket_pieces must be positive")
+    anchor = max(2 * min_length // 5, 1)
+    texts = docs.select(*_document_key(), text_bytes().alias("text"))
+    places = materialize_alone(docs.sparkSession, lambda: _shared_places(texts, min_length, anchor))
+    buckets, settled = Buckets(materialize(_fetch_pieces(texts, places)), places), []
+    while True:
+        sizes = buckets.pieces.groupBy("bucket").count()
+        crowded, measured = materialize_measuring(
+            sizes.where(F.col("count") > bucket_pieces).select("bucket"), buckets=F.count("*")
+        )
+        if not measured["buckets"] or anchor == min_length:
+            return Buckets(*map(stack, zip(*settled, buckets)))
+        settled.append([table.join(crowded, "bucket", "left_anti") for table in buckets])
+        growths = []
+        while anchor < min_length and len(growths) < 2:
+            growths.append((min_length - anchor + 1) // 2)
+            anchor += growths[-1]
+        overfull = Buckets(*(table.join(crowded, "bucket", "left_semi") for table in buckets))
+        buckets = _split_buckets(overfull, min_length, anchor, growths)
+
+
 def cut_into_pieces(texts: list[bytes], min_length: int, anchor: int) -> dict[str, np.ndarray]:
-    """Cut texts into pieces: `row`, `start`, `size`, the anchor's offset `lead` and its hash `bucket`."""
+    """Cut texts into pieces, each with its text's number `row`, its `start` and its `size`.
+
+    `bucket` is the hash of the anchor, `lead` its offset, and `variant` the hash of the piece.
+    """
     data, bounds = b"".join([*texts, bytes(8)]), offsets([len(text) for text in texts])
     windows, choices = bounds[-1] - min_length + 1, min_length - anchor + 1
     grams, steps = eight_bytes(data), np.arange(STRETCH_WINDOWS + choices, dtype=np.uint64)
@@ -171,11 +215,14 @@ def cut_into_pieces(texts: list[bytes], min_length: int, anchor: int) -> dict[st
     whole = starts + min_length <= bounds[rows + 1]
     starts, ends, rows = starts[whole], ends[whole], rows[whole]
     picked = anchors[np.searchsorted(changes, starts, "right") - 1]
+    ends += min_length - 1
+    contents = (data[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True))
     return {
         "row": rows,
         "bucket": hash_ranges(data, picked, np.full(len(picked), anchor)).view(np.int64),
+        "variant": np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64),
         "start": (starts - bounds[rows]).astype(np.int32),
-        "size": (ends - starts + min_length - 1).astype(np.int32),
+        "size": (ends - starts).astype(np.int32),
         "lead": (picked - starts).astype(np.int32),
     }
 
@@ -193,73 +240,72 @@ def _document_key() -> list:
     return [F.col("doc_id").cast("long"), F.hash(text_bytes()).alias("version")]
 
 
-def _pieces(docs: DataFrame, min_length: int, bucket_pieces: int) -> DataFrame:
-    """Every piece whose anchor is not unique, with its document, `start`, `text` and `lead`."""
-    if min_length < 1 or bucket_pieces < 1:
-        raise ValueError("min_length and bucket_pieces must be positive")
-    anchor = max(2 * min_length // 5, 1)
-
+def _shared_places(texts: DataFrame, min_length: int, anchor: int) -> DataFrame:
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = cut_into_pieces(batch["text"].to_pylist(), min_length, anchor)
             rows = found.pop("row")
             yield pa.record_batch({name: batch[name].take(rows) for name in DOCUMENT} | found)
 
+    schema = "doc_id long, version int, bucket long, variant long, start int, size int, lead int"
+    located = materialize(texts.mapInArrow(locate, schema))
+    shared = located.groupBy("bucket").count().where("count > 1").select("bucket")
+    return lookup(located, shared, "bucket", "left_semi")
+
+
+def _fetch_pieces(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Read each distinct piece from the first place that has it."""
+
     def fetch(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, version, text, *wanted in rows:
-            for bucket, start, size, lead in zip(*wanted, strict=True):
-                yield doc_id, version, bucket, start, lead, text[start : start + size]
+        for text, *wanted in rows:
+            for bucket, variant, start, size, lead, copies in np.transpose(wanted).tolist():
+                yield bucket, variant, text[start : start + size], lead, copies
 
-    texts = docs.select(*_document_key(), text_bytes().alias("text"))
-    head = "doc_id long, version int, bucket long, start int"
-    located = materialize(texts.mapInArrow(locate, f"{head}, size int, lead int"))
-    shared = located.groupBy("bucket").count().where("count > 1").select("bucket")
+    fields = [*PIECE, "start", "size", "lead", "copies"]
+    first = F.min(F.struct(*DOCUMENT, "start", "size", "lead"))
     wanted = materialize(
-        lookup(located, shared, "bucket", "left_semi")
+        places.groupBy(*PIECE)
+        .agg(first.alias("first"), F.count("*").alias("copies"))
+        .select(*PIECE, "first.*", "copies")
         .groupBy(*DOCUMENT)
-        .agg(F.expr("sort_array(collect_set(struct(start, size, lead, bucket))) AS wanted"))
+        .agg(F.collect_list(F.struct(*fields)).alias("wanted"))
     )
     fetching = lookup(texts, wanted, DOCUMENT, nulls_match=True).select(
-        *texts.columns, "wanted.bucket", "wanted.start", "wanted.size", "wanted.lead"
+        "text", *(f"wanted.{name}" for name in fields)
     )
-    pieces = _map_rows(fetching, fetch, f"{head}, lead int, text binary")
+    schema = "bucket long, variant long, text binary, lead int, copies long"
+    return map_rows(fetching, fetch, schema)
 
-    settled = []
-    while True:
-        pieces = materialize(pieces.withColumn("variant", F.xxhash64("text", "lead")))
-        sizes = pieces.groupBy("bucket").agg(F.count_distinct("variant").alias("variants"))
-        crowded, measured = materialize_measuring(
-            sizes.where(F.col("variants") > bucket_pieces).select("bucket"), buckets=F.count("*")
-        )
-        if not measured["buckets"] or anchor == min_length:
-            return stack([*settled, pieces])
-        settled.append(pieces.join(crowded, "bucket", "left_anti"))
-        pieces = pieces.join(crowded, "bucket", "left_semi")
-        for _ in range(2):
-            if growth := (min_length - anchor + 1) // 2:
-                anchor += growth
-                pieces = _split_pieces(pieces, min_length, anchor, growth)
-
-
-def _split_pieces(pieces: DataFrame, min_length: int, anchor: int, growth: int) -> DataFrame:
-    """Lengthen anchors by `growth` to `anchor` bytes: to the left in the windows that reach so far,
-    and to the right in the others. Either set of windows is a piece in a new bucket.
+
+def _split_buckets(buckets: Buckets, min_length: int, anchor: int, growths: list[int]) -> Buckets:
+    """Lengthen the anchors by each of `growths` in turn, which brings them to `anchor` bytes.
+
+    An anchor grows to the left in the windows that reach so far, and to the right in the others.
+    Either set of windows is a new piece, and equal windows still end up in one bucket.
     """
-    skip = f"greatest(lead - {growth} + 1, 0)"
-    halves = f"""stack(2,
-        'left', start, lead - {growth}, substring(text, 1, lead - {growth} + {min_length}),
-        'right', start + {skip}, lead - {skip}, substring(text, {skip} + 1)
-    ) AS (side, start, lead, text)"""
-    return (
-        pieces.selectExpr(*DOCUMENT, "bucket", halves)
-        .where(f"length(text) >= {min_length}")
-        .withColumn("bucket", F.expr(f"xxhash64(bucket, side, substring(text, lead + 1, {anchor}))"))
-        .drop("side")
+    parts = buckets.pieces.withColumns({"sides": F.lit(""), "shift": F.lit(0)})
+    for growth in growths:
+        skip, left_size = f"greatest(lead - {growth} + 1, 0)", f"lead - {growth} + {min_length}"
+        halves = f"""stack(2,
+            sides || 'L', shift, lead - {growth}, substring(text, 1, {left_size}),
+            sides || 'R', shift + {skip}, lead - {skip}, substring(text, {skip} + 1)
+        ) AS (sides, shift, lead, text)"""
+        parts = parts.selectExpr(*PIECE, "copies", halves).where(f"length(text) >= {min_length}")
+    new_piece = f"""struct(
+        xxhash64(bucket, sides, substring(text, lead + 1, {anchor})) AS bucket,
+        xxhash64(text) AS variant
+    )"""
+    parts = materialize(parts.withColumn("new", F.expr(new_piece)))
+    pieces = parts.groupBy("new.bucket", "new.variant", "text", "lead")
+    places = lookup(buckets.places, parts.select(*PIECE, "new", "shift"), PIECE)
+    return Buckets(
+        materialize(pieces.agg(F.sum("copies").alias("copies"))),
+        materialize(places.selectExpr("new.*", *DOCUMENT, "start + shift AS start")),
     )
 
 
 def _scan_buckets(
-    pieces: DataFrame, min_length: int, report: Callable[[SuffixArray], Iterable[tuple]], *more: str
+    buckets: Buckets, min_length: int, report: Callable[[SuffixArray], Iterable[tuple]], *more: str
 ) -> DataFrame:
     """Build each bucket's suffix array, and place in the documents the ranges that `report` finds.
 
@@ -267,28 +313,14 @@ def _scan_buckets(
     """
 
     def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for bucket, members in groupby(rows, itemgetter(0)):
-            members = sorted(members)
-            for number, *found in report(SuffixArray([Piece(*row[2:]) for row in members], min_length)):
+        for bucket, group in groupby(rows, itemgetter(0)):
+            members = sorted(set(group))
+            array = SuffixArray([Piece(*row[2:]) for row in members], min_length)
+            for number, *found in report(array):
                 yield bucket, members[number][1], *found
 
-    distinct = pieces.groupBy("bucket", "variant", "text", "lead").count()
-    schema = ", ".join(f"{name} long" for name in ("bucket", "variant", "offset", "length", *more))
-    found = _map_rows(distinct.repartition("bucket").sortWithinPartitions("bucket"), scan, schema)
-    return lookup(pieces, found, ["bucket", "variant"]).selectExpr(
+    schema = ", ".join(f"{name} long" for name in (*PIECE, "offset", "length", *more))
+    grouped = buckets.pieces.repartition("bucket").sortWithinPartitions("bucket")
+    return lookup(buckets.places, map_rows(grouped, scan, schema), PIECE).selectExpr(
         *DOCUMENT, "bucket", "start + offset AS start", "length", *more
     )
-
-
-def _map_rows(
-    rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
-) -> DataFrame:
-    """Pass each task's rows through a generator of small rows, in Arrow batches both ways."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-
-    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        converted = convert(batch_rows(batches))
-        while held := list(islice(converted, BATCH_ROWS)):
-            yield pa.record_batch([list(column) for column in zip(*held, strict=True)], fields)
-
-    return rows.mapInArrow(in_batches, schema)
