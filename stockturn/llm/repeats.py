@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from stockturn.llm.corpus import map_rows, text_bytes
 from stockturn.llm.suffix_array import Piece, SuffixArray, merge_ranges
-from stockturn.llm.words import GOLDEN, LOW_BYTES, eight_bytes, hash_ranges, offsets
+from stockturn.llm.words import GOLDEN, LOW_BYTES, eight_bytes, offsets
 from stockturn.primitives.joins import lookup, stack
 from stockturn.sources.scratch import materialize, materialize_alone, materialize_measuring
 
@@ -79,10 +79,14 @@ def remove_repeats(
 
     def repeated_ranges() -> DataFrame:
         buckets = fill_buckets(docs, min_length, bucket_pieces)
+        # Ranges that start within one window's length overlap. Joining those first keeps a
+        # document's list short even if it repeats one byte a million times.
         return (
             _scan_buckets(buckets, min_length, SuffixArray.covered)
+            .groupBy(*DOCUMENT, F.expr(f"start DIV {min_length}"))
+            .agg(F.expr("struct(min(start) AS start, max(start + length) AS end) AS range"))
             .groupBy(*DOCUMENT)
-            .agg(F.expr("collect_set(struct(start, start + length AS end)) AS ranges"))
+            .agg(F.collect_list("range").alias("ranges"))
         )
 
     ranges = materialize_alone(docs.sparkSession, repeated_ranges)
@@ -216,17 +220,21 @@ def cut_into_pieces(texts: list[bytes], min_length: int, anchor: int) -> dict[st
     starts, ends, rows = starts[whole], ends[whole], rows[whole]
     picked = anchors[np.searchsorted(changes, starts, "right") - 1]
     ends += min_length - 1
-    contents = (data[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True))
     return {
         "row": rows,
-        "bucket": hash_ranges(data, picked, np.full(len(picked), anchor)).view(np.int64),
-        "variant": np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64),
+        "bucket": _hash_slices(data, picked, picked + anchor),
+        "variant": _hash_slices(data, starts, ends),
         "start": (starts - bounds[rows]).astype(np.int32),
         "size": (ends - starts).astype(np.int32),
         "lead": (picked - starts).astype(np.int32),
     }
 
 
+def _hash_slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    slices = (data[start:end] for start, end in zip(starts.data, ends.data, strict=True))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, slices), np.uint64).view(np.int64)
+
+
 def _to_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
     """Widen a range of UTF-8 bytes until it splits no character."""
     while start and 0x80 <= text[start] < 0xC0:
