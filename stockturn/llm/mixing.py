@@ -31,6 +31,9 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, floa
 
 # The totals of all sources are collected and then broadcast, so there may be only so many.
 MAX_SOURCES = 100_000
+# So that no source is left to a few tasks, each gets up to this many shards of this many documents
+# before its shards grow towards `shard_docs`.
+SPREAD = 256
 
 
 def apportion(seats: int, votes: Sequence[Fraction | int]) -> list[int]:
@@ -171,7 +174,7 @@ def _apportion_sources(
         raise ValueError("weights must not be negative")
     targets = capped_targets(sizes, [weights.get(name, 0) for name in names], max_repeats)
     blocks = apportion(round(sum(targets) / block_words), targets)
-    shards = [math.ceil(count / shard_docs) for count in rows]
+    shards = [max(math.ceil(count / shard_docs), min(count // SPREAD, SPREAD)) for count in rows]
     schema = {"source_no": "bigint", "source": "string", "source_size": "bigint"}
     schema |= {"target": "double", "blocks": "bigint", "shards": "bigint"}
     table = zip(range(len(names)), names, sizes, map(float, targets), blocks, shards, strict=True)
