@@ -188,21 +188,21 @@ def _block_tiles(lists: DataFrame, components: DataFrame, similarity: Similarity
         labelled.groupBy("value", "component")
         .count()
         .groupBy("value")
-        .agg(
-            F.expr("max(struct(count, component)).component AS largest"), F.expr(
-                "count(*) AS parts"
-            )
-        )
-        .where("parts > 1")
+        .agg(F.expr("max(struct(count, component)) AS main"), F.expr("sum(count) AS members"))
+        .where("main.count < members")
+        .selectExpr("value", "members", "main.component AS largest")
     )
     entries = materialize(lookup(labelled, divided, "value"))
 
-    # Any way of forming blocks is exact. This one keeps a family of copies together, and its main
-    # component apart from the stragglers, so that few blocks have to meet.
+    # Any way of forming blocks is exact. Going by each document's longest list keeps a family of
+    # copies together, and its main component apart from the stragglers, so few blocks have to meet.
     family = ["family", "in_main"]
     docs = (
         entries.groupBy("doc_id", "component")
-        .agg(F.max("largest").alias("family"), F.max("weight").alias("weight"))
+        .agg(
+            F.expr("max(struct(members, largest)).largest AS family"),
+            F.expr("max(weight) AS weight"),
+        )
         .withColumn("in_main", F.expr("component = family"))
     )
     weights = docs.groupBy(*family).agg(F.sum("weight").alias("together"))
