@@ -2,48 +2,78 @@
 
 from __future__ import annotations
 
+import os
+import re
 from array import array
-from itertools import chain
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from stockturn.llm.words import Words
+
 ID_BYTES = 4
 # What a task may spend on remembered words, and what Python needs for each beyond its bytes.
 CACHE_BYTES = 96 * 2**20
-ENTRY_BYTES = 140
-ENCODE_WORDS = 4096
+ENTRY_BYTES = 120
+
+# A word that ends in a Latin letter and then a full stop or comma.
+_BEFORE_MARK = re.compile(".*[a-zà-öø-ÿß][.,]")
 
 
 class Encoder:
     """Turns UTF-8 texts into their ids, as unsigned 32-bit numbers in a `bytes`.
 
-    With `by_word`, each distinct word is encoded only once, which is several times faster. The ids
-    are the same if the tokenizer splits at white space and drops it, and must not be used otherwise.
+    With `by_word`, each distinct word is encoded only once, which is several times faster. That is
+    only right for a tokenizer that lower-cases, drops white space, and hands each run of letters to
+    its model as a word of its own.
     """
 
     def __init__(self, definition: str, by_word: bool) -> None:
+        # A task has one core. The library's own threads would only compete with the other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.by_word = Tokenizer.from_str(definition), by_word
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        self.spent = 0
+        self.known = _WordIds(self.tokenizer)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, without any special tokens around them."""
         if not self.by_word:
-            return self._encode(texts)
+            return [_encode(self.tokenizer, text.decode(errors="replace")) for text in texts]
+        words = Words(texts)
+        distinct = words.spellings().dictionary_encode()
+        spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array([self.known[word] for word in spellings], pa.binary())
+        by_text = pa.ListArray.from_arrays(words.bounds, ids.take(distinct.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+
+class _WordIds(dict):
+    """The ids of words, worked out on first use and forgotten when memory runs short."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.tokenizer, self.model, self.spent = tokenizer, tokenizer.model, 0
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if word.isalpha() and word.islower():
+            ids = array("I", [token.id for token in self.model.tokenize(text)]).tobytes()
+        elif word.isalpha():
+            ids = self[word.lower()]
+        elif _BEFORE_MARK.fullmatch(text):
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = _encode(self.tokenizer, text)
         if self.spent > CACHE_BYTES:
-            self.known, self.spent = {}, 0
-        split = [text.split() for text in texts]
-        unknown = list(set(chain.from_iterable(split)).difference(self.known))
-        for start in range(0, len(unknown), ENCODE_WORDS):
-            words = unknown[start : start + ENCODE_WORDS]
-            encoded = self._encode(words)
-            self.known.update(zip(words, encoded, strict=True))
-            self.spent += sum(map(len, words + encoded)) + ENTRY_BYTES * len(words)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+            self.clear()
+            self.spent = 0
+        self.spent += len(word) + len(ids) + ENTRY_BYTES
+        self[word] = ids
+        return ids
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return array("I", encoding.ids).tobytes()
