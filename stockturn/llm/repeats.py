@@ -245,7 +245,7 @@ def _to_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
 
 
 def _document_key() -> list:
-    return [F.col("doc_id").cast("long"), F.hash(text_bytes()).alias("version")]
+    return [F.col("doc_id").cast("long"), F.xxhash64(text_bytes()).alias("version")]
 
 
 def _shared_places(texts: DataFrame, min_length: int, anchor: int) -> DataFrame:
@@ -255,7 +255,7 @@ def _shared_places(texts: DataFrame, min_length: int, anchor: int) -> DataFrame:
             rows = found.pop("row")
             yield pa.record_batch({name: batch[name].take(rows) for name in DOCUMENT} | found)
 
-    schema = "doc_id long, version int, bucket long, variant long, start int, size int, lead int"
+    schema = "doc_id long, version long, bucket long, variant long, start int, size int, lead int"
     located = materialize(texts.mapInArrow(locate, schema))
     shared = located.groupBy("bucket").count().where("count > 1").select("bucket")
     return lookup(located, shared, "bucket", "left_semi")
