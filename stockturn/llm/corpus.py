@@ -49,14 +49,17 @@ def fold(folds: int, key: str = "doc_id") -> Column:
 
 
 def map_rows(
-    rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
+    rows: DataFrame,
+    convert: Callable[[Iterator[tuple]], Iterator[tuple]],
+    schema: str,
+    batch_size: int = BATCH_ROWS,
 ) -> DataFrame:
-    """Pass each task's rows through a generator of small rows, in Arrow batches both ways."""
+    """Pass each task's rows through a generator, whose rows return in batches of `batch_size`."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         converted = convert(batch_rows(batches))
-        while held := list(islice(converted, BATCH_ROWS)):
+        while held := list(islice(converted, batch_size)):
             yield pa.record_batch([list(column) for column in zip(*held, strict=True)], fields)
 
     return rows.mapInArrow(in_batches, schema)

@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockturn.llm.corpus import map_rows, text_bytes
@@ -82,7 +82,7 @@ def remove_repeats(
         # Ranges that start within one window's length overlap. Joining those first keeps a
         # document's list short even if it repeats one byte a million times.
         return (
-            _scan_buckets(buckets, min_length, SuffixArray.covered)
+            scan_buckets(buckets, min_length, SuffixArray.covered)
             .groupBy(*DOCUMENT, F.expr(f"start DIV {min_length}"))
             .agg(F.expr("struct(min(start) AS start, max(start + length) AS end) AS range"))
             .groupBy(*DOCUMENT)
@@ -116,50 +116,9 @@ def without_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     )
 
 
-def repeat_groups(
-    docs: DataFrame, min_length: int = MIN_LENGTH, bucket_pieces: int = BUCKET_PIECES
-) -> DataFrame:
-    """List every occurrence of every repeat, with its `group_id` and the group's `n_occurrences`.
-
-    An occurrence is `length` bytes from byte `start` of the document `doc_id`.
-
-    A repeat longer than a piece is found in overlapping parts, and the parts that have the same
-    occurrences are joined again here. So a passage is one group, except that where a stretch of it
-    also occurs in further places, that stretch is a group between two others. Together the groups
-    cover exactly what `remove_repeats` cuts, and odd rows count as they do there.
-    """
-
-    def occurrences(array: SuffixArray) -> Iterator[tuple[int, int, int, int]]:
-        for part, (length, first, end) in enumerate(array.maximal_repeats()):
-            for _, number, offset in array.suffixes[first:end]:
-                yield number, offset, length, part
-
-    buckets, part = fill_buckets(docs, min_length, bucket_pieces), ["bucket", "part"]
-    parts = materialize(_scan_buckets(buckets, min_length, occurrences, "part"))
-    origins = parts.groupBy(*part).agg(F.min("start").alias("origin"))
-    # Parts of one repeat have their occurrences in the same documents at the same distances.
-    place = F.xxhash64(*DOCUMENT, F.col("start") - F.col("origin")).cast("decimal(28)")
-    patterns = (
-        lookup(parts, origins, part)
-        .groupBy(*part, "origin", "length")
-        .agg(F.sum(place).alias("pattern"), F.count("*").alias("n_occurrences"))
-    )
-    in_order = Window.partitionBy("pattern", "n_occurrences").orderBy("origin", "length")
-    end = F.col("origin") + F.col("length")
-    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(F.coalesce(F.col("origin") > reach, F.lit(True)), F.col("origin"))
-    groups = (
-        patterns.withColumn("opening", opening)
-        .withColumn("run", F.max("opening").over(in_order))
-        .withColumn("end", F.max(end).over(Window.partitionBy("pattern", "n_occurrences", "run")))
-        .where("opening IS NOT NULL")
-        .selectExpr(
-            *part, "xxhash64(pattern, run) AS group_id", "n_occurrences", "end - run AS length"
-        )
-    )
-    return lookup(parts.drop("length"), groups, part).select(
-        "group_id", "n_occurrences", "doc_id", "start", "length"
-    )
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each row's `text` as bytes, with the columns `DOCUMENT` that it is known by."""
+    return docs.select(*_document_key(), text_bytes().alias("text"))
 
 
 def fill_buckets(docs: DataFrame, min_length: int, bucket_pieces: int) -> Buckets:
@@ -167,7 +126,7 @@ def fill_buckets(docs: DataFrame, min_length: int, bucket_pieces: int) -> Bucket
     if min_length < 1 or bucket_pieces < 1:
         raise ValueError("min_length and bucket_pieces must be positive")
     anchor = max(2 * min_length // 5, 1)
-    texts = docs.select(*_document_key(), text_bytes().alias("text"))
+    texts = keyed_texts(docs)
     places = materialize_alone(docs.sparkSession, lambda: _shared_places(texts, min_length, anchor))
     buckets, settled = Buckets(materialize(_fetch_pieces(texts, places)), places), []
     while True:
@@ -186,6 +145,28 @@ def fill_buckets(docs: DataFrame, min_length: int, bucket_pieces: int) -> Bucket
         buckets = _split_buckets(overfull, min_length, anchor, growths)
 
 
+def scan_buckets(
+    buckets: Buckets, min_length: int, report: Callable[[SuffixArray], Iterable[tuple]], *more: str
+) -> DataFrame:
+    """Build each bucket's suffix array, and place in the documents the ranges that `report` finds.
+
+    `report` yields a piece's number, an offset, a `length` and a number for each name in `more`.
+    """
+
+    def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for bucket, group in groupby(rows, itemgetter(0)):
+            members = sorted(set(group))
+            array = SuffixArray([Piece(*row[2:]) for row in members], min_length)
+            for number, *found in report(array):
+                yield bucket, members[number][1], *found
+
+    schema = ", ".join(f"{name} long" for name in (*PIECE, "offset", "length", *more))
+    grouped = buckets.pieces.repartition("bucket").sortWithinPartitions("bucket")
+    return lookup(buckets.places, map_rows(grouped, scan, schema), PIECE).selectExpr(
+        *DOCUMENT, "bucket", "start + offset AS start", "length", *more
+    )
+
+
 def cut_into_pieces(texts: list[bytes], min_length: int, anchor: int) -> dict[str, np.ndarray]:
     """Cut texts into pieces, each with its text's number `row`, its `start` and its `size`.
 
@@ -310,25 +291,3 @@ def _split_buckets(buckets: Buckets, min_length: int, anchor: int, growths: list
         materialize(pieces.agg(F.sum("copies").alias("copies"))),
         materialize(places.selectExpr("new.*", *DOCUMENT, "start + shift AS start")),
     )
-
-
-def _scan_buckets(
-    buckets: Buckets, min_length: int, report: Callable[[SuffixArray], Iterable[tuple]], *more: str
-) -> DataFrame:
-    """Build each bucket's suffix array, and place in the documents the ranges that `report` finds.
-
-    `report` yields a piece's number, an offset, a `length` and a number for each name in `more`.
-    """
-
-    def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for bucket, group in groupby(rows, itemgetter(0)):
-            members = sorted(set(group))
-            array = SuffixArray([Piece(*row[2:]) for row in members], min_length)
-            for number, *found in report(array):
-                yield bucket, members[number][1], *found
-
-    schema = ", ".join(f"{name} long" for name in (*PIECE, "offset", "length", *more))
-    grouped = buckets.pieces.repartition("bucket").sortWithinPartitions("bucket")
-    return lookup(buckets.places, map_rows(grouped, scan, schema), PIECE).selectExpr(
-        *DOCUMENT, "bucket", "start + offset AS start", "length", *more
-    )
