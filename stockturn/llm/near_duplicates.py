@@ -80,11 +80,26 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents with their own columns, less all but the lowest id of each group.
 
-    Rows are told apart by id only, so rows that share one stay or go together.
+    Rows that share an id go together. If they stay, each of their texts stays once, so a document
+    that was loaded twice is no longer a copy of itself. Rows without an id all stay.
     """
-    dropped = group_near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
+    exceptions, found = materialize_measuring(
+        group_near_duplicates(docs, similarity)
+        .groupBy("doc_id")
+        .agg(F.bool_and("kept").alias("kept"), F.count("doc_id").alias("rows"))
+        .where("NOT kept OR rows > 1"),
+        reloaded=F.count_if("kept"),
+    )
     rows = docs.select("doc_id", F.struct("*").alias("document"))
-    return rows.join(materialize(dropped), "doc_id", "left_anti").select("document.*")
+    single = rows.join(exceptions, "doc_id", "left_anti").select("document.*")
+    if not found["reloaded"]:
+        return single
+    reloaded = (
+        rows.join(exceptions.where("kept"), "doc_id", "left_semi")
+        .groupBy("doc_id", "document.text")
+        .agg(F.min_by("document", F.md5(F.to_json("document"))).alias("document"))
+    )
+    return single.union(reloaded.select("document.*"))
 
 
 def _shingle(texts: DataFrame, width: int, keep: int | None = None) -> DataFrame:

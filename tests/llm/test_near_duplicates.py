@@ -66,12 +66,12 @@ def test_large_groups_and_boilerplate_take_linear_work(spark, monkeypatch):
     assert sum(tried) < 5_000
 
 
-def test_odd_rows_stay_unless_they_copy_a_lower_id(spark):
+def test_odd_rows_stay_once_unless_they_copy_a_lower_id(spark):
     rows = odd_rows()
     long_text = max((row[1] or "" for row in rows), key=len)
     docs = document_rows(spark, [*rows, (99, f"{long_text} and more", None, None, None)])
     kept = without_near_duplicates(with_clashing_columns(docs))
-    assert_same_rows(kept, with_clashing_columns(document_rows(spark, rows)))
+    assert_same_rows(kept, with_clashing_columns(document_rows(spark, set(rows))))
 
 
 def test_no_documents_give_no_rows(spark):

@@ -34,9 +34,8 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert ids("toxicity") == {row[0] for row in rows} - set(range(100, 400, 5))
     assert ids("near_duplicates") == ids("repeated_passages") == ids("toxicity") - {401, 402}
     cut = set(after["repeated_passages"]) - set(after["near_duplicates"])
-    assert {row[:2] for row in cut} == {
-        (21, ""), (403, f"{prose(403, 90)}<"), (404, f">{prose(404, 90)}")
-    }
+    assert {row[:2] for row in cut} == {(403, f"{prose(403, 90)}<"), (404, f">{prose(404, 90)}")}
+    assert [row.text for row in after["repeated_passages"] if row.doc_id == 21] == [prose(21, 80)]
     assert set(after["mixing"]) < set(after["repeated_passages"])
     assert len(after["mixing"]) > len(set(after["mixing"]))
     assert sum(piece.start == 0 for piece in after["packing"]) == len(after["mixing"])
