@@ -8,14 +8,13 @@ from stockturn.analytics import loads, reconciliation
 from stockturn.operators import constraints, orders
 from stockturn.plans import maintenance, takeover
 from stockturn.queries.working import stored_warehouse
-from stockturn.schemas import BUSINESS_KEYS, PRIMARY_KEYS, UNIQUE_KEYS
+from stockturn.schemas import BUSINESS_KEYS, UNIQUE_KEYS
 from stockturn.sources.tables import read_tables
 
 
 def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Find repeated values of the primary, unique and business keys."""
-    keys = (*PRIMARY_KEYS.items(), *UNIQUE_KEYS, *BUSINESS_KEYS)
-    return constraints.check_unique(read_tables(spark, folder), keys)
+    return constraints.check_all_unique(read_tables(spark, folder), UNIQUE_KEYS + BUSINESS_KEYS)
 
 
 def orphan_reference_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,12 @@ import re
 
 import pytest
 
+from stockturn.operators.constraints import check_all_unique, count_bad_ids
 from stockturn.operators.feed import feed_records, parse_feed
 from stockturn.queries import audits, estimates, insights, reports
-from stockturn.sources.tables import read_tables
-from tests.support import LIKE_A_CLUSTER, final_plan, settings
+from stockturn.schemas import UNIQUE_KEYS
+from stockturn.sources.tables import Tables, read_tables
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, final_plan, rows_moved, settings, table
 
 
 @pytest.fixture(autouse=True)
@@ -45,11 +47,26 @@ def test_one_customers_lookup_reaches_the_scan(spark, datasets):
     assert "EqualTo(customer_id," in plan
 
 
-def test_eleven_keys_are_audited_in_one_shuffle(spark, datasets):
+def test_all_keys_but_the_primary_ones_are_audited_in_one_shuffle(spark, datasets):
     plan = final_plan(audits.duplicate_key_audit(spark, datasets["sf0.001"]))
     assert plan.count("Exchange") == 1 and "partial_count" in plan
 
 
+def test_sound_primary_keys_are_shuffled_in_blocks_and_repeated_ones_are_named(spark):
+    repeated = [-(2**63), -1, 63, 2**63 - 1]
+    ids = [*repeated, *repeated, -65, -64, 0, 64, 127, None, None]
+    given = {
+        "purchases": table(spark, "purchases", [{"purchase_id": n} for n in ids]),
+        "order_items": spark.range(100_000).toDF("item_id"),
+    }
+    tables = Tables(lambda name: given[name] if name in given else table(spark, name, []))
+    with rows_moved(spark) as moved:
+        found = check_all_unique(tables, UNIQUE_KEYS).collect()
+    assert_same_rows(found, [("purchases", "purchase_id", str(n), 2, n) for n in repeated])
+    assert 0 < moved["shuffled"] < 2_000
+    assert_same_rows(count_bad_ids(tables), [("purchases", len(repeated) + 2)])
+
+
 def test_a_feed_line_is_split_once_however_many_fields_a_filter_reads(spark, datasets):
     records = feed_records(parse_feed(read_tables(spark, datasets["sf0.001"]).feed_lines))
     plan = final_plan(records.where("quantity > 1 AND sku IS NOT NULL").select("price"))
