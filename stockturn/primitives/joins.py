@@ -31,7 +31,7 @@ def lookup(
     The strategy is left to Spark, which broadcasts `table` only when its size allows and otherwise
     splits oversized partitions of `rows`. Spark splits only where both sides come straight out of
     a shuffle, though, and a `table` that was just grouped by the key needs none. Passing its key
-    through an expression restores that shuffle, which is small.
+    through an expression restores that shuffle, at the cost of moving `table` once more.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not nulls_match:
