@@ -34,7 +34,7 @@ def tune_for_text(spark: SparkSession) -> SparkSession:
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open `documents`, `labels` or `pages` in a dataset folder."""
+    """Open `documents`, `labels`, `pages` or `embeddings` in a dataset folder."""
     return tune_for_text(spark).read.parquet(table_path(folder, name))
 
 
