@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, as functions of `(spark, folder)`.
 
-The folder holds `documents.parquet` and `labels.parquet`. Models learn from some folds of the
-documents only, and results mark the others as `held_out`, so that accuracy can be read off them.
+The folder holds `documents.parquet`, `labels.parquet` and `embeddings.parquet`. Models of texts
+learn from some folds of the documents only, and results mark the others as `held_out`, so that
+accuracy can be read off them.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockturn.llm.byte_pairs import decode_ids, encode_texts, read_tokenizer
+from stockturn.llm.collocations import mine_collocations
 from stockturn.llm.corpus import fold, read_corpus, text_bytes
 from stockturn.llm.language_model import score_texts, train_language_model
 from stockturn.llm.mixing import Source, plan_mix
@@ -21,7 +24,11 @@ from stockturn.llm.quality_rules import judge_by_rules
 from stockturn.llm.repeats import remove_repeats
 from stockturn.llm.site_quality import score_quality
 from stockturn.llm.toxicity import score_toxicity, train_toxicity
+from stockturn.llm.vector_codes import encode_vectors, train_codebooks
+from stockturn.primitives.joins import lookup
+from stockturn.sources.scratch import materialize
 
+BYTE_PAIR_FILE = "byte_bpe_50k.json"
 # This tokenizer drops white space, so it can encode word by word.
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -90,6 +97,41 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code of eight bytes, with what it and its whole label lose by that."""
+    embeddings = read_corpus(spark, folder, "embeddings")
+    books = train_codebooks(embeddings)
+    coded = materialize(
+        encode_vectors(embeddings, books).select("row.vec_id", "row.label", "code", "error")
+    )
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return lookup(coded, by_label, "label", nulls_match=True).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.digest()).alias("codebooks_sha256"),
+    )
+
+
+def token_round_trips(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Each document's number of byte-pair tokens, and digests of their ids and their text."""
+    model = read_tokenizer(_tokenizer_path(BYTE_PAIR_FILE, tokenizer_folder))
+    return encode_texts(read_corpus(spark, folder, "documents"), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decode_ids("ids", model), 256).alias("decoded_sha256"),
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best."""
+    return mine_collocations(read_corpus(spark, folder, "documents"))
+
+
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The four fifths of the labels that classifiers may learn from."""
     return read_corpus(spark, folder, "labels").where(~_held_out())
@@ -105,12 +147,16 @@ def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None) -> Da
 
     The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
     """
-    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer = _tokenizer_path(TOKENIZER_FILE, tokenizer_folder)
     pieces = list_pieces(pack_documents(docs, tokenizer, END_OF_DOCUMENT, by_word=True))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
+def _tokenizer_path(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _held_out() -> Column:
     return (fold(5) == 0).alias("held_out")

@@ -61,3 +61,43 @@ WITH RECURSIVE split AS (
 SELECT doc_id, n_shingles, min(target) AS component_id, doc_id = min(target) AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), split AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+), counts AS MATERIALIZED (
+    SELECT lang, phrase, count(*) AS f
+    FROM (
+        SELECT lang, unnest([
+            array_to_string(words[place:place + size - 1], ' ')
+            FOR place IN range(1, len(words) - size + 2)
+        ]) AS phrase
+        FROM split, range(1, 4) sizes(size)
+    ) GROUP BY ALL
+), cuts AS MATERIALIZED (
+    SELECT lang, phrase, f AS a, k, array_to_string(words[:k], ' ') AS head,
+        array_to_string(words[k + 1:], ' ') AS rest
+    FROM (SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE f >= 10), range(1, 3) ks(k)
+    WHERE k < len(words)
+), weakest AS (
+    SELECT DISTINCT ON (c.lang, c.phrase) c.lang, c.phrase, a, h.f AS l, t.f AS r,
+        (1000000::HUGEINT * a * a // (h.f::HUGEINT * t.f))::BIGINT AS score
+    FROM cuts c JOIN counts h ON h.lang = c.lang AND h.phrase = head
+    JOIN counts t ON t.lang = c.lang AND t.phrase = rest
+    ORDER BY score, k
+), contained AS (
+    SELECT lang, phrase, max(a) AS longer
+    FROM (SELECT lang, unnest([head, rest]) AS phrase, a FROM cuts) GROUP BY ALL
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest LEFT JOIN contained USING (lang, phrase)
+JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang) USING (lang)
+WHERE 100 * coalesce(longer, 0) < 50 * a
+QUALIFY rank <= 2000
+"""
