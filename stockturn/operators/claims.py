@@ -21,6 +21,11 @@ Parallel on Average" (SPAA 2012).
 Passes are a poor way to finish the last few orders, or to work through long chains of orders that
 each wait for the one before. Those are *walked*: decided in sequence. Groups of orders that share
 no SKU are walked side by side, and a group of more than `walk_claims` claims in steps of that size.
+
+A chain at the head of the queue can hold up millions of orders that are easy once it is decided.
+So between walks, passes are tried again on the next few steps alone. Each time they settle most of
+those, they are given several times as many; each time they do not, twice as many walks come first.
+An easy tail thus takes a logarithmic number of tries, and an endless chain wastes as few.
 """
 
 from __future__ import annotations
@@ -35,9 +40,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockturn.primitives.components import connected_components, links_to_lowest
-from stockturn.primitives.joins import having, lookup, stack, without
+from stockturn.primitives.joins import lookup, stack, without
 from stockturn.primitives.windows import BLOCK_ROWS, sums_before
-from stockturn.sources.scratch import materialize, materialize_measuring
+from stockturn.sources.scratch import (
+    materialize,
+    materialize_measuring,
+    scratch_path,
+    scratch_scope,
+)
 
 # Walking this many claims takes one task about a second, less than starting another pass.
 WALK_CLAIMS = 200_000
@@ -45,6 +55,10 @@ WALK_CLAIMS = 200_000
 # Passes that settle less than this share of the claims would rewrite the rest too many times.
 LEAST_PROGRESS = 0.05
 
+# Trying passes again, or finding groups, costs about as much as walking this many steps.
+FIRST_SPAN = 8
+SPAN_GROWTH = 4
+
 
 def pending_turns(
     claims: DataFrame, walk_claims: int = WALK_CLAIMS, block_rows: int = BLOCK_ROWS
@@ -60,10 +74,18 @@ def pending_turns(
 
     The last two affect only how the work is spread, never the result.
     """
+    return _decide(claims, walk_claims, block_rows)[0]
+
+
+def _decide(claims: DataFrame, walk_claims: int, block_rows: int) -> tuple[DataFrame, bool]:
+    """The pending turns, and whether passes settled at least half of the claims."""
     claims = claims.selectExpr("*", "false AS decisive", "bigint(NULL) AS small_need")
-    pending, undecided = [], float("inf")
+    pending, given, undecided = [], 0, float("inf")
     while True:
-        claims, sizes = materialize_measuring(claims, largest_sku=F.max("claim_count"))
+        claims, sizes = materialize_measuring(
+            claims, all=F.count("*"), largest_sku=F.max("claim_count")
+        )
+        given = given or sizes["all"]
         hopeless = claims.where("need > stock").select("turn").distinct()
         pending.append(hopeless)
         if sizes["largest_sku"] is None:
@@ -85,13 +107,14 @@ def pending_turns(
 
         before, undecided = undecided, counts["all"] - counts["too_far_back"]
         if walk_claims and before - undecided < max(walk_claims, LEAST_PROGRESS * undecided):
-            pending.append(_walk_groups(having(claims, unsafe, "turn"), walk_claims, block_rows))
-            break
+            stepped, steps = _cut_into_steps(claims, counts["all"], walk_claims, block_rows)
+            pending.append(_work_through(stepped, steps, walk_claims, block_rows))
+            return stack(pending), 2 * counts["all"] <= given
 
         turned_down = claims.where("too_far_back").select("turn")
         pending.append(turned_down.distinct())
         claims = _carry_over(claims, unsafe, turned_down)
-    return stack(pending)
+    return stack(pending), True
 
 
 def _bound(claims: DataFrame, largest_sku: int, block_rows: int) -> DataFrame:
@@ -107,6 +130,7 @@ def _bound(claims: DataFrame, largest_sku: int, block_rows: int) -> DataFrame:
         "stock",
         "need",
         "debit",
+        "claim_count",
         "coalesce(stock - at_most - need, 0) AS room",
         "need >= small_need AND stock - at_least < need AS too_far_back",
     )
@@ -144,39 +168,75 @@ def _carry_over(claims: DataFrame, unsafe: DataFrame, turned_down: DataFrame) ->
     return lookup(waiting, contested.drop("contested"), "sku")
 
 
-def _walk_groups(claims: DataFrame, walk_claims: int, block_rows: int) -> DataFrame:
-    """Walk any number of claims, and return the turns that stay pending.
+def _cut_into_steps(
+    claims: DataFrame, count: int, walk_claims: int, block_rows: int
+) -> tuple[DataFrame, int]:
+    """Write claims sorted by `step`, and count the steps. Step n is each group's n-th stretch.
 
-    The claims are cut into steps and written once, sorted by step. Step n reads the n-th stretch of
-    every group, and hands on only the units freed of the SKUs that later steps claim.
+    Every claim also learns the `last_step` in which its SKU is claimed.
     """
-    claims = materialize(claims.select("turn", "sku", "debit", "room"))
-    groups = connected_components(links_to_lowest(claims, ["sku"], "turn")).toDF("turn", "group")
-    orders = materialize(
-        lookup(claims.groupBy("turn").count(), groups, "turn", "left").selectExpr(
-            "turn", "count", "coalesce(group, turn) AS group"
-        )
-    )
-    placed = sums_before(orders, {"ahead": F.col("count")}, ["group"], "turn", True, block_rows)
+    orders = claims.groupBy("turn").count()
+    if count > FIRST_SPAN * walk_claims:
+        groups = connected_components(links_to_lowest(claims, ["sku"], "turn"))
+        grouped = lookup(orders, groups.toDF("turn", "group"), "turn", "left")
+        orders = grouped.withColumn("group", F.coalesce("group", "turn"))
+    else:
+        orders = orders.withColumn("group", F.lit(0))
+    sizes = {"ahead": F.col("count")}
+    placed = sums_before(materialize(orders), sizes, ["group"], "turn", True, block_rows)
     stepped = placed.selectExpr("turn", "group", f"ahead DIV {walk_claims} AS step")
     claims = materialize(lookup(claims, stepped, "turn"))
     last_steps = claims.groupBy("sku").agg(F.max("step").alias("last_step"))
     claims, last = materialize_measuring(
         lookup(claims, last_steps, "sku").orderBy("step", "turn"), step=F.max("step")
     )
+    return claims, last["step"] + 1
+
+
+def _work_through(claims: DataFrame, steps: int, walk_claims: int, block_rows: int) -> DataFrame:
+    """Decide all steps in sequence, by walks or by passes, and return the turns that stay pending.
 
-    pending, freed = [], claims.selectExpr("sku", "last_step", "debit AS freed").limit(0)
-    for step in range(last["step"] + 1):
-        stretch = claims.where(F.col("step") == step)
-        relieved = stretch.join(freed.drop("last_step"), "sku", "left")
-        relieved = relieved.withColumn("room", F.expr("room + coalesce(freed, 0)"))
-        pending.append(materialize(_walk(relieved)))
-        released = stretch.join(pending[-1], "turn").select("sku", "last_step", "debit")
-        still_wanted = freed.union(released).where(F.col("last_step") > step)
-        freed = materialize(
-            still_wanted.groupBy("sku", "last_step").agg(F.sum("freed").alias("freed"))
+    Nothing is handed on but the units `taken` and `freed` of the SKUs that later steps claim. The
+    results gather in one folder, so the plan does not grow with the number of steps.
+    """
+    spark = claims.sparkSession
+    results, reader = scratch_path(spark, "pending"), spark.read.schema("turn bigint")
+    moved = claims.selectExpr("sku", "last_step", "debit AS taken", "debit AS freed").limit(0)
+    step, span, patience, next_try = 0, FIRST_SPAN, 1, 1
+    while step < steps:
+        by_passes = step >= next_try and steps - step >= FIRST_SPAN
+        end = step + (span if by_passes else 1)
+        stretch = claims.where(f"step >= {step} AND step < {end}")
+        current = stretch.join(moved.drop("last_step"), "sku", "left").selectExpr(
+            "* EXCEPT (stock, room, taken, freed)",
+            "stock - coalesce(taken, 0) AS stock",
+            "room + coalesce(freed, 0) AS room",
         )
-    return stack(pending)
+        with scratch_scope():
+            if by_passes:
+                pending, paid_off = _decide(current, walk_claims, block_rows)
+                span, patience = (span * SPAN_GROWTH, 1) if paid_off else (FIRST_SPAN, 2 * patience)
+                next_try = end if paid_off else end + patience
+            else:
+                pending = _walk(current)
+            pending.write.parquet(f"{results}/{step}")
+        if end < steps:
+            moved = materialize(_hand_on(moved, stretch, reader.parquet(f"{results}/{step}"), end))
+        step = end
+    return reader.parquet(results, recursiveFileLookup=True)
+
+
+def _hand_on(moved: DataFrame, stretch: DataFrame, pending: DataFrame, step: int) -> DataFrame:
+    """Add a decided stretch to the units moved, for the SKUs that are claimed from `step` on."""
+    decided = stretch.join(pending.withColumn("pending", F.lit(True)), "turn", "left").selectExpr(
+        "sku", "last_step", "IF(pending, 0, debit)", "IF(pending, debit, 0)"
+    )
+    return (
+        moved.union(decided)
+        .where(f"last_step >= {step}")
+        .groupBy("sku", "last_step")
+        .agg(F.expr("sum(taken) AS taken"), F.expr("sum(freed) AS freed"))
+    )
 
 
 def _walk(claims: DataFrame) -> DataFrame:

@@ -162,6 +162,37 @@ def test_units_freed_in_one_step_reach_all_later_steps(spark, monkeypatch, check
     assert statuses == serve(baskets, stock, check)
 
 
+def slow_head_and_easy_tail(head, tail):
+    """A chain whose every order also wants the best seller, and then a long queue for that alone.
+
+    No order of the queue is sure to be served, or not to be, until the chain is decided.
+    """
+    baskets, stock = chains(count=1, length=head)
+    baskets = [[*basket, ("hot", tail), ("hot", tail + 1)] for basket in baskets]
+    return baskets + [[("hot", 1)]] * tail, stock | {"hot": (2 * tail + 1) * head // 2 + tail - 30}
+
+
+@pytest.mark.parametrize("check", ["sku", "line"])
+def test_passes_take_over_again_once_a_slow_head_has_been_walked(spark, monkeypatch, check):
+    walked, walk = [], claims._walk
+    monkeypatch.setattr(claims, "_walk", lambda stretch: walked.append(1) or walk(stretch))
+    tries, passes = [], claims._decide
+    monkeypatch.setattr(claims, "_decide", lambda *given: tries.append(1) or passes(*given))
+    baskets, stock = slow_head_and_easy_tail(head=30, tail=4_000)
+
+    statuses = decide(spark, baskets, stock.items(), check=check, walk_claims=100)
+
+    assert statuses == serve(baskets, stock, check)
+    assert 1 <= len(walked) <= 3 and len(tries) == 3, "walking all of it would take 41 steps"
+
+
+def test_a_chain_behind_an_easy_stretch_is_walked_in_its_turn(spark):
+    baskets, stock = slow_head_and_easy_tail(head=12, tail=400)
+    later = [[(f"L{n}", 1), (f"L{n + 1}", 1), ("hot", 1)] for n in range(30)]
+    baskets[200:200], stock = later, stock | {f"L{n}": 1 for n in range(31)}
+    assert decide(spark, baskets, stock.items(), walk_claims=45) == serve(baskets, stock)
+
+
 def test_an_order_larger_than_a_walk_is_still_decided(spark):
     everything = [(f"S{n}", 1) for n in range(30)]
     baskets = [[*everything, (f"T{n}", 1), (f"T{n + 1}", 1)] for n in range(6)]
