@@ -7,17 +7,21 @@ queue, so the result is always feasible and no order worth anything could still
 
 A small order with a good ratio can crowd out a far larger one. Each group of competing orders
 therefore keeps the better of that queue and the plain largest-first queue.
+
+Any prices also give a ceiling that no choice of orders can beat, the Lagrangian bound: the stock at
+those prices, plus what each order is worth beyond its stock cost. Good prices make it low.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockturn.analytics.shortages import contention_groups
-from stockturn.functions.money import as_wide_money, total
+from stockturn.functions.money import as_wide_money, total, total_or_zero
 from stockturn.functions.status import IS_PROCESSED, label_status
 from stockturn.operators.allocation import allocate_orders, scarce_skus
 from stockturn.operators.orders import priority_by_value, product_needs
@@ -30,23 +34,38 @@ from stockturn.sources.scratch import materialize, materialize_measuring
 # Bids are pooled into price levels this far apart, so a SKU has at most a few thousand of them.
 PRICE_STEP = 1.02
 
-# All prices move at once, and would oscillate if each went all the way to its clearing level. Each
-# step goes this much less far than the one before, so the prices always settle.
-DAMPING = 0.7
+# All prices move at once, and would oscillate if each went all the way to its clearing level. They
+# go this share of it, which is halved whenever a step brings less than `LEAST_GAIN` of its promise.
+FIRST_SHARE = 0.7
+LEAST_GAIN = 0.1
 
 # Prices are decimal so that their sums, and with them the queue, do not depend on partitioning.
 _PRICE = "decimal(28,6)"
 
 
+class _Market(NamedTuple):
+    """Each SKU's `price` and `clearing` price, and the `bound` that the former give.
+
+    `gap` is how far the bound would fall if one SKU alone cleared, summed over all SKUs.
+    """
+
+    skus: DataFrame
+    bound: Decimal
+    gap: Decimal
+    widest_order: int
+
+
 def allocate_for_most_value(
-    lines: DataFrame, stock: DataFrame, tolerance: float = 0.02
+    lines: DataFrame, stock: DataFrame, tolerance: float = 0.005
 ) -> DataFrame:
     """One row per order of `lines`: its `value`, its `stock_cost` and the `status` chosen for it.
 
     `stock_cost` is what the order's scarce units are worth to other orders. It is null for an
     order that was never a candidate, because it does not fit even alone or has a negative value.
-    Prices are refined until a step moves the worth of the scarce stock by no more than the share
-    `tolerance`. `lines` is read more than once.
+    `value_bound`, the same in every row, is a total that no choice of orders can exceed.
+
+    Prices are refined until clearing the SKUs one by one could lower that bound by no more than the
+    share `tolerance`, or price levels are too coarse to lower it. `lines` is read more than once.
     """
     orders = materialize(
         lookup_stock(product_needs(lines), stock)
@@ -56,19 +75,22 @@ def allocate_for_most_value(
     candidates = orders.where("fits AND coalesce(value, 0) >= 0").drop("fits")
     lines = materialize(lines.join(candidates, "source_order_id"))
 
-    def by_return() -> DataFrame:
-        costs = _stock_costs(lines, stock, tolerance)
-        costed = candidates.join(costs, "source_order_id", "left").fillna({"stock_cost": 0})
+    def by_return() -> tuple[DataFrame, Decimal]:
+        costs, bound = _stock_costs(lines, stock, tolerance)
+        costed = candidates.join(costs, "source_order_id", "left")
+        unopposed = costed.where("stock_cost IS NULL").agg(total_or_zero("value")).first()[0]
+        costed = costed.fillna({"stock_cost": 0})
         ratio = F.expr("try_divide(double(coalesce(value, 0)), double(stock_cost))")
         sequence = [ratio.desc_nulls_first(), F.desc_nulls_last("value"), "source_order_id"]
         decisions = allocate_orders(number_rows(costed, "turn", sequence), lines, stock)
-        return decisions.selectExpr(*costed.columns, f"{IS_PROCESSED} AS by_return")
+        served = decisions.selectExpr(*costed.columns, f"{IS_PROCESSED} AS by_return")
+        return served, bound + unopposed
 
     def by_size() -> DataFrame:
         decisions = allocate_orders(priority_by_value(candidates), lines, stock)
         return decisions.selectExpr("source_order_id", f"{IS_PROCESSED} AS by_size")
 
-    first, second, groups = run_together(
+    (first, value_bound), second, groups = run_together(
         lines.sparkSession,
         by_return,
         lambda: materialize(by_size()),
@@ -86,11 +108,12 @@ def allocate_for_most_value(
         "value",
         as_wide_money("stock_cost").alias("stock_cost"),
         label_status(F.col("served")).alias("status"),
+        as_wide_money(f"ceil({value_bound:f}, 2)").alias("value_bound"),
     )
 
 
-def _stock_costs(lines: DataFrame, stock: DataFrame, tolerance: float) -> DataFrame:
-    """What each order's scarce units cost at the shadow prices.
+def _stock_costs(lines: DataFrame, stock: DataFrame, tolerance: float) -> tuple[DataFrame, Decimal]:
+    """What each order's scarce units cost at the shadow prices, and the bound for those orders.
 
     At first an order bids its value evenly over its scarce units. After that it bids for each SKU
     all the value that is left when its other SKUs are paid for.
@@ -103,39 +126,67 @@ def _stock_costs(lines: DataFrame, stock: DataFrame, tolerance: float) -> DataFr
     )
 
     def costs(prices: DataFrame) -> DataFrame:
-        priced = claims.join(prices, "sku").groupBy("source_order_id")
-        return priced.agg(F.expr("sum(units * price) AS stock_cost"))
+        return (
+            claims.join(prices.select("sku", "price"), "sku")
+            .groupBy("source_order_id")
+            .agg(
+                F.expr("sum(units * price) AS stock_cost"),
+                F.expr("sum(units) AS order_units"),
+                F.expr("count(*) AS order_skus"),
+            )
+        )
 
-    sizes = claims.groupBy("source_order_id").agg(F.expr("sum(units) AS order_units"))
-    bids = lookup(claims, sizes, "source_order_id").selectExpr(
-        "*", "double(value) / order_units AS bid", f"CAST(NULL AS {_PRICE}) AS price"
-    )
-    prices = materialize(_next_prices(bids, 1).select("sku", "price"))
-    for step in count(1):
+    def market(prices: DataFrame, spread_over: str = "units") -> _Market:
         bids = lookup(claims.join(prices, "sku"), costs(prices), "source_order_id").selectExpr(
-            "*", "double(value - stock_cost) / units + price AS bid"
+            "*", f"double(value - stock_cost) / {spread_over} + price AS bid"
         )
-        moves, worth = materialize_measuring(
-            _next_prices(bids, DAMPING**step),
-            moved=F.expr("sum(stock * abs(price - before))"),
-            total=F.expr("sum(stock * greatest(price, before))"),
+        skus, sums = materialize_measuring(
+            _clear(bids),
+            bound=F.expr("coalesce(sum(stock * price + surplus_share), 0)"),
+            gap=F.expr("coalesce(sum(stock * price + surplus - best_use), 0)"),
+            widest_order=F.expr("coalesce(max(order_skus), 1)"),
         )
-        prices = moves.select("sku", "price")
-        if not worth["moved"] or worth["moved"] / worth["total"] <= tolerance:
-            break
-    return costs(prices)
+        return _Market(skus, **sums)
+
+    def moved(start: _Market, share: float) -> DataFrame:
+        price = f"CAST(price + {share}D * (clearing - price) AS {_PRICE}) AS price"
+        return start.skus.selectExpr("sku", price)
+
+    free = claims.selectExpr("sku", f"CAST(0 AS {_PRICE}) AS price").distinct()
+    best, share = market(moved(market(free, "order_units"), 1)), FIRST_SHARE
+    # The bound is convex, so a share of one over the most SKUs in an order would always lower it.
+    while best.gap > tolerance * float(best.bound) and 2 * share * best.widest_order >= 1:
+        tried = market(moved(best, share))
+        if best.bound - tried.bound < LEAST_GAIN * share * float(best.gap):
+            share /= 2
+        best = tried if tried.bound < best.bound else best
+    return costs(best.skus).select("source_order_id", "stock_cost"), best.bound
+
 
+def _clear(bids: DataFrame) -> DataFrame:
+    """Per SKU, the highest bid that its stock cannot meet, and the `best_use` of that stock.
 
-def _next_prices(bids: DataFrame, share: float) -> DataFrame:
-    """Move each SKU's `price` a `share` of the way to the highest bid its stock cannot meet."""
+    `surplus` is what its orders are worth beyond their costs. In `surplus_share`, an order's
+    surplus is split between its SKUs.
+    """
     from_the_top = Window.partitionBy("sku").orderBy(F.desc_nulls_last("level"))
-    clearing = f"coalesce(pow({PRICE_STEP}, max(level) FILTER (WHERE wanted > stock) + 0.5), 0)"
-    moved = f"coalesce(price + {share}D * ({clearing} - price), {clearing})"
+    surplus, met = "greatest(value - stock_cost, 0)", "least(greatest(stock - ahead, 0), units)"
     return (
         bids.groupBy("sku", "stock", "price", F.expr(f"floor(log({PRICE_STEP}, bid)) AS level"))
-        .agg(F.expr("sum(units) AS units"))
-        .withColumn("wanted", F.sum("units").over(from_the_top))
+        .agg(
+            F.expr("sum(units) AS units"),
+            F.expr(f"double(sum(CAST(units * greatest(bid, 0) AS {_PRICE}))) / sum(units) AS bid"),
+            F.expr(f"sum({surplus}) AS surplus"),
+            F.expr(f"sum({surplus} / order_skus) AS surplus_share"),
+            F.expr("max(order_skus) AS order_skus"),
+        )
+        .withColumn("ahead", F.sum("units").over(from_the_top) - F.col("units"))
         .groupBy("sku", "stock", "price")
-        .agg(F.expr(f"CAST({moved} AS {_PRICE}) AS next_price"))
-        .selectExpr("sku", "stock", "price AS before", "next_price AS price")
+        .agg(
+            F.expr("coalesce(max(bid) FILTER (WHERE ahead + units > stock), 0) AS clearing"),
+            F.expr(f"sum(CAST({met} * bid AS {_PRICE})) AS best_use"),
+            F.expr("sum(surplus) AS surplus"),
+            F.expr("sum(surplus_share) AS surplus_share"),
+            F.expr("max(order_skus) AS order_skus"),
+        )
     )
