@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from stockturn.functions.money import as_money
 from stockturn.functions.status import IS_PENDING, IS_PROCESSED
 from stockturn.operators.allocation import Allocation
-from stockturn.primitives.joins import lookup, narrow
+from stockturn.primitives.joins import lookup
+from stockturn.primitives.narrowing import narrow
 from stockturn.primitives.numbering import continue_ids, nulls_last, number_rows
 from stockturn.primitives.repeating import number_copies
 
@@ -54,7 +55,7 @@ def join_purchase_dates(rows: DataFrame, staging: DataFrame, fanout: bool = Fals
     A row takes its order's earliest date. With `fanout` it comes once for each of its order's
     dates instead, with the number of staged rows of that date as `copies`.
     """
-    staging = narrow(staging, rows, "source_order_id", by_range=True)
+    staging = narrow(staging, rows, "source_order_id")
     if fanout:
         dates = staging.groupBy("source_order_id", "purchase_date")
         return rows.join(dates.agg(F.count("*").alias("copies")), "source_order_id")

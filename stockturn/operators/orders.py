@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from stockturn.functions.money import total
 from stockturn.functions.status import IS_PROCESSED
 from stockturn.policy import DEFAULT, Policy
-from stockturn.primitives.joins import having, narrow, without
+from stockturn.primitives.joins import having, without
+from stockturn.primitives.narrowing import narrow
 from stockturn.primitives.numbering import nulls_last, number_rows
 from stockturn.sources.scratch import materialize
 from stockturn.sources.tables import Tables
@@ -69,7 +70,7 @@ def open_lines(tables: Tables, distinct: bool = True) -> DataFrame:
     """The lines of the orders that are undecided or pending."""
     waiting = unprocessed(tables.order_headers)
     served = narrow(tables.order_headers.where(IS_PROCESSED), waiting, "source_order_id")
-    items = narrow(tables.order_items, waiting, "order_id", by_range=True)
+    items = narrow(tables.order_items, waiting, "order_id")
     headers = without(waiting, served, "source_order_id")
     return order_lines(items, headers, tables.products, distinct)
 
@@ -87,9 +88,7 @@ def left_out_items(tables: Tables, items: DataFrame | None = None) -> DataFrame:
     All stored items are looked at, unless `items` gives some of them.
     """
     items = tables.order_items if items is None else items
-    headers = narrow(tables.order_headers, items, "order_id").selectExpr(
-        "order_id", "source_order_id", "true AS has_header"
-    )
+    headers = tables.order_headers.selectExpr("order_id", "source_order_id", "true AS has_header")
     products = tables.products.selectExpr("product_id", "true AS has_product")
     reason = """
         CASE WHEN has_header IS NULL THEN 'unknown_header'

@@ -20,7 +20,8 @@ HEADER_CHILDREN = tuple(key.table for key in FOREIGN_KEYS if key.parent == "orde
 def compact_staging(warehouse: Warehouse) -> DataFrame:
     """Rewrite staging without the copies that reloads left, and return it with their counts."""
     with warehouse.publish() as draft:
-        return draft.rewrite("staging", repairs.distinct_records(draft.table("staging")))
+        records = repairs.distinct_records(draft.table("staging")).hint("rebalance", "batch_id")
+        return draft.rewrite("staging", records.sortWithinPartitions("batch_id", "source_order_id"))
 
 
 def refresh_customers(warehouse: Warehouse) -> DataFrame:

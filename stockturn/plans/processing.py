@@ -1,8 +1,9 @@
-"""The restock and process steps: deliveries into stock, and stock out to the open orders."""
+"""The process step: stock goes out to the open orders, and the ledgers record it."""
 
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,37 +13,32 @@ from stockturn.operators import ledgers
 from stockturn.operators.allocation import allocate
 from stockturn.operators.orders import OrderBook, left_out_items, order_book
 from stockturn.operators.report import order_line_report
-from stockturn.operators.stock import debit_stock, restock
+from stockturn.operators.stock import debit_stock
+from stockturn.plans import history
 from stockturn.policy import DEFAULT, Policy
-from stockturn.primitives.joins import narrow
+from stockturn.schemas import PRIMARY_KEYS
 from stockturn.session import run_together
 from stockturn.sources.scratch import scratch_scope
+from stockturn.sources.tables import Tables
 from stockturn.sources.warehouse import Draft, Warehouse
 
 
-def write_stock(draft: Draft, moved_stock: DataFrame) -> int:
-    """Store the result of a restock or a debit, and return the number of rows it touched."""
-    return draft.replace("stock", moved_stock, affected=F.isnotnull("moved"))
+class Agenda(NamedTuple):
+    """The order `book` that a run decides, and rows of `staging` that include those orders'."""
 
+    book: OrderBook
+    staging: DataFrame
 
-def book_receipts(draft: Draft, receipts: DataFrame, by: str) -> int:
-    """Add receipts to stock, and return the number of stock rows they touched.
 
-    The table `booked_receipts` records each `batch_id` that has been booked, whichever run did it,
-    and receipts of those batches are passed over. Receipts without a batch always count.
-    """
+def gather_agenda(draft: Draft, policy: Policy) -> Agenda:
+    """Read what a run needs of the stored orders. This does not depend on stock."""
+    tables = draft.tables if policy.reprocess else history.open_order_tables(draft)
+    return Agenda(order_book(tables, policy), tables.staging)
 
-    def add_to_stock() -> int:
-        return write_stock(draft, restock(draft.table("stock"), receipts, by))
 
-    if "batch_id" not in receipts.columns:
-        return add_to_stock()
-    draft.create("booked_receipts", {"batch_id": "bigint", "receipts": "bigint"})
-    receipts = receipts.join(draft.table("booked_receipts"), "batch_id", "left_anti")
-    batches = receipts.groupBy("batch_id").agg(F.count("*").alias("receipts")).dropna()
-    return run_together(
-        draft.spark, add_to_stock, lambda: draft.append("booked_receipts", batches)
-    )[0]
+def write_stock(draft: Draft, moved_stock: DataFrame) -> int:
+    """Store the result of a restock or a debit, and return the number of rows it touched."""
+    return draft.replace("stock", moved_stock, affected=F.isnotnull("moved"))
 
 
 def write_statuses(draft: Draft, decisions: DataFrame, reprocess: bool = False) -> int:
@@ -58,23 +54,24 @@ def write_statuses(draft: Draft, decisions: DataFrame, reprocess: bool = False)
     return draft.settle(name, headers, final=F.expr(IS_PROCESSED), affected=decided)
 
 
-def process(draft: Draft, book: OrderBook, run_date: date | None, policy: Policy) -> dict[str, int]:
-    """Decide a draft's order book, write stock and statuses, and then append to both ledgers.
+def process(draft: Draft, agenda: Agenda, run_date: date | None, policy: Policy) -> dict[str, int]:
+    """Decide a draft's agenda, write stock and statuses, and then append to both ledgers.
 
     Returns the rows affected in each of the four tables.
     """
     tables = draft.tables
-    allocation = allocate(tables, policy, book).stored()
+    allocation = allocate(tables, policy, agenda.book).stored()
     lines, decisions = allocation.lines, allocation.decisions
     stock, headers, new_purchases = run_together(
         draft.spark,
         lambda: write_stock(draft, debit_stock(tables.stock, lines, decisions)),
         lambda: write_statuses(draft, decisions, policy.reprocess),
         lambda: ledgers.purchase_entries(
-            allocation, tables.staging, draft.newest("purchases"), policy.fanout
+            allocation, agenda.staging, history.newest(draft, "purchases"), policy.fanout
         ),
     )
-    new_fulfilments = ledgers.fulfilment_entries(decisions, draft.newest("fulfilments"), run_date)
+    last_entries = history.newest(draft, "fulfilments")
+    new_fulfilments = ledgers.fulfilment_entries(decisions, last_entries, run_date)
     fulfilments, purchases = run_together(
         draft.spark,
         lambda: draft.append("fulfilments", new_fulfilments),
@@ -95,9 +92,10 @@ def process_orders(
     with scratch_scope(), warehouse.publish() as draft:
         affected, _ = run_together(
             draft.spark,
-            lambda: process(draft, order_book(draft.tables, policy), run_date, policy),
+            lambda: process(draft, gather_agenda(draft, policy), run_date, policy),
             lambda: _list_left_out_items(draft),
         )
+        history.note_key_ranges(draft)
         return affected
 
 
@@ -120,8 +118,12 @@ def _list_left_out_items(draft: Draft) -> None:
     name, stored = "left_out_items", draft.base
     items = stored.table("order_items")
     if name in stored.marks:
-        new = F.col("item_id") > stored.marks[name]
-        items = items.where(new).union(narrow(items.where(~new), stored.table(name), "item_id"))
-    draft.replace(name, left_out_items(stored.tables, items))
-    if (highest := stored.newest("order_items").agg(F.max("item_id")).first()[0]) is not None:
+        seen = stored.marks[name]
+        listed = history.near(stored, "order_items", stored.table(name), "item_id")
+        new = history.from_id(stored, "order_items", seen + 1)
+        items = new.union(listed.where(F.col("item_id") <= seen))
+    named = Tables(lambda table: history.near(stored, table, items, PRIMARY_KEYS[table]))
+    draft.replace(name, left_out_items(named, items))
+    [highest] = history.newest(stored, "order_items").agg(F.max("item_id")).first()
+    if highest is not None:
         draft.marks[name] = highest

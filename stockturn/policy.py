@@ -7,6 +7,7 @@ from dataclasses import dataclass
 PRIORITIES = ("customer", "value", "payment_date")
 CHECKS = ("sku", "line")
 RECEIPT_KEYS = ("sku", "stock_id")
+RECEIPTS_DUE = ("own", "so_far", "all")
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,8 @@ class Policy:
         fanout: Write each purchase once per staged row of its order, not once per line.
         receipts_by: The column by which a receipt finds its stock.
         renormalise: Normalise all of staging in every run, which stores old lines as items again.
+        receipts_due: The receipts that the run of one batch books: only those of its `own` batch,
+            also what is outstanding of the batches `so_far`, or of `all` batches.
     """
 
     priority: str = "customer"
@@ -32,9 +35,15 @@ class Policy:
     fanout: bool = False
     receipts_by: str = "sku"
     renormalise: bool = False
+    receipts_due: str = "own"
 
     def __post_init__(self) -> None:
-        choices = {"priority": PRIORITIES, "check": CHECKS, "receipts_by": RECEIPT_KEYS}
+        choices = {
+            "priority": PRIORITIES,
+            "check": CHECKS,
+            "receipts_by": RECEIPT_KEYS,
+            "receipts_due": RECEIPTS_DUE,
+        }
         for name, allowed in choices.items():
             if getattr(self, name) not in allowed:
                 raise ValueError(f"{name} must be one of {allowed}, not {getattr(self, name)!r}")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from stockturn.operators import ledgers, stock
 from stockturn.operators.allocation import allocate
 from stockturn.operators.orders import open_lines
+from stockturn.plans.dispatching import dispatch
 from stockturn.queries.working import RUN_DATE, TOP_UP_STOCK_IDS, TOP_UP_UNITS, stored_warehouse
+from stockturn.sources.scratch import scratch_path
 from stockturn.sources.tables import read_tables
 
 
@@ -75,6 +77,11 @@ def processed_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return ledgers.processed_purchases(allocate(tables), tables.staging)
 
 
+def dispatch_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a shipment for each order that the next run would serve, and return the shipments."""
+    return dispatch(read_tables(spark, folder), scratch_path(spark, "dispatch"))
+
+
 def pending_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """The dated lines of the orders that the next run would leave waiting."""
     tables = read_tables(spark, folder)

@@ -63,3 +63,26 @@ APPEND_PURCHASES_FANOUT = f"""
     WITH RECURSIVE {DECIDED},
     dates AS (SELECT source_order_id, purchase_date FROM staging)
     {_PURCHASES}"""
+
+_PLACE = "address1, address2, address3, city, state, postal_code, country, ioss_number"
+_LATEST_PLACE = ", ".join(
+    f"{column} DESC NULLS LAST" for column in ("batch_id", "source_item_id", *_PLACE.split(", "))
+)
+
+DISPATCH_MANIFEST = f"""
+    WITH RECURSIVE {DECIDED},
+    served AS (
+        SELECT d.source_order_id, h.customer_id, ship_service, recipient_name, units, value
+        FROM decided d JOIN order_headers h USING (order_id) WHERE d.status = 'Processado'),
+    places AS (
+        SELECT DISTINCT ON (source_order_id) *
+        FROM (SELECT source_order_id, batch_id, source_item_id, {_PLACE},
+                     'staging' AS address_source
+              FROM staging
+              UNION ALL
+              SELECT source_order_id, NULL, NULL, {_PLACE}, 'customer'
+              FROM served JOIN customers USING (customer_id))
+        WHERE address1 IS NOT NULL ORDER BY address_source DESC, {_LATEST_PLACE})
+    SELECT source_order_id, ship_service, recipient_name, {_PLACE}, address_source, units, value,
+           ship_service IS NULL OR recipient_name IS NULL OR address1 IS NULL AS held
+    FROM served LEFT JOIN places USING (source_order_id)"""

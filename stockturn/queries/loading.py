@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockturn.operators import feed, normalise
+from stockturn.operators import feed
 from stockturn.operators.stock import stock_by_sku
 from stockturn.plans import maintenance, normalising
-from stockturn.plans.loading import append_load, append_staging
+from stockturn.plans.loading import append_staging, load_files
 from stockturn.primitives.joins import lookup
 from stockturn.queries.working import empty_warehouse, feed_files, stored_warehouse
 from stockturn.schemas import FEED_COLUMNS
@@ -26,7 +26,7 @@ def load_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Append the feed files' records to staging, quarantine the rest, and return staging."""
     warehouse = stored_warehouse(spark, folder)
     with warehouse.publish() as draft:
-        append_load(draft, feed_source.scan_feed(spark, feed_files(spark, folder)))
+        load_files(draft, feed_files(spark, folder))
     return warehouse.table("staging")
 
 
@@ -71,7 +71,7 @@ def merge_order_headers(spark: SparkSession, folder: str) -> DataFrame:
         _, orders = run_together(
             spark,
             lambda: normalising.load_customers(draft, staged),
-            lambda: normalise.new_orders(staged, draft.table("order_headers")),
+            lambda: normalising.number_orders(draft, staged),
         )
         normalising.load_orders(draft, orders)
     return warehouse.table("order_headers")

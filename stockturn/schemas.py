@@ -139,6 +139,30 @@ QUARANTINE: Schema = {
     "line": "string",
 }
 
+# What each `run`, known by its batch and its `version` of the warehouse, added to stock.
+BOOKED_RECEIPTS: Schema = {
+    "batch_id": "bigint",
+    "stock_id": "bigint",
+    "sku": "string",
+    "booked": "bigint",
+    "run": "bigint",
+    "version": "bigint",
+}
+
+UNBOOKED_RECEIPTS: Schema = {
+    "batch_id": "bigint",
+    "stock_id": "bigint",
+    "sku": "string",
+    "offered": "bigint",
+    "booked": "bigint",
+    "unbooked": "bigint",
+    "reason": "string",
+}
+
+# Every table is partitioned by the write that stored its rows, and these by more columns below it.
+STORED_IN = "stored_in"
+PARTITION_KEYS = {"staging": ("batch_id",)}
+
 LEDGERS = ("fulfilments", "purchases")
 
 PRIMARY_KEYS = {

@@ -76,7 +76,7 @@ def is_small(rows: DataFrame) -> bool:
     """Tell whether Spark's own estimate of some rows is within its limit for broadcasts."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(estimate)) <= limit
+    return int(str(estimate)) <= max(limit, 0)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

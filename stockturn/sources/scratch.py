@@ -7,7 +7,7 @@ join strategies by.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -67,9 +67,14 @@ def scratch_scope() -> Iterator[None]:
 
 
 def write_parquet(
-    rows: DataFrame, path: str, schema: Schema | None = None, **measures: Column
+    rows: DataFrame,
+    path: str,
+    schema: Schema | None = None,
+    partition_by: Sequence[str] = (),
+    mode: str = "error",
+    **measures: Column,
 ) -> dict[str, Any]:
-    """Write rows to a new folder, computing the aggregates in `measures` on the way.
+    """Write rows to a folder, by default a new one, computing `measures` on the way.
 
     With a `schema`, only its columns are written, as its types.
     """
@@ -78,7 +83,7 @@ def write_parquet(
         rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
     if schema:
         rows = rows.selectExpr(*(f"CAST({name} AS {to}) AS {name}" for name, to in schema.items()))
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode, list(partition_by) or None)
     return observation.get if measures else {}
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import posixpath
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from functools import cache
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stockturn.schemas import SCHEMAS, Schema, ddl
+from stockturn.schemas import SCHEMAS, STORED_IN, Schema, ddl
 from stockturn.session import tune
 
 
@@ -45,6 +48,31 @@ def read_tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(read)
 
 
+def partition_name(path: str) -> str:
+    """The value in the name of a `stored_in=...` folder. Any other path stands for itself."""
+    column, _, value = posixpath.basename(path).partition("=")
+    return value if column == STORED_IN else path
+
+
+def read_partitions(spark: SparkSession, schema: Schema, paths: Iterable[str]) -> DataFrame:
+    """Read some partitions of a table, so that filters on its partition columns skip folders.
+
+    `schema` may ask for `stored_in`. Data that lies elsewhere, in any layout, is read on its own.
+    """
+    columns, scans, siblings = ddl({**schema, STORED_IN: "string"}), [], defaultdict(list)
+    for path in paths:
+        if partition_name(path) == path:
+            rows = spark.read.schema(columns).parquet(path)
+            scans.append(rows.withColumn(STORED_IN, F.lit(path)))
+        else:
+            siblings[posixpath.dirname(path)].append(path)
+    for table, folders in siblings.items():
+        scans.append(spark.read.schema(columns).option("basePath", table).parquet(*folders))
+    if not scans:
+        return empty_table(spark, schema)
+    return reduce(lambda upper, lower: upper.unionByName(lower), scans).selectExpr(*schema)
+
+
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table without rows, which the optimizer removes from the joins it takes part in."""
     columns = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in schema.items())

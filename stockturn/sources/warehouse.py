@@ -1,9 +1,10 @@
 """A folder of Parquet tables that change together or not at all.
 
-Every write goes to a new folder, a *part*, and nothing is ever overwritten. A run becomes visible
-by adding one small JSON file that lists the parts of every table::
+Every write goes to a new partition, a *part*, and nothing is ever overwritten. A run becomes
+visible by adding one small JSON file that lists the parts of every table::
 
-    <root>/<table>/part-<unique>/*.parquet
+    <root>/<table>/stored_in=part-<unique>/*.parquet
+    <root>/staging/stored_in=part-<unique>/batch_id=<number>/*.parquet
     <root>/_versions/<number>.json
 
 A run that stops before that leaves nothing a reader can see. One writer at a time is assumed; of
@@ -16,22 +17,25 @@ from a listing or a folder is, so parts of earlier processes are reported for th
 from __future__ import annotations
 
 import json
+import posixpath
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockturn.schemas import PRIMARY_KEYS, Schema, ddl
+from stockturn.schemas import PARTITION_KEYS, PRIMARY_KEYS, STORED_IN, Schema, ddl
 from stockturn.session import run_together, tune
 from stockturn.sources.files import Files, OwnFolder
 from stockturn.sources.scratch import write_parquet
-from stockturn.sources.tables import Tables, empty_table
+from stockturn.sources.tables import Tables, empty_table, partition_name, read_partitions
 
 # Rows that a load appends carry its batch in this column, which the table's schema leaves out.
 _LOADED_BY = "loaded_by_batch"
+_PART_PREFIX = f"{STORED_IN}=part"
 
 
 @dataclass
@@ -63,6 +67,14 @@ class StoredTable:
     parts: tuple[Part, ...] = ()
 
 
+class Routed(NamedTuple):
+    """All `rows` that `Draft.route` wrote, and the `part` with the `count` that belong."""
+
+    rows: DataFrame
+    part: Part
+    count: int
+
+
 @dataclass
 class Snapshot:
     """The tables as one version of the warehouse has them. Later runs do not change it.
@@ -95,11 +107,14 @@ class Snapshot:
         """The rows of a table that `Draft.settle` has not put aside."""
         return self._read(name, [part for part in self.stored[name].parts if not part.settled])
 
-    def newest(self, name: str) -> DataFrame:
-        """Rows that include the table's highest id. Parquet statistics skip the older files."""
-        ids = [part.lowest_id for part in self.stored[name].parts if part.lowest_id is not None]
-        rows = self.table(name)
-        return rows.where(f"{PRIMARY_KEYS[name]} >= {max(ids)}") if ids else rows
+    def partitioned(self, name: str) -> DataFrame:
+        """A table with its partition column `stored_in`, for filters that skip whole parts."""
+        return self._read(name, self.stored[name].parts, {STORED_IN: "string"})
+
+    def partitions(self, name: str) -> set[str]:
+        """The values of a table's `stored_in`. An absent table has none."""
+        parts = self.stored[name].parts if name in self else ()
+        return {partition_name(part.path) for part in parts}
 
     def by_batch(self, name: str) -> DataFrame:
         """The rows that loads appended to a table, each after the `batch_id` of its load."""
@@ -116,7 +131,10 @@ class Snapshot:
             return empty_table(self.spark, schema)
         columns, *paths = key = (ddl(schema), *(part.path for part in parts))
         if key not in self._opened:
-            self._opened[key] = self.spark.read.schema(columns).parquet(*paths)
+            if STORED_IN in schema or name in PARTITION_KEYS:
+                self._opened[key] = read_partitions(self.spark, schema, paths)
+            else:
+                self._opened[key] = self.spark.read.schema(columns).parquet(*paths)
         return self._opened[key]
 
 
@@ -155,11 +173,33 @@ class Draft(Snapshot):
         """Add rows to a table, creating it if need be, and return how many were written."""
         self.create(name, dict(rows.dtypes))
         stamped = rows.withColumn(_LOADED_BY, F.lit(self.batch_id))
-        part, count = self._write(name, stamped, extra={_LOADED_BY: "bigint"})
-        if count:
-            self._set_parts(name, *self.stored[name].parts, part)
-            self.appended.setdefault(name, []).append(part)
-        return count
+        return self._add_part(name, *self._write(name, stamped, extra={_LOADED_BY: "bigint"}))
+
+    def route(self, name: str, rows: DataFrame, belongs: Column) -> Routed:
+        """Write the rows that belong in a table, and the others beside them, in one pass.
+
+        They must have the table's types, and may have more columns. Nothing is in the table until
+        it is admitted, and the rest lasts as long as the draft.
+        """
+        paths = [self._warehouse.new_part(name) for _ in range(2)]
+        self.written += paths
+        inside, outside = map(partition_name, paths)
+        measured = write_parquet(
+            rows.withColumn(STORED_IN, F.when(belongs, inside).otherwise(outside)),
+            posixpath.dirname(paths[0]),
+            partition_by=(STORED_IN, *PARTITION_KEYS.get(name, ())),
+            mode="append",
+            inside=F.count_if(belongs),
+            size=F.count("*"),
+        )
+        counts = measured["inside"], measured["size"] - measured["inside"]
+        filled = [path for path, count in zip(paths, counts) if count]
+        written = read_partitions(self.spark, dict(rows.dtypes), filled)
+        return Routed(written, Part(paths[0]), counts[0])
+
+    def admit(self, name: str, routed: Routed) -> int:
+        """Append the rows that `route` found to belong, and return how many they are."""
+        return self._add_part(name, routed.part, routed.count)
 
     def replace(self, name: str, rows: DataFrame, affected: Column | None = None) -> int:
         """Make `rows` the whole table, and return how many meet `affected` (by default all)."""
@@ -205,6 +245,12 @@ class Draft(Snapshot):
         """The rows that this run appended to a table."""
         return self._read(name, self.appended.get(name, ()))
 
+    def _add_part(self, name: str, part: Part | None, count: int) -> int:
+        if count:
+            self._set_parts(name, *self.stored[name].parts, part)
+            self.appended.setdefault(name, []).append(part)
+        return count
+
     def _set_parts(self, name: str, *parts: Part | None) -> None:
         self.stored[name] = StoredTable(self.stored[name].schema, tuple(filter(None, parts)))
 
@@ -223,7 +269,7 @@ class Draft(Snapshot):
             measures["lowest_id"] = F.min(PRIMARY_KEYS[name])
         path, schema = self._warehouse.new_part(name), {**(extra or {}), **self.stored[name].schema}
         self.written.append(path)
-        measured = write_parquet(rows, path, schema, **measures)
+        measured = write_parquet(rows, path, schema, PARTITION_KEYS.get(name, ()), **measures)
         part = Part(path, measured.get("lowest_id")) if measured["size"] else None
         return part, measured.get("count", measured["size"])
 
@@ -295,13 +341,13 @@ class Warehouse:
 
     def new_part(self, name: str) -> str:
         """Name the folder for the next write to a table."""
-        folder = self._files.new_folder(f"{self.root}/{name}", "part")
+        folder = self._files.new_folder(f"{self.root}/{name}", _PART_PREFIX)
         self._own[folder.path] = _OwnPart(folder)
         return folder.path
 
     def parts_on_disk(self, name: str) -> list[str]:
         """Every part folder of a table, whether or not the latest version uses it."""
-        return self._files.reserved_folders(f"{self.root}/{name}", "part")
+        return self._files.reserved_folders(f"{self.root}/{name}", _PART_PREFIX)
 
     def sweep(self) -> list[str]:
         """Delete the parts that this process wrote and the latest version no longer uses.

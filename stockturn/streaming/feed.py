@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockturn.operators.feed import sort_out
 from stockturn.plans.etl import (
     batch_label,
     published_batches,
-    receipts_of,
     report_unloaded,
     run_complete_batches,
     run_steps,
@@ -22,8 +20,8 @@ from stockturn.plans.loading import append_staging
 from stockturn.plans.schema import create_warehouse
 from stockturn.policy import DEFAULT, Policy
 from stockturn.schemas import QUARANTINE, WAREHOUSE_TABLES
-from stockturn.sources.feed import check_in_file_order, locate_lines, stream_feed
-from stockturn.sources.scratch import materialize, scratch_scope
+from stockturn.sources.feed import check_in_file_order, locate_lines, stream_feed, stream_feed_files
+from stockturn.sources.scratch import scratch_scope
 from stockturn.sources.warehouse import Warehouse
 from stockturn.streaming import runner
 
@@ -58,6 +56,7 @@ def start_fulfilment(
 ) -> StreamingQuery:
     """Make a whole run for each `batch_id=N` folder that arrives in `feed`.
 
+    The stream carries only the names of files, and the run that loads them reads each once.
     Allocation spans all orders and SKUs, so its state is the warehouse, not Spark's per-key store.
     Batches that arrive together still get a run each, in ascending order. Files of a batch that
     has had its run, and files outside any batch folder, are listed in the table `unloaded_files`.
@@ -72,26 +71,23 @@ def start_fulfilment(
         raise ValueError(f"a stream does not notice hidden files such as {marker!r}")
     create_warehouse(warehouse)
 
-    def run_arrived(parsed: DataFrame, batch_ids: set[int]) -> None:
-        for batch_id in sorted(batch_ids - published_batches(warehouse)):
-            load = sort_out(parsed.where(F.col("batch_id") == batch_id))
-            label, receipts = batch_label(batch_id), receipts_of(read_receipts(), batch_id)
+    def run_arrived(folders: dict[int | None, list[str]]) -> None:
+        for batch_id in sorted(folders.keys() - {None} - published_batches(warehouse)):
+            label, receipts = batch_label(batch_id), read_receipts()
             with scratch_scope(), warehouse.publish(label, batch_id=batch_id) as draft:
-                run_steps(draft, load, receipts, run_date, policy)
+                run_steps(draft, folders[batch_id], batch_id, receipts, run_date, policy)
 
     # Every step here is safe to repeat, so the micro-batch needs no mark of its own.
-    def run_batches(arrivals: DataFrame, _: runner.Publish) -> None:
-        parsed = locate_lines(arrivals)
-        files = materialize(sort_out(parsed).files)
-        arrived = {row.batch_id for row in files.select("batch_id").distinct().collect()}
-        late = arrived & {None, *published_batches(warehouse)}
+    def run_batches(files: DataFrame, _: runner.Publish) -> None:
+        folders = dict(files.groupBy("batch_id").agg(F.collect_set("folder")).collect())
+        late = folders.keys() & {None, *published_batches(warehouse)}
         if marker:
             run_complete_batches(warehouse, feed, read_receipts, run_date, policy, marker)
         else:
-            run_arrived(parsed, arrived - {None})
+            run_arrived(folders)
         if late:
             suspect = F.isnull("batch_id") | F.col("batch_id").isin(*late)
             report_unloaded(warehouse, files.where(suspect))
 
-    lines = stream_feed(warehouse.spark, feed)
-    return runner.start(lines, warehouse, "fulfilment", run_batches, every, check_in_file_order)
+    files = stream_feed_files(warehouse.spark, feed)
+    return runner.start(files, warehouse, "fulfilment", run_batches, every)

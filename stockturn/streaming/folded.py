@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockturn.primitives.joins import having, lookup, narrow
+from stockturn.primitives.joins import having, lookup
+from stockturn.primitives.narrowing import narrow
 from stockturn.schemas import Schema
 from stockturn.sources.tables import empty_table
 from stockturn.sources.warehouse import Draft, Snapshot
@@ -37,7 +38,7 @@ class FoldedTable:
 
     def read_for(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in the stored table `wanted`."""
-        nearby = narrow(self._updates(snapshot), wanted, self.key, by_range=True)
+        nearby = narrow(self._updates(snapshot), wanted, self.key)
         return self.fold(having(nearby, wanted, self.key).select(*self.schema))
 
     def update(self, draft: Draft, rows: DataFrame) -> None:

@@ -132,7 +132,7 @@ def final_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows `read`, `shuffled` and `written` in a block, from the session's event log."""
+    """Count a block's rows `read`, `shuffled` and `written`, and `bytes_read`, by the event log."""
     [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
     events, moved = spark._jsc.sc().listenerBus(), Counter()
     events.waitUntilEmpty()
@@ -145,5 +145,6 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
             if line.startswith(b'{"Event":"SparkListenerTaskEnd"') and line.endswith(b"\n"):
                 if task := json.loads(line).get("Task Metrics"):
                     moved["read"] += task["Input Metrics"]["Records Read"]
+                    moved["bytes_read"] += task["Input Metrics"]["Bytes Read"]
                     moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                     moved["written"] += task["Output Metrics"]["Records Written"]

@@ -1,20 +1,39 @@
-"""What a run shuffles follows its batch and the open orders, not the settled history."""
+"""What a run reads and shuffles follows its batch and the open orders, not the settled history."""
 
 from __future__ import annotations
 
+import re
+from functools import partial
+
+from pyspark.sql import functions as F
+
 from stockturn import Warehouse, process_orders, run_etl
+from stockturn.functions.status import IS_PROCESSED
+from stockturn.plans import history
 from stockturn.plans.schema import ensure_tables
-from stockturn.primitives.joins import narrow, stack
-from stockturn.schemas import PROCESSED
+from stockturn.primitives.joins import stack
+from stockturn.schemas import PENDING, PROCESSED
+from stockturn.session import run_together
+from stockturn.sources.warehouse import Draft
 from tests.odd_data import feed_line, write_feed_file
-from tests.support import NO_BROADCASTS, rows_moved, settings, table
+from tests.support import NO_BROADCASTS, final_plan, rows_moved, settings, table
+
+ORDER_IDS = ("source_order_id", "order_id", "item_id", "fulfilment_id", "purchase_id")
+
+# Limits, tasks and pages shrink with the data. Spark does not count the bytes of vectored reads.
+SCALED_DOWN = {
+    "spark.sql.autoBroadcastJoinThreshold": "12k",
+    "spark.sql.shuffle.partitions": "1",
+    "spark.sql.files.minPartitionNum": "1",
+    "parquet.page.row.count.limit": "1000",
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 
 
 def settled_shop(spark, root, orders):
     """A warehouse with this many buyers, each with one served order for the same product."""
-    ids = ("source_order_id", "order_id", "customer_id", "item_id", "fulfilment_id", "purchase_id")
     history = spark.range(1, orders + 1, numPartitions=2).selectExpr(
-        *(f"id AS {name}" for name in ids),
+        *(f"id AS {name}" for name in (*ORDER_IDS, "customer_id")),
         *(f"1 AS {name}" for name in ("product_id", "stock_id", "quantity")),
         "string(id) AS tax_id",
         "'X' AS sku",
@@ -43,10 +62,83 @@ def test_ten_times_the_history_does_not_make_a_run_shuffle_more(spark, tmp_path)
     assert 0 < shuffled[1] < min(1.1 * shuffled[0], 3_000)
 
 
-def test_narrowing_keeps_every_wanted_row_and_skips_other_files(spark, tmp_path):
-    spark.range(100_000, numPartitions=10).write.parquet(str(tmp_path / "history"))
-    history, wanted = spark.read.parquet(str(tmp_path / "history")), range(95_000, 99_000, 2)
-    with settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
-        kept = narrow(history, spark.range(95_000, 99_000, 2), "id", by_range=True).collect()
-    assert set(wanted) <= {row.id for row in kept} and len(kept) < 1.01 * len(wanted)
-    assert moved["read"] < 20_000
+def weekly_shop(spark, root, weeks, orders=2_000, pending=40):
+    """Weeks of orders from the same buyers, of which a few, evenly scattered, are still pending."""
+    warehouse = Warehouse(spark, str(root))
+    with warehouse.publish() as draft:
+
+        def fill(name):
+            size = {"customers": 50, "products": 1, "stock": 1}.get(name, orders)
+            for week in range(weeks if size == orders else 1):
+                rows = spark.range(week * size + 1, (week + 1) * size + 1, 1, 1).selectExpr(
+                    *(f"id AS {column}" for column in ORDER_IDS),
+                    *(f"1 AS {column}" for column in ("product_id", "stock_id")),
+                    f"{int(name != 'stock')} AS quantity",
+                    f"{week} AS batch_id",
+                    "id % 50 AS customer_id",
+                    "string(id % 50) AS tax_id",
+                    "'X' AS sku",
+                    f"IF(id % {weeks * orders // pending} = 1, '{PENDING}', '{PROCESSED}') status",
+                )
+                draft.append(name, stack([table(spark, name, []), rows]))
+                if name == "order_headers":
+                    draft.settle(name, draft.unsettled(name), F.expr(IS_PROCESSED), F.lit(True))
+
+        run_together(spark, *(partial(fill, name) for name in ensure_tables(draft)))
+    # This reads the keys of all weeks once, as the run of each week would have read its own.
+    process_orders(warehouse)
+    return warehouse
+
+
+def test_ten_times_the_history_does_not_make_a_run_read_more(spark, tmp_path):
+    def feed(batch_id):
+        """New orders, and a late line for the oldest pending one."""
+        orders = [1, *range(batch_id * 10**6, batch_id * 10**6 + 100)]
+        lines = [feed_line(source_order_id=n, tax_id=n % 60, sku="X", quantity=2) for n in orders]
+        return write_feed_file(tmp_path / f"{batch_id}.csv", lines)
+
+    costs = []
+    with settings(spark, SCALED_DOWN):
+        for weeks in (2, 20):
+            warehouse = weekly_shop(spark, tmp_path / str(weeks), weeks)
+            with rows_moved(spark) as moved:
+                run_etl(warehouse, feed(100), batch_id=100)
+            costs.append(moved)
+            assert warehouse.snapshot().by_batch("purchases").count() == 40 + 1 + 100
+    print(costs)
+    for measure in ("bytes_read", "read", "written"):
+        assert 0 < costs[1][measure] < 1.1 * costs[0][measure], measure
+
+
+def test_carried_rows_follow_late_lines_reopened_orders_and_rewritten_tables(spark, warehouse):
+    def headers(*statuses):
+        rows = [
+            {"order_id": n, "source_order_id": n, "status": status}
+            for n, status in enumerate(statuses, 1)
+        ]
+        return "order_headers", table(spark, "order_headers", rows)
+
+    def items(*ids):
+        rows = [{"item_id": item_id, "order_id": item_id // 10} for item_id in ids]
+        return "order_items", table(spark, "order_items", rows)
+
+    changes = [
+        (Draft.append, items(11, 21, 31), [11]),
+        (Draft.append, items(12, 22), [11, 12]),
+        (Draft.replace, headers(PROCESSED, PENDING, PROCESSED), [21, 22]),
+        (Draft.replace, items(11, 23, 31), [23]),
+        (Draft.append, items(32), [23]),
+    ]
+    with warehouse.publish() as draft:
+        ensure_tables(draft)
+        draft.append(*headers(None, PROCESSED, PROCESSED))
+    for change, rows, expected in changes:
+        with settings(spark, NO_BROADCASTS), warehouse.publish() as draft:
+            change(draft, *rows)
+            carried = history.open_order_tables(draft).order_items
+            assert sorted(row.item_id for row in carried.collect()) == expected
+            history.note_key_ranges(draft)
+
+    with settings(spark, NO_BROADCASTS):
+        found = history.near(warehouse.snapshot(), *items(32), "item_id")
+        assert re.search(r"PartitionFilters: \[[^]]*stored_in#\d+ = part-", final_plan(found))
