@@ -2,7 +2,9 @@
 
 The mix is as large as the corpus and is counted in blocks of equally many words. The Sainte-Laguë
 rule gives the blocks to the sources, and each source's blocks to its shards, so every shard has a
-whole number as its quota and can fill it without hearing from any other.
+whole number as its quota and can fill it without hearing from any other. Nobody is
+given more blocks than they have words for, and blocks shrink until even the smallest target is many
+of them. A source whose target is all that it may give needs no seats: it is simply taken whole.
 
 A shard's documents are laid end to end in a seeded order, as a ring. Its quota is the run of blocks
 from a seeded block on. A run longer than the ring goes around it again, so no word is repeated
@@ -34,24 +36,30 @@ MAX_SOURCES = 100_000
 # So that no source is left to a few tasks, each gets up to this many shards of this many documents
 # before its shards grow towards `shard_docs`.
 SPREAD = 256
+# Blocks are small enough, down to single words, for every source to get this many per shard.
+LEAST_BLOCKS = 64
 
 
-def apportion(seats: int, votes: Sequence[Fraction | int]) -> list[int]:
+def apportion(
+    seats: int, votes: Sequence[Fraction | int], limits: Sequence[int] | None = None
+) -> list[int]:
     """Give each seat to the highest quotient votes / (2 * seats won + 1); ties go to the earlier.
 
-    Seats that a party is sure to win are given at once, so the work does not grow with `seats`.
+    A party that has reached its limit is passed over, and one without votes wins nothing. Seats
+    that a party is sure to win are given at once, so the work does not grow with `seats`.
     """
-    total = sum(votes)
-    if not total:
-        return [0] * len(votes)
-    sure = Fraction(max(seats - len(votes), 0)) / total
-    won = [math.floor(vote * sure) for vote in votes]
-    queue = [(-Fraction(vote) / (2 * won[party] + 1), party) for party, vote in enumerate(votes)]
-    heapq.heapify(queue)
-    for _ in range(seats - sum(won)):
-        party = queue[0][1]
+    limits = limits or [seats] * len(votes)
+    sure = Fraction(max(seats - len(votes), 0)) / (sum(votes) or 1)
+    won = [min(math.floor(vote * sure), limit) for vote, limit in zip(votes, limits, strict=True)]
+
+    def claim(party: int) -> tuple[Fraction, int]:
+        return -Fraction(votes[party]) * (won[party] < limits[party]) / (2 * won[party] + 1), party
+
+    queue, left = sorted(map(claim, range(len(votes)))), seats - sum(won)
+    while left and queue and queue[0][0]:
+        party, left = queue[0][1], left - 1
         won[party] += 1
-        heapq.heapreplace(queue, (-Fraction(votes[party]) / (2 * won[party] + 1), party))
+        heapq.heapreplace(queue, claim(party))
     return won
 
 
@@ -81,9 +89,9 @@ def plan_mix(
     such a mapping from the list of all sources, in order of code points and with null last.
 
     Returns `doc_id`, `source`, `size` (words of `text`), `source_size`, `target` (the source's),
-    `shard`, `quota` (the shard's blocks), `spans` (each a `first` word and a `length`) and `taken`,
-    their total. No word is taken more than `max_repeats` times. A source misses its target by about
-    a block, or a block per shard if it is at that limit.
+    `shard`, `quota` (the shard's blocks), `block` (their words, at most `block_words`), `spans`
+    (each a `first` word and a `length`) and `taken`, their total. No word is taken more than
+    `max_repeats` times. A source misses its target by about a block, and the mix its size by half.
 
     A null text has no words, and a null source is a source. Every row is planned, whether or not
     its id is null or repeated. The plan does not depend on partitioning or on other columns.
@@ -97,18 +105,22 @@ def plan_mix(
 
     def apportion_shards(shards: pa.Table) -> pa.Table:
         shards = shards.sort_by("shard")
-        quotas = apportion(shards["blocks"][0].as_py(), shards["ring"].to_pylist())
-        return shards.drop_columns("blocks").append_column("quota", pa.array(quotas, pa.int64()))
+        rings, (blocks, block) = shards["ring"].to_pylist(), shards["seats"][0].as_py().values()
+        if blocks is None:
+            quotas = [-(-max_repeats * ring // block) for ring in rings]
+        else:
+            quotas = apportion(blocks, rings, [max_repeats * ring // block for ring in rings])
+        return shards.drop_columns("seats").append_column("quota", pa.array(quotas, pa.int64()))
 
     quotas = (
-        dealt.groupBy("source_no", "blocks", "shard")
+        dealt.groupBy("source_no", F.struct("blocks", "block").alias("seats"), "shard")
         .agg(F.sum("size").alias("ring"))
         .groupBy("source_no")
         .applyInArrow(apportion_shards, "source_no long, shard long, ring long, quota long")
     )
     in_ring = Window.partitionBy("source_no", "shard").orderBy(draw, "doc_id", "size")
     before = F.sum("size").over(in_ring.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    first_block = f"pmod(xxhash64({seed}, source, shard), ring DIV {block_words} + 1)"
+    first_block = f"pmod(xxhash64({seed}, source, shard), ring DIV block + 1)"
     spans = f"""filter(
         transform(
             transform(sequence(0, {max_repeats}), lap -> run_start - before - lap * ring),
@@ -119,31 +131,35 @@ def plan_mix(
     return (
         dealt.withColumn("before", before)
         .join(quotas, ["source_no", "shard"])
-        .withColumn("run_start", F.expr(f"{first_block} * {block_words}"))
-        .withColumn("run", F.expr(f"least(quota * {block_words}, ring * {max_repeats})"))
+        .withColumn("run_start", F.expr(f"{first_block} * block"))
+        .withColumn("run", F.expr(f"least(quota * block, ring * {max_repeats})"))
         .withColumn("spans", F.expr(spans))
-        .select("doc_id", "source", "size", "source_size", "target", "shard", "quota", "spans")
+        .select(*sized.columns, "source_size", "target", "shard", "quota", "block", "spans")
         .withColumn("taken", F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.length)"))
     )
 
 
-def mix_documents(docs: DataFrame, weights: Weights, **options: int) -> DataFrame:
+def mix_documents(docs: DataFrame, weights: Weights, seed: int = 0, **options: int) -> DataFrame:
     """The documents with their own columns, each as often as `plan_mix` takes its middle word.
 
     Texts stay whole, which moves a shard's total by at most half of each of two documents.
-    Documents without words are left out.
+    Documents without words are left out. The rows come in a seeded random order, so that neither a
+    source's documents nor a document's copies lie side by side.
     """
     key = ["doc_id", "source", "size"]
     middle = "size(filter(spans, span -> size DIV 2 - span.first BETWEEN 0 AND span.length - 1))"
     # Rows that the plan cannot tell apart share their copies evenly.
     copies = (
-        plan_mix(docs, weights, **options)
+        plan_mix(docs, weights, seed=seed, **options)
         .groupBy(*key)
         .agg(F.expr(f"int(round(avg({middle}))) AS copies"))
         .where("copies > 0")
     )
     chosen = lookup(_with_sizes(docs), materialize(copies), key, nulls_match=True)
-    return chosen.selectExpr("inline(array_repeat(document, copies))")
+    drawn = chosen.withColumn("copy", F.expr("explode(sequence(1, copies))")).select(
+        F.xxhash64(F.lit(seed), *key, "copy").alias("draw"), "document"
+    )
+    return drawn.repartition("draw").sortWithinPartitions("draw").select("document.*")
 
 
 def _with_sizes(docs: DataFrame) -> DataFrame:
@@ -163,7 +179,7 @@ def _with_sizes(docs: DataFrame) -> DataFrame:
 def _apportion_sources(
     sized: DataFrame, weights: Weights, max_repeats: int, block_words: int, shard_docs: int
 ) -> DataFrame:
-    """Each source's number, size, target, blocks and number of shards."""
+    """Each source's number, size, target, shards and blocks, null if it is taken whole."""
     totals = sized.groupBy("source").agg(F.sum("size"), F.count("*"))
     found = totals.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).toArrow()
     if len(found) > MAX_SOURCES:
@@ -173,9 +189,15 @@ def _apportion_sources(
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("weights must not be negative")
     targets = capped_targets(sizes, [weights.get(name, 0) for name in names], max_repeats)
-    blocks = apportion(round(sum(targets) / block_words), targets)
     shards = [max(math.ceil(count / shard_docs), min(count // SPREAD, SPREAD)) for count in rows]
+    votes = [target * (target < max_repeats * size) for target, size in zip(targets, sizes)]
+    finest = (target // (LEAST_BLOCKS * count) for target, count in zip(targets, shards) if target)
+    block = max(min([block_words, *finest]), 1)
+    # Each shard but one may be left with a remainder that makes no block.
+    room = [max_repeats * size - (count - 1) * (block - 1) for size, count in zip(sizes, shards)]
+    won = apportion(round(sum(votes) / block), votes, [max(words // block, 0) for words in room])
+    blocks = [seats if vote == target else None for seats, vote, target in zip(won, votes, targets)]
     schema = {"source_no": "bigint", "source": "string", "source_size": "bigint"}
     schema |= {"target": "double", "blocks": "bigint", "shards": "bigint"}
     table = zip(range(len(names)), names, sizes, map(float, targets), blocks, shards, strict=True)
-    return small_table(sized.sparkSession, schema, table)
+    return small_table(sized.sparkSession, schema, table).withColumn("block", F.lit(block))

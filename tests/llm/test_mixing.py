@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -35,6 +36,16 @@ def test_apportioning_equals_giving_out_one_seat_at_a_time(seats, votes):
     assert apportion(seats, votes) == won
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.integers(0, 80), st.lists(st.tuples(st.integers(0, 30), st.integers(0, 25)), min_size=1))
+def test_seats_beyond_a_limit_go_to_the_next_highest_quotient(seats, parties):
+    (votes, limits), won = zip(*parties), [0] * len(parties)
+    for _ in range(seats):
+        if open_to := [n for n in range(len(votes)) if votes[n] and won[n] < limits[n]]:
+            won[max(open_to, key=lambda n: Fraction(votes[n], 2 * won[n] + 1))] += 1
+    assert apportion(seats, votes, limits) == won
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(0, 1_000), st.integers(1, 3)), min_size=1))
 def test_targets_equal_resharing_the_excess_until_none_is_left(sources):
@@ -66,6 +77,16 @@ def test_shards_fill_their_quotas_and_sources_their_targets(skewed):
         assert set(times) <= set(range(row.size)) and max(times.values(), default=0) <= 3
 
 
+@pytest.mark.parametrize("huge_docs", [0, 1, 1_000])
+def test_tiny_sources_come_near_their_targets_alone_or_beside_a_huge_one(spark, huge_docs):
+    rows = [(n, "w " * 5, None, f"tiny {n}", 0) for n in range(300)]
+    rows += [(-n - 1, "w " * 320, None, "huge", 0) for n in range(huge_docs)]
+    plan = plan_mix(document_rows(spark, rows), queries.source_weights).toPandas()
+    sources = plan.groupby("source").agg({"taken": "sum", "target": "max"})
+    assert (sources.taken - sources.target).abs().max() < 1
+    assert plan.taken.sum() == plan["size"].sum() and (plan.taken <= 3 * plan["size"]).all()
+
+
 def test_the_seed_changes_the_plan_and_partitioning_does_not(skewed):
     def taken(docs, seed):
         plan = plan_mix(docs, WEIGHTS, shard_docs=200, seed=seed)
@@ -80,6 +101,7 @@ def test_mixed_documents_are_whole_and_near_the_targets(skewed):
     for row in mixed:
         words[row.source] += len(words_of(row.text))
     assert set(mixed) <= set(docs.collect()) and max(Counter(mixed).values()) == 3
+    assert sum(one == other for one, other in pairwise(mixed)) < 10
     for source, target in plan_mix(skewed, WEIGHTS).select("source", "target").distinct().collect():
         assert abs(words[source] - target) <= 100 + 32
 
