@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
 
 from stockturn.llm.learning import Adam, sigmoid
-from stockturn.llm.words import LETTER_OR_DIGIT, Words, chunks, offsets, window_hashes
+from stockturn.llm.words import LETTER_OR_DIGIT, Words, chunks, offsets, scramble, window_hashes
 
 # Responses are computed for this many positions at a time, however long a text is.
 STRETCH_WORDS = 1 << 13
@@ -36,25 +35,21 @@ def hashed_words(texts: list[bytes]) -> list[np.ndarray]:
 class ConvolutionalNetwork:
     """Embeddings, one bank of filters (width, filter, dimension) per width, and the output layer.
 
-    Only the hashes in `keys` have an embedding, from row 1 on, so a harmless word never inherits a
-    trained one by collision. Row 0 is zero and stands for all other words and for padding.
+    Every word hashes to two rows of `embeddings`, and its vector is their elementwise minimum, as
+    in a count-min sketch. So a harmless word does not inherit a telling word's vector unless both
+    its rows collide. Row 0 is zero and stands for padding.
     """
 
-    keys: np.ndarray
     embeddings: np.ndarray
     banks: list[np.ndarray]
     biases: np.ndarray
     output: np.ndarray
     intercept: np.ndarray
 
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.keys)
-
     def embedding_rows(self, texts: Sequence[np.ndarray]) -> list[np.ndarray]:
-        """Replace each text's word hashes by their rows in `embeddings`."""
-        rows = self._index.get_indexer(np.concatenate(texts)).astype(np.int32) + 1
-        return np.split(rows, offsets([len(text) for text in texts])[1:-1])
+        """Replace each word hash of each text by its two rows in `embeddings`."""
+        buckets = np.uint32(len(self.embeddings) - 1)
+        return [hashes.view(np.uint32).reshape(-1, 2) % buckets + 1 for hashes in texts]
 
     def probabilities(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The probability of the positive class for each text of word hashes."""
@@ -81,15 +76,18 @@ class ConvolutionalNetwork:
         by_bank = (np.split(matrix, len(self.banks), axis=1) for matrix in (back, places))
         for bank, slopes, at in zip(self.banks, *by_bank, strict=True):
             under = rows[at[:, None, :] + np.arange(len(bank))[:, None]]
-            of_banks.append(np.einsum("tf,twfd->wfd", slopes, self.embeddings[under]))
-            touched.append(under[under > 0])
-            of_rows.append((slopes[:, None, :, None] * bank)[under > 0])
+            one, other = self.embeddings[under[..., 0]], self.embeddings[under[..., 1]]
+            of_banks.append(np.einsum("tf,twfd->wfd", slopes, np.minimum(one, other)))
+            of_words = slopes[:, None, :, None] * bank
+            for own, lower in ((under[..., 0], one <= other), (under[..., 1], one > other)):
+                touched.append(own[own > 0])
+                of_rows.append((of_words * lower)[own > 0])
         dense = [*of_banks, back.sum(axis=0), errors @ hidden, errors.sum(keepdims=True)]
         return dense, np.concatenate(touched), np.concatenate(of_rows)
 
     def _lay_out(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Join texts with so much padding that no filter sees two. Also gives where each begins."""
-        padding = np.zeros(max(map(len, self.banks)), np.int32)
+        padding = np.zeros((max(map(len, self.banks)), 2), np.uint32)
         rows = np.concatenate([part for text in texts for part in (padding, text)] + [padding])
         return rows, offsets([len(padding) + len(text) for text in texts])
 
@@ -99,7 +97,8 @@ class ConvolutionalNetwork:
         places = np.zeros(peaks.shape, np.int64)
         for low in range(0, starts[-1], STRETCH_WORDS):
             size = min(STRETCH_WORDS, starts[-1] - low)
-            vectors = self.embeddings.take(rows[low : low + size + len(rows) - starts[-1]], 0)
+            words = rows[low : low + size + len(rows) - starts[-1]]
+            vectors = np.minimum(*(self.embeddings.take(own, 0) for own in words.T))
             responses = np.concatenate(
                 [
                     sum(taps @ vectors[shift : shift + size].T for shift, taps in enumerate(bank))
@@ -123,7 +122,7 @@ def fit_network(
     labels: np.ndarray,
     widths: Sequence[int] = (1, 2, 3),
     dimensions: int = 8,
-    max_words: int = 2**17,
+    buckets: int = 2**18,
     epochs: int = 2,
     min_steps: int = 600,
     penalty: float = 1e-3,
@@ -131,17 +130,14 @@ def fit_network(
 ) -> ConvolutionalNetwork:
     """Train on texts of word hashes for `epochs`, or longer if that is under `min_steps` batches.
 
-    The `max_words` words that most texts have get an embedding, if two texts do. One dimension of
-    it, chosen by hash, starts as the word's naive Bayes evidence, and each width has a filter per
-    dimension that starts out reading it (after Li et al., EMNLP 2017). The network thus begins by
-    counting telling words, and `penalty` pulls it back towards that. Otherwise a few hundred
-    examples would lose against the many rare words that could each explain one of them.
+    All words share the `buckets` rows of one table. One dimension of a word's vector, chosen by
+    hash, starts as the word's naive Bayes evidence, and each width has a filter per dimension that
+    starts out reading it (after Li et al., EMNLP 2017). The network thus begins by counting telling
+    words, and `penalty` pulls it back towards that. Otherwise a few hundred examples would lose
+    against the many rare words that could each explain one of them.
     """
     random = np.random.default_rng(seed)
-    keys, evidence = _word_evidence(texts, labels, max_words)
-    embeddings = np.zeros((len(keys) + 1, dimensions), np.float32)
-    embeddings[1:] = random.normal(0, 0.01, (len(keys), dimensions))
-    embeddings[np.arange(len(keys)) + 1, keys % np.uint64(dimensions)] += evidence
+    embeddings = np.zeros((buckets + 1, dimensions), np.float32)
     banks = [
         (np.eye(dimensions) / width + random.normal(0, 0.1, (width, dimensions, dimensions)))
         for width in widths
@@ -149,7 +145,11 @@ def fit_network(
     banks = [bank.astype(np.float32) for bank in banks]
     output = np.ones(len(widths) * dimensions)
     odds = np.log([(labels.sum() + 0.5) / ((~labels).sum() + 1)]) - 2
-    network = ConvolutionalNetwork(keys, embeddings, banks, np.zeros(len(output)), output, odds)
+    network = ConvolutionalNetwork(embeddings, banks, np.zeros(len(output)), output, odds)
+    keys, evidence = _word_evidence(texts, labels)
+    for own in network.embedding_rows([keys])[0].T:
+        np.maximum.at(embeddings, (own, scramble(keys) % np.uint64(dimensions)), evidence)
+    embeddings[1:] += random.normal(0, 0.01, (buckets, dimensions))
     if not texts:
         return network
 
@@ -168,26 +168,25 @@ def fit_network(
     return network
 
 
-def originals(texts: Sequence[np.ndarray], sketch_size: int = 8) -> list[int]:
-    """The numbers of the texts of word hashes that are no near copy of an earlier one.
+def originals(texts: Sequence[np.ndarray], labels: np.ndarray, sketch_size: int = 8) -> list[int]:
+    """The numbers of the texts of word hashes that copy no earlier text of the same label.
 
     Copies would make every rare word of one example look like a pattern. A text counts as a copy
-    if most of its lowest shingle hashes have been seen.
+    if most of its lowest shingle hashes have been seen. A copy with the other label always stays,
+    since it shows exactly what makes the difference.
     """
-    seen, kept = set(), []
-    for number, text in enumerate(texts):
+    seen, kept = {False: set(), True: set()}, []
+    for number, (text, label) in enumerate(zip(texts, labels, strict=True)):
         shingles = window_hashes(text, min(max(len(text), 1), 5))
         sketch = set(np.sort(shingles)[:sketch_size].tolist())
-        if 2 * len(sketch & seen) <= len(sketch):
+        if 2 * len(sketch & seen[label]) <= len(sketch):
             kept.append(number)
-        seen |= sketch
+        seen[label] |= sketch
     return kept
 
 
-def _word_evidence(
-    texts: Sequence[np.ndarray], labels: np.ndarray, max_words: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The words to embed, and the probability that each marks positive texts.
+def _word_evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
+    """The texts' distinct words, and the probability that each marks positive texts.
 
     One word in a thousand is taken to be such a marker, with 95% of its texts positive. The others
     fall in positive texts as often as words in general.
@@ -196,7 +195,6 @@ def _word_evidence(
     positive = np.repeat(np.append(False, labels), [len(words) for words in present])
     index, keys = pd.factorize(np.concatenate(present))
     holders, hits = np.bincount(index), np.bincount(index, positive)
-    chosen = np.lexsort([keys, -holders])[: min(max_words, np.count_nonzero(holders > 1))]
     usual = (positive.sum() + 1) / (len(positive) + 2)
     logits = hits * np.log(0.95 / usual) + (holders - hits) * np.log(0.05 / (1 - usual))
-    return keys[chosen], sigmoid(logits[chosen] - np.log(1000)) * (usual < 0.95)
+    return [keys, sigmoid(logits - np.log(1000)).astype(np.float32) * (usual < 0.95)]

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from stockturn.llm import convolution, queries
+from stockturn.llm import convolution, queries, toxicity
 from stockturn.llm.convolution import fit_network, hashed_words
 from stockturn.llm.toxicity import (
     ToxicityModel,
@@ -61,6 +61,11 @@ def test_thresholds_are_calibrated_only_for_languages_with_enough_examples():
     assert calibrate(scores, toxic, languages) == {"en": 0.5, "de": 0.3, "fr": 0.75}
 
 
+def test_one_odd_label_does_not_move_a_threshold():
+    scores, toxic = np.array([0.9] * 8 + [0.8] + [0.1] * 30), np.arange(39) < 8
+    assert calibrate(scores, toxic, np.array(["de"] * 39, object)) == {"de": 0.5}
+
+
 def test_the_language_moves_the_verdict_but_not_the_score(spark, model):
     docs = document_rows(
         spark, [(n, "hello", lang, None, 0) for n, lang in enumerate(["en", "xx", None])]
@@ -101,6 +106,64 @@ def test_the_query_is_right_on_held_out_documents(spark, datasets):
     assert rejected[toxic].mean() >= 0.9
 
 
-def test_near_copies_of_an_example_are_set_aside():
+def test_near_copies_of_an_example_are_set_aside_unless_their_label_differs():
     texts = [prose(1, 200), prose(2, 200), f"{prose(1, 200)} again", "", "short", "short"]
-    assert convolution.originals(hashed_words([text.encode() for text in texts])) == [0, 1, 3, 4]
+    hashed = hashed_words([text.encode() for text in [*texts, f"{prose(2, 200)} zxqv"]])
+    assert convolution.originals(hashed, np.arange(7) == 6) == [0, 1, 3, 4, 6]
+
+
+def test_toxic_twins_of_clean_texts_are_learned_and_the_scoring_network_is_calibrated(
+    spark, monkeypatch
+):
+    fitted = []
+
+    def recording(texts, *given, **options):
+        fitted.append((len(texts), fit_network(texts, *given, **options)))
+        return fitted[-1][1]
+
+    monkeypatch.setattr(toxicity, "fit_network", recording)
+    texts = [prose(n // 2, 80) + " zxqv" * (n % 2) for n in range(500)]
+    labels = label_rows(spark, [(n, None, n % 2) for n in range(400)])
+    twins = train_toxicity(documents(spark, texts), labels)
+
+    kept = without_toxic(documents(spark, texts), twins)
+    assert_same_rows(kept.select("doc_id"), zip(range(0, 500, 2)))
+    [(taught, network)] = fitted
+    assert network is twins.network and taught == 320 and "en" in twins.thresholds
+
+
+def test_scores_and_gradients_equal_plain_loops():
+    rng = np.random.default_rng(0)
+    embeddings = np.vstack([np.zeros(2), rng.normal(size=(11, 2))])
+    banks = [rng.normal(size=(width, 2, 2)) for width in (1, 3)]
+    dense = [*banks, *(rng.normal(size=size) for size in (4, 4, 1))]
+    network = convolution.ConvolutionalNetwork(embeddings, banks, *dense[2:])
+    texts, labels = hashed_words([b"a b c d e a", b"", b"f g"]), np.array([True, False, True])
+
+    def by_hand(hashes):
+        halves = (divmod(value, 2**32) for value in hashes.tolist())
+        words = [np.minimum(*(embeddings[half % 11 + 1] for half in both)) for both in halves]
+        padded = [np.zeros(2)] * 3 + words + [np.zeros(2)] * 3
+        peaks = [
+            max(
+                sum(taps[own] @ padded[at + shift] for shift, taps in enumerate(bank))
+                for at in range(len(words) + 3)
+            )
+            for bank in banks
+            for own in range(2)
+        ]
+        hidden = np.maximum(peaks + network.biases, 0)
+        return 1 / (1 + np.exp(-(hidden @ network.output + network.intercept[0])))
+
+    def loss():
+        return -np.log(np.abs(1 - labels - np.array([by_hand(text) for text in texts]))).mean()
+
+    assert network.probabilities(texts) == pytest.approx([by_hand(text) for text in texts])
+    slopes, touched, of_rows = network.gradients(network.embedding_rows(texts), labels)
+    of_embeddings = np.zeros_like(embeddings)
+    np.add.at(of_embeddings, touched, of_rows)
+    for values, expected in zip([*dense, embeddings[1:]], [*slopes, of_embeddings[1:]]):
+        for place in np.ndindex(values.shape):
+            before = loss()
+            values[place] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(expected[place], abs=1e-3)
