@@ -2,8 +2,9 @@
 
 A text's tokens are its words, with A to Z in lower case, and then one end token. The network
 predicts *units*: the end token, one of the commonest words, or a class of rarer words that end
-alike. Within a class, a word's probability is its add-one share of the class, with one more share
-for unseen words. So probabilities add up to one over an open vocabulary of any size.
+alike. A second softmax then picks the word among all that the class has, and one more that stands
+for unseen words. So every word's probability depends on its context, and probabilities add up to
+one over an open vocabulary of any size.
 """
 
 from __future__ import annotations
@@ -21,15 +22,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockturn.llm.corpus import text_bytes
-from stockturn.llm.log_bilinear import LogBilinear, NoiseContrastiveTrainer
+from stockturn.llm.log_bilinear import (
+    LogBilinear,
+    NoiseContrastiveTrainer,
+    WithinClass,
+    WithinClassTrainer,
+)
 from stockturn.llm.words import CHUNK_BYTES, Words, batch_rows, chunks, hash_ranges, offsets
 from stockturn.primitives.joins import lookup
+from stockturn.session import shuffle_partitions
 from stockturn.sources.scratch import materialize
 
 # No word is empty, so the empty word can stand for the end token in the table of counts.
 END = b""
-ENDING_BYTES = 3
-# Longer words are never sent to tasks, which bounds the size of what is.
+# A word's *cell* is its class and its opening: hashes of this many of its last and first bytes.
+AFFIX_BYTES = 3
+OPENINGS = 256
+# Longer words are scored within their class, and their counts are joined instead of sent to tasks.
 LONGEST_LISTED_WORD = 64
 # A task sums its word counts whenever it holds this many.
 HELD_COUNTS = 1_000_000
@@ -44,14 +53,14 @@ class Vocabulary:
     """The commonest words and their counts, commonest first, and totals over all words.
 
     Unit 0 is the end token, the next `own_units` are the first words, and the rest are classes.
-    `shares` is the add-one total of each class.
+    `masses` is the add-one total of the words of each class and opening.
     """
 
     words: pa.Array
     counts: np.ndarray
     own_units: int
     unit_counts: np.ndarray
-    shares: np.ndarray
+    masses: np.ndarray
     distinct: int
 
     @property
@@ -62,9 +71,10 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network, its vocabulary, and the table (`word`, `ending`, `count`) of all its tokens."""
+    """Two softmaxes, their vocabulary, and the table (`word`, `cell`, `count`) of all tokens."""
 
     network: LogBilinear
+    within_class: WithinClass
     vocabulary: Vocabulary
     counts: DataFrame
 
@@ -76,29 +86,42 @@ def train_language_model(
     width: int = 16,
     listed_words: int = 2**18,
     phases: int = 4,
+    shard_tokens: int = 1_000_000,
     rate: float = 0.1,
     seed: int = 0,
 ) -> LanguageModel:
     """Count and learn from every token of the column `text`.
 
-    The documents are dealt to `phases` by hash. In each phase every task trains a copy of the
-    network on its own documents, and Spark averages the copies by their tokens. The weights thus
-    depend on the partitioning, while the counts do not. `listed_words` only sets how many counts
-    tasks hold; the other words are looked up by a join.
+    The documents are dealt by a hash of `doc_id` and text to `phases`, and within each to shards
+    of about `shard_tokens`, or larger ones if there would be more than shuffle partitions. Every
+    shard trains a copy of the model, and Spark averages the copies by their tokens. So each copy
+    has enough to learn from, and the input's partitioning does not matter. `listed_words` only sets
+    how many counts tasks hold; the other words are looked up by a join.
 
     A null text is empty, a repeated row counts each time, and no rows give a uniform model.
     """
-    texts = docs.select(text_bytes().alias("text"))
-    counts = materialize(count_tokens(texts, classes))
+    texts = docs.select("doc_id", text_bytes().alias("text"))
+    counts = materialize(count_tokens(texts.select("text"), classes))
     vocabulary = _read_vocabulary(counts, own_units, classes, max(listed_words, own_units))
     unigram = (vocabulary.unit_counts + 1) / (vocabulary.unit_counts + 1).sum()
     network = LogBilinear.from_unigram(unigram, width, seed)
+    within = WithinClass.from_masses(vocabulary.masses, len(unigram), seed)
+
+    wanted = round(vocabulary.tokens / (phases * shard_tokens))
+    shards = min(max(wanted, 1), shuffle_partitions(docs.sparkSession))
+    draw = F.xxhash64("doc_id", "text")
     for phase in range(phases):
-        dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(phases)) == phase)
-        network = _train_phase(
-            dealt, network, vocabulary, unigram, rate / (1 + phase), seed + phase
+        dealt = (
+            texts.withColumn("draw", draw)
+            .where(f"pmod(draw, {phases}) = {phase}")
+            .repartitionById(shards, F.expr(f"int(pmod(xxhash64(draw), {shards}))"))
+            .sortWithinPartitions("draw")
+            .select("text")
+        )
+        network, within = _train_phase(
+            dealt, network, within, vocabulary, unigram, rate / (1 + phase), seed + phase
         )
-    return LanguageModel(network, vocabulary, counts)
+    return LanguageModel(network, within, vocabulary, counts)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -110,22 +133,23 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is null or repeated, and other columns are ignored.
     """
     tokens, distinct = model.vocabulary.tokens, model.vocabulary.distinct
-    partly = materialize(
-        _score_listed_words(docs, model.network, model.vocabulary).withColumn(
-            "row", F.monotonically_increasing_id()
-        )
-    )
+    listed = _score_listed_words(docs, model.network, model.within_class, model.vocabulary)
+    partly = materialize(listed.withColumn("row", F.monotonically_increasing_id()))
     rest = (
-        lookup(partly.select("row", F.explode("unlisted").alias("word")), model.counts, "word")
+        lookup(partly.select("row", F.inline("unlisted")), model.counts, "word")
         .groupBy("row")
-        .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("gain"))
+        .agg(
+            F.count("*").alias("found"),
+            F.sum(F.log10(F.col("count") + 1)).alias("gain"),
+            F.sum("product").alias("products"),
+        )
     )
-    score = F.col("score") + F.col("gain")
+    score = F.col("score") + F.col("gain") + F.col("products")
     log_total = math.log10(tokens + distinct + 1)
     base = F.col("log_counts") + F.col("gain") - F.col("n_tokens") * log_total
     return (
         partly.join(rest, "row", "left")
-        .fillna(0, ["found", "gain"])
+        .fillna(0, ["found", "gain", "products"])
         .select(
             "doc_id",
             "n_tokens",
@@ -139,19 +163,19 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def count_tokens(texts: DataFrame, classes: int) -> DataFrame:
-    """The exact `count` of each `word` in a column of bytes, and the class of its `ending`."""
+    """The exact `count` of each `word` in a column of bytes, and its `cell`."""
 
     def summed(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        groups = pa.Table.from_batches(held).group_by(["word", "ending"], use_threads=False)
+        groups = pa.Table.from_batches(held).group_by(["word", "cell"], use_threads=False)
         return groups.aggregate([("count", "sum")]).to_batches(100_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for chunk in chunks(text for (text,) in batch_rows(batches)):
-            _, distinct, endings, index = _distinct_words(chunk, classes)
+            _, distinct, cells, index = _distinct_words(chunk, classes)
             held += [
-                pa.record_batch({"word": distinct, "ending": endings, "count": np.bincount(index)}),
-                pa.record_batch({"word": [END], "ending": [-1], "count": [len(chunk)]}),
+                pa.record_batch({"word": distinct, "cell": cells, "count": np.bincount(index)}),
+                pa.record_batch({"word": [END], "cell": [-1], "count": [len(chunk)]}),
             ]
             if sum(map(len, held)) >= HELD_COUNTS:
                 yield from summed(held)
@@ -159,22 +183,24 @@ def count_tokens(texts: DataFrame, classes: int) -> DataFrame:
         if held:
             yield from summed(held)
 
-    counted = texts.mapInArrow(count, "word binary, ending long, count_sum long")
-    return counted.groupBy("word", "ending").agg(F.sum("count_sum").alias("count"))
+    counted = texts.mapInArrow(count, "word binary, cell long, count_sum long")
+    return counted.groupBy("word", "cell").agg(F.sum("count_sum").alias("count"))
 
 
 def _distinct_words(
     texts: list[bytes], classes: int
 ) -> tuple[Words, pa.Array, np.ndarray, np.ndarray]:
-    """The words, the distinct ones, the class of each of those, and each word's index in them."""
+    """The words, the distinct ones, the cell of each of those, and each word's index in them."""
     words = Words(texts, lower=True)
     encoded = words.spellings().dictionary_encode()
     index = encoded.indices.to_numpy().astype(np.int64)
     example = np.empty(len(encoded.dictionary), np.int64)
     example[index] = np.arange(len(index))
-    size = np.minimum(words.lengths[example], ENDING_BYTES)
-    hashes = hash_ranges(words.data, words.starts[example] + words.lengths[example] - size, size)
-    return words, encoded.dictionary, (hashes % np.uint64(classes)).astype(np.int64), index
+    starts, lengths = words.starts[example], words.lengths[example]
+    size = np.minimum(lengths, AFFIX_BYTES)
+    ending = hash_ranges(words.data, starts + lengths - size, size) % classes
+    opening = hash_ranges(words.data, starts, size) % OPENINGS
+    return words, encoded.dictionary, (ending * OPENINGS + opening).astype(np.int64), index
 
 
 def _ranks(words: pa.Array, listed: pa.Array) -> np.ndarray:
@@ -190,9 +216,9 @@ def _trigrams(words: Words, units: np.ndarray) -> np.ndarray:
 
 
 def _read_vocabulary(counts: DataFrame, own_units: int, classes: int, listed: int) -> Vocabulary:
-    """Collect totals for each class and power of two, and then the `listed` commonest words."""
+    """Collect totals for each class, power of two and cell, and the `listed` commonest words."""
     totals = (
-        counts.groupBy("ending", F.floor(F.log2("count")).alias("level"))
+        counts.groupBy(F.floor(F.col("cell") / OPENINGS), F.floor(F.log2("count")).alias("level"))
         .agg(F.sum("count"), F.count("*"))
         .toArrow()
     )
@@ -208,16 +234,18 @@ def _read_vocabulary(counts: DataFrame, own_units: int, classes: int, listed: in
         .toArrow()
     )
     own = commonest.slice(0, own_units)
-    own_class, own_counts = own["ending"].to_numpy(), own["count"].to_numpy()
+    own_cells, own_counts = own["cell"].to_numpy(), own["count"].to_numpy()
     by_class = np.bincount(ending + 1, tokens, classes + 1)
-    class_tokens = by_class[1:] - np.bincount(own_class, own_counts, classes)
-    class_words = np.bincount(ending + 1, distinct, classes + 1)[1:]
+    class_tokens = by_class[1:] - np.bincount(own_cells // OPENINGS, own_counts, classes)
+    by_cell = counts.where("cell >= 0").groupBy("cell").agg(F.sum(F.col("count") + 1)).toArrow()
+    masses = np.bincount(*(column.to_numpy() for column in by_cell.columns), classes * OPENINGS)
+    masses = masses - np.bincount(own_cells, own_counts + 1, len(masses))
     return Vocabulary(
         words=commonest["word"].combine_chunks(),
         counts=commonest["count"].to_numpy(),
         own_units=len(own),
         unit_counts=np.concatenate([by_class[:1], own_counts, class_tokens]),
-        shares=class_tokens + class_words - np.bincount(own_class, minlength=classes) + 1,
+        masses=masses.reshape(classes, OPENINGS),
         distinct=int(distinct.sum()),
     )
 
@@ -225,26 +253,31 @@ def _read_vocabulary(counts: DataFrame, own_units: int, classes: int, listed: in
 def _train_phase(
     texts: DataFrame,
     network: LogBilinear,
+    within: WithinClass,
     vocabulary: Vocabulary,
     noise: np.ndarray,
     rate: float,
     seed: int,
-) -> LogBilinear:
-    """Train a copy of the network in every task and return their mean, weighted by tokens."""
+) -> tuple[LogBilinear, WithinClass]:
+    """Train a copy of both softmaxes in every task and return their mean, weighted by tokens."""
     own = pa.array(vocabulary.words[: vocabulary.own_units].to_pylist(), pa.binary())
-    classes, all_tokens = len(vocabulary.shares), vocabulary.tokens
+    classes, all_tokens = len(vocabulary.masses), vocabulary.tokens
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
         trainer, tokens = NoiseContrastiveTrainer(network, noise, rate, random), 0
+        word_trainer = WithinClassTrainer(within, rate, random)
         for chunk in chunks(text for (text,) in batch_rows(batches)):
-            words, distinct, endings, index = _distinct_words(chunk, classes)
-            rank = _ranks(distinct, own)
-            trainer.learn(_trigrams(words, (1 + rank + endings * (rank == len(own)))[index]))
+            words, distinct, cells, index = _distinct_words(chunk, classes)
+            rank, (ending, opening) = _ranks(distinct, own)[index], divmod(cells[index], OPENINGS)
+            _, near, unit = trigrams = _trigrams(words, 1 + rank + ending * (rank == len(own)))
+            trainer.learn(trigrams)
+            word_trainer.learn(np.stack([near[unit > 0], ending, opening])[:, rank == len(own)])
             tokens += len(index) + len(chunk)
         if tokens:
             # A last entry of 1 turns into the total weight that the sums have to be divided by.
-            weighted = np.append(trainer.model.weights, 1.0) * (FIXED_POINT * tokens / all_tokens)
+            weights = np.concatenate([trainer.model.weights, word_trainer.model.weights, [1.0]])
+            weighted = weights * (FIXED_POINT * tokens / all_tokens)
             slices = np.array_split(weighted.astype(np.int64), SLICES)
             yield pa.record_batch({"slice": np.arange(SLICES), "sums": slices})
 
@@ -259,39 +292,46 @@ def _train_phase(
     schema = "slice long, sums array<long>"
     total = texts.mapInArrow(train, schema).repartition("slice").mapInArrow(add, schema).toArrow()
     if not len(total):
-        return network
+        return network, within
     sums = pc.list_flatten(total.sort_by("slice")["sums"]).to_numpy()
-    return network.with_weights(sums[:-1] / sums[-1])
+    of_units, of_words = np.split(sums[:-1] / sums[-1], [len(network.weights)])
+    return network.with_weights(of_units), within.with_weights(of_words)
 
 
-def _score_listed_words(docs: DataFrame, network: LogBilinear, vocabulary: Vocabulary) -> DataFrame:
+def _score_listed_words(
+    docs: DataFrame, network: LogBilinear, within: WithinClass, vocabulary: Vocabulary
+) -> DataFrame:
     """Score texts as if their `unlisted` words were unseen, and hand those words on."""
     normalisers = network.log_normalisers()
+    products, class_totals = (table / np.float32(np.log(10)) for table in within.scores())
     own, listed, ends = vocabulary.own_units, len(vocabulary.words), vocabulary.unit_counts[0]
     log_counts = np.log10(np.append(vocabulary.counts, 0) + 1)
-    log_shares = np.log10(vocabulary.shares)
 
     def score_chunk(ids: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
-        words, distinct, endings, index = _distinct_words(texts, len(log_shares))
-        rank, owners = _ranks(distinct, vocabulary.words), words.owners()
-        in_class = np.where(rank < own, 0, log_counts[rank] - log_shares[endings])
-        trigrams = _trigrams(words, 1 + np.where(rank < own, rank, own + endings)[index])
+        words, distinct, cells, index = _distinct_words(texts, len(vocabulary.masses))
+        rank, owners = _ranks(distinct, vocabulary.words)[index], words.owners()
+        ending, opening = divmod(cells[index].astype(np.int32), OPENINGS)
+        trigrams = _trigrams(words, 1 + np.where(rank < own, rank, own + ending))
+        near, unlisted = trigrams[1][trigrams[2] > 0], rank == listed
+        product = products[near, opening]
+        in_class = log_counts[rank] + product * ~unlisted - class_totals[near, ending]
         of_units = np.add.reduceat(
             network.log_probabilities(trigrams, normalisers).astype(np.float64),
             offsets(words.counts + 1)[:-1],
         )
-        unlisted = (rank == listed)[index]
+        of_words = np.bincount(owners, in_class * (rank >= own), len(ids))
+        handed_on = [distinct.take(index[unlisted]), pa.array(product[unlisted])]
         n_unlisted = np.bincount(owners[unlisted], minlength=len(ids))
         return pa.record_batch(
             {
                 "doc_id": ids,
                 "n_tokens": words.counts + 1,
                 "n_known": words.counts - n_unlisted + (ends > 0),
-                "log_counts": np.bincount(owners, log_counts[rank][index], len(ids))
+                "log_counts": np.bincount(owners, log_counts[rank], len(ids))
                 + np.log10(ends + 1),
-                "score": of_units / np.log(10) + np.bincount(owners, in_class[index], len(ids)),
+                "score": of_units / np.log(10) + of_words,
                 "unlisted": pa.ListArray.from_arrays(
-                    offsets(n_unlisted), distinct.take(index[unlisted])
+                    offsets(n_unlisted), pa.StructArray.from_arrays(handed_on, ["word", "product"])
                 ),
             }
         )
@@ -306,5 +346,5 @@ def _score_listed_words(docs: DataFrame, network: LogBilinear, vocabulary: Vocab
     return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(
         score,
         "doc_id long, n_tokens long, n_known long, log_counts double, score double, "
-        "unlisted array<binary>",
+        "unlisted array<struct<word: binary, product: float>>",
     )

@@ -3,6 +3,9 @@
 The model is that of Mnih and Hinton (ICML 2007): the context's embeddings, each through its own
 matrix, add up to a predicted vector, and a unit scores its embedding's product with that vector
 plus a bias. Training is by noise-contrastive estimation, as in Mnih and Teh (ICML 2012).
+
+Where a unit is a class of words, a second log-bilinear softmax picks the word within it, as in the
+class-factored model of Botha and Blunsom (ICML 2014).
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ STEP_TOKENS = 2048
 # This many tokens of a step share their noise units, which makes scoring them a matrix product.
 GROUP_TOKENS = 64
 NOISE_UNITS = 16
+WORD_WIDTH = 8
 
 
 class LogBilinear:
@@ -114,6 +118,75 @@ class NoiseContrastiveTrainer:
         return slope.weights
 
 
+class WithinClass:
+    """A log-bilinear softmax over the words of each class, given the unit before.
+
+    A word's bias is the log of its add-one count, and its embedding is that of its *opening*, a
+    hash of its first letters. `masses[class, opening]` sums those counts, so the model has a fixed
+    size for any vocabulary. Each class also has one unseen word, with neither bias nor embedding.
+    """
+
+    def __init__(self, weights: np.ndarray, masses: np.ndarray) -> None:
+        self.weights, self.masses = weights, masses
+        self.target, self.context = np.split(weights.reshape(-1, WORD_WIDTH), [masses.shape[1]])
+
+    def __reduce__(self):
+        return WithinClass, (self.weights, self.masses)
+
+    @classmethod
+    def from_masses(cls, masses: np.ndarray, units: int, seed: int) -> WithinClass:
+        """A model that ignores its context so far, and predicts the words' add-one shares."""
+        model = cls(np.zeros((masses.shape[1] + units) * WORD_WIDTH, np.float32), masses)
+        model.context[:] = np.random.default_rng(seed).normal(0, 0.1, model.context.shape)
+        return model
+
+    def with_weights(self, weights: np.ndarray) -> WithinClass:
+        """A model of the same shape with a copy of `weights`."""
+        return WithinClass(weights.astype(np.float32), self.masses)
+
+    def scores(self) -> tuple[np.ndarray, np.ndarray]:
+        """The products as [unit before, opening], and exact log normalisers as [that, class]."""
+        products = self.context @ self.target.T
+        return products, np.log1p(np.exp(products) @ self.masses.T).astype(np.float32)
+
+    def gradient(self, near: np.ndarray, true: np.ndarray, noise: np.ndarray) -> np.ndarray:
+        """The gradient of the logistic loss of telling each true opening from one noise opening.
+
+        Noise words are drawn by their add-one counts, which cancels the biases.
+        """
+        predicted, slope = self.context.take(near, 0), self.with_weights(0 * self.weights)
+        back = 0
+        for opening, label in ((true, 1), (noise, 0)):
+            out = self.target.take(opening, 0)
+            error = (sigmoid(np.einsum("td,td->t", predicted, out)) - label)[:, None]
+            _add_rows(slope.target, opening, error * predicted)
+            back = back + error * out
+        _add_rows(slope.context, near, back)
+        return slope.weights
+
+
+class WithinClassTrainer:
+    """Teaches a copy of a model to tell each word from a noise word of its class, by Adagrad."""
+
+    def __init__(self, model: WithinClass, rate: float, random: np.random.Generator) -> None:
+        self.model = model.with_weights(model.weights)
+        self.rate, self.random = rate, random
+        self.squares = np.ones_like(model.weights)
+        shares = model.masses.cumsum(axis=1) / np.maximum(model.masses.sum(axis=1), 1)[:, None]
+        self.cumulative_noise = (shares + np.arange(len(shares))[:, None]).ravel()
+
+    def learn(self, words: np.ndarray) -> None:
+        """Pass once, in random order, over the columns (unit before, class, opening) of `words`."""
+        shuffled = words.take(self.random.permutation(words.shape[1]), axis=1)
+        for start in range(0, shuffled.shape[1], STEP_TOKENS):
+            near, classes, openings = shuffled[:, start : start + STEP_TOKENS]
+            draws = classes + self.random.random(len(classes))
+            noise = np.searchsorted(self.cumulative_noise, draws, "right") % len(self.model.target)
+            gradient = self.model.gradient(near, openings, noise)
+            self.squares += gradient * gradient
+            self.model.weights -= self.rate * gradient / np.sqrt(self.squares)
+
+
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add to rows that may repeat. NumPy does so much faster for single cells."""
     width = table.shape[1]

@@ -10,18 +10,21 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stockturn.llm import queries
+from stockturn.llm import language_model, queries
 from stockturn.llm.language_model import score_texts, train_language_model
 from stockturn.llm.log_bilinear import (
     GROUP_TOKENS,
     NOISE_UNITS,
+    WORD_WIDTH,
     LogBilinear,
     NoiseContrastiveTrainer,
+    WithinClass,
 )
 from tests.llm.corpora import (
     document_rows,
     documents,
     odd_rows,
+    prose,
     read_rows,
     with_clashing_columns,
     words_of,
@@ -72,6 +75,68 @@ def test_the_gradient_is_that_of_the_noise_contrastive_loss():
     assert trainer.gradient(trigrams, noise) == pytest.approx(expected, abs=1e-3)
 
 
+def test_the_gradient_within_classes_is_that_of_its_noise_contrastive_loss():
+    rng, masses = np.random.default_rng(2), np.ones((2, 3))
+    model = WithinClass(rng.normal(0, 0.5, (3 + 4) * WORD_WIDTH), masses)
+    near, (true, noise) = rng.integers(4, size=30), rng.integers(3, size=(2, 30))
+
+    def loss(weights):
+        products, _ = WithinClass(weights, masses).scores()
+        return np.logaddexp(0, [-products[near, true], products[near, noise]]).sum()
+
+    nudges = 1e-5 * np.eye(len(model.weights))
+    expected = [(loss(model.weights + by) - loss(model.weights - by)) / 2e-5 for by in nudges]
+    assert model.gradient(near, true, noise) == pytest.approx(expected, abs=1e-3)
+
+
+def test_scores_equal_plain_softmaxes_that_add_up_to_one_over_all_words(spark):
+    training = documents(spark, [prose(seed, 60) for seed in range(5)])
+    model = train_language_model(training, own_units=4, classes=3, listed_words=100)
+    network, within, rng = model.network, model.within_class, np.random.default_rng(0)
+    for weights in (network.weights, within.weights):
+        weights[:] = rng.normal(0, 0.3, len(weights))
+    counted = {row.word: row for row in model.counts.collect() if row.word}
+    units = {word: n for n, word in enumerate([b"", *model.vocabulary.words[:4].to_pylist()])}
+
+    def unit_of(word):
+        [cell] = language_model._distinct_words([word or b"x"], 3)[2]
+        return units.get(word, len(units) + cell // language_model.OPENINGS)
+
+    def chances(far, near):
+        """The chance of each word, and under a class's unit that of its unseen word."""
+        predicted = network.context[near] @ network.near + network.context[far] @ network.far
+        of_units, found = np.exp(network.target @ predicted + network.bias), {}
+        for unit, chance in enumerate(of_units / of_units.sum()):
+            odds = {word: 1 for word in units if units[word] == unit} or {unit: 1} | {
+                word: (row["count"] + 1)
+                * math.exp(within.context[near] @ within.target[row.cell % len(within.target)])
+                for word, row in counted.items()
+                if unit_of(word) == unit
+            }
+            found |= {word: chance * own / sum(odds.values()) for word, own in odds.items()}
+        assert len(found) == len(counted) + 1 + 3 and sum(found.values()) == pytest.approx(1, 1e-5)
+        return found
+
+    text, before, expected = f"{prose(1, 15)} unseen {[*units][1].decode()}", [0, 0], 0
+    for word in [*text.encode().split(), b""]:
+        found = chances(*before[-2:])
+        expected += math.log10(found[word if word in found else unit_of(word)])
+        before.append(unit_of(word))
+    [scored] = score_texts(documents(spark, [text]), model).collect()
+    assert scored.score == pytest.approx(expected, rel=1e-5)
+
+
+def test_rare_words_are_told_apart_by_context_however_the_input_is_partitioned(spark):
+    rng = random.Random(0)
+    texts = [" ".join(rng.choices(["a red-thing", "b blue-thing"], k=300)) for _ in range(600)]
+    trials, scores = documents(spark, ["a red-thing " * 9, "a blue-thing " * 9]), []
+    for partitions in (1, 32):
+        training = documents(spark, texts).repartition(partitions)
+        model = train_language_model(training, own_units=0, classes=64)
+        scores.append([row.score for row in sorted(score_texts(trials, model).collect())])
+    assert scores[0] == pytest.approx(scores[1]) and scores[0][0] > scores[0][1] + 9
+
+
 def test_word_order_is_learned_and_listing_fewer_words_changes_nothing(spark):
     rng = random.Random(0)
     counting = [[f"w{(start + n) % 40}" for n in range(400)] for start in range(600)]
