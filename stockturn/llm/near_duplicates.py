@@ -44,7 +44,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     Words are split at ASCII white space, A to Z are folded, and shingles are told apart by 64-bit
     hashes. A text with fewer words than a shingle is one shingle. A null or blank text has none;
     it is linked with nothing and kept, as is a row without an id. Repeated rows get equal results,
-    and other columns are ignored.
+    other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     sketched = materialize(_shingle(texts, similarity.shingle_words, similarity.screen_size))

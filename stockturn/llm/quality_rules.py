@@ -45,7 +45,8 @@ def judge_by_rules(
 
     Rules are learned from at most `max_examples` documents that pass `base_rule` and have a
     `quality` in `labels`. Without poor examples there are none, and the base rule decides alone.
-    A null text is empty. Repeated rows get equal results, and other columns are ignored.
+    A null text is empty. Repeated rows get equal results, other columns are ignored, and no rows
+    give no rows.
     """
     statistics = materialize(text_statistics(docs)).withColumn("base_failed", F.expr(base_rule))
     features, good = quality_examples(statistics.where("NOT base_failed"), labels, max_examples)

@@ -35,7 +35,8 @@ def score_quality(
     """Classify each row's `text` and pool the results by `host` and `path`, as `pool_by_site` does.
 
     The classifier learns from at most `max_examples` documents that have a `quality` in `labels`;
-    without any, all scores are 0.5. A null text is empty, and other columns are ignored.
+    without any, all scores are 0.5. A null text is empty, other columns are ignored, and no rows
+    give no rows.
     """
     sites = docs.select("doc_id", "text", host.alias("host"), path.alias("path"))
     statistics = materialize(text_statistics(sites, "host", "path"))

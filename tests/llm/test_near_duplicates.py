@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tests.llm.corpora import (
     odd_rows,
     prose,
     with_clashing_columns,
+    words_of,
 )
 from tests.support import LIKE_A_CLUSTER, assert_same_rows, settings
 
@@ -31,6 +33,18 @@ def mutated(text, changes, rng):
     return " ".join(words)
 
 
+def groups_by_hand(texts):
+    split = [words_of(text, lower=True) for text in texts]
+    sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))} - {()} for own in split]
+    group = list(range(len(sets)))
+    for one, other in combinations(range(len(sets)), 2):
+        shared = len(sets[one] & sets[other])
+        if shared and 4 * shared >= 3 * len(sets[one] | sets[other]):
+            low, high = sorted([group[one], group[other]])
+            group = [low if own == high else own for own in group]
+    return [(n, len(sets[n]), own, own == n) for n, own in enumerate(group)]
+
+
 def test_families_chains_and_pairs_at_the_threshold_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 4_000)
     rng, texts = random.Random(0), [*ODD_TEXTS, *ODD_TEXTS, "A b", "a  B", "a b c", "É", "é"]
@@ -46,6 +60,7 @@ def test_families_chains_and_pairs_at_the_threshold_equal_all_pairs(spark, monke
     with settings(spark, LIKE_A_CLUSTER):
         groups = group_near_duplicates(docs).toArrow()
     assert_same_rows(groups, corpus_sql(NEAR_DUPLICATE_GROUPS, docs.toArrow()))
+    assert_same_rows(groups, groups_by_hand(texts))
 
 
 def test_large_groups_and_boilerplate_take_linear_work(spark, monkeypatch):
