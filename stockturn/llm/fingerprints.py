@@ -24,6 +24,12 @@ WIDTH = 32
 GROWTH = 16
 WIDEST = 2**48
 
+# Two texts with fewer distinct paragraphs than this between them are too coarse to tell how alike
+# they are. They are cut into clauses: after punctuation, and after words that end in some vowels.
+# The content alone says where, so an edit moves no cut elsewhere.
+FEW_PARAGRAPHS = 8
+CLAUSE_END = "\n|(?<=[.,;:!?。，、])|(?<=[aeo] )"
+
 
 def fingerprint(text: Column, width: int = WIDTH) -> Column:
     """The table of a text, with at most `LANES * width` cells. A null text is empty and has none.
@@ -33,9 +39,9 @@ def fingerprint(text: Column, width: int = WIDTH) -> Column:
     return _sum_cells(_entries(paragraph_digests(text), 1, F.lit(width)))
 
 
-def paragraph_digests(text: Column) -> Column:
-    """The distinct 64-bit digests (`xxhash64`) of a text's non-empty lines."""
-    lines = F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), "")
+def paragraph_digests(text: Column, cuts: str = "\n") -> Column:
+    """The distinct 64-bit digests (`xxhash64`) of a text's non-empty lines, or other stretches."""
+    lines = F.array_remove(F.split(F.coalesce(text, F.lit("")), cuts), "")
     return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
 
 
@@ -70,43 +76,56 @@ def compare_versions(rows: DataFrame, text: str, *others: str, width: int = WIDT
     Returns the row as the struct `document`, its text's `fingerprint`, and an array `versions` with
     a struct for each other text: its `fingerprint`, the `difference` and the `likeness`, which is
     the share of both texts' paragraphs that they have in common. Where peeling gets stuck, the two
-    texts are sketched again, `GROWTH` times wider each time, until it succeeds.
+    texts are sketched again, `GROWTH` times wider each time, until it succeeds. If they have fewer
+    than `FEW_PARAGRAPHS`, the likeness is read in the same way off tables of their clauses.
 
-    A null text is empty, and two texts without paragraphs are alike. Rows do not affect each other.
+    A null text is empty, and two texts without paragraphs are alike. Rows do not affect each other,
+    whatever their other columns are called or hold, and no rows give no rows.
     """
     wider = [width * GROWTH**step for step in range(1, 64) if width * GROWTH**step <= WIDEST]
 
-    def compare(other: Column) -> Column:
+    def decode(first: Column, other: Column, cuts: str) -> Column:
         def retry(attempt: Column, width: Column) -> Column:
-            ours = _entries(paragraph_digests(F.col("document")[text]), 1, width)
-            theirs = _entries(paragraph_digests(other), -1, width)
+            ours = _entries(paragraph_digests(F.col("document")[text], cuts), 1, width)
+            theirs = _entries(paragraph_digests(other, cuts), -1, width)
             return F.when(attempt.decoded, attempt).otherwise(_peel(F.concat(ours, theirs), width))
 
+        return F.aggregate(F.lit(wider).cast("array<long>"), first, retry)
+
+    def compare(other: Column) -> Column:
         def result(cells: Column) -> Column:
-            return F.aggregate(
-                F.lit(wider).cast("array<long>"),
-                difference(F.col("fingerprint"), cells, width),
-                retry,
-                lambda found: F.struct(
-                    cells.alias("fingerprint"),
-                    found.alias("difference"),
-                    likeness(F.col("fingerprint"), found).alias("likeness"),
-                ),
-            )
+            found = decode(difference(F.col("fingerprint"), cells, width), other, "\n")
+            return F.struct(cells.alias("fingerprint"), found.alias("difference"))
 
         return _let(fingerprint(other, width), result)
 
+    def rate(version: Column, other: Column) -> Column:
+        found, ours = version.difference, F.col("fingerprint")
+        clauses = F.size(paragraph_digests(F.col("document")[text], CLAUSE_END))
+        finer = decode(found.withField("decoded", F.lit(False)), other, CLAUSE_END)
+        coarse = _digest_count(ours) + F.size(found.added) < FEW_PARAGRAPHS
+        alike = F.when(coarse, _let(finer, lambda own: _shared(clauses, own)))
+        return version.withField("likeness", alike.otherwise(likeness(ours, found)))
+
     sketched = rows.select(
         F.struct("*").alias("document"), fingerprint(F.col(text), width).alias("fingerprint")
     )
     texts = F.array(*(F.col("document")[name] for name in others))
-    return sketched.withColumn("versions", F.transform(texts, compare))
+    compared = sketched.withColumn("versions", F.transform(texts, compare))
+    return compared.withColumn("versions", F.zip_with("versions", texts, rate))
 
 
 def likeness(old: Column, found: Column) -> Column:
     """The Jaccard similarity of two versions, from the old fingerprint and a decoded difference."""
-    paragraphs = F.aggregate(old, F.lit(0.0), lambda total, cell: total + cell["count"]) / LANES
-    shared = F.try_divide(paragraphs - F.size(found.removed), paragraphs + F.size(found.added))
+    return _shared(_digest_count(old), found)
+
+
+def _digest_count(cells: Column) -> Column:
+    return F.aggregate(cells, F.lit(0.0), lambda total, cell: total + cell["count"]) / LANES
+
+
+def _shared(old_count: Column, found: Column) -> Column:
+    shared = F.try_divide(old_count - F.size(found.removed), old_count + F.size(found.added))
     return F.when(found.decoded, F.coalesce(shared, F.lit(1.0)))
 
 

@@ -9,7 +9,7 @@ task packs its own documents as it reads them, so the corpus is tokenized once a
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import count, islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ from stockturn.llm.tokenizing import ID_BYTES, Encoder
 from stockturn.llm.words import chunks
 
 BATCH_TOKENS = 1 << 20
-_PIECE_FIELDS = ("doc_id", "doc_tokens", "start", "length", "offset")
+_PIECE_FIELDS = ("doc_id", "doc_tokens", "start", "length", "offset", "copy_id")
 
 
 class Piece(NamedTuple):
@@ -34,6 +34,7 @@ class Piece(NamedTuple):
     doc_tokens: int
     start: int
     ids: bytes
+    copy_id: int = 0
 
     @property
     def length(self) -> int:
@@ -128,7 +129,8 @@ def pack_documents(
     Returns `sequence_id` (unique but not consecutive), `n_tokens`, `ids` and `pieces`. The ids are
     little-endian unsigned 32-bit numbers, padded to `capacity` unless their number is a power of
     two. A piece is a run of `length` tokens from token `start` of the document `doc_id`, which has
-    `doc_tokens` in all, at `offset` in the sequence. For `by_word`, see `Encoder`.
+    `doc_tokens` in all, at `offset` in the sequence. Its `copy_id` is that of its row, and tells
+    apart the copies of a document that a mix repeats. For `by_word`, see `Encoder`.
 
     A task holds at most `max_open` windows. When one has to close, a gap of `min_fragment` tokens
     or more is filled by cutting another document; a value of `capacity` rules out such cuts.
@@ -143,18 +145,19 @@ def pack_documents(
     piece_lists = pa.list_(pa.struct(dict.fromkeys(_PIECE_FIELDS, pa.int64())))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = None
+        encoder, copy_ids = None, count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             encoder = encoder or Encoder(definition, by_word)
             doc_ids = iter(batch["doc_id"].to_pylist())
             for chunk in chunks(batch["text"].to_pylist()):
                 for ids in encoder.encode(chunk):
-                    yield Piece(next(doc_ids), len(ids) // ID_BYTES + 1, 0, ids + end)
+                    tokens = len(ids) // ID_BYTES + 1
+                    yield Piece(next(doc_ids), tokens, 0, ids + end, next(copy_ids))
 
     def describe(window: list[Piece]) -> tuple[int, bytes, list[tuple]]:
         filled, pieces = 0, []
         for piece in window:
-            pieces.append((piece.doc_id, piece.doc_tokens, piece.start, piece.length, filled))
+            pieces.append((*piece[:3], piece.length, filled, piece.copy_id))
             filled += piece.length
         padding = b"" if filled.bit_count() == 1 else pad * (capacity - filled)
         return filled, b"".join([*(piece.ids for piece in window), padding]), pieces

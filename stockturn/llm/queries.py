@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stockturn.llm.byte_pairs import decode_ids, encode_texts, read_tokenizer
 from stockturn.llm.collocations import mine_collocations
 from stockturn.llm.corpus import fold, read_corpus, text_bytes
+from stockturn.llm.fingerprints import compare_versions, format_fingerprint
 from stockturn.llm.language_model import score_texts, train_language_model
 from stockturn.llm.mixing import Source, plan_mix
 from stockturn.llm.near_duplicates import group_near_duplicates
@@ -24,6 +25,7 @@ from stockturn.llm.quality_rules import judge_by_rules
 from stockturn.llm.repeats import remove_repeats
 from stockturn.llm.site_quality import score_quality
 from stockturn.llm.toxicity import score_toxicity, train_toxicity
+from stockturn.llm.url_filter import UrlRule, judge_urls, train_url_model
 from stockturn.llm.vector_codes import encode_vectors, train_codebooks
 from stockturn.primitives.joins import lookup
 from stockturn.sources.scratch import materialize
@@ -33,6 +35,13 @@ BYTE_PAIR_FILE = "byte_bpe_50k.json"
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SOURCE_WEIGHTS = (1, 2, 3)
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +102,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix by `source_weights` takes."""
     plan = plan_mix(read_corpus(spark, folder, "documents"), source_weights)
     return plan.select(
-        "doc_id", "size", "source_size", "target", "taken", "source", "shard", "quota"
+        "doc_id", "size", "source_size", "target", "taken", "source", "shard", "quota", "block"
     )
 
 
@@ -132,6 +141,28 @@ def collocations(spark: SparkSession, folder: str) -> DataFrame:
     return mine_collocations(read_corpus(spark, folder, "documents"))
 
 
+def page_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Allow or block every page, by `URL_RULES` or else by a model of the `labelled` URLs."""
+    judged = judge_urls(pages, train_url_model(labelled), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
+
+
+def version_report(versions: DataFrame) -> DataFrame:
+    """Fingerprint each `text`, and compare it with its `edited` version and the `next_text`."""
+    edited, following = F.col("versions")[0], F.col("versions")[1]
+    return compare_versions(versions, "text", "edited", "next_text").select(
+        "document.doc_id",
+        F.length(F.coalesce("document.text", F.lit(""))).cast("long").alias("n_chars"),
+        F.sha2(text_bytes("document.edited"), 256).alias("edited_sha256"),
+        format_fingerprint(F.col("fingerprint")).alias("fingerprint"),
+        format_fingerprint(edited.fingerprint).alias("edited_fingerprint"),
+        edited.likeness.alias("near_edited"),
+        following.likeness.alias("near_next"),
+        F.size(edited.difference.removed).alias("paragraphs_removed"),
+        F.size(edited.difference.added).alias("paragraphs_added"),
+    )
+
+
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The four fifths of the labels that classifiers may learn from."""
     return read_corpus(spark, folder, "labels").where(~_held_out())
@@ -149,8 +180,9 @@ def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None) -> Da
     """
     tokenizer = _tokenizer_path(TOKENIZER_FILE, tokenizer_folder)
     pieces = list_pieces(pack_documents(docs, tokenizer, END_OF_DOCUMENT, by_word=True))
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
+    place = ("doc_tokens", "sequence_id", "offset", "copy_id")
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place, "ids"
     )
 
 

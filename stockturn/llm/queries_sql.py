@@ -101,3 +101,19 @@ JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang) USING
 WHERE 100 * coalesce(longer, 0) < 50 * a
 QUALIFY rank <= 2000
 """
+
+URL_PARTS_AND_RULES = r"""
+WITH parts AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+), rules(domain, prefix) AS (
+    VALUES ('org', '/'), ('example.org', '/es/'), ('example.org', '/en/1'),
+        ('com', '/fr/'), ('com', '/de/')
+)
+SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix)) AS rule
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+GROUP BY ALL
+"""

@@ -78,8 +78,8 @@ def read_rows(folder: str, table: str) -> dict[int, dict]:
     return {row["doc_id"]: row for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()}
 
 
-def corpus_sql(statement: str, docs: pa.Table) -> pa.Table:
-    """Run a statement in an in-process DuckDB over a table of documents."""
+def corpus_sql(statement: str, rows: pa.Table, name: str = "documents") -> pa.Table:
+    """Run a statement in an in-process DuckDB over one table."""
     with duckdb.connect() as connection:
-        connection.register("documents", docs)
+        connection.register(name, rows)
         return connection.sql(statement).to_arrow_table()

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from stockturn.llm import fingerprints
+from stockturn.llm import fingerprints, queries
 from stockturn.llm.fingerprints import LANES, WIDTH, compare_versions, difference, fingerprint
-from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
-from tests.support import final_plan, frame
+from stockturn.llm.neighbours import with_next_text
+from tests.llm.corpora import ODD_TEXTS, document_rows, odd_rows, prose, with_clashing_columns
+from tests.support import assert_same_rows, final_plan, frame, rows_moved
 
 SPARK_HASH_SEED = 42
 
@@ -26,6 +28,13 @@ def digests(text):
     return {int.from_bytes(digest, "big", signed=True) for digest in hashed}
 
 
+def likeness_by_hand(*texts):
+    one, other = (set((text or "").split("\n")) - {""} for text in texts)
+    if len(one | other) < fingerprints.FEW_PARAGRAPHS:
+        one, other = (set(re.split(fingerprints.CLAUSE_END, text or "")) - {""} for text in texts)
+    return len(one & other) / len(one | other) if one | other else 1
+
+
 def test_differences_of_any_size_are_recovered(spark):
     rng = random.Random(0)
     pairs = [(old, new) for old in ODD_TEXTS for new in ODD_TEXTS] + [("a\nb\na", "b\n\na")] * 2
@@ -38,7 +47,7 @@ def test_differences_of_any_size_are_recovered(spark):
     for document, cells, [(other_cells, found, likeness)] in compared:
         old, new = digests(document.old), digests(document.new)
         assert (found.removed, found.added) == (sorted(old - new), sorted(new - old))
-        assert likeness == pytest.approx(len(old & new) / len(old | new) if old | new else 1)
+        assert likeness == pytest.approx(likeness_by_hand(document.old, document.new))
         assert (cells == other_cells) == (old == new) and len(cells) <= LANES * WIDTH
     assert len({row.versions[0].difference.width for row in compared}) >= 3
 
@@ -65,3 +74,35 @@ def test_the_plan_has_neither_python_nor_a_shuffle(spark, size):
     compared = compare_versions(rows, "old", "new")
     assert not any(node in final_plan(compared) for node in ("Python", "Arrow", "Exchange"))
     assert compared.count() == size
+
+
+def test_an_edit_of_a_single_line_is_nearer_than_another_text(spark):
+    line, other = (prose(seed, 200).replace("\n", " ") for seed in (1, 2))
+    rows = [(1, line, line[: len(line) * 3 // 4] + other[:200], other), *[(None,) * 4] * 2]
+    versions = frame(spark, "doc_id bigint, text string, edited string, next_text string", rows)
+    report = queries.version_report(with_clashing_columns(versions)).collect()
+    blank, again, edit = sorted(report, key=lambda row: row.n_chars)
+    assert 0.5 < edit.near_edited < 0.8 and edit.near_next < 0.05
+    assert (edit.paragraphs_removed, edit.paragraphs_added) == (1, 1)
+    assert blank == again and (blank.n_chars, blank.fingerprint, blank.near_next) == (0, "[]", 1)
+
+
+@pytest.mark.parametrize("rows", [0, 1, 99])
+def test_odd_rows_each_get_the_text_of_the_next(spark, rows):
+    extremes = [(-(2**63), "first", None, None, 0), (2**63 - 1, "last", None, None, 0)]
+    given = [*extremes, (21, "same id", None, None, 0), *odd_rows(30_000)][:rows]
+    ring = sorted((row[0], row[1] or "") for row in given if row[0] is not None)
+    expected = [(*row, following[1]) for row, following in zip(ring, ring[1:] + ring[:1])]
+    expected += [(None, row[1] or "", "") for row in given if row[0] is None]
+    docs = with_clashing_columns(document_rows(spark, given)).withColumn("range", F.lit(0))
+    assert_same_rows(with_next_text(docs, range_ids=3), expected)
+
+
+def test_scattered_ids_cost_no_more_than_consecutive_ones(spark):
+    shuffled = []
+    for doc_id in ("id % 5000", "xxhash64(id)"):
+        with rows_moved(spark) as moved:
+            docs = spark.range(5_000).selectExpr(f"{doc_id} AS doc_id", "string(id) AS text")
+            assert "Python" not in final_plan(with_next_text(docs))
+        shuffled.append(moved["shuffled"])
+    assert shuffled[1] < 1.01 * shuffled[0]

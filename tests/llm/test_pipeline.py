@@ -39,6 +39,9 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert set(after["mixing"]) < set(after["repeated_passages"])
     assert len(after["mixing"]) > len(set(after["mixing"]))
     assert sum(piece.start == 0 for piece in after["packing"]) == len(after["mixing"])
+    pieces = after["packing"]
+    assert len({(piece.copy_id, piece.start) for piece in pieces}) == len(pieces)
+    assert len({(one.sequence_id, one.doc_id, one.start) for one in pieces}) > 0.9 * len(pieces)
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):

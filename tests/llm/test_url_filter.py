@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import numpy as np
+import pytest
+
+from stockturn.llm import queries
+from stockturn.llm.corpus import read_corpus
+from stockturn.llm.queries_sql import URL_PARTS_AND_RULES
 from stockturn.llm.url_filter import UrlRule, judge_urls, train_url_model
-from tests.llm.corpora import prose, with_clashing_columns
+from tests.llm.corpora import corpus_sql, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
 LABELLED = "url string, blocked boolean"
@@ -52,3 +59,39 @@ def test_the_model_carries_over_to_unseen_urls_and_yields_to_rules(spark):
 
     assert judge_urls(unseen, model).where("blocked != (verdict = 'block')").count() <= 10
     assert judge_urls(unseen, model, RULES[:1]).where("verdict = 'block'").count() == 0
+
+
+def test_the_fit_equals_newton_steps_on_n_grams_that_are_spelled_out(spark):
+    def grams(parts):
+        found = Counter({"intercept": 1.0})
+        for field, text in enumerate(f"^{part}$" for part in parts):
+            for size in (3, 4, 5):
+                for at in range(len(text) - size + 1):
+                    found[field, text[at : at + size]] += (3 * len(text)) ** -0.5
+        return found
+
+    examples = list(labelled_urls(range(14)))
+    cuts = [(url, url.index("/", len("https://"))) for url, _ in examples]
+    parts = [(url[len("https://") : cut], url[cut:]) for url, cut in cuts]
+    rows = [grams(own) for own in parts]
+    names = list(set().union(*rows))
+    design = np.array([[row[name] for name in names] for row in rows])
+    seen, blocked = design[:10], np.array([label for _, label in examples[:10]])
+    weights = np.zeros(len(names))
+    for _ in range(10):
+        chance = 1 / (1 + np.exp(-seen @ weights))
+        curvature = seen.T * (chance * (1 - chance)) @ seen + 0.1 * np.eye(len(names))
+        weights -= np.linalg.solve(curvature, seen.T @ (chance - blocked) + 0.1 * weights)
+
+    model = train_url_model(frame(spark, LABELLED, examples[:10]), buckets=2**22, tolerance=1e-8)
+    expected = 1 / (1 + np.exp(-design @ weights))
+    assert model.block_chances(*zip(*parts)) == pytest.approx(expected, abs=1e-4)
+
+
+def test_parts_and_rules_of_the_sample_pages_equal_their_sql(spark, datasets):
+    pages = read_corpus(spark, datasets["sf0.1"], "pages")
+    judged = queries.page_verdicts(pages, frame(spark, LABELLED, labelled_urls(range(50))))
+    expected = corpus_sql(URL_PARTS_AND_RULES, pages.select("page_id", "url").toArrow(), "pages")
+    assert_same_rows(judged.select(expected.column_names), expected)
+    by_rule = {(rule.host + rule.path, rule.verdict) for rule in queries.URL_RULES}
+    assert_same_rows(judged.select("rule", "verdict").dropna().distinct(), by_rule)
