@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the dataset folder, and works on all
-that the stage before it kept. All but the last return the columns of the documents.
+that the stage before it kept. All but the last return the columns of the documents, extra ones
+included whatever their names. Every stage reads texts whole however long they are, and gives no
+rows for no rows.
 """
 
 from __future__ import annotations
@@ -18,30 +20,49 @@ from stockturn.sources.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the dataset's labels, and drop the documents that it rejects."""
+    """Learn toxicity from the dataset's labels, and drop the documents that it rejects.
+
+    A null text is judged like an empty one, and a null language by the default threshold. A score
+    equal to the threshold rejects. Repeated rows all stay or all go.
+    """
     return without_toxic(docs, train_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of exact and near copies."""
+    """Keep the lowest id of each group of exact and near copies.
+
+    Rows with a null or blank text, or without an id, are nobody's copies. A repeated row that has
+    an id stays once.
+    """
     tune_for_text(spark)
     return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that still occurs twice."""
+    """Cut out every passage of 200 bytes or more that still occurs twice.
+
+    Every row stays, and null and empty texts stay as they are. Repeated rows cut each other.
+    """
     tune_for_text(spark)
     return without_repeats(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents so that the sources have their target weights."""
+    """Drop and repeat documents so that the sources have their target weights, and shuffle them.
+
+    Null and blank texts go, and a null source is a source. Repeated rows each count, and of two
+    sources with an equal claim the earlier by name wins.
+    """
     tune_for_text(spark)
     return mix_documents(docs, source_weights)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the mix and place every piece of it in a sequence of 2048 tokens."""
+    """Tokenize the mix and place every piece of it in a sequence of 2048 tokens.
+
+    A null or empty text is a lone end token. Every row is packed, whatever its id, and `copy_id`
+    and `start` together name a piece.
+    """
     tune_for_text(spark)
     return packing_manifest(docs)
 
