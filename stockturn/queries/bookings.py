@@ -9,6 +9,7 @@ from stockturn.operators import ledgers, stock
 from stockturn.operators.allocation import allocate
 from stockturn.operators.orders import open_lines
 from stockturn.plans.dispatching import dispatch
+from stockturn.plans.receiving import receive
 from stockturn.queries.working import RUN_DATE, TOP_UP_STOCK_IDS, TOP_UP_UNITS, stored_warehouse
 from stockturn.sources.scratch import scratch_path
 from stockturn.sources.tables import read_tables
@@ -30,6 +31,11 @@ def restock_listed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return written.withColumn("listed", F.isnotnull("moved")).drop("moved")
 
 
+def unbooked_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Book all receipts by SKU, and return those that reached no stock, each with the reason."""
+    return receive(stored_warehouse(spark, folder), read_tables(spark, folder).stock_receipts)
+
+
 def debit_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Debit the orders that a run accepts, and return each SKU's opening and closing balance."""
     with stored_warehouse(spark, folder).publish() as draft:

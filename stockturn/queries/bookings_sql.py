@@ -86,3 +86,9 @@ DISPATCH_MANIFEST = f"""
     SELECT source_order_id, ship_service, recipient_name, {_PLACE}, address_source, units, value,
            ship_service IS NULL OR recipient_name IS NULL OR address1 IS NULL AS held
     FROM served LEFT JOIN places USING (source_order_id)"""
+
+UNBOOKED_RECEIPTS = """
+    SELECT batch_id, stock_id, sku, sum(delta)::BIGINT AS offered, 0::BIGINT AS booked,
+           offered AS unbooked, if(sku IS NULL, 'missing_key', 'no_stock_row') AS reason
+    FROM stock_receipts ANTI JOIN stock USING (sku)
+    GROUP BY batch_id, stock_id, sku HAVING offered != 0"""

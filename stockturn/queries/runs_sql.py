@@ -1,4 +1,4 @@
-"""The results of single runs, and of the warehouse's life cycle, in DuckDB's SQL."""
+"""The results of runs, and of the warehouse's life cycle, in DuckDB's SQL."""
 
 from stockturn.queries.shared_sql import (
     DECIDED,
@@ -12,11 +12,13 @@ from stockturn.queries.shared_sql import (
 )
 from stockturn.schemas import DROP_ORDER
 
-_FIRST_RUN = f"""
-    WITH RECURSIVE {RECORDS},
+_USED = f"""{RECORDS},
     used AS (
         SELECT * FROM records
-        WHERE source_order_id IS NOT NULL AND tax_id IS NOT NULL AND sku IS NOT NULL),
+        WHERE source_order_id IS NOT NULL AND tax_id IS NOT NULL AND sku IS NOT NULL)"""
+
+_FIRST_RUN = f"""
+    WITH RECURSIVE {_USED},
     prices AS (SELECT DISTINCT ON (sku) sku, price FROM used ORDER BY {EARLIEST_FIRST}),
     buyers AS (
         SELECT *, row_number() OVER (ORDER BY source_order_id) AS order_id
@@ -49,6 +51,54 @@ RUN_AUDIT = f"""
     UNION ALL SELECT 'process', 'fulfilments', count(*) FROM decided
     UNION ALL SELECT 'process', 'purchases', count(*) FROM wanted"""
 
+# One step per run books its receipts, and one per run and order serves the order if it is open.
+RECONCILE_RECEIPTS = f"""
+    WITH RECURSIVE {_USED},
+    runs AS (SELECT DISTINCT batch_id AS run FROM feed_lines),
+    slots AS MATERIALIZED (
+        SELECT sku, min(batch_id) AS known_from, row_number() OVER (ORDER BY sku) AS slot
+        FROM used GROUP BY sku),
+    bookings AS MATERIALIZED (
+        SELECT batch_id, sku, run, sum(delta)::BIGINT AS units
+        FROM (SELECT *, if(delta < 0, (SELECT max(run) FROM runs), known_from) AS run
+              FROM stock_receipts JOIN slots USING (sku))
+        GROUP BY ALL HAVING units != 0),
+    moves AS (
+        SELECT run, source_order_id, slot, sum(quantity)::BIGINT AS debit
+        FROM (SELECT DISTINCT run, source_order_id, sku, quantity
+              FROM used JOIN runs ON batch_id <= run WHERE quantity >= 0
+              UNION ALL SELECT run, NULL, sku, -units FROM bookings)
+        JOIN slots USING (sku) GROUP BY ALL),
+    steps AS MATERIALIZED (
+        SELECT *, row_number() OVER (ORDER BY run, since NULLS FIRST, tax_id, source_order_id) step
+        FROM (SELECT run, source_order_id, list(slot ORDER BY slot) AS places,
+                     list(debit ORDER BY slot) AS debits
+              FROM moves GROUP BY ALL)
+        LEFT JOIN (SELECT DISTINCT ON (source_order_id) source_order_id, tax_id
+                   FROM used ORDER BY batch_id, {EARLIEST_FIRST}) USING (source_order_id)
+        LEFT JOIN (SELECT tax_id, min(batch_id) AS since FROM used GROUP BY ALL) USING (tax_id)),
+    walk(step, served, left_over) AS (
+        SELECT 0::BIGINT, []::BIGINT[], (SELECT list(0::BIGINT) FROM slots)
+        UNION ALL
+        SELECT step, if(applies, list_append(served, source_order_id), served),
+               if(applies, list_transform(left_over,
+                      lambda held, slot: held - coalesce(debits[list_position(places, slot)], 0)),
+                  left_over)
+        FROM (SELECT s.*, w.served, w.left_over,
+                     source_order_id IS NULL OR NOT list_contains(w.served, source_order_id)
+                     AND list_bool_and(list_transform(list_select(w.left_over, places),
+                                                      lambda held, i: held >= debits[i])) AS applies
+              FROM walk w JOIN steps s ON s.step = w.step + 1))
+    SELECT batch_id, sku, offered, coalesce(total, 0) AS booked, offered - booked AS unbooked,
+           first_run, last_run, closing
+    FROM (SELECT batch_id, sku, coalesce(sum(delta), 0)::BIGINT AS offered
+          FROM stock_receipts GROUP BY ALL)
+    LEFT JOIN (SELECT batch_id, sku, sum(units)::BIGINT AS total, min(run) AS first_run,
+                      max(run) AS last_run
+               FROM bookings GROUP BY ALL) USING (batch_id, sku)
+    LEFT JOIN (SELECT sku, (SELECT arg_max(left_over, step) FROM walk)[slot] AS closing
+               FROM slots) USING (sku)"""
+
 _LEDGER_AFTERWARDS = f"SELECT * FROM fulfilments UNION ALL {NEW_ENTRIES}"
 
 PROCESS_ORDERS = f"WITH RECURSIVE {DECIDED} {_LEDGER_AFTERWARDS}"

@@ -105,7 +105,6 @@ def test_ten_times_the_history_does_not_make_a_run_read_more(spark, tmp_path):
                 run_etl(warehouse, feed(100), batch_id=100)
             costs.append(moved)
             assert warehouse.snapshot().by_batch("purchases").count() == 40 + 1 + 100
-    print(costs)
     for measure in ("bytes_read", "read", "written"):
         assert 0 < costs[1][measure] < 1.1 * costs[0][measure], measure
 
