@@ -164,7 +164,7 @@ class Draft(Snapshot):
         return True
 
     def attach(self, name: str, schema: Schema, path: str) -> None:
-        """Count existing Parquet data among a table's rows. It is not copied, and must not change."""
+        """Count existing Parquet data, which must not change, among a table's rows."""
         self.create(name, schema)
         part = Part(Files(self.spark, path).absolute(path))
         self._set_parts(name, *self.stored[name].parts, part)
