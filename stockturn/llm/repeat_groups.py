@@ -1,4 +1,4 @@
-"""List the maximal repeats of a corpus, each with all its occurrences.
+"""List the maximal repeats that explain what is cut from a corpus, with all their occurrences.
 
 The suffix arrays of `repeats.py` hold only pieces of the texts, so they find a long repeat in
 *parts*. A part already has all its occurrences, and its *pattern* says in which documents and at
@@ -50,8 +50,8 @@ def repeat_groups(
 
     For every repeated string of `min_length` bytes, the longest string around it that occurs as
     often is a group, so together the groups cover exactly what `remove_repeats` cuts. A longer
-    string that is rarer than each of its parts need not be one; among near copies, the number of
-    those grows with the square of the text. Odd rows count as they do in `remove_repeats`.
+    string that is rarer than each of its parts need not be one; `repeat_tree.all_repeat_groups`
+    lists those too. Odd rows count as they do in `remove_repeats`.
     """
     spans, layouts = _find_parts(fill_buckets(docs, min_length, bucket_pieces), min_length)
     texts, reach = keyed_texts(docs), FIRST_REACH
@@ -70,9 +70,9 @@ def _find_parts(buckets: Buckets, min_length: int) -> tuple[DataFrame, DataFrame
     """A span for each part, and each pattern's layout: the `shift` from span to occurrence."""
 
     def occurrences(array: SuffixArray) -> Iterator[tuple[int, int, int, int]]:
-        for part, (length, first, end) in enumerate(array.maximal_repeats()):
-            for _, number, offset in array.suffixes[first:end]:
-                yield number, offset, length, part
+        for part, repeat in enumerate(array.maximal_repeats()):
+            for number, offset in array.occurrences(repeat):
+                yield number, offset, repeat.length, part
 
     parts = materialize(scan_buckets(buckets, min_length, occurrences, "part"))
     origins = parts.groupBy(*PART).agg(F.min("start").alias("origin"))

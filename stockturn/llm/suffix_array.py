@@ -6,7 +6,8 @@ The bottom-up traversal of common-prefix intervals is that of Abouelhoda, Kurtz
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -31,66 +32,101 @@ class Repeat(NamedTuple):
 
 
 class SuffixArray:
-    """The sorted suffixes of some pieces, as (bytes, piece number, offset), and what they share.
+    """The sorted suffixes of some pieces and what they share, in three integers per suffix.
 
-    `common[i]` is the length of the common prefix of suffixes i and i + 1, or 0 if that is under
-    `min_length`. The array is sparse. Matches between pieces are aligned at the anchor, so one can
-    only begin where a piece begins or where two pieces, read leftwards from the anchor, first
-    differ. Only suffixes at those distances from the anchor are sorted.
+    Suffix i starts at `offsets[i]` of the piece `numbers[i]`. `common[i]` is the length of its
+    common prefix with the next, or 0 if that is under `min_length`.
+
+    The array is sparse. Matches between pieces are aligned at the anchor, so one can only begin
+    where a piece begins or where two pieces, read leftwards from the anchor, first differ. Each
+    such distance from the anchor is a section of the array and is sorted on its own, so no more
+    than one suffix per piece is ever spelled out.
     """
 
     def __init__(self, pieces: Sequence[Piece], min_length: int) -> None:
         self.pieces = pieces
+        self.numbers, self.offsets, self.common = array("i"), array("i"), array("i")
         leftwards = sorted(piece.text[: piece.lead][::-1] for piece in pieces)
         distances = {common_prefix(*pair) for pair in pairwise(leftwards)}
         distances.update(piece.lead for piece in pieces if piece.copies > 1)
-        self.suffixes = sorted(
-            (text[lead - distance :], number, lead - distance)
-            for number, (text, lead, _) in enumerate(pieces)
-            for distance in distances
-            if 0 <= lead - distance <= len(text) - min_length
-        )
-        self.common = [
-            common_prefix(one[0], other[0]) if other[0].startswith(one[0][:min_length]) else 0
-            for one, other in pairwise(self.suffixes)
-        ] + [0]
+        for distance in sorted(distances, reverse=True):
+            section = sorted(
+                (text[lead - distance :], number, lead - distance)
+                for number, (text, lead, _) in enumerate(pieces)
+                if 0 <= lead - distance <= len(text) - min_length
+            )
+            for (suffix, number, offset), (following, *_) in pairwise([*section, (b"",)]):
+                alike = following.startswith(suffix[:min_length])
+                self.numbers.append(number)
+                self.offsets.append(offset)
+                self.common.append(common_prefix(suffix, following) if alike else 0)
 
     def maximal_repeats(self) -> Iterator[Repeat]:
-        """Yield the repeats that cannot be extended on either side, inner intervals first.
+        """Yield the repeats that cannot be extended within the pieces, inner intervals first."""
 
-        Every interval of a common prefix is maximal to the right. It is maximal to the left unless
-        one and the same byte precedes all its suffixes, which each interval learns from its
-        children. A piece with several copies is an interval of identical suffixes.
-        """
-        stack = [[0, 0, DIVERSE]]
-        for rank, (suffix, number, offset) in enumerate(self.suffixes):
-            text, _, copies = self.pieces[number]
-            before = text[offset - 1] if offset else START
-            depth, first = self.common[rank], rank
-            if copies > 1 and before == START and len(suffix) > max(depth, stack[-1][0]):
-                yield Repeat(len(suffix), rank, rank + 1)
-            while depth < stack[-1][0]:
-                length, first, others = stack.pop()
-                before = before if before == others else DIVERSE
-                if before in (START, DIVERSE):
-                    yield Repeat(length, first, rank + 1)
-            if depth > stack[-1][0]:
-                stack.append([depth, first, before])
-            elif stack[-1][2] != before:
-                stack[-1][2] = DIVERSE
+        def suffixes() -> Iterator[tuple[int, int, int]]:
+            for number, offset, common in zip(self.numbers, self.offsets, self.common):
+                text, _, copies = self.pieces[number]
+                before = text[offset - 1] if offset else START
+                yield before, len(text) - offset if copies > 1 else 0, common
+
+        return maximal_intervals(suffixes())
+
+    def occurrences(self, repeat: Repeat) -> Iterator[tuple[int, int]]:
+        """Where a repeat starts, as (piece number, offset)."""
+        ranks = slice(repeat.first, repeat.end)
+        return zip(self.numbers[ranks], self.offsets[ranks])
+
+    def is_outermost(self, repeat: Repeat) -> bool:
+        """Whether the repeat occurs wherever its first `min_length` bytes do."""
+        return not self.common[repeat.first - 1] and not self.common[repeat.end - 1]
 
     def covered(self) -> Iterator[tuple[int, int, int]]:
-        """The runs that the repeats cover, as (piece number, offset, length)."""
-        longest = [0] * len(self.suffixes)
-        for length, first, end in reversed(list(self.maximal_repeats())):
-            longest[first:end] = [length] * (end - first)
-        found = [[] for _ in self.pieces]
-        for (_, number, offset), length in zip(self.suffixes, longest, strict=True):
-            if length:
-                found[number].append((offset, offset + length))
-        for number, ranges in enumerate(found):
-            for start, end in merge_ranges(ranges):
-                yield number, start, end - start
+        """The runs that the repeats cover, as (piece number, offset, length).
+
+        All repeats of a piece hold its anchor, so together they are a single run.
+        """
+        starts, ends, inner = {}, [0] * len(self.pieces), []
+        for repeat in self.maximal_repeats():
+            # Suffixes of inner intervals are already covered by longer repeats.
+            ranks, end = [], repeat.end
+            while inner and inner[-1].first >= repeat.first:
+                ranks += range(inner[-1].end, end)
+                end = inner.pop().first
+            for rank in (*ranks, *range(repeat.first, end)):
+                number, offset = self.numbers[rank], self.offsets[rank]
+                starts.setdefault(number, offset)
+                ends[number] = max(ends[number], offset + repeat.length)
+            if not self.is_outermost(repeat):
+                inner.append(repeat)
+        for number, start in starts.items():
+            yield number, start, ends[number] - start
+
+
+def maximal_intervals(suffixes: Iterable[tuple[int, int, int]]) -> Iterator[Repeat]:
+    """Scan sorted suffixes for the repeats that cannot be extended on either side.
+
+    A suffix may stand for several copies. It is given as the byte before it, the length of the
+    repeat that its copies are on their own (else 0), and its common prefix with the next suffix
+    (0 for the last).
+
+    Every interval of a common prefix is maximal to the right. It is maximal to the left unless one
+    and the same byte precedes all its suffixes, which each interval learns from its children.
+    """
+    stack = [[0, 0, DIVERSE]]
+    for rank, (before, own, depth) in enumerate(suffixes):
+        first = rank
+        if before in (START, DIVERSE) and own > max(depth, stack[-1][0]):
+            yield Repeat(own, rank, rank + 1)
+        while depth < stack[-1][0]:
+            length, first, others = stack.pop()
+            before = before if before == others else DIVERSE
+            if before in (START, DIVERSE):
+                yield Repeat(length, first, rank + 1)
+        if depth > stack[-1][0]:
+            stack.append([depth, first, before])
+        elif stack[-1][2] != before:
+            stack[-1][2] = DIVERSE
 
 
 def common_prefix(one: bytes, other: bytes) -> int:
