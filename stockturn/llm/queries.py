@@ -22,6 +22,7 @@ from stockturn.llm.mixing import Source, plan_mix
 from stockturn.llm.near_duplicates import group_near_duplicates
 from stockturn.llm.packing import list_pieces, pack_documents
 from stockturn.llm.quality_rules import judge_by_rules
+from stockturn.llm.repeat_tree import all_repeat_groups
 from stockturn.llm.repeats import remove_repeats
 from stockturn.llm.site_quality import score_quality
 from stockturn.llm.toxicity import score_toxicity, train_toxicity
@@ -63,6 +64,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def maximal_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 200 bytes or more that is a maximal repeat, with all its occurrences."""
+    return all_repeat_groups(read_corpus(spark, folder, "documents"))
+
+
 def site_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being good. Its source is its host, and its language the path."""
     docs, labels = read_corpus(spark, folder, "documents"), training_labels(spark, folder)
