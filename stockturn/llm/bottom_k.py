@@ -14,7 +14,7 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 
-from stockturn.llm.words import Words, chunks, offsets, window_hashes
+from stockturn.llm.words import Words, chunks, offsets, places, window_hashes
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,37 @@ class Similarity:
         return sizes * self.percent / (100 + self.percent)
 
 
+class InvertedLists:
+    """Counts the values that each of some sketches shares with a set, without reading them all.
+
+    Values are numbered below `n_values`, and that number pads short sketches. A value that most
+    sketches hold lists those that *lack* it. Pages of one template thus cost only as much as they
+    depart from it in the same places.
+    """
+
+    def __init__(self, sketches: np.ndarray, n_values: int) -> None:
+        owners, columns = np.nonzero(sketches < n_values)
+        values = sketches[owners, columns]
+        self.is_usual = 2 * np.bincount(values, minlength=n_values) > len(sketches)
+        self.usual, rare = np.flatnonzero(self.is_usual), ~self.is_usual[values]
+        lacks = np.ones((len(self.usual), len(sketches)), bool)
+        lacks[np.searchsorted(self.usual, values[~rare]), owners[~rare]] = False
+        self.usual_held = len(self.usual) - lacks.sum(axis=0)
+
+        lacked, lacking = np.nonzero(lacks)
+        listed = np.concatenate([values[rare], self.usual[lacked]])
+        self.members = np.concatenate([owners[rare], lacking])[np.argsort(listed)]
+        self.starts = offsets(np.bincount(listed, minlength=n_values))
+
+    def overlaps(self, values: np.ndarray, held: np.ndarray) -> np.ndarray:
+        """Each sketch's overlap with a set, given as its `values` and as the mask `held`."""
+        lacked = self.usual[~held[self.usual]]
+        probes = np.concatenate([values[~self.is_usual[values]], lacked])
+        sizes = self.starts[probes + 1] - self.starts[probes]
+        met = self.members[np.repeat(self.starts[probes], sizes) + places(sizes)]
+        return self.usual_held - len(lacked) + np.bincount(met, minlength=len(self.usual_held))
+
+
 class SetBlock:
     """Some sets, indexed so that another is compared with all of them at once."""
 
@@ -59,6 +90,7 @@ class SetBlock:
         self.sketches = np.full((len(sets), similarity.sketch_size), len(self.values))
         for sketch, members in zip(self.sketches, self.sets, strict=True):
             sketch[: len(members)] = members[: len(sketch)]
+        self.lists = InvertedLists(self.sketches, len(self.values))
 
     def linked(self, hashes: np.ndarray, wanted: np.ndarray) -> Iterator[int]:
         """Yield the numbers of the `wanted` sets that are linked with the set `hashes`.
@@ -68,14 +100,17 @@ class SetBlock:
         """
         size, percent = self.similarity.sketch_size, self.similarity.percent
         ranks = np.searchsorted(self.values, hashes)
+        known = ranks[self.values.take(ranks, mode="clip") == hashes]
         held = np.zeros(len(self.values) + 1, bool)
-        held[ranks[self.values.take(ranks, mode="clip") == hashes]] = True
+        held[known] = True
         needed = self.similarity.least_intersection(self.sizes + len(hashes))
 
-        others = np.flatnonzero(wanted & (np.minimum(self.sizes, len(hashes)) >= needed))
+        # At best, a set shares all its values that lie beyond its sketch.
+        overlaps = self.lists.overlaps(known, held)
+        at_best = np.minimum(overlaps + np.maximum(self.sizes - size, 0), len(known))
+        possible = (overlaps >= np.minimum(needed, self.enough)) & (at_best >= needed)
+        others = np.flatnonzero(wanted & possible)
         shared = held[self.sketches[others]]
-        overlapping = shared.sum(axis=1) >= np.minimum(needed[others], self.enough)
-        others, shared = others[overlapping], shared[overlapping]
 
         # A shared value's place in the union is its place in this set, plus the other's own values.
         place = np.searchsorted(ranks, self.sketches[others], "right") + np.cumsum(~shared, axis=1)

@@ -10,7 +10,9 @@ inverted lists of those values:
 4. Each list's members are compared with its most typical one, which joins a group of near copies in
    linear work.
 5. Documents in lists that still span several components are dealt into bounded blocks, and blocks
-   that share such a list are compared. Pairs of documents are never listed, only the links found.
+   that share such a list are compared. Documents with too many shingles of their own can only be
+   linked with smaller ones, so they get blocks that never meet each other. Pairs of documents are
+   never listed, only the links found.
 
 A link must pass the union-sketch estimate, and then the exact test on the full sets. Nothing is
 capped, and only a sketch that is a very unlucky sample can lose a link.
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from stockturn.llm.bottom_k import SetBlock, Similarity, shingle_sets
 from stockturn.llm.corpus import map_rows, text_bytes
 from stockturn.primitives.components import connected_components
-from stockturn.primitives.joins import lookup
+from stockturn.primitives.joins import having, lookup
 from stockturn.sources.scratch import materialize, materialize_measuring
 
 # A block has about this many shingles, counting a set as no smaller than its full sketch.
@@ -156,7 +158,7 @@ def _link_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     components = connected_components(_compare(_leader_tiles(lists, similarity), sets, similarity))
     tiles, measured = materialize_measuring(
-        _block_tiles(lists, components, similarity), seats=F.count("*")
+        _block_tiles(lists, sets, components, similarity), seats=F.count("*")
     )
     if not measured["seats"]:
         return components
@@ -194,7 +196,28 @@ def _leader_tiles(lists: DataFrame, similarity: Similarity) -> DataFrame:
     return seats.distinct().withColumn("component", F.col("doc_id"))
 
 
-def _block_tiles(lists: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """For each `doc_id` and `size`, a bound on the shingles `shared` with any other of the sets."""
+    lone = (
+        sets.selectExpr("doc_id", "xxhash64(hashes) AS content", "hashes")
+        .selectExpr("doc_id", "content", "explode(hashes) AS value")
+        .groupBy("value")
+        .agg(*map(F.expr, ["min(doc_id) AS doc_id", "min(content) AS content", "count(*) AS n"]))
+        .where("n = 1")
+        .groupBy("doc_id", "content")
+        .count()
+    )
+    return (
+        sets.selectExpr("doc_id", "xxhash64(hashes) AS content", "size")
+        .join(lone, ["doc_id", "content"], "left")
+        .groupBy("doc_id", "size")
+        .agg(F.expr("max(size - coalesce(count, 0)) AS shared"))
+    )
+
+
+def _block_tiles(
+    lists: DataFrame, sets: DataFrame, components: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Tiles of two blocks. Any two sets that may still join two components meet in one."""
     labelled = lookup(lists, components.toDF("doc_id", "component"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
@@ -207,16 +230,23 @@ def _block_tiles(lists: DataFrame, components: DataFrame, similarity: Similarity
         .where("main.count < members")
         .selectExpr("value", "members", "main.component AS largest")
     )
-    entries = materialize(lookup(labelled, divided, "value"))
+    undecided = materialize(lookup(labelled, divided, "value"))
+    shared = materialize(_shared_shingles(having(sets, undecided, "doc_id")))
+    entries = (
+        undecided.join(shared, ["doc_id", "size"])
+        .where(f"100 * shared >= {similarity.percent} * size")
+        .withColumn("sociable", F.col("shared") >= similarity.least_intersection(2 * F.col("size")))
+    )
 
     # Any way of forming blocks is exact. Going by each document's longest list keeps a family of
     # copies together, and its main component apart from the stragglers, so few blocks have to meet.
-    family = ["family", "in_main"]
+    family = ["family", "in_main", "sociable"]
     docs = (
         entries.groupBy("doc_id", "component")
         .agg(
             F.expr("max(struct(members, largest)).largest AS family"),
             F.expr("max(weight) AS weight"),
+            F.expr("bool_or(sociable) AS sociable"),
         )
         .withColumn("in_main", F.expr("component = family"))
     )
@@ -227,15 +257,18 @@ def _block_tiles(lists: DataFrame, components: DataFrame, similarity: Similarity
         )
     )
 
-    # The smaller set of a link has room even for a partner of its own size, and one of the two lies
-    # outside the list's largest component.
+    # The smaller set of a link has the room and the shared shingles even for a partner of its own
+    # size, and one of the two lies outside the list's largest component.
+    roomy = F.col("sociable") & _has_room(similarity, F.col("room"), 2 * F.col("size"))
+    needed = similarity.least_intersection(F.expr("size + other.size"))
     summaries = materialize(
         entries.join(blocks.drop("component"), "doc_id")
         .groupBy("value", "block")
         .agg(
             F.max("room").alias("room"),
             F.min("size").alias("size"),
-            F.bool_or(_has_room(similarity, F.col("room"), 2 * F.col("size"))).alias("roomy"),
+            F.max("shared").alias("shared"),
+            F.bool_or(roomy).alias("roomy"),
             F.expr("bool_or(component != largest) AS outside"),
         )
     )
@@ -243,6 +276,7 @@ def _block_tiles(lists: DataFrame, components: DataFrame, similarity: Similarity
         summaries.where("outside")
         .join(summaries.select("value", F.struct("*").alias("other")), "value")
         .where(F.expr("roomy OR other.roomy") & _could_link(similarity))
+        .where(F.least("shared", "other.shared") >= needed)
         .selectExpr("least(block, other.block) AS low", "greatest(block, other.block) AS high")
         .distinct()
         .selectExpr(
@@ -255,19 +289,22 @@ def _block_tiles(lists: DataFrame, components: DataFrame, similarity: Similarity
 def _compare(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare each `guest` of a `tile` with its hosts, and return links between their components.
 
-    A task holds the hosts of one tile at a time. Components are not compared again once linked.
+    A task holds the hosts of one tile at a time. Components are not compared again once linked,
+    and a guest that is also a host meets only the hosts before it.
     """
     enough = similarity.least_common(similarity.sketch_size)
 
     def link_tile(seats: Iterator[tuple]) -> Iterator[tuple[int, int]]:
         sides = groupby(seats, itemgetter(1))
-        *_, labels, hosts = zip(*next(sides)[1], strict=True)
+        *_, ids, labels, hosts = zip(*next(sides)[1], strict=True)
+        seat_of = {doc_id: host for host, doc_id in enumerate(ids)}
         # A component is followed through merges by the label of any one host that belongs to it.
         place_of = {label: host for host, label in enumerate(labels)}
         block, labels = SetBlock(hosts, similarity, enough), np.array(labels)
-        for *_, component, hashes in next(sides)[1]:
+        for *_, doc_id, component, hashes in next(sides)[1]:
             own = labels[place_of[component]] if component in place_of else component
             wanted = labels != own
+            wanted[seat_of.get(doc_id, len(hosts)) :] = False
             for host in block.linked(hashes, wanted) if wanted.any() else ():
                 yield own, labels[host]
                 joined, place_of[component] = labels == labels[host], host
@@ -279,6 +316,5 @@ def _compare(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
 
     seated = tiles.join(sets, "doc_id").repartition("tile")
     in_order = seated.sortWithinPartitions("tile", "guest", "doc_id")
-    return map_rows(
-        in_order.select("tile", "guest", "component", "hashes"), link, "one long, other long"
-    )
+    seats = in_order.select("tile", "guest", "doc_id", "component", "hashes")
+    return map_rows(seats, link, "one long, other long")

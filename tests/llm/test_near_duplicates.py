@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stockturn.llm import near_duplicates, queries
-from stockturn.llm.bottom_k import Similarity
+from stockturn.llm.bottom_k import InvertedLists, Similarity
 from stockturn.llm.corpus import read_corpus
 from stockturn.llm.near_duplicates import group_near_duplicates, without_near_duplicates
 from stockturn.llm.queries_sql import NEAR_DUPLICATE_GROUPS
@@ -63,7 +64,9 @@ def test_families_chains_and_pairs_at_the_threshold_equal_all_pairs(spark, monke
     assert_same_rows(groups, groups_by_hand(texts))
 
 
-def test_large_groups_and_boilerplate_take_linear_work(spark, monkeypatch):
+@pytest.fixture
+def tried(monkeypatch):
+    """The pairs of guest and host in each tile that is compared."""
     tried, compare = [], near_duplicates._compare
 
     def counting(tiles, *rest):
@@ -72,6 +75,30 @@ def test_large_groups_and_boilerplate_take_linear_work(spark, monkeypatch):
         return compare(tiles, *rest)
 
     monkeypatch.setattr(near_duplicates, "_compare", counting)
+    return tried
+
+
+@pytest.mark.parametrize("count", [1, 2, 3, 40])
+def test_inverted_lists_count_what_each_sketch_shares_with_a_set(count):
+    rng = np.random.default_rng(count)
+    holds = rng.random((count + 20, 30)) < np.linspace(0, 1, 30)
+    lists = InvertedLists(np.sort(np.where(holds[:count], np.arange(30), 30)), 30)
+    for held in [*holds, np.zeros(30, bool)]:
+        expected = (holds[:count] & held).sum(axis=1)
+        assert lists.overlaps(np.flatnonzero(held), held).tolist() == expected.tolist()
+
+
+def test_variants_with_too_much_of_their_own_do_not_meet_each_other(spark, tried):
+    rng, template = random.Random(0), prose(3, 300)
+    texts = [mutated(template, 14, rng) for _ in range(1_000)]
+    texts += [mutated(text, 1, rng) for text in texts[:2]] + [" ".join(texts[2].split()[:230])]
+
+    groups = group_near_duplicates(documents(spark, texts)).select("doc_id", "component_id")
+    assert_same_rows(groups, [(n, n % 1_000) for n in range(len(texts))])
+    assert sum(tried) < 30 * len(texts)
+
+
+def test_large_groups_and_boilerplate_take_linear_work(spark, tried):
     rng, original, template = random.Random(0), prose(1, 150), prose(2, 120)
     texts = [prose(0, 100)] * 1_000 + [mutated(original, 1, rng) for _ in range(1_000)]
     texts += [f"{template} {prose(10 + n, 30)}" for n in range(1_000)]
