@@ -36,8 +36,12 @@ from stockturn.primitives.components import connected_components
 from stockturn.primitives.joins import having, lookup
 from stockturn.sources.scratch import materialize, materialize_measuring
 
-# A block has about this many shingles, counting a set as no smaller than its full sketch.
+# A block has about this many shingles. A set counts as `LEAST_WEIGHT` at least, so that a tile of
+# two blocks has some 250,000 pairs at most.
 BLOCK_SHINGLES = 500_000
+LEAST_WEIGHT = 1_000
+# Only the leader is copied to each block of its followers, so those can be this much smaller.
+FOLLOWER_SPLIT = 4
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -149,7 +153,7 @@ def _link_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
             "value",
             "doc_id",
             "size",
-            F.greatest("size", sketch_size).alias("weight"),
+            F.greatest("size", F.lit(LEAST_WEIGHT)).alias("weight"),
             F.row_number().over(own.orderBy(F.desc("holders"), "value")).alias("room"),
             (F.sum("holders").over(own) / F.least("size", sketch_size)).alias("typical"),
         )
@@ -183,7 +187,8 @@ def _share_of(weight: str) -> Column:
 def _leader_tiles(lists: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which the most typical member of a list meets a block of the others."""
     leaders = lists.groupBy("value").agg(
-        F.expr("max(struct(typical, doc_id, size, room)) AS other"), F.expr("sum(weight) AS listed")
+        F.expr("max(struct(typical, doc_id, size, room)) AS other"),
+        F.expr(f"{FOLLOWER_SPLIT} * sum(weight) AS listed"),
     )
     followers = (
         lookup(lists, leaders, "value")
