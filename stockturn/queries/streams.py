@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockturn.analytics.demand import DEMAND_KEY
+from stockturn.operators.receipts import receipt_totals
+from stockturn.plans.normalising import load_products, seed_stock
+from stockturn.plans.receiving import receive
 from stockturn.primitives.joins import stack
-from stockturn.queries.working import RUN_DATE, empty_warehouse
+from stockturn.queries.working import RUN_DATE, empty_warehouse, stored_warehouse
 from stockturn.session import run_together
 from stockturn.sources.replay import replay_feed, replay_table
 from stockturn.sources.tables import read_tables
 from stockturn.streaming.alerts import current_alerts, start_stock_alerts
 from stockturn.streaming.demand import DAILY_DEMAND, start_daily_demand
 from stockturn.streaming.feed import start_fulfilment, start_loading
+from stockturn.streaming.receipts import start_receiving
 from stockturn.streaming.statuses import STATUS_CHANGES, start_status_log
 
 
@@ -89,3 +93,19 @@ def stream_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
     for _ in zip(orders.deliveries(), supplies.deliveries()):
         start_stock_alerts(warehouse, feed_lines, receipts, tables.stock).awaitTermination()
     return current_alerts(warehouse.snapshot())
+
+
+def stream_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Book deliveries as they arrive out of sequence, and return what reached the stored stock.
+
+    The newly staged SKUs get their stock rows only afterwards, so their deliveries have to wait.
+    """
+    warehouse, scrambled = stored_warehouse(spark, folder), F.expr("int(xxhash64(delta) < 0)")
+    replay, receipts = replay_table(read_tables(spark, folder).stock_receipts, scrambled)
+    for _ in replay.deliveries():
+        start_receiving(warehouse, receipts).awaitTermination()
+    with warehouse.publish() as draft:
+        load_products(draft, draft.table("staging"))
+        seed_stock(draft)
+    unbooked = receive(warehouse)
+    return receipt_totals(warehouse.table("booked_receipts"), unbooked, warehouse.table("stock"))

@@ -46,3 +46,16 @@ STREAM_STOCK_ALERTS = f"""
                           PARTITION BY sku ORDER BY batch_id))::BIGINT AS balance
     FROM totals LEFT JOIN (SELECT sku, sum(quantity) AS held FROM stock GROUP BY sku) USING (sku)
     QUALIFY balance < 0"""
+
+STREAM_RECEIPTS = """
+    WITH stock_rows AS (
+        SELECT sku, quantity FROM stock
+        UNION ALL
+        SELECT sku, 0 FROM staging ANTI JOIN products USING (sku)
+        WHERE source_order_id IS NOT NULL AND tax_id IS NOT NULL),
+    opening AS (SELECT sku, coalesce(sum(quantity), 0) AS held FROM stock_rows GROUP BY sku),
+    offered AS (SELECT batch_id, sku, sum(delta) AS units FROM stock_receipts GROUP BY ALL)
+    SELECT batch_id, sku, IF(held IS NULL, 0, units)::BIGINT AS booked,
+           IF(held IS NULL, units, 0)::BIGINT AS unbooked,
+           (held + sum(units) OVER (PARTITION BY sku))::BIGINT AS closing
+    FROM offered LEFT JOIN opening USING (sku) WHERE units != 0"""
