@@ -9,6 +9,7 @@ import pytest
 
 from stockturn.llm import convolution, queries, toxicity
 from stockturn.llm.convolution import fit_network, hashed_words
+from stockturn.llm.sharded_examples import without_copies
 from stockturn.llm.toxicity import (
     ToxicityModel,
     calibrate,
@@ -25,7 +26,7 @@ from tests.llm.corpora import (
     read_rows,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 
 @pytest.fixture(scope="module")
@@ -167,3 +168,25 @@ def test_scores_and_gradients_equal_plain_loops():
             before = loss()
             values[place] += 1e-7
             assert (loss() - before) / 1e-7 == pytest.approx(expected[place], abs=1e-3)
+
+
+def test_words_and_thresholds_are_learned_from_far_more_examples_than_a_task_holds(spark):
+    texts = [prose(n, 20) + f" zxqv{n // 4 % 40}" * (n % 4 == 0) for n in range(3_360)]
+    rows = [(n, text, f"lang{n % 7}", None, 0) for n, text in enumerate(texts)]
+    labels = label_rows(spark, [(n, None, int(n % 4 == 0)) for n in range(3_200)])
+    sharded = train_toxicity(document_rows(spark, rows), labels, max_examples=320)
+
+    assert len(sharded.thresholds) == 7
+    kept = without_toxic(document_rows(spark, rows[3_200:]), sharded)
+    assert_same_rows(kept, [row for row in rows[3_200:] if row[0] % 4])
+
+
+def test_a_table_loses_the_same_near_copies_as_a_list(spark):
+    texts = [f"{prose(n % 9, 40)} {prose(100 + n, n % 50)}" for n in range(150)] + ["", "a", "a"]
+    hashed, labels = hashed_words([text.encode() for text in texts]), np.arange(153) % 5 == 0
+    rows = [
+        (n, bool(labels[n]), convolution.lowest_shingles(text).view(np.int64).tolist())
+        for n, text in enumerate(hashed)
+    ]
+    kept = without_copies(frame(spark, "draw bigint, label boolean, sketch array<bigint>", rows))
+    assert_same_rows(kept.select("draw"), zip(convolution.originals(hashed, labels)))
