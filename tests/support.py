@@ -132,7 +132,7 @@ def final_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """Count a block's rows `read`, `shuffled` and `written`, and `bytes_read`, by the event log."""
+    """Count a block's rows `read`, `shuffled` and `written`, `bytes_read` and `bytes_returned`."""
     [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
     events, moved = spark._jsc.sc().listenerBus(), Counter()
     events.waitUntilEmpty()
@@ -146,5 +146,6 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
                 if task := json.loads(line).get("Task Metrics"):
                     moved["read"] += task["Input Metrics"]["Records Read"]
                     moved["bytes_read"] += task["Input Metrics"]["Bytes Read"]
+                    moved["bytes_returned"] += task["Result Size"]
                     moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                     moved["written"] += task["Output Metrics"]["Records Written"]

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from functools import partial
 
-from stockturn.session import RUNTIME_SETTINGS, run_together, tune
+import pytest
+
+from stockturn.session import (
+    BROADCAST_LIMIT,
+    RUNTIME_SETTINGS,
+    is_small,
+    run_together,
+    small_broadcasts,
+    tune,
+)
 
 
 def test_only_unset_settings_are_filled_in(spark):
@@ -26,3 +35,16 @@ def test_concurrent_steps_stay_in_the_callers_scheduler_pool(spark):
         assert run_together(spark, pool, pool) == ["nightly", "nightly"]
     finally:
         context.setLocalProperty("spark.scheduler.pool", None)
+
+
+@pytest.mark.parametrize("own, lowered", [(None, "1048576"), ("64m", "1048576"), ("-1", "-1")])
+def test_the_broadcast_limit_is_never_raised_and_comes_back_after_an_error(spark, own, lowered):
+    session = spark.newSession()
+    if own:
+        session.conf.set(BROADCAST_LIMIT, own)
+    with pytest.raises(LookupError), small_broadcasts(session):
+        with small_broadcasts(session):
+            assert is_small(session.range(500_000)) == (own != "-1")
+        assert session.conf.get(BROADCAST_LIMIT) == lowered
+        raise LookupError
+    assert session.conf.get(BROADCAST_LIMIT, None) == own
