@@ -79,3 +79,14 @@ def test_the_filter_grows_with_the_keys_up_to_its_bound(spark, monkeypatch):
             assert count <= narrow(history, scattered(count), "id").count() < count + 1_500
         monkeypatch.setattr(narrowing, "MAX_BLOCKS", 4)
         assert "Broadcast" not in final_plan(narrow(scattered(9), scattered(1_000), "id"))
+
+
+def test_a_large_filter_is_built_only_for_a_much_longer_table(spark):
+    def scattered(count):
+        return spark.range(count).selectExpr("xxhash64(id) AS id")
+
+    wanted = WantedKeys.of(scattered(600_000), "id")
+    with rows_moved(spark) as moved:
+        assert wanted.sieve(scattered(900_000)).count() >= 600_000
+    assert moved["bytes_returned"] < 200_000
+    assert 600_000 <= wanted.sieve(scattered(12_000_000)).count() < 650_000
