compact_staging: shuffle the lines of an order together

Symptom: Compacting 39 MB of staging wrote and read 479 MB of shuffle.
Evidence: Two shuffles of whole rows took 240 and 239 MB. Hashing on all 25 fields scattered each order's lines, so the buyer and address they share did not compress.
Fix: Partition by order before grouping. A count of the order column sets hot orders aside, and those are still combined first and spread by whole record.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 707 -> 606 s, shuffle 5.19 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.63 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 570 -> 554 MB; at 6 GB of input CPU 3262 -> 2359 s, shuffle 31.47 -> 21.20 GB, spill 11.86 -> 10.44 GB, read 9.56 -> 10.02 GB, longest task 44 -> 16 s, peak JVM execution memory of a task 1141 -> 906 MB; with hot keys, at 1 GB of input CPU 709 -> 686 s, shuffle 5.33 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.77 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 570 -> 453 MB.

@@ -6,19 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockturn.functions.status import IS_PENDING, IS_PROCESSED
-from stockturn.primitives.joins import lookup
+from stockturn.primitives.hot_keys import split_hot
+from stockturn.primitives.joins import lookup, stack
 from stockturn.schemas import FEED_COLUMNS, PENDING, PROCESSED
+from stockturn.session import shuffle_partitions
 
 _SAME_ORDER = ["source_order_id", "customer_id"]
 
 
 def distinct_records(staging: DataFrame) -> DataFrame:
-    """Each staged record once, in the first batch that held it, with its number of `copies`."""
-    return (
-        staging.groupBy(*FEED_COLUMNS)
-        .agg(F.expr("min(batch_id) AS batch_id"), F.expr("count(*) AS copies"))
-        .selectExpr("batch_id", *FEED_COLUMNS, "copies")
-    )
+    """Each staged record once, in the first batch that held it, with its number of `copies`.
+
+    The lines of an order repeat its buyer and address, so they compress far better if they are
+    shuffled together. Only hot orders are spread by whole records, after counting their copies.
+    """
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*FEED_COLUMNS)
+            .agg(F.expr("min(batch_id) AS batch_id"), F.expr("count(*) AS copies"))
+            .selectExpr("batch_id", *FEED_COLUMNS, "copies")
+        )
+
+    ordinary, hot = split_hot(staging, "source_order_id")
+    # One task holds both the partial and the final counts, so it gets under half the usual rows.
+    by_order = ordinary.repartition(3 * shuffle_partitions(staging.sparkSession), "source_order_id")
+    return stack([count_copies(by_order), count_copies(hot)])
 
 
 def repair_order_ids(ledger: DataFrame, headers: DataFrame) -> DataFrame:

@@ -132,7 +132,10 @@ def final_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """Count a block's rows `read`, `shuffled` and `written`, `bytes_read` and `bytes_returned`."""
+    """Count a block's rows `read`, `shuffled` and `written`.
+
+    Also its `bytes_read`, `bytes_shuffled` and `bytes_returned`.
+    """
     [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
     events, moved = spark._jsc.sc().listenerBus(), Counter()
     events.waitUntilEmpty()
@@ -147,5 +150,7 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
                     moved["read"] += task["Input Metrics"]["Records Read"]
                     moved["bytes_read"] += task["Input Metrics"]["Bytes Read"]
                     moved["bytes_returned"] += task["Result Size"]
-                    moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                    shuffle = task["Shuffle Write Metrics"]
+                    moved["shuffled"] += shuffle["Shuffle Records Written"]
+                    moved["bytes_shuffled"] += shuffle["Shuffle Bytes Written"]
                     moved["written"] += task["Output Metrics"]["Records Written"]
