batch_load_profile: shuffle each record's digest once

Symptom: Profiling 39 MB of staging wrote and read 161 MB of shuffle.
Evidence: Every record was shuffled twice, 70 MB to count copies and 73 MB to find its first batch, though the count only reduced 1,174,826 rows to 1,165,093.
Fix: Send each record straight to the window, as its order and one SHA-256 of its other fields. Copies are counted first only for hot orders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 385 -> 411 s, shuffle 1.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.80 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 268 -> 69 MB; at 6 GB of input CPU 1319 -> 1227 s, shuffle 10.73 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 4.81 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 349 -> 443 s, shuffle 1.70 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.82 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 268 -> 69 MB.

@@ -8,26 +8,37 @@ from pyspark.sql import functions as F
 from stockturn.functions.money import total
 from stockturn.functions.text import digest
 from stockturn.operators.normalise import HAS_KEYS
-from stockturn.schemas import FEED_FIELDS
+from stockturn.primitives.hot_keys import split_hot
+from stockturn.primitives.joins import stack
+from stockturn.schemas import FEED_COLUMNS
+from stockturn.session import shuffle_partitions
 
 
 def batch_profiles(staging: DataFrame) -> DataFrame:
     """Sort each batch's rows into reloaded, keyless, late and new ones.
 
-    Records are compared by their numbers and a digest of their texts, which is far less to
-    shuffle. Both windows run over one row per batch, since copies are counted before them.
+    Records are compared by their order and a digest of their other fields, which is far less to
+    shuffle. Only a hot order can have too many copies of a record for one window, so only its
+    copies are counted beforehand, at the cost of another shuffle.
     """
 
     def seen_in_lower_batch(*columns: str) -> Column:
         return F.min("batch_id").over(Window.partitionBy(*columns)) < F.col("batch_id")
 
-    texts = [field.name for field in FEED_FIELDS if field.type == "string"]
-    record = ["texts", "keyed", *(field.name for field in FEED_FIELDS if field.type != "string")]
+    texts = {name: F.col(name).cast("string") for name in FEED_COLUMNS if name != "source_order_id"}
+    records = staging.withColumns(texts).select(
+        "batch_id",
+        "source_order_id",
+        digest(*texts).alias("fields"),
+        F.expr(HAS_KEYS).alias("keyed"),
+    )
+    ordinary, hot = split_hot(records, "source_order_id")
+    counted = hot.groupBy(*records.columns).agg(F.expr("count(*) AS copies"))
     return (
-        staging.withColumns({"texts": digest(*texts), "keyed": F.expr(HAS_KEYS)})
-        .groupBy("batch_id", *record)
-        .agg(F.expr("count(*) AS copies"))
-        .withColumn("reloaded", seen_in_lower_batch(*record))
+        stack([ordinary.selectExpr("*", "1L AS copies"), counted])
+        # Left to Spark, partitions of such short rows are merged, and each task sorts more.
+        .repartition(shuffle_partitions(staging.sparkSession), "source_order_id", "fields")
+        .withColumn("reloaded", seen_in_lower_batch("source_order_id", "fields"))
         .groupBy("batch_id", "source_order_id")
         .agg(
             F.expr("sum(IF(reloaded, copies, 0)) AS reloaded_rows"),
