@@ -15,7 +15,7 @@ those that hold nothing but the run's own rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame, Row
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stockturn.operators.orders import unprocessed
 from stockturn.primitives.joins import absent_keys, stack, without
-from stockturn.primitives.narrowing import WantedKeys
+from stockturn.primitives.narrowing import WantedKeys, already_narrow
 from stockturn.schemas import PRIMARY_KEYS, RANGED_KEYS, STORED_IN, WAREHOUSE_TABLES
 from stockturn.session import is_small, run_together
 from stockturn.sources.scratch import materialize
@@ -95,23 +95,29 @@ def open_order_tables(draft: Draft) -> Tables:
     """The tables without most headers, items and staged rows of the orders that are served.
 
     Of staging, only the order and the purchase date are sure to be there. Before the first header
-    is published no order is served, so nothing is left out.
+    is published no order is served, so nothing is left out. Tables that are cut down here, or hold
+    only the run's own rows, are `already_narrow`: later steps do not work out their keys again.
     """
-    if not draft.base.partitions("order_headers"):
-        return draft.tables
-    waiting = unprocessed(draft.unsettled("order_headers"))
     wanted = {
         "order_headers": ("source_order_id", list(WAREHOUSE_TABLES["order_headers"])),
         "order_items": ("order_id", list(WAREHOUSE_TABLES["order_items"])),
         "staging": ("source_order_id", ["source_order_id", "purchase_date"]),
     }
+
+    def tables_with(short: Mapping[str, DataFrame]) -> Tables:
+        marked = {name: already_narrow(rows, wanted[name][0]) for name, rows in short.items()}
+        return Tables(lambda name: marked[name] if name in marked else draft.table(name))
+
+    if not draft.base.partitions("order_headers"):
+        own = [name for name in wanted if name in draft and not draft.base.partitions(name)]
+        return tables_with({name: draft.table(name) for name in own})
+    waiting = unprocessed(draft.unsettled("order_headers"))
     long = [name for name in wanted if not is_small(draft.table(name))]
     key_names = sorted({wanted[name][0] for name in long})
     readings = (partial(WantedKeys.of, waiting, key) for key in key_names)
     keys = dict(zip(key_names, run_together(draft.spark, *readings)))
     steps = (partial(_carry, draft, name, keys[wanted[name][0]], wanted[name][1]) for name in long)
-    carried = dict(zip(long, run_together(draft.spark, *steps)))
-    return Tables(lambda name: carried[name] if name in carried else draft.table(name))
+    return tables_with(dict(zip(long, run_together(draft.spark, *steps))))
 
 
 def note_key_ranges(draft: Draft) -> None:
@@ -160,11 +166,13 @@ def _carry(draft: Draft, name: str, keys: WantedKeys, columns: Sequence[str]) ->
     if kept in draft:
         before = draft.table(kept)
         searched = partitions & {row.found_in for row in before.where(F.isnull(key)).collect()}
+        looked_for = before.where("found_in IS NULL")
         found = [
-            before.where(F.col("found_in").isin(*searched)),
-            search(WantedKeys.of(without(keys.keys, before, key), key), searched),
+            keys.sieve(before.where(F.col("found_in").isin(*searched))),
+            search(WantedKeys.of(without(keys.keys, looked_for, key), key), searched),
         ]
-    rows = stack([*found, search(keys, partitions - searched)]).join(keys.keys, key, "left_semi")
+    # The keys are distinct. A semi join would read them again for each branch of the union.
+    rows = stack([*found, search(keys, partitions - searched)]).join(keys.keys, key)
     places = small_table(draft.spark, {"found_in": "string"}, zip(partitions)).coalesce(1)
     draft.replace(kept, stack([rows.hint("rebalance"), keys.keys, places]))
     return draft.table(kept).where(f"{key} IS NOT NULL AND found_in IS NOT NULL").select(*columns)

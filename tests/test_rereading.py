@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from stockturn.plans import history
 from stockturn.plans.normalising import normalise
+from stockturn.plans.processing import gather_agenda, process
 from stockturn.plans.schema import ensure_tables
 from stockturn.plans.validation import BrokenKeys, require_sound_keys
+from stockturn.policy import DEFAULT
 from stockturn.primitives.joins import stack
-from stockturn.schemas import PROCESSED
+from stockturn.primitives.narrowing import WantedKeys, narrow
+from stockturn.schemas import PENDING, PROCESSED
 from tests.support import NO_BROADCASTS, assert_same_rows, rows_moved, settings, table
 
 ROWS = 20_000
@@ -122,3 +127,43 @@ def test_carried_rows_keep_their_copies_and_are_read_without_the_keys(spark, war
         with rows_moved(spark) as moved:
             assert_same_rows(carried, [(7, None), (7, None)])
     assert 0 < moved["read"] < 10
+
+
+def test_the_keys_of_open_orders_are_worked_out_once_in_a_run(spark, warehouse, monkeypatch):
+    worked_out, work_out, day = [], WantedKeys.of, date(2025, 1, 6)
+
+    def noting(wanted, key):
+        worked_out.append(key)
+        return work_out(wanted, key)
+
+    def run(*orders):
+        """Store each (order_id, source_order_id) with two equal lines, and decide all."""
+        worked_out.clear()
+        line = {"batch_id": 1, "product_id": 1, "quantity": 1, "purchase_date": day}
+        rows = [dict(zip(("order_id", "source_order_id"), order), **line) for order in orders]
+        with warehouse.publish() as draft:
+            for name, copies in {"order_headers": 1, "order_items": 2, "staging": 2}.items():
+                draft.append(name, table(spark, name, rows * copies))
+            process(draft, gather_agenda(draft, DEFAULT), day, DEFAULT)
+            return draft.added("purchases").select("source_order_id", "purchase_date", "status")
+
+    monkeypatch.setattr(WantedKeys, "of", noting)
+    article = {"product_id": 1, "stock_id": 1, "sku": "X", "quantity": 1}
+    publish(warehouse, products=[article], stock=[article])
+
+    bought = run((1, 10), (2, 10), (3, 20), (4, None))
+    assert_same_rows(bought, [(10, day, PROCESSED), (20, day, PENDING)])
+    first_run = list(worked_out)
+
+    bought = run((5, 10), (6, 30), (None, 40))
+    assert_same_rows(bought, [(20, day, PENDING), (30, day, PENDING)])
+    assert (first_run, sorted(worked_out)) == ([], ["order_id", "source_order_id"])
+
+
+def test_rows_staged_before_the_first_run_are_still_narrowed(spark, warehouse):
+    publish(warehouse, staging=[{"batch_id": 1, "source_order_id": n} for n in (1, 2, None)])
+    headers = table(spark, "order_headers", [{"order_id": 1, "source_order_id": 2}])
+    with warehouse.publish() as draft:
+        draft.append("order_headers", headers)
+        staging = narrow(history.open_order_tables(draft).staging, headers, "source_order_id")
+        assert_same_rows(staging.select("source_order_id"), [(2,)])
