@@ -16,10 +16,10 @@ ROWS = 40_000
 
 
 def test_records_are_shuffled_once(spark):
-    columns = ("1L AS batch_id", "id DIV 20 AS source_order_id", "id AS source_item_id")
+    columns = ("id DIV 20 % 2 AS batch_id", "id DIV 20 AS source_order_id", "id % 20 AS quantity")
     with rows_moved(spark) as moved:
         profile = batch_profiles(generated(spark, ROWS, *columns)).collect()
-    assert_same_rows(profile, [(1, ROWS, 0, ROWS, 0, 0, ROWS // 20)])
+    assert_same_rows(profile, [(n, ROWS // 2, 0, ROWS // 2, 0, 0, ROWS // 40) for n in (0, 1)])
     assert 0 < moved["shuffled"] < 2 * ROWS
 
 
